@@ -2,19 +2,23 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_JOBS_AT_ONCE = 4
+MAX_JOBS_AT_ONCE = 8
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run the actions concurrently under the caller's job group and return their results in order.
+    """Run the actions concurrently under the caller's job group; return their results in order.
 
     All actions have ended when this returns or raises; the first failure is the one raised.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

@@ -16,7 +16,12 @@ from tierwise.plans.ledgers import ledger_columns
 from tierwise.plans.proxy import label_customers, proxy_label
 from tierwise.rules import TRAINING, TrainingRules
 from tierwise.sources.catalog import Sources
-from tierwise.sources.schemas import DECLARED_AMOUNTS, INVESTMENT_LEDGERS, SAVINGS_LEDGERS
+from tierwise.sources.schemas import (
+    CATEGORIES,
+    DECLARED_AMOUNTS,
+    INVESTMENT_LEDGERS,
+    SAVINGS_LEDGERS,
+)
 
 # Columns that the proxy label is made of. A model that saw them would only learn the rule back.
 LABEL_INGREDIENTS = frozenset(
@@ -57,15 +62,15 @@ MODEL_FEATURES = FeatureSet.of(BASE_SCHEMA, excluded=LABEL_INGREDIENTS)
 ALL_FEATURES = FeatureSet.of(BASE_SCHEMA)
 
 
-def feature_rows(rows: DataFrame, *keep: str, features: FeatureSet = MODEL_FEATURES) -> DataFrame:
-    """The id, the features and the columns to keep; placeholders such as 'N/A' become null."""
-    categories = (f"{missing_as_null(column)} AS {column}" for column in features.categorical)
-    return project(rows, "numero_id", *categories, *features.numeric, *keep)
+def with_clean_categories(rows: DataFrame) -> DataFrame:
+    """The same columns, with null in place of category placeholders such as 'N/A'."""
+    return project(rows, **{c: missing_as_null(c) if c in CATEGORIES else c for c in rows.columns})
 
 
 def proxy_table(figures: DataFrame, features: FeatureSet = MODEL_FEATURES) -> DataFrame:
     """Every customer's features and ``target_proxy``."""
-    return feature_rows(label_customers(figures, *features.columns), "target_proxy", features=features)
+    labelled = label_customers(figures, *features.columns)
+    return with_clean_categories(project(labelled, "numero_id", *features.columns, "target_proxy"))
 
 
 def with_split(rows: DataFrame, label: str, rules: TrainingRules = TRAINING) -> DataFrame:

@@ -1,25 +1,21 @@
 """From a table of features to weighted numeric vectors."""
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.concurrency import side_by_side
-from tierwise.functions.literals import literal, pick
-from tierwise.functions.numeric import total
-from tierwise.models.features import MODEL_FEATURES, FeatureSet, model_feature_table, with_split
+from tierwise.functions.literals import array, pick
+from tierwise.models.features import MODEL_FEATURES, FeatureSet, proxy_table, with_split
 from tierwise.operators import preprocessing
-from tierwise.operators.frames import aggregate, extend, project
+from tierwise.operators.frames import extend, project
 from tierwise.operators.preprocessing import filled, scaled
-from tierwise.plans.customers import customer_figures, merge_records, with_listed_flag
+from tierwise.plans.customers import customer_figures
 from tierwise.rules import TRAINING, TrainingRules
 from tierwise.sources.catalog import Sources
-from tierwise.sources.schemas import CATEGORIES, DECLARED_AMOUNTS, SAVINGS_LEDGERS
-from tierwise.sources.storage import materialize
 
 # A fitted model carries one entry per category level to every task. Categories with more levels
 # than this are free text that has to be cleaned before it can be a feature.
@@ -49,60 +45,53 @@ class FeaturePreparation:
             complete = project(training, **{c: filled(c, medians) for c in features.numeric})
             return medians, preprocessing.spreads(complete, features.numeric)
 
-        (medians, spreads), modes, levels = side_by_side(
-            training.sparkSession,
-            [
-                numbers,
-                lambda: preprocessing.modes(training, features.categorical),
-                lambda: _known_levels(training, features.categorical),
-            ],
+        (medians, spreads), frequencies = side_by_side(
+            training.sparkSession, [numbers, lambda: _frequencies(training, features.categorical)]
         )
+        levels = {column: sorted(counts) for column, counts in frequencies.items() if counts}
+        modes = {column: max(levels[column], key=frequencies[column].get) for column in levels}
         return cls(medians | modes, spreads, levels)
 
     @property
     def terms(self) -> list[tuple[str, str]]:
         """(feature, level) for each place of the vector; the level of a number is empty."""
-        indicators = [(column, level) for column, known in self.levels.items() for level in known]
-        return [(column, "") for column in self.spreads] + indicators
+        return [(column, "") for column in self.spreads] + self._indicators
+
+    @property
+    def _indicators(self) -> list[tuple[str, str]]:
+        return [(column, level) for column, known in self.levels.items() for level in known]
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Append ``features``: the scaled numbers, then one indicator per known level."""
-        numbers = {f"_{c}": scaled(filled(c, self.fills), by) for c, by in self.spreads.items()}
-        # MLlib names each indicator after its level and refuses an empty name, hence the '='.
-        labels = {c: [f"={level}" for level in known] for c, known in self.levels.items() if known}
-        texts = {f"_{c}": f"concat('=', {filled(c, self.fills)})" for c in labels}
-        indexes, indicators = ([f"{text}_{step}" for text in texts] for step in ("index", "hot"))
-        prepared = extend(rows, **numbers, **texts)
-        if labels:
-            prepared = StringIndexerModel.from_arrays_of_labels(
-                list(labels.values()), list(texts), indexes, handleInvalid="keep"
-            ).transform(prepared)
-            # The dropped last index is that of unseen values, which thus set no indicator.
-            encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True)
-            prepared = encoder.fit(prepared).transform(prepared)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+        """Append ``features``: the scaled numbers, then one indicator per known level.
+
+        The indicators are the counts of the row's ``column=value`` words over a fixed vocabulary.
+        That keeps them sparse, and a value that training never saw sets none.
+        """
+        inputs = {f"_{c}": scaled(filled(c, self.fills), by) for c, by in self.spreads.items()}
+        words = array(f"concat('{column}=', {filled(column, self.fills)})" for column in self.levels)
+        prepared, blocks = extend(rows, **inputs, _words=words), list(inputs)
+        if self.levels:
+            vocabulary = [f"{column}={level}" for column, level in self._indicators]
+            encoder = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_indicators")
+            prepared = encoder.transform(prepared)
+            blocks.append("_indicators")
+        assembler = VectorAssembler(inputCols=blocks, outputCol="features")
         return project(assembler.transform(prepared), *rows.columns, "features")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store as one line of JSON, replacing what was at the path."""
-        document = project(spark.range(0, 1, 1, 1), value=literal(json.dumps(asdict(self))))
-        document.write.mode("overwrite").text(path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeaturePreparation":
-        """Read what :meth:`save` stored."""
-        return cls(**json.loads(spark.read.text(path).first().value))
+def _frequencies(training: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    counted = preprocessing.level_counts(training, columns).take(MAX_LEVELS + 1)
+    if len(counted) > MAX_LEVELS:
+        raise ValueError(f"{', '.join(columns)} hold more than {MAX_LEVELS:,} distinct values")
+    frequencies = {column: {} for column in columns}
+    for category, level, frequency in counted:
+        frequencies[columns[category]][level] = frequency
+    return frequencies
 
 
-def _known_levels(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    counts = preprocessing.level_counts(training, columns)
-    found = project(counts, "category", "level").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(columns)} hold more than {MAX_LEVELS:,} distinct values")
-    return {
-        column: sorted(level for category, level in found if category == position)
-        for position, column in enumerate(columns)
-    }
+def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
+    """The number of rows with label 0 and with label 1."""
+    return tuple(project(rows, f"count_if({label} = 0)", f"count_if({label} = 1)").first())
 
 
 @dataclass(frozen=True)
@@ -122,76 +111,38 @@ class ModellingSet:
     class_sizes: tuple[int, int]
 
     @classmethod
-    def of(cls, split: DataFrame, label: str, features: FeatureSet = MODEL_FEATURES) -> "ModellingSet":
-        """Prepare rows that have ``is_test``, learning from the training rows alone."""
+    def of(
+        cls, split: DataFrame, label: str, features: FeatureSet = MODEL_FEATURES
+    ) -> "ModellingSet":
+        """Prepare rows that have ``is_test``, learning from the training rows alone.
+
+        The weights give both classes the same total and add up to the number of training rows.
+        """
         training = split.where("NOT is_test")
-        sizes = aggregate(training, negatives=f"count_if({label} = 0)", positives=f"count_if({label} = 1)")
-        preparation, class_sizes = side_by_side(
-            split.sparkSession, [lambda: FeaturePreparation.learn(training, features), sizes.first]
+        preparation, sizes = side_by_side(
+            split.sparkSession,
+            [
+                lambda: FeaturePreparation.learn(training, features),
+                lambda: class_sizes(training, label),
+            ],
         )
-        balanced = pick((sum(class_sizes) / (2 * max(size, 1)) for size in class_sizes), label)
+        balanced = pick((sum(sizes) / (2 * max(size, 1)) for size in sizes), label)
         weighted = extend(split, sample_weight=f"IF(is_test, NULL, {balanced})")
-        return cls(preparation.with_vectors(weighted), label, preparation, tuple(class_sizes))
+        return cls(preparation.with_vectors(weighted), label, preparation, sizes)
 
 
-def proxy_modelling_set(
-    spark: SparkSession, data_dir: str, rules: TrainingRules = TRAINING
-) -> ModellingSet:
+def proxy_modelling_set(sources: Sources, rules: TrainingRules = TRAINING) -> ModellingSet:
     """All customers with the proxy label, split and prepared."""
-    split = with_split(model_feature_table(spark, data_dir), "target_proxy", rules)
+    split = with_split(proxy_table(customer_figures(sources)), "target_proxy", rules)
     return ModellingSet.of(split, "target_proxy")
 
 
 def prepared_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's feature vector and, for training rows, the weight that balances the classes."""
-    return proxy_modelling_set(spark, data_dir).rows.select(
+    """Every customer's feature vector and, on training rows, the class-balancing weight."""
+    return proxy_modelling_set(Sources(spark, data_dir)).rows.select(
         "numero_id",
         "target_proxy",
         "is_test",
         vector_to_array("features").alias("features"),
         "sample_weight",
     )
-
-
-def _with_pilot_cohort(customers: DataFrame, sources: Sources) -> tuple[DataFrame, DataFrame]:
-    """The customers as a scratch table, and those of them who are enrolled in the pilot."""
-    everyone = materialize(with_listed_flag(customers, "in_pilot", sources.table("piloto")))
-    return everyone, everyone.where("in_pilot = 1")
-
-
-def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master with its gaps filled by the medians and commonest values of the pilot's customers."""
-    sources = Sources(spark, data_dir)
-    everyone, cohort = _with_pilot_cohort(merge_records(sources.table("clientes")), sources)
-    modes, medians = side_by_side(
-        spark,
-        [
-            lambda: preprocessing.modes(cohort, CATEGORIES),
-            lambda: preprocessing.medians(cohort, DECLARED_AMOUNTS),
-        ],
-    )
-    fills = modes | medians
-    return project(
-        extend(everyone, filled_count=total(["0", *(f"int({c} IS NULL)" for c in fills)])),
-        "numero_id",
-        *(f"{filled(column, fills)} AS {column}" for column in (*CATEGORIES, *DECLARED_AMOUNTS)),
-        "filled_count",
-    )
-
-
-def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric features in units of their spread among the pilot's customers, uncentred."""
-    sources = Sources(spark, data_dir)
-    numbers = project(customer_figures(sources, SAVINGS_LEDGERS), "numero_id", *MODEL_FEATURES.numeric)
-    everyone, cohort = _with_pilot_cohort(numbers, sources)
-    spreads = preprocessing.spreads(cohort, MODEL_FEATURES.numeric)
-    return project(everyone, "numero_id", **{c: scaled(c, spread) for c, spread in spreads.items()})
-
-
-def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator that each category value sets, among the levels of the pilot's customers."""
-    sources = Sources(spark, data_dir)
-    categories = project(merge_records(sources.table("clientes")), "numero_id", *CATEGORIES)
-    everyone, cohort = _with_pilot_cohort(categories, sources)
-    encoded = preprocessing.with_level_positions(everyone, cohort, CATEGORIES)
-    return project(encoded, "numero_id", *(f"pos_{column}" for column in CATEGORIES), "vector_size")

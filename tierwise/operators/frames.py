@@ -1,9 +1,13 @@
-"""Shorthands for DataFrame steps whose expressions are Spark SQL text."""
+"""Shorthands for DataFrame steps whose expressions are Spark SQL text.
+
+Text and ``Column`` objects give the same plan, but every operator on a ``Column`` is a dozen calls
+into the JVM, which adds up to seconds for a table of fifty computed columns.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.literals import Constant, array, literal
@@ -47,6 +51,11 @@ def unfold(rows: DataFrame, records: Iterable[Record], keep: Sequence[str] = ())
     return rows.selectExpr(*keep, f"inline({_array_of(records)})")
 
 
+def table_of(spark: SparkSession, records: Iterable[Record]) -> DataFrame:
+    """A short table of constant expressions, such as a fitted model's figures."""
+    return unfold(spark.range(1, numPartitions=1), records)
+
+
 def summary_rows(rows: DataFrame, records: Iterable[Record]) -> DataFrame:
     """One row per record of aggregates over all rows, from a single pass; also for no rows."""
     return aggregate(rows, records=_array_of(records)).selectExpr("inline(records)")

@@ -42,9 +42,14 @@ def filled(column: str, fills: Mapping[str, float | str]) -> str:
 
 
 def spreads(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's population standard deviation, or 1 if it is constant or has no value."""
+    """Each column's population standard deviation, or 1 if it is constant or has no value.
+
+    Twelve digits are kept. The rest depends on the order in which tasks merge their sums, and
+    would make a model differ from run to run.
+    """
     deviations = {c: f"IF(min({c}) < max({c}), stddev_pop({c}), 1)" for c in columns}
-    return aggregate(training, **deviations).first().asDict()
+    found = aggregate(training, **deviations).first()
+    return {column: float(f"{found[column]:.12g}") for column in columns}
 
 
 def scaled(value: str, spread: float) -> str:

@@ -31,6 +31,9 @@ SPLITS_PER_PASS = 4096
 # Largest error of an estimated percentile, as a share of the rows.
 DEFAULT_RANK_ERROR = 0.0005
 
+# A histogram bar: its least value, its greatest value and its number of rows.
+_Bar = tuple[float, float, int]
+
 
 class Quantile(NamedTuple):
     """The percentile at ``level`` (0 to 1) of the expression ``of``. Nulls and NaN are skipped."""
@@ -67,28 +70,32 @@ def exact_quantiles(rows: DataFrame, wanted: Iterable[Quantile]) -> dict[Quantil
     return _quantiles_by_group(rows, list(wanted), "0", 1)[0]
 
 
-def with_quantiles(
+def quantile_columns(
     rows: DataFrame, wanted: Mapping[str, Quantile], within: Groups | None = None
-) -> DataFrame:
-    """Append one column per entry, holding that exact percentile of the row's population."""
+) -> dict[str, str]:
+    """For each entry, an expression that gives that exact percentile of a row's population."""
     if within is None:
         found = exact_quantiles(rows, wanted.values())
-        return extend(rows, **{name: double(found[quantile]) for name, quantile in wanted.items()})
+        return {name: double(found[quantile]) for name, quantile in wanted.items()}
     group = f"int(array_position({array(map(literal, within.values))}, {within.column})) - 1"
     by_group = _quantiles_by_group(rows, list(wanted.values()), group, len(within.values))
-    return extend(
-        rows,
-        **{
-            name: f"get({array(double(found[quantile]) for found in by_group)}, {group})"
-            for name, quantile in wanted.items()
-        },
-    )
+    return {
+        name: f"get({array(double(found[quantile]) for found in by_group)}, {group})"
+        for name, quantile in wanted.items()
+    }
 
 
-def with_estimated_quantiles(
-    rows: DataFrame, wanted: Mapping[str, Quantile], rank_error: float = DEFAULT_RANK_ERROR
+def with_quantiles(
+    rows: DataFrame, wanted: Mapping[str, Quantile], within: Groups | None = None
 ) -> DataFrame:
-    """Like :func:`with_quantiles`, from one pass with mergeable sketches."""
+    """Append the columns of :func:`quantile_columns`."""
+    return extend(rows, **quantile_columns(rows, wanted, within))
+
+
+def estimated_quantile_columns(
+    rows: DataFrame, wanted: Mapping[str, Quantile], rank_error: float = DEFAULT_RANK_ERROR
+) -> dict[str, str]:
+    """Like :func:`quantile_columns`, estimated in one pass with mergeable sketches."""
     measures = list(dict.fromkeys(quantile.of for quantile in wanted.values()))
     levels = sorted({float(quantile.level) for quantile in wanted.values()})
     values = project(rows, **{f"measure_{i}": measure for i, measure in enumerate(measures)})
@@ -98,9 +105,7 @@ def with_estimated_quantiles(
         for measure, of_measure in zip(measures, estimates)
         for level, estimate in zip(levels, of_measure)
     }
-    return extend(
-        rows, **{name: double(found.get((of, float(level)))) for name, (of, level) in wanted.items()}
-    )
+    return {name: double(found.get((of, float(level)))) for name, (of, level) in wanted.items()}
 
 
 def _quantiles_by_group(
@@ -111,11 +116,9 @@ def _quantiles_by_group(
     if not wanted:
         return found
     measures = list(dict.fromkeys(quantile.of for quantile in wanted))
+    cells = array(f"double({measure})" for measure in measures)
     values = (
-        rows.selectExpr(
-            f"{group} AS population",
-            f"posexplode({array(f'double({measure})' for measure in measures)}) AS (measure, value)",
-        )
+        rows.selectExpr(f"{group} AS population", f"posexplode({cells}) AS (measure, value)")
         .where("population >= 0 AND value IS NOT NULL AND NOT isnan(value)")
         .selectExpr(f"population * {len(measures)} + measure AS series", "value")
     )
@@ -148,7 +151,7 @@ def _values_at(
     """The value at each (series, rank), found by splitting its bucket until the bounds tell."""
     holders = {(series, rank): _holding(coarse[series], rank) for series, rank in ranks}
     while True:
-        known = {(series, rank): bucket.value_at(rank) for (series, rank), bucket in holders.items()}
+        known = {(series, rank): holders[series, rank].value_at(rank) for series, rank in holders}
         open_ranks = [key for key, value in known.items() if value is None]
         if not open_ranks:
             return known
@@ -164,17 +167,21 @@ def _log_buckets(values: DataFrame) -> dict[int, list[_Bucket]]:
 
 
 def _split(values: DataFrame, buckets: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
-    """Cut each bucket into equal steps. Its two bounds always part, so the search ends."""
+    """Cut each bucket into equal steps, and a small one into its single values.
+
+    A bucket's two bounds always part, so the search ends.
+    """
     by_series: list[list[dict]] = [[] for _ in range(max(b.series for b in buckets) + 1)]
     for parent, bucket in enumerate(buckets):
-        by_series[bucket.series].append({"parent": parent, "low": bucket.low, "high": bucket.high})
-    bounds_type = "array<array<struct<parent: int, low: double, high: double>>>"
+        by_series[bucket.series].append({"parent": parent, **bucket._asdict()})
+    bounds_type = "array<array<struct<parent: int, size: bigint, low: double, high: double>>>"
     bounds = f"from_json({literal(json.dumps(by_series))}, '{bounds_type}')"
     inside = values.selectExpr("value", f"inline(get({bounds}, series))")
+    equal_step = f"floor((value - low) / (high - low) * {SPLITS_PER_PASS})"
     histograms = _histograms(
         inside.where("value >= low AND value <= high"),
         "parent",
-        f"floor((value - low) / (high - low) * {SPLITS_PER_PASS})",
+        f"IF(size <= {SPLITS_PER_PASS}, value, {equal_step})",
     )
     parts = {}
     for parent, bucket in enumerate(buckets):
@@ -184,8 +191,8 @@ def _split(values: DataFrame, buckets: Sequence[_Bucket]) -> dict[_Bucket, list[
     return parts
 
 
-def _histograms(values: DataFrame, key: str, step: str) -> dict[int, list[tuple[float, float, int]]]:
-    """For each key, the least value, greatest value and size of every occupied step."""
+def _histograms(values: DataFrame, key: str, step: str) -> dict[int, list[_Bar]]:
+    """For each key, one bar per occupied step."""
     bars = aggregate(
         values, key, f"{step} AS step", least="min(value)", greatest="max(value)", size="count(*)"
     )
@@ -195,7 +202,7 @@ def _histograms(values: DataFrame, key: str, step: str) -> dict[int, list[tuple[
     return histograms
 
 
-def _ranked(series: int, first_rank: int, bars: Iterable[tuple[float, float, int]]) -> list[_Bucket]:
+def _ranked(series: int, first_rank: int, bars: Iterable[_Bar]) -> list[_Bucket]:
     buckets = []
     for low, high, size in sorted(bars):
         buckets.append(_Bucket(series, first_rank, size, low, high))

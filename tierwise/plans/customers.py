@@ -7,6 +7,7 @@ fan out or skew, and they reuse the aggregates' partitioning: each source is shu
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.functions.numeric import positive_part, total
 from tierwise.operators.frames import aggregate, extend, project
@@ -70,6 +71,12 @@ def attach(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
     return customers.join(per_customer.hint("merge"), "numero_id", "left")
 
 
+def pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two frames that hold the same customers, the one without an id included."""
+    renamed = right.withColumnRenamed("numero_id", "_same_id")
+    return left.join(renamed, F.expr("numero_id <=> _same_id")).drop("_same_id")
+
+
 def with_listed_flag(customers: DataFrame, flag: str, listing: DataFrame) -> DataFrame:
     """Append the 0/1 column ``flag``: whether the listing has a row with the customer's id."""
     listed = aggregate(identified(listing), "numero_id", _listed="max(1)")

@@ -7,6 +7,7 @@ shuffled once, and all cuts share the same percentile passes.
 
 import calendar
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -15,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.functions.literals import literal
 from tierwise.functions.numeric import total
 from tierwise.functions.text import snapshot_day
-from tierwise.operators.frames import aggregate, extend, project, unfold
-from tierwise.operators.quantiles import Groups, with_quantiles
-from tierwise.plans.customers import CAPACITY, attach, customer_figures
+from tierwise.operators.frames import Record, aggregate, extend, project, unfold
+from tierwise.operators.quantiles import Groups, quantile_columns
+from tierwise.plans.customers import CAPACITY, attach, customer_figures, pair_up
 from tierwise.plans.ledgers import TALLIES, identified
-from tierwise.plans.scoring import with_score, with_tier_and_amount
+from tierwise.plans.scoring import fit_scorecard
 from tierwise.rules import SCORING, ScoringRules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import INVESTMENT_LEDGERS
 from tierwise.sources.storage import materialize
 
-# The span of balance cuts that jobs use unless they are given other days.
-FIRST_CUT = date(2024, 1, 31)
+# The balance cut that jobs use unless they are given another day.
 LATEST_CUT = date(2025, 1, 31)
 
+_UNDATED = ("numero_id", *CAPACITY, "estimador_ingreso")
+
 
 def month_end(day: date, months_later: int = 0) -> date:
     """The last day of the month that lies ``months_later`` after the day's own."""
@@ -36,82 +38,97 @@ def month_end(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
 
 
-def month_ends(first: date, last: date) -> list[date]:
-    """The last days of the months from that of ``first`` to that of ``last``."""
-    months = (last.year - first.year) * 12 + last.month - first.month
-    return [month_end(first, later) for later in range(months + 1)]
-
-
-def _ledger_at_cuts(snapshots: DataFrame, prefix: str, cut_days: Sequence[date]) -> DataFrame:
-    """Per customer, ``<prefix>_last_<k>`` and ``<prefix>_months_<k>`` as of the k-th cut day."""
-    cuts = range(len(cut_days))
-    first_cut = " ".join(f"WHEN day <= {literal(day)} THEN {k}" for k, day in enumerate(cut_days))
-    dated = extend(identified(snapshots), day=snapshot_day("fecha"), first_cut=f"CASE {first_cut} END")
-    # A snapshot is tallied once, under the first cut that sees it; later cuts fall back on it.
-    tallies = aggregate(
-        dated,
-        "numero_id",
-        days="sort_array(collect_set(day))",
-        **{f"latest_{k}": f"{TALLIES['latest']} FILTER (WHERE first_cut = {k})" for k in cuts},
-    )
-    month_openers = "filter(days, (d, i) -> i = 0 OR days[i - 1] < trunc(d, 'MM'))"
-    at_cuts = {}
-    for k, day in enumerate(cut_days):
-        newest_first = ", ".join(f"latest_{earlier}" for earlier in range(k, -1, -1))
-        at_cuts[f"{prefix}_last_{k}"] = f"coalesce({newest_first}).saldo"
-        at_cuts[f"{prefix}_months_{k}"] = f"size(filter(openers, d -> d <= {literal(day)}))"
-    return project(extend(tallies, openers=month_openers), "numero_id", **at_cuts)
+def monthly_cuts(last: date, count: int) -> list[date]:
+    """That many cut days in order: the month ends before ``last``, and ``last`` itself."""
+    return [month_end(last, -earlier) for earlier in range(count - 1, 0, -1)] + [last]
+
+
+@dataclass(frozen=True)
+class CutScores:
+    """All customers scored at several cuts, each cut against its own percentiles.
+
+    Attributes:
+        days: the cut days in order.
+        positions: one row per customer with ``last_<k>`` and ``months_<k>`` for the k-th cut.
+        scorecard: the scoring steps, which look their percentiles up by ``cut_day``.
+    """
+
+    days: Sequence[date]
+    positions: DataFrame
+    scorecard: Record
+
+    @classmethod
+    def of(
+        cls, sources: Sources, cut_days: Iterable[date], rules: ScoringRules = SCORING
+    ) -> "CutScores":
+        """Read the sources once and find the percentiles of all the cuts."""
+        days = sorted(set(cut_days))
+        positions = materialize(_positions_at_cuts(sources, days))
+        inputs = unfold(positions, (_inputs_at(day, k) for k, day in enumerate(days)), _UNDATED)
+        per_cut = partial(quantile_columns, within=Groups("cut_day", days))
+        return cls(days, positions, fit_scorecard(inputs, rules, per_cut))
+
+    def at(self, day: date) -> DataFrame:
+        """One scored row per customer for one of the cuts; reads that cut's columns only."""
+        inputs = project(self.positions, *_UNDATED, **_inputs_at(day, self.days.index(day)))
+        return extend(inputs, **self.scorecard)
+
+
+def _inputs_at(day: date, k: int) -> dict[str, str]:
+    return {
+        "cut_day": literal(day),
+        "inversion_saldo_last": f"last_{k}",
+        "inversion_meses": f"bigint(months_{k})",
+        "tiene_productos_inversion": f"int(months_{k} > 0)",
+    }
 
 
-def score_cuts(sources: Sources, cut_days: Iterable[date], rules: ScoringRules = SCORING) -> DataFrame:
-    """One scored row per customer and ``cut_day``, each cut with its own percentiles."""
-    days = sorted(set(cut_days))
+def _positions_at_cuts(sources: Sources, days: Sequence[date]) -> DataFrame:
     customers = customer_figures(sources, ledgers=())
     for ledger in INVESTMENT_LEDGERS:
         snapshots = sources.as_of(days[-1]).ledger(ledger)
         customers = attach(customers, _ledger_at_cuts(snapshots, ledger.prefix, days))
-
-    undated = ["numero_id", *CAPACITY, "estimador_ingreso"]
+    figures = [f"{figure}_{k}" for k in range(len(days)) for figure in ("last", "months")]
     totals = {
-        f"{figure}_{k}": total(f"coalesce({each.prefix}_{figure}_{k}, 0)" for each in INVESTMENT_LEDGERS)
-        for k in range(len(days))
-        for figure in ("last", "months")
+        figure: total(f"coalesce({ledger.prefix}_{figure}, 0)" for ledger in INVESTMENT_LEDGERS)
+        for figure in figures
     }
-    inputs = unfold(
-        materialize(project(customers, *undated, **totals)),
-        (
-            {
-                "cut_day": literal(day),
-                "inversion_saldo_last": f"last_{k}",
-                "inversion_meses": f"bigint(months_{k})",
-                "tiene_productos_inversion": f"int(months_{k} > 0)",
-            }
-            for k, day in enumerate(days)
-        ),
-        keep=undated,
+    return project(customers, *_UNDATED, **totals)
+
+
+def _ledger_at_cuts(snapshots: DataFrame, prefix: str, days: Sequence[date]) -> DataFrame:
+    """Per customer, ``<prefix>_last_<k>`` and ``<prefix>_months_<k>`` as of the k-th cut day."""
+    first_cut = " ".join(f"WHEN day <= {literal(day)} THEN {k}" for k, day in enumerate(days))
+    dated = extend(
+        identified(snapshots), day=snapshot_day("fecha"), first_cut=f"CASE {first_cut} END"
     )
-    per_cut = partial(with_quantiles, within=Groups("cut_day", days))
-    return with_tier_and_amount(with_score(inputs, rules, per_cut), rules, per_cut)
+    # A snapshot is tallied once, under the first cut that sees it; later cuts fall back on it.
+    latest = {
+        f"latest_{k}": f"{TALLIES['latest']} FILTER (WHERE first_cut = {k})"
+        for k in range(len(days))
+    }
+    tallies = aggregate(dated, "numero_id", seen="sort_array(collect_set(day))", **latest)
+    month_openers = "filter(seen, (d, i) -> i = 0 OR seen[i - 1] < trunc(d, 'MM'))"
+    at_cuts = {}
+    for k, day in enumerate(days):
+        newest_first = ", ".join(f"latest_{earlier}" for earlier in range(k, -1, -1))
+        at_cuts[f"{prefix}_last_{k}"] = f"coalesce({newest_first}).saldo"
+        at_cuts[f"{prefix}_months_{k}"] = f"size(filter(openers, d -> d <= {literal(day)}))"
+    return project(extend(tallies, openers=month_openers), "numero_id", **at_cuts)
 
 
 def tier_migration(
-    spark: SparkSession,
-    data_dir: str,
-    earlier: date = month_end(LATEST_CUT, -6),
-    later: date = LATEST_CUT,
+    spark: SparkSession, data_dir: str, cut_day: date = LATEST_CUT, months_apart: int = 6
 ) -> DataFrame:
-    """Customers and amounts for each pair of tiers held at an earlier and a later cut."""
-    before, after = (f"FILTER (WHERE cut_day = {literal(day)})" for day in (earlier, later))
-    moves = aggregate(
-        score_cuts(Sources(spark, data_dir), [earlier, later]),
-        "numero_id",
-        from_tier=f"max(segmento_prioridad) {before}",
-        to_tier=f"max(segmento_prioridad) {after}",
-        amount_before=f"max(monto_potencial_12m) {before}",
-        amount_after=f"max(monto_potencial_12m) {after}",
-    )
+    """Customers and amounts for each pair of tiers held at a cut and some months before it."""
+    earlier = month_end(cut_day, -months_apart)
+    scores = CutScores.of(Sources(spark, data_dir), [earlier, cut_day])
+    tier, amount = "segmento_prioridad", "monto_potencial_12m"
     return aggregate(
-        moves,
+        pair_up(
+            project(scores.at(earlier), "numero_id", from_tier=tier, amount_before=amount),
+            project(scores.at(cut_day), "numero_id", to_tier=tier, amount_after=amount),
+        ),
         "from_tier",
         "to_tier",
         customers="count(*)",

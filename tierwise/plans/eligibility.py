@@ -5,38 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.literals import literal
-from tierwise.operators.frames import extend, project, union
+from tierwise.operators.frames import extend, project
 from tierwise.plans.customers import with_listed_flag
 from tierwise.plans.cuts import LATEST_CUT
 from tierwise.plans.ledgers import identified
-from tierwise.plans.scoring import score_inputs, scoring_figures, with_score, with_tier_and_amount
+from tierwise.plans.scoring import fit_scorecard, score_inputs, scoring_figures
 from tierwise.sources.catalog import Sources
 
 MINORS = "00-17"
 
 
 def with_exclusion(figures: DataFrame, restrictions: DataFrame, day: date) -> DataFrame:
-    """Append ``exclusion``: 'age' for minors, else 'restriction' under a block in force, else null."""
+    """Append ``exclusion``: 'age' for minors, 'restriction' under a block in force, else null."""
     in_force = restrictions.where(
         f"(desde IS NULL OR desde <= {literal(day)}) AND (hasta IS NULL OR hasta >= {literal(day)})"
     )
     return extend(
         with_listed_flag(figures, "blocked", in_force),
-        exclusion=f"CASE WHEN grupo_edad = '{MINORS}' THEN 'age' WHEN blocked = 1 THEN 'restriction' END",
+        exclusion=f"""CASE WHEN grupo_edad = '{MINORS}' THEN 'age'
+                           WHEN blocked = 1 THEN 'restriction' END""",
     )
 
 
-def eligible_customer_tiers(spark: SparkSession, data_dir: str, day: date = LATEST_CUT) -> DataFrame:
-    """Score, tier and amount among eligible customers only; the others are listed with the reason."""
+def eligible_customer_tiers(
+    spark: SparkSession, data_dir: str, day: date = LATEST_CUT
+) -> DataFrame:
+    """Score, tier and amount among eligible customers; the others are listed with the reason."""
     sources = Sources(spark, data_dir)
-    figures = with_exclusion(identified(scoring_figures(sources)), sources.table("restricciones"), day)
-    inputs = score_inputs(figures, "exclusion")
-    eligible = project(
-        with_tier_and_amount(with_score(inputs.where("exclusion IS NULL"))),
+    customers = identified(scoring_figures(sources))
+    screened = with_exclusion(customers, sources.table("restricciones"), day)
+    inputs = score_inputs(screened, "exclusion")
+    scorecard = fit_scorecard(inputs.where("exclusion IS NULL"))
+    results = ("score_adopcion", "segmento_prioridad", "monto_potencial_12m")
+    return project(
+        extend(inputs, **scorecard),
         "numero_id",
         "exclusion",
-        "score_adopcion",
-        "segmento_prioridad",
-        "monto_potencial_12m",
+        **{result: f"IF(exclusion IS NULL, {result}, NULL)" for result in results},
     )
-    return union([eligible, project(inputs.where("exclusion IS NOT NULL"), "numero_id", "exclusion")])

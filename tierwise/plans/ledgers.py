@@ -8,7 +8,7 @@ keys, never their rows, so its size follows the calendar and not the data.
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.numeric import sum_or_zero
-from tierwise.functions.text import contains_word, month_key
+from tierwise.functions.text import contains_word, month_key, snapshot_day
 from tierwise.operators.frames import aggregate, project
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import LEDGERS, Ledger
@@ -35,6 +35,11 @@ FIGURES = {
     "saldo_last": "coalesce(latest.saldo, 0)",
 }
 
+# Why a snapshot cannot be placed with a customer and a day; null if it can.
+PLACEMENT_FAULT = f"""CASE WHEN numero_id IS NULL THEN 'no_id'
+                           WHEN fecha IS NULL THEN 'no_date'
+                           WHEN {snapshot_day("fecha")} IS NULL THEN 'bad_date' END"""
+
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that name a customer."""

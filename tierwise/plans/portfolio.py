@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import literal
 from tierwise.operators.frames import aggregate, extend, project
 from tierwise.operators.quantiles import Groups, Quantile, with_quantiles
 from tierwise.operators.running import running_count, with_running
@@ -14,7 +13,6 @@ from tierwise.rules import TIERS
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import INVESTMENT_LEDGERS, LEDGERS, SAVINGS_LEDGERS
 
-CUBE_DIMENSIONS = ("segmento_prioridad", "desc_segmento", "grupo_edad", "desc_genero")
 TOP_PER_SEGMENT = 100
 
 
@@ -105,27 +103,3 @@ def top_customers_per_segment(
         "segmento_prioridad",
         "monto_potencial_12m",
     ).where(f"list_rank <= {count}")
-
-
-def cube_of(scored: DataFrame) -> DataFrame:
-    """Customers, score and amounts for every subset of the dashboard's dimensions.
-
-    The cube multiplies its input by 16, so it is fed the finest cells and not the customers.
-    """
-    cells = aggregate(
-        scored,
-        *CUBE_DIMENSIONS,
-        members="count(*)",
-        scores="sum(score_adopcion)",
-        amount="sum(monto_potencial_12m)",
-        conservative="sum(monto_potencial_12m_conservador)",
-    )
-    names = ", ".join(f"IF(grouping({d}) = 0, {literal(d)}, NULL)" for d in CUBE_DIMENSIONS)
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.expr(f"concat_ws(',', {names}) AS subset"),
-        F.expr("sum(members) AS customers"),
-        F.expr("sum(scores) / sum(members) AS score_promedio"),
-        F.expr("sum(amount) AS monto_total"),
-        F.expr("sum(conservative) AS monto_conservador_total"),
-    )
-    return project(cube, "IF(subset = '', 'total', subset) AS grouped_by", "* EXCEPT (subset)")

@@ -9,17 +9,21 @@ from tierwise.rules import PROXY, ProxyRules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.storage import materialize
 
-PROXY_INPUTS = (*CAPACITY, *INVESTMENT_TOTALS, "tiene_productos_inversion", "tiene_productos_ahorro")
+PROXY_INPUTS = (
+    *CAPACITY,
+    *INVESTMENT_TOTALS,
+    "tiene_productos_inversion",
+    "tiene_productos_ahorro",
+)
 
 
-def label_customers(figures: DataFrame, *keep: str, rules: ProxyRules = PROXY) -> DataFrame:
-    """The id and the columns to keep, with the flags of both profiles and ``target_proxy``.
+def with_proxy_label(inputs: DataFrame, rules: ProxyRules = PROXY) -> DataFrame:
+    """Append the flags of both profiles and ``target_proxy`` to materialized customers.
 
     An ``inversionista`` invests actively and has income to spare. A ``prospecto`` only saves, but
     ranks high in both income and wealth. Percentiles are those of all customers, so where few
     invest, the bars for balance and history are 0 and every investor without a debt clears them.
     """
-    inputs = materialize(project(figures, *dict.fromkeys(["numero_id", *keep, *PROXY_INPUTS])))
     bars = {
         "balance_bar": Quantile("inversion_saldo_last", rules.balance_level),
         "history_bar": Quantile("inversion_saldo_hist", rules.history_level),
@@ -28,7 +32,7 @@ def label_customers(figures: DataFrame, *keep: str, rules: ProxyRules = PROXY) -
     }
     return project(
         with_quantiles(inputs, bars),
-        *dict.fromkeys(["numero_id", *keep]),
+        *inputs.columns,
         inversionista=f"""int(
             tiene_productos_inversion = 1 AND ingreso_disponible_mensual > 0 AND (
                 inversion_meses >= {rules.min_months}
@@ -41,26 +45,26 @@ def label_customers(figures: DataFrame, *keep: str, rules: ProxyRules = PROXY) -
     )
 
 
+def label_customers(figures: DataFrame, *keep: str, rules: ProxyRules = PROXY) -> DataFrame:
+    """The proxy label of every customer, next to the columns to keep."""
+    inputs = materialize(project(figures, *dict.fromkeys(["numero_id", *keep, *PROXY_INPUTS])))
+    return with_proxy_label(inputs, rules)
+
+
 def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's proxy label and the profile behind it."""
-    return label_customers(customer_figures(Sources(spark, data_dir), with_estimate=False))
+    labelled = label_customers(customer_figures(Sources(spark, data_dir), with_estimate=False))
+    return project(labelled, "numero_id", "inversionista", "prospecto", "target_proxy")
 
 
 def proxy_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each label class and the weight that gives the classes equal totals."""
-    classes = aggregate(
+    return aggregate(
         proxy_label(spark, data_dir),
         "target_proxy",
         customers="count(*)",
+        share="count(*) / sum(count(*)) OVER ()",
         inversionistas="sum(inversionista)",
         prospectos="sum(prospecto)",
-    )
-    return project(
-        classes,
-        "target_proxy",
-        "customers",
-        "customers / sum(customers) OVER () AS share",
-        "inversionistas",
-        "prospectos",
-        class_weight="sum(customers) OVER () / (count(*) OVER () * customers)",
+        class_weight="avg(count(*)) OVER () / count(*)",
     )

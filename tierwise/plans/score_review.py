@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.literals import array, double, literal, pick
 from tierwise.functions.numeric import weighted_sum
-from tierwise.operators.frames import aggregate, extend, project, summary_rows, unfold
+from tierwise.operators.frames import aggregate, extend, project, summary_rows, table_of
 from tierwise.operators.quantiles import Quantile, exact_quantiles, with_quantiles
 from tierwise.plans.scoring import (
     score_customers,
     score_inputs,
     scoring_figures,
     tier_cuts,
+    uncapped_amount_columns,
     with_score,
-    with_uncapped_amount,
 )
 from tierwise.rules import SCORING, ScoringRules
 from tierwise.sources.catalog import Sources
@@ -40,9 +40,10 @@ def exact_quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
         for figure in THRESHOLD_FIGURES
         for percent in THRESHOLD_PERCENTS
     }
-    found = exact_quantiles(with_uncapped_amount(with_score(inputs)), wanted.values())
-    return unfold(
-        spark.range(0, 1, 1, 1),
+    figures = extend(with_score(inputs), **uncapped_amount_columns())
+    found = exact_quantiles(figures, wanted.values())
+    return table_of(
+        spark,
         (
             {"figure": literal(figure), "pct": str(percent), "threshold": double(found[quantile])}
             for (figure, percent), quantile in wanted.items()

@@ -19,15 +19,15 @@ from tierwise.functions.numeric import (
     weighted_sum,
 )
 from tierwise.operators.frames import aggregate, extend, project
-from tierwise.operators.quantiles import Quantile, with_estimated_quantiles, with_quantiles
+from tierwise.operators.quantiles import Quantile, estimated_quantile_columns, quantile_columns
 from tierwise.plans.customers import customer_figures
 from tierwise.rules import SCORE_WEIGHTS, SCORING, ScoringRules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import INVESTMENT_LEDGERS
 from tierwise.sources.storage import materialize
 
-# Appends percentile columns to a frame: exact, estimated, or exact within groups.
-Percentiles = Callable[[DataFrame, Mapping[str, Quantile]], DataFrame]
+# Finds a frame's percentiles as column expressions: exact, estimated, or exact within groups.
+Percentiles = Callable[[DataFrame, Mapping[str, Quantile]], dict[str, str]]
 
 SCORE_INPUTS = (
     "ingreso_disponible_mensual",
@@ -55,7 +55,7 @@ CAPACITY_TERMS = {
 
 
 def scoring_figures(sources: Sources) -> DataFrame:
-    """The customer figures that scoring needs. The savings ledgers play no part and are not read."""
+    """The customer figures that scoring needs; the savings ledgers are not read."""
     return customer_figures(sources, INVESTMENT_LEDGERS)
 
 
@@ -64,21 +64,26 @@ def score_inputs(figures: DataFrame, *keep: str) -> DataFrame:
     return materialize(project(figures, *dict.fromkeys(["numero_id", *keep, *SCORE_INPUTS])))
 
 
-def with_score(
-    inputs: DataFrame, rules: ScoringRules = SCORING, percentiles: Percentiles = with_quantiles
-) -> DataFrame:
-    """Append the scales ``q_*``, the six components ``c_*`` and ``score_adopcion``."""
+def score_columns(
+    inputs: DataFrame, rules: ScoringRules = SCORING, percentiles: Percentiles = quantile_columns
+) -> dict[str, str]:
+    """The scales ``q_*`` of these customers, the six components ``c_*`` and ``score_adopcion``."""
     scales = {
         f"q_{name}": Quantile(positive_part(amount), rules.scale_level)
         for name, amount in LOG_SCALED.items()
     }
-    return extend(
-        percentiles(inputs, scales),
+    return {
+        **percentiles(inputs, scales),
         **{f"c_{name}": log_scaled(amount, f"q_{name}") for name, amount in LOG_SCALED.items()},
-        c_meses=unit_clip(f"inversion_meses / {double(rules.full_months)}"),
-        c_producto="double(tiene_productos_inversion)",
-        score_adopcion=unit_clip(weighted_sum(rules.weights)),
-    )
+        "c_meses": unit_clip(f"inversion_meses / {double(rules.full_months)}"),
+        "c_producto": "double(tiene_productos_inversion)",
+        "score_adopcion": unit_clip(weighted_sum(rules.weights)),
+    }
+
+
+def with_score(inputs: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
+    """Append the columns of :func:`score_columns`."""
+    return extend(inputs, **score_columns(inputs, rules))
 
 
 def tier_cuts(score: str, rules: ScoringRules = SCORING, name: str = "cut") -> dict[str, Quantile]:
@@ -97,31 +102,39 @@ def tier_of(score: str, name: str = "cut") -> str:
     )
 
 
-def with_uncapped_amount(scored: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
-    """Append the capacity to invest, ``monto_base``, and its likely part, ``monto_sin_tope``."""
-    return extend(
-        scored,
-        monto_base=weighted_sum({CAPACITY_TERMS[term]: rate for term, rate in rules.rates.items()}),
-        monto_sin_tope=f"monto_base * {modulation('score_adopcion', rules.score_floor)}",
-    )
+def uncapped_amount_columns(rules: ScoringRules = SCORING) -> dict[str, str]:
+    """The capacity to invest, ``monto_base``, and its likely part, ``monto_sin_tope``."""
+    rated_terms = {CAPACITY_TERMS[term]: rate for term, rate in rules.rates.items()}
+    return {
+        "monto_base": weighted_sum(rated_terms),
+        "monto_sin_tope": f"monto_base * {modulation('score_adopcion', rules.score_floor)}",
+    }
 
 
-def with_tier_and_amount(
-    scored: DataFrame, rules: ScoringRules = SCORING, percentiles: Percentiles = with_quantiles
-) -> DataFrame:
-    """Append ``segmento_prioridad`` and the 12-month amount, with the steps that lead to them."""
+def fit_scorecard(
+    inputs: DataFrame, rules: ScoringRules = SCORING, percentiles: Percentiles = quantile_columns
+) -> dict[str, str]:
+    """Every step from the inputs to tier and 12-month amount, with these customers' percentiles."""
+    uncapped = score_columns(inputs, rules, percentiles) | uncapped_amount_columns(rules)
     cap = {"tope": Quantile("monto_sin_tope", rules.cap_level)}
-    return extend(
-        percentiles(with_uncapped_amount(scored, rules), tier_cuts("score_adopcion", rules) | cap),
-        segmento_prioridad=tier_of("score_adopcion"),
-        monto_potencial_12m=capped("monto_sin_tope", "tope"),
-        monto_potencial_12m_conservador=f"monto_potencial_12m * {double(rules.conservative_share)}",
-    )
+    return {
+        **uncapped,
+        **percentiles(extend(inputs, **uncapped), tier_cuts("score_adopcion", rules) | cap),
+        "segmento_prioridad": tier_of("score_adopcion"),
+        "monto_potencial_12m": capped("monto_sin_tope", "tope"),
+        "monto_potencial_12m_conservador": conservative("monto_potencial_12m", rules),
+    }
+
+
+def conservative(amount: str, rules: ScoringRules = SCORING) -> str:
+    """The part of an amount that prudent planning counts on."""
+    return f"{amount} * {double(rules.conservative_share)}"
 
 
 def score_customers(figures: DataFrame, *keep: str, rules: ScoringRules = SCORING) -> DataFrame:
     """Score, tier and amount of every customer, next to the columns to keep."""
-    return with_tier_and_amount(with_score(score_inputs(figures, *keep), rules), rules)
+    inputs = score_inputs(figures, *keep)
+    return extend(inputs, **fit_scorecard(inputs, rules))
 
 
 def summarise_tiers(scored: DataFrame, *by: str) -> DataFrame:
@@ -164,11 +177,11 @@ def potential_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and tier from estimated percentiles, in two passes whatever the number of customers."""
+    """Score and tier from estimated percentiles, in two passes for any number of customers."""
     inputs = score_inputs(scoring_figures(Sources(spark, data_dir)))
-    scored = with_score(inputs, percentiles=with_estimated_quantiles)
+    scored = extend(inputs, **score_columns(inputs, percentiles=estimated_quantile_columns))
     return project(
-        with_estimated_quantiles(scored, tier_cuts("score_adopcion")),
+        extend(scored, **estimated_quantile_columns(scored, tier_cuts("score_adopcion"))),
         "numero_id",
         "score_adopcion",
         f"{tier_of('score_adopcion')} AS segmento_prioridad",

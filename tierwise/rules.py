@@ -1,7 +1,9 @@
 """The business rules: weights, rates and percentile levels, with the bank's current values."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 # Priority tiers, from highest to lowest.
 TIERS = ("Alta", "Media", "Baja")
@@ -20,6 +22,12 @@ SCORE_WEIGHTS = {
 AMOUNT_RATES = {"ingreso": 0.15, "riqueza": 0.015, "saldo": 0.06}
 
 
+def _require_shares(rules: object, *names: str) -> None:
+    for name in names:
+        if not 0 <= getattr(rules, name) <= 1:
+            raise ValueError(f"{name} must lie between 0 and 1, not at {getattr(rules, name)}")
+
+
 @dataclass(frozen=True)
 class ScoringRules:
     """How customers are scored, tiered and sized.
@@ -47,6 +55,17 @@ class ScoringRules:
     conservative_share: float = 0.30
     probability_floor: float = 0.35
 
+    def __post_init__(self) -> None:
+        if self.weights.keys() != SCORE_WEIGHTS.keys() or self.rates.keys() != AMOUNT_RATES.keys():
+            raise ValueError(
+                f"Give weights for {', '.join(SCORE_WEIGHTS)} and rates for {', '.join(AMOUNT_RATES)}"
+            )
+        if not math.isclose(sum(self.weights.values()), 1, abs_tol=1e-6):
+            raise ValueError("The score weights must add up to 1")
+        if self.media_level > self.alta_level:
+            raise ValueError("The Media tier cannot start above the Alta tier")
+        _require_shares(self, "scale_level", "alta_level", "media_level", "cap_level")
+
 
 @dataclass(frozen=True)
 class ProxyRules:
@@ -63,6 +82,9 @@ class ProxyRules:
     history_level: float = 0.75
     capacity_level: float = 0.80
 
+    def __post_init__(self) -> None:
+        _require_shares(self, "balance_level", "history_level", "capacity_level")
+
 
 @dataclass(frozen=True)
 class TrainingRules:
@@ -76,7 +98,30 @@ class TrainingRules:
     min_leaf_rows: int = 80
     top_customers: int = 20_000
 
+    def __post_init__(self) -> None:
+        _require_shares(self, "test_share")
+
 
 SCORING = ScoringRules()
 PROXY = ProxyRules()
 TRAINING = TrainingRules()
+
+
+@dataclass(frozen=True)
+class Rules:
+    """All rules of a monthly run."""
+
+    scoring: ScoringRules = SCORING
+    proxy: ProxyRules = PROXY
+    training: TrainingRules = TRAINING
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Mapping[str, Any]]) -> "Rules":
+        """The current rules with some values changed, as in ``{"scoring": {"cap_level": 0.98}}``."""
+        sections = {"scoring": ScoringRules, "proxy": ProxyRules, "training": TrainingRules}
+        if unknown := settings.keys() - sections.keys():
+            raise ValueError(f"Unknown rule sections: {', '.join(sorted(unknown))}")
+        return cls(**{name: sections[name](**values) for name, values in settings.items()})
+
+
+RULES = Rules()

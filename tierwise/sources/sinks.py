@@ -38,7 +38,7 @@ def write_report(rows: DataFrame, path: str, *order: Column | str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a finished CSV output; a wrong header or a damaged row is an error."""
-    if storage.finished_at(spark, path) is None:
+    if not storage.is_finished(spark, path):
         raise MissingSourceError(f"No finished output at {path}; run the job that writes it first")
     reader = spark.read.schema(ddl(schema)).options(**CSV_DIALECT)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
@@ -54,4 +54,9 @@ def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     """Replace the Parquet table at the path and return what was written."""
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return read_table(rows.sparkSession, path, dict(rows.dtypes))
+
+
+def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read a Parquet table with its columns in the schema's order, partition columns included."""
+    return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)

@@ -10,38 +10,47 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+SUCCESS_MARKER = "_SUCCESS"
+
 _scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds the path, and the path as a Hadoop ``Path``."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, located = _locate(spark, folder)
-    if not file_system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+def is_finished(spark: SparkSession, *folders: str) -> bool:
+    """Whether Spark committed a write to each of the folders, and in this order.
+
+    An output that is older than one it is made from was left by an earlier run and does not count.
+    """
+    committed_at = []
+    for folder in folders:
+        file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
+        if not file_system.exists(marker):
+            return False
+        committed_at.append(file_system.getFileStatus(marker).getModificationTime())
+    return committed_at == sorted(committed_at)
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark committed its write to the folder, in epoch milliseconds; None if it never did."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    if not file_system.exists(marker):
-        return None
-    return file_system.getFileStatus(marker).getModificationTime()
+def finished_children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder to which Spark committed a write."""
+    file_system, markers = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    found = file_system.globStatus(markers) or ()
+    return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,7 +86,7 @@ def scratch_folder(spark: SparkSession) -> str:
     It lasts until the enclosing :func:`scratch_scope` ends or, outside one, the application.
     """
     path = _fresh_path(spark, "scratch")
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.mkdirs(located)
     scope = _scoped_scratch.get()
     if scope is None:
@@ -89,7 +98,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that this thread made inside it."""
+    """Remove, on leaving the block, the scratch folders that were made inside it."""
     made: list[str] = []
     token = _scoped_scratch.set(made)
     try:
@@ -97,7 +106,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_scratch.reset(token)
         for path in made:
-            file_system, located = _locate(spark, path)
+            file_system, located = locate(spark, path)
             file_system.delete(located, True)
 
 
