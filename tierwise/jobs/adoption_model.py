@@ -45,8 +45,8 @@ FINAL_BASE_SCHEMA = {
 
 
 def _final_base(base: DataFrame, rules: Rules) -> tuple[DataFrame, Comparison]:
-    comparison = compare_on_proxy(extend(base, **INVESTMENT_TOTALS), *base.columns, rules=rules)
-    ranked = with_model_amount(with_model_tier(comparison, rules.scoring), rules.scoring)
+    comparison = compare_on_proxy(extend(base, **INVESTMENT_TOTALS), rules, *base.columns)
+    ranked = with_model_amount(with_model_tier(comparison, rules), rules)
     return project(ranked, *FINAL_BASE_SCHEMA), comparison
 
 
@@ -93,16 +93,19 @@ def adoption_model_job(
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Write and return the five held-out metrics of the logistic model and the forest."""
-    comparison = compare_models(proxy_modelling_set(Sources(spark, data_dir)), score_everyone=False)
+    data = proxy_modelling_set(Sources(spark, data_dir), rules)
+    comparison = compare_models(data, rules, score_everyone=False)
     return publish_metrics(comparison, f"{output_folder(spark, output_dir)}/{MODEL_METRICS}")
 
 
-def ml_tier_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ml_tier_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Write and return each model tier's customers, mean probability and conservative amount."""
-    ranked = both_rankings(Sources(spark, data_dir))
+    ranked = both_rankings(Sources(spark, data_dir), rules)
     return _publish_summary(ranked, output_folder(spark, output_dir))
 
 

@@ -11,7 +11,7 @@ from tierwise.operators.running import running_count, running_sum, with_running
 from tierwise.operators.selection import with_random_share
 from tierwise.plans.cuts import LATEST_CUT, CutScores, monthly_cuts
 from tierwise.plans.ledgers import identified
-from tierwise.plans.scoring import score_customers, scoring_figures
+from tierwise.plans.scoring import scoring_figures, tier_customers
 from tierwise.rules import RULES, TIERS, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.keyed_table import KeyedTable
@@ -35,8 +35,7 @@ _CHANGES_SCHEMA = {
 
 def _reachable_customers(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The customers who have an id to contact them by, scored among all customers."""
-    figures = scoring_figures(Sources(spark, data_dir))
-    return identified(score_customers(figures, rules=rules.scoring))
+    return identified(tier_customers(scoring_figures(Sources(spark, data_dir)), rules))
 
 
 def activation_waves(
@@ -150,7 +149,7 @@ def campaign_list_sync(
     if cut_day not in reached:
         open_days = [cut_day] if reached else monthly_cuts(cut_day, 2)
         with scratch_scope(spark):
-            scores = CutScores.of(Sources(spark, data_dir), open_days, rules.scoring)
+            scores = CutScores.of(Sources(spark, data_dir), open_days, rules)
             for day in open_days:
                 campaign.bring_to(day, scores.at(day))
     return campaign.changes(cut_day)

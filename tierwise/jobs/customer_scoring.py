@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.models.features import with_clean_categories
 from tierwise.operators.frames import project
 from tierwise.plans.customers import BASE_SCHEMA, customer_figures
-from tierwise.plans.scoring import score_customers, scoring_figures, summarise_tiers
+from tierwise.plans.scoring import scoring_figures, summarise_tiers, tier_customers
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.sinks import publish_report, read_csv, write_csv
@@ -33,11 +33,10 @@ SCORED_BASE_SCHEMA = {
 }
 
 
-def scored_base(sources: Sources, rules: Rules = RULES) -> DataFrame:
+def scored_base(sources: Sources, rules: Rules) -> DataFrame:
     """The integrated base with every customer's score, tier, amounts and products in use."""
-    figures = customer_figures(sources)
-    scored = score_customers(figures, *BASE_SCHEMA, *_USAGE_FLAGS, rules=rules.scoring)
-    return project(scored, *SCORED_BASE_SCHEMA)
+    tiered = tier_customers(customer_figures(sources), rules, *BASE_SCHEMA, *_USAGE_FLAGS)
+    return project(tiered, *SCORED_BASE_SCHEMA)
 
 
 def read_scored_base(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -45,8 +44,8 @@ def read_scored_base(spark: SparkSession, output_dir: str) -> DataFrame:
     return with_clean_categories(read_csv(spark, f"{output_dir}/{SCORED_BASE}", SCORED_BASE_SCHEMA))
 
 
-def _publish_summary(scored: DataFrame, output_dir: str) -> DataFrame:
-    summary = summarise_tiers(scored)
+def _publish_summary(tiered: DataFrame, output_dir: str) -> DataFrame:
+    summary = summarise_tiers(tiered)
     return publish_report(summary, f"{output_dir}/{TIER_SUMMARY}", "segmento_prioridad")
 
 
@@ -66,16 +65,18 @@ def customer_scoring_job(
 
 
 def base_csv_handover(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Write the scored base as CSV and return it as the next job will read it."""
-    base = scored_base(Sources(spark, data_dir).checked())
+    base = scored_base(Sources(spark, data_dir).checked(), rules)
     output_dir = output_folder(spark, output_dir)
     write_csv(base, f"{output_dir}/{SCORED_BASE}")
     return read_scored_base(spark, output_dir)
 
 
-def tier_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tier_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Write and return each priority tier's customers, mean score and amounts."""
-    scored = score_customers(scoring_figures(Sources(spark, data_dir)))
-    return _publish_summary(scored, output_folder(spark, output_dir))
+    tiered = tier_customers(scoring_figures(Sources(spark, data_dir)), rules)
+    return _publish_summary(tiered, output_folder(spark, output_dir))

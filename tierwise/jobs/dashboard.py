@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.literals import literal
 from tierwise.operators.frames import aggregate, project
-from tierwise.plans.scoring import score_customers, scoring_figures
+from tierwise.plans.scoring import scoring_figures, tier_customers
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.sinks import publish_table
@@ -17,13 +17,13 @@ _CUSTOMER_DIMENSIONS = ("desc_segmento", "grupo_edad", "desc_genero")
 DIMENSIONS = ("segmento_prioridad", *_CUSTOMER_DIMENSIONS)
 
 
-def cube_of(scored: DataFrame) -> DataFrame:
+def cube_of(tiered: DataFrame) -> DataFrame:
     """Customers, score and amounts for every subset of the dimensions, named in ``grouped_by``.
 
     The cube multiplies its input by 16, so it is fed the finest cells and not the customers.
     """
     cells = aggregate(
-        scored,
+        tiered,
         *DIMENSIONS,
         members="count(*)",
         scores="sum(score_adopcion)",
@@ -46,5 +46,5 @@ def dashboard_cube(
 ) -> DataFrame:
     """Write and return the figures by tier, segment, age group and gender, with all subtotals."""
     figures = scoring_figures(Sources(spark, data_dir))
-    scored = score_customers(figures, *_CUSTOMER_DIMENSIONS, rules=rules.scoring)
-    return publish_table(cube_of(scored), f"{output_folder(spark, output_dir)}/{DASHBOARD_CUBE}")
+    tiered = tier_customers(figures, rules, *_CUSTOMER_DIMENSIONS)
+    return publish_table(cube_of(tiered), f"{output_folder(spark, output_dir)}/{DASHBOARD_CUBE}")

@@ -36,7 +36,8 @@ def ledger_validation(
     sources = Sources(spark, data_dir).checked(names)
     output_dir = output_folder(spark, output_dir)
     outputs = {f"{TYPED_LEDGERS}/{name}": _typed(sources.table(name)) for name in names}
-    outputs[QUARANTINE] = extend(sources.snapshots(), verdict=VERDICT).where("verdict != 'accepted'")
+    checked = extend(sources.snapshots(), verdict=VERDICT)
+    outputs[QUARANTINE] = checked.where("verdict != 'accepted'")
     *typed, quarantined = side_by_side(
         spark,
         [partial(publish_table, rows, f"{output_dir}/{name}") for name, rows in outputs.items()],

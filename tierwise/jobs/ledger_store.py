@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.functions.literals import literal
 from tierwise.operators.frames import project
 from tierwise.plans.ledgers import FIGURES, tally_snapshots
+from tierwise.sources.catalog import Sources
 from tierwise.sources.keyed_table import KeyedTable
+from tierwise.sources.schemas import LEDGERS
 
 log = logging.getLogger(__name__)
 
@@ -71,3 +73,9 @@ class LedgerStore:
             merge_action=f"""CASE WHEN first_delivery = {latest} THEN 'insert'
                                   WHEN last_delivery = {latest} THEN 'update' ELSE 'keep' END""",
         )
+
+
+def merge_delivery(spark: SparkSession, data_dir: str, output_dir: str, delivery: str) -> bool:
+    """Merge a folder of newly delivered ledger rows into the stored figures, at most once."""
+    sources = Sources(spark, data_dir).checked([ledger.table for ledger in LEDGERS])
+    return LedgerStore(spark, output_dir).merge(delivery, sources.snapshots())

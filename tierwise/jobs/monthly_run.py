@@ -23,6 +23,7 @@ from tierwise.sources.storage import is_finished, output_folder, scratch_scope
 log = logging.getLogger(__name__)
 
 SCORING_STEP, MODEL_STEP = "scoring", "model"
+STEPS = (SCORING_STEP, MODEL_STEP)
 
 
 def run_month(
@@ -32,7 +33,7 @@ def run_month(
     rules: Rules = RULES,
     stop_after: str = MODEL_STEP,
 ) -> list[str]:
-    """Run the steps that are not done yet, up to ``stop_after``, and return their names."""
+    """Run the scoring and then the model, skipping what is finished; return the steps that ran."""
     steps = {
         SCORING_STEP: lambda: customer_scoring_job(spark, data_dir, output_dir, rules),
         MODEL_STEP: lambda: model_written_base(spark, output_dir, rules),

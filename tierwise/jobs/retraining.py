@@ -59,8 +59,8 @@ def rescore_with_saved_model(
     """
     output_dir = output_folder(spark, output_dir)
     trained_on = month_end(cut_day, -1)
-    data = proxy_modelling_set(Sources(spark, data_dir, trained_on), rules.training)
-    model = fit_forest(data, rules.training)
+    data = proxy_modelling_set(Sources(spark, data_dir, trained_on), rules)
+    model = fit_forest(data, rules)
     model_dir = f"{output_dir}/{STORED_MODELS}/{trained_on}"
     model.save(spark, model_dir)
 
@@ -95,10 +95,10 @@ def retrain_on_observed_adoption(
     """
     sources = Sources(spark, data_dir)
     labelled = materialize(with_adoption(_features(sources), sources))
-    split = with_split(labelled, "adopted", rules.training)
-    comparison = compare_models(ModellingSet.of(split, "adopted"), rules.training)
+    split = with_split(labelled, "adopted", rules)
+    comparison = compare_models(ModellingSet.of(split, "adopted"), rules)
     rescored = project(
-        with_model_tier(comparison, rules.scoring),
+        with_model_tier(comparison, rules),
         "numero_id",
         "adopted",
         "is_test",

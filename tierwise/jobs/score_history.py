@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.concurrency import side_by_side
 from tierwise.operators.frames import project
-from tierwise.plans.cuts import LATEST_CUT, CutScores, monthly_cuts
-from tierwise.plans.scoring import score_customers, scoring_figures, summarise_tiers
+from tierwise.plans.cuts import HISTORY_CUTS, LATEST_CUT, CutScores, monthly_cuts
+from tierwise.plans.scoring import scoring_figures, summarise_tiers, tier_customers
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import ddl
@@ -37,9 +37,6 @@ HISTORY_SCHEMA = {
 # The cut that is rebuilt unless another is given: the close of the third quarter.
 QUARTER_CUT = date(2024, 9, 30)
 
-# A full year of monthly cuts, with both ends.
-HISTORY_CUTS = 13
-
 
 def _cut_folder(output_dir: str, cut_day: date) -> str:
     return f"{output_dir}/{SCORE_HISTORY}/cut_day={cut_day}"
@@ -80,7 +77,7 @@ def backfill(
         _publish_cut(scores.at(day), output_dir, day)
 
     with scratch_scope(sources.spark):
-        scores = CutScores.of(sources, open_days, rules.scoring)
+        scores = CutScores.of(sources, open_days, rules)
         side_by_side(sources.spark, [partial(store, scores, day) for day in open_days])
     return open_days
 
@@ -96,7 +93,7 @@ def scores_as_of_cut(
     output_dir = output_folder(spark, output_dir)
     figures = scoring_figures(Sources(spark, data_dir, cut_day))
     with scratch_scope(spark):
-        stored = _publish_cut(score_customers(figures, rules=rules.scoring), output_dir, cut_day)
+        stored = _publish_cut(tier_customers(figures, rules), output_dir, cut_day)
     return stored.drop("monto_potencial_12m_conservador")
 
 

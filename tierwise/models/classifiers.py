@@ -10,11 +10,10 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import literal
 from tierwise.functions.numeric import unit_clip
 from tierwise.models.preparation import FeaturePreparation, ModellingSet, proxy_modelling_set
 from tierwise.operators.frames import project, table_of
-from tierwise.rules import TRAINING, TrainingRules
+from tierwise.rules import RULES, Rules
 from tierwise.sources import storage
 from tierwise.sources.catalog import MissingSourceError, Sources
 
@@ -52,7 +51,7 @@ class AdoptionModel:
         """Store classifier and preparation in one folder, replacing an earlier model."""
         self.fitted.write().overwrite().save(f"{path}/classifier")
         card = json.dumps({"name": self.name, "preparation": asdict(self.preparation)})
-        table_of(spark, [{"value": literal(card)}]).write.mode("overwrite").text(f"{path}/card")
+        table_of(spark, [(card,)], "value string").write.mode("overwrite").text(f"{path}/card")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdoptionModel":
@@ -80,7 +79,7 @@ def require_both_classes(class_sizes: tuple[int, int], label: str) -> None:
     """Fail unless there are training rows of both classes."""
     for value, size in enumerate(class_sizes):
         if size == 0:
-            raise MissingClassError(f"Training needs both classes, but no row has {label} = {value}")
+            raise MissingClassError(f"Training needs both classes; no row has {label} = {value}")
 
 
 def in_training_order(rows: DataFrame, size: int, rows_per_task: int, min_tasks: int) -> DataFrame:
@@ -92,13 +91,16 @@ def in_training_order(rows: DataFrame, size: int, rows_per_task: int, min_tasks:
     return rows.repartition(tasks, "numero_id").sortWithinPartitions("numero_id")
 
 
-def penalised_logistic(label: str, size: int, rules: TrainingRules = TRAINING) -> LogisticRegression:
+def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegression:
     """Minimises the summed log loss of ``size`` rows plus half the squared coefficients.
 
     MLlib averages the loss instead of summing it, so its objective is this one divided by ``size``.
     """
     return LogisticRegression(
-        labelCol=label, regParam=1 / size, standardization=False, maxIter=rules.max_iterations
+        labelCol=label,
+        regParam=1 / size,
+        standardization=False,
+        maxIter=rules.training.max_iterations,
     )
 
 
@@ -109,7 +111,7 @@ def _training_rows(data: ModellingSet, rows_per_task: int, min_tasks: int) -> Da
     return in_training_order(needed, sum(data.class_sizes), rows_per_task, min_tasks)
 
 
-def fit_logistic(data: ModellingSet, rules: TrainingRules = TRAINING) -> AdoptionModel:
+def fit_logistic(data: ModellingSet, rules: Rules) -> AdoptionModel:
     """The class-balanced, L2-penalised logistic regression on the training rows."""
     training = _training_rows(data, LOGISTIC_ROWS_PER_TASK, min_tasks=4)
     regression = penalised_logistic(data.label, sum(data.class_sizes), rules)
@@ -117,7 +119,7 @@ def fit_logistic(data: ModellingSet, rules: TrainingRules = TRAINING) -> Adoptio
     return AdoptionModel(LOGISTIC, data.preparation, fitted)
 
 
-def fit_forest(data: ModellingSet, rules: TrainingRules = TRAINING) -> AdoptionModel:
+def fit_forest(data: ModellingSet, rules: Rules) -> AdoptionModel:
     """The class-balanced random forest with Gini splits on the training rows.
 
     It is grown as a regression forest. The variance of a 0/1 label is half its Gini impurity, so
@@ -127,26 +129,26 @@ def fit_forest(data: ModellingSet, rules: TrainingRules = TRAINING) -> AdoptionM
     forest = RandomForestRegressor(
         labelCol=data.label,
         weightCol="sample_weight",
-        numTrees=rules.trees,
-        maxDepth=rules.max_depth,
-        minInstancesPerNode=rules.min_leaf_rows,
+        numTrees=rules.training.trees,
+        maxDepth=rules.training.max_depth,
+        minInstancesPerNode=rules.training.min_leaf_rows,
         featureSubsetStrategy="sqrt",
-        seed=rules.seed,
+        seed=rules.training.seed,
         cacheNodeIds=True,
     )
     fitted = forest.fit(_training_rows(data, FOREST_ROWS_PER_TASK, min_tasks=8))
     return AdoptionModel(FOREST, data.preparation, fitted)
 
 
-def logistic_adoption_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_adoption_model(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's probability of the proxy label, by logistic regression."""
-    data = proxy_modelling_set(Sources(spark, data_dir))
-    scored = fit_logistic(data).with_probability(data.rows)
+    data = proxy_modelling_set(Sources(spark, data_dir), rules)
+    scored = fit_logistic(data, rules).with_probability(data.rows)
     return project(scored, "numero_id", "target_proxy", "is_test", "probability")
 
 
-def forest_adoption_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_adoption_model(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's probability of the proxy label, by random forest."""
-    data = proxy_modelling_set(Sources(spark, data_dir))
-    scored = fit_forest(data).with_probability(data.rows)
+    data = proxy_modelling_set(Sources(spark, data_dir), rules)
+    scored = fit_forest(data, rules).with_probability(data.rows)
     return project(scored, "numero_id", "target_proxy", "is_test", "probability")

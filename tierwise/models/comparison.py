@@ -13,7 +13,7 @@ from tierwise.models.preparation import ModellingSet
 from tierwise.operators.frames import aggregate, table_of, unfold
 from tierwise.operators.metrics import DECISION_CUT, TOP_DECILE_LEVEL, curve_areas, decision_figures
 from tierwise.operators.quantiles import Groups, Quantile, with_quantiles
-from tierwise.rules import TRAINING, TrainingRules
+from tierwise.rules import Rules
 from tierwise.sources.storage import materialize
 
 PROBABILITY_COLUMNS = {LOGISTIC: "prob_logistic", FOREST: "prob_forest"}
@@ -44,18 +44,12 @@ class Comparison:
 
     def metrics_table(self) -> DataFrame:
         """One row per model: ``modelo`` and its five metrics."""
-        return table_of(
-            self.customers.sparkSession,
-            (
-                {"modelo": literal(name)} | {metric: double(found[metric]) for metric in METRICS}
-                for name, found in self.metrics.items()
-            ),
-        )
+        rows = [(name, *found.values()) for name, found in self.metrics.items()]
+        schema = ", ".join(["modelo string", *(f"{metric} double" for metric in METRICS)])
+        return table_of(self.customers.sparkSession, rows, schema)
 
 
-def compare_models(
-    data: ModellingSet, rules: TrainingRules = TRAINING, score_everyone: bool = True
-) -> Comparison:
+def compare_models(data: ModellingSet, rules: Rules, score_everyone: bool = True) -> Comparison:
     """Fit both classifiers at the same time, score everyone or the test rows once, and measure."""
     fits = [partial(fit, data, rules) for fit in (fit_logistic, fit_forest)]
     models = {model.name: model for model in side_by_side(data.rows.sparkSession, fits)}

@@ -4,11 +4,10 @@ from collections import Counter
 from functools import partial
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.concurrency import side_by_side
-from tierwise.functions.literals import double, literal
+from tierwise.functions.literals import literal
 from tierwise.models.classifiers import AdoptionModel, fit_forest, fit_logistic
 from tierwise.models.features import (
     ALL_FEATURES,
@@ -19,31 +18,35 @@ from tierwise.models.features import (
     with_split,
 )
 from tierwise.models.preparation import ModellingSet, proxy_modelling_set
-from tierwise.operators.frames import extend, project, stacked, table_of
+from tierwise.operators.frames import aggregate, extend, project, stacked, table_of
 from tierwise.operators.metrics import curve_areas
 from tierwise.plans.customers import customer_figures
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 
 FEATURE_SETS = {"guarded": MODEL_FEATURES, "leaky": ALL_FEATURES}
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The terms of the logistic model fitted on all customers, and the objective that they reach.
 
     A numeric coefficient is the change in log odds per ``divisor`` units of its feature.
     """
-    everyone = extend(model_feature_table(spark, data_dir), is_test="false")
+    everyone = extend(model_feature_table(spark, data_dir, rules), is_test="false")
     data = ModellingSet.of(everyone, "target_proxy")
-    fitted = fit_logistic(data).fitted
-    features, levels = zip(*data.preparation.terms, ("intercept", ""))
-    terms = {
-        "feature": features,
-        "category_level": levels,
-        "divisor": [data.preparation.spreads.get(feature, 1.0) for feature in features],
-        "coefficient": [*fitted.coefficients.toArray(), fitted.intercept],
-    }
+    fitted = fit_logistic(data, rules).fitted
+    coefficients = dict(zip(data.preparation.terms, fitted.coefficients.toArray(), strict=True))
+    coefficients["intercept", ""] = fitted.intercept
     objective = fitted.summary.objectiveHistory[-1] * sum(data.class_sizes)
-    return extend(spark.createDataFrame(pa.table(terms)), objective=double(objective))
+    return table_of(
+        spark,
+        [
+            (feature, level, data.preparation.spreads.get(feature, 1.0), coefficient, objective)
+            for (feature, level), coefficient in coefficients.items()
+        ],
+        "feature string, category_level string, divisor double, coefficient double,"
+        " objective double",
+    )
 
 
 def feature_importances(forest: AdoptionModel) -> dict[str, float]:
@@ -58,33 +61,32 @@ def feature_importances(forest: AdoptionModel) -> dict[str, float]:
     return dict(shares.most_common())
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """The 17 features ranked by how much the trained forest relies on them."""
-    shares = feature_importances(fit_forest(proxy_modelling_set(Sources(spark, data_dir))))
-    reached = accumulate(shares.values())
+    data = proxy_modelling_set(Sources(spark, data_dir), rules)
+    shares = feature_importances(fit_forest(data, rules))
+    reached = zip(shares, accumulate(shares.values()))
     return table_of(
         spark,
-        (
-            {
-                "feature": literal(feature),
-                "importance_rank": literal(rank),
-                "importance": double(shares[feature]),
-                "cumulative_importance": double(so_far),
-                "is_category": literal(feature in MODEL_FEATURES.categorical),
-            }
-            for rank, (feature, so_far) in enumerate(zip(shares, reached), start=1)
-        ),
+        [
+            (feature, rank, shares[feature], so_far, feature in MODEL_FEATURES.categorical)
+            for rank, (feature, so_far) in enumerate(reached, start=1)
+        ],
+        "feature string, importance_rank int, importance double, cumulative_importance double,"
+        " is_category boolean",
     )
 
 
-def leakage_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def leakage_model_comparison(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The forest's ROC area without and with the columns that the proxy label is made of."""
     figures = customer_figures(Sources(spark, data_dir))
-    split = with_split(proxy_table(figures, ALL_FEATURES), "target_proxy")
+    split = with_split(proxy_table(figures, rules, ALL_FEATURES), "target_proxy", rules)
 
     def test_predictions(features: FeatureSet) -> DataFrame:
         data = ModellingSet.of(split, "target_proxy", features)
-        scored = fit_forest(data).with_probability(data.rows.where("is_test"))
+        scored = fit_forest(data, rules).with_probability(data.rows.where("is_test"))
         return project(
             scored, "target_proxy", "probability", feature_count=literal(len(features.columns))
         )
@@ -93,3 +95,28 @@ def leakage_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = stacked("feature_set", dict(zip(FEATURE_SETS, trained)))
     keys = ["feature_set", "feature_count"]
     return project(curve_areas(predictions, "probability", "target_proxy", keys), *keys, "auc_roc")
+
+
+def calibration_bands(scored: DataFrame, label: str, class_sizes: tuple[int, int]) -> DataFrame:
+    """Per tenth of the ``probability`` range: the rate that a model predicts and the rate found.
+
+    Balancing the classes inflates the rarer one's odds by the ratio of the class sizes.
+    ``expected_rate`` takes that back out, and is the figure to compare with ``observed_rate``.
+    """
+    negatives, positives = class_sizes
+    in_favour, against = f"probability * {positives}", f"(1 - probability) * {negatives}"
+    return aggregate(
+        scored,
+        "int(least(floor(probability * 10), 9)) + 1 AS band",
+        customers="count(*)",
+        mean_probability="avg(probability)",
+        expected_rate=f"avg({in_favour} / ({in_favour} + {against}))",
+        observed_rate=f"avg({label})",
+    )
+
+
+def forest_calibration(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """Whether the forest's probabilities, which scale the model amount, can be read as rates."""
+    data = proxy_modelling_set(Sources(spark, data_dir), rules)
+    scored = fit_forest(data, rules).with_probability(data.rows.where("is_test"))
+    return calibration_bands(scored, data.label, data.class_sizes)

@@ -14,7 +14,7 @@ from tierwise.operators.selection import with_random_share
 from tierwise.plans.customers import BASE_SCHEMA, CAPACITY, customer_figures
 from tierwise.plans.ledgers import ledger_columns
 from tierwise.plans.proxy import label_customers, proxy_label
-from tierwise.rules import TRAINING, TrainingRules
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import (
     CATEGORIES,
@@ -67,33 +67,35 @@ def with_clean_categories(rows: DataFrame) -> DataFrame:
     return project(rows, **{c: missing_as_null(c) if c in CATEGORIES else c for c in rows.columns})
 
 
-def proxy_table(figures: DataFrame, features: FeatureSet = MODEL_FEATURES) -> DataFrame:
+def proxy_table(
+    figures: DataFrame, rules: Rules, features: FeatureSet = MODEL_FEATURES
+) -> DataFrame:
     """Every customer's features and ``target_proxy``."""
-    labelled = label_customers(figures, *features.columns)
+    labelled = label_customers(figures, rules, *features.columns)
     return with_clean_categories(project(labelled, "numero_id", *features.columns, "target_proxy"))
 
 
-def with_split(rows: DataFrame, label: str, rules: TrainingRules = TRAINING) -> DataFrame:
+def with_split(rows: DataFrame, label: str, rules: Rules) -> DataFrame:
     """Append ``is_test``, true for the same repeatable share of both label classes."""
-    classes = Groups(label, (0, 1))
-    return with_random_share(rows, "is_test", rules.test_share, "numero_id", classes, rules.seed)
+    share, seed = rules.training.test_share, rules.training.seed
+    return with_random_share(rows, "is_test", share, "numero_id", Groups(label, (0, 1)), seed)
 
 
-def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_feature_table(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The leakage-free modelling table: 17 features and the proxy label per customer."""
-    return proxy_table(customer_figures(Sources(spark, data_dir)))
+    return proxy_table(customer_figures(Sources(spark, data_dir)), rules)
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Which customers are held out for testing: a quarter of each class of the proxy label."""
-    split = with_split(proxy_label(spark, data_dir), "target_proxy")
+    split = with_split(proxy_label(spark, data_dir, rules), "target_proxy", rules)
     return project(split, "numero_id", "target_proxy", "is_test")
 
 
-def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_leakage_screen(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How well each numeric base column alone predicts the proxy label, by exact ROC area."""
     columns = ALL_FEATURES.numeric
-    labelled = label_customers(customer_figures(Sources(spark, data_dir)), *columns)
+    labelled = label_customers(customer_figures(Sources(spark, data_dir)), rules, *columns)
     values = project(labelled, "target_proxy", f"posexplode({array(columns)}) AS (position, value)")
     return project(
         curve_areas(values, "value", "target_proxy", by=["position"]),

@@ -14,7 +14,7 @@ from tierwise.operators import preprocessing
 from tierwise.operators.frames import extend, project
 from tierwise.operators.preprocessing import filled, scaled
 from tierwise.plans.customers import customer_figures
-from tierwise.rules import TRAINING, TrainingRules
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 
 # A fitted model carries one entry per category level to every task. Categories with more levels
@@ -68,7 +68,7 @@ class FeaturePreparation:
         That keeps them sparse, and a value that training never saw sets none.
         """
         inputs = {f"_{c}": scaled(filled(c, self.fills), by) for c, by in self.spreads.items()}
-        words = array(f"concat('{column}=', {filled(column, self.fills)})" for column in self.levels)
+        words = array(f"concat('{c}=', {filled(c, self.fills)})" for c in self.levels)
         prepared, blocks = extend(rows, **inputs, _words=words), list(inputs)
         if self.levels:
             vocabulary = [f"{column}={level}" for column, level in self._indicators]
@@ -131,15 +131,15 @@ class ModellingSet:
         return cls(preparation.with_vectors(weighted), label, preparation, sizes)
 
 
-def proxy_modelling_set(sources: Sources, rules: TrainingRules = TRAINING) -> ModellingSet:
+def proxy_modelling_set(sources: Sources, rules: Rules) -> ModellingSet:
     """All customers with the proxy label, split and prepared."""
-    split = with_split(proxy_table(customer_figures(sources)), "target_proxy", rules)
+    split = with_split(proxy_table(customer_figures(sources), rules), "target_proxy", rules)
     return ModellingSet.of(split, "target_proxy")
 
 
-def prepared_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_feature_vectors(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's feature vector and, on training rows, the class-balancing weight."""
-    return proxy_modelling_set(Sources(spark, data_dir)).rows.select(
+    return proxy_modelling_set(Sources(spark, data_dir), rules).rows.select(
         "numero_id",
         "target_proxy",
         "is_test",

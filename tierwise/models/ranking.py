@@ -11,21 +11,21 @@ from tierwise.operators.frames import aggregate, extend, project, summary_rows
 from tierwise.operators.quantiles import quantile_columns
 from tierwise.plans.customers import customer_figures
 from tierwise.plans.proxy import PROXY_INPUTS, with_proxy_label
-from tierwise.plans.scoring import conservative, score_customers, tier_cuts, tier_of
-from tierwise.rules import RULES, SCORING, TIERS, Rules, ScoringRules
+from tierwise.plans.scoring import conservative, tier_customers, tier_cuts, tier_of
+from tierwise.rules import RULES, TIERS, Rules
 from tierwise.sources.catalog import Sources
 
 
-def compare_on_proxy(customers: DataFrame, *keep: str, rules: Rules = RULES) -> Comparison:
+def compare_on_proxy(customers: DataFrame, rules: Rules, *keep: str) -> Comparison:
     """Label materialized customers with the proxy and compare both classifiers on it."""
     columns = dict.fromkeys(["numero_id", *keep, *MODEL_FEATURES.columns, "target_proxy"])
-    labelled = with_clean_categories(project(with_proxy_label(customers, rules.proxy), *columns))
-    split = with_split(labelled, "target_proxy", rules.training)
-    return compare_models(ModellingSet.of(split, "target_proxy"), rules.training)
+    labelled = with_clean_categories(project(with_proxy_label(customers, rules), *columns))
+    split = with_split(labelled, "target_proxy", rules)
+    return compare_models(ModellingSet.of(split, "target_proxy"), rules)
 
 
-def with_model_tier(comparison: Comparison, rules: ScoringRules = SCORING) -> DataFrame:
-    """The customers with the winner's ``prob_ml_adopcion`` and the tier it gives, ``segmento_ml``."""
+def with_model_tier(comparison: Comparison, rules: Rules) -> DataFrame:
+    """The customers with the winner's ``prob_ml_adopcion`` and its tier, ``segmento_ml``."""
     probability = PROBABILITY_COLUMNS[comparison.winner]
     return extend(
         comparison.customers,
@@ -35,9 +35,9 @@ def with_model_tier(comparison: Comparison, rules: ScoringRules = SCORING) -> Da
     )
 
 
-def with_model_amount(ranked: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
+def with_model_amount(ranked: DataFrame, rules: Rules) -> DataFrame:
     """Append the capped 12-month amount modulated by the probability, and its conservative part."""
-    factor = modulation("prob_ml_adopcion", rules.probability_floor)
+    factor = modulation("prob_ml_adopcion", rules.scoring.probability_floor)
     return extend(
         ranked,
         monto_potencial_12m_ml=f"monto_potencial_12m * {factor}",
@@ -45,13 +45,12 @@ def with_model_amount(ranked: DataFrame, rules: ScoringRules = SCORING) -> DataF
     )
 
 
-def both_rankings(sources: Sources, rules: Rules = RULES) -> DataFrame:
+def both_rankings(sources: Sources, rules: Rules) -> DataFrame:
     """Every customer's heuristic and model tier and amounts, without the rest of the base."""
-    scored = score_customers(
-        customer_figures(sources), *MODEL_FEATURES.columns, *PROXY_INPUTS, rules=rules.scoring
-    )
-    comparison = compare_on_proxy(scored, "segmento_prioridad", "monto_potencial_12m", rules=rules)
-    return with_model_amount(with_model_tier(comparison, rules.scoring), rules.scoring)
+    figures = customer_figures(sources)
+    tiered = tier_customers(figures, rules, *MODEL_FEATURES.columns, *PROXY_INPUTS)
+    comparison = compare_on_proxy(tiered, rules, "segmento_prioridad", "monto_potencial_12m")
+    return with_model_amount(with_model_tier(comparison, rules), rules)
 
 
 def summarise_model_tiers(ranked: DataFrame) -> DataFrame:
@@ -90,6 +89,8 @@ def cross_tiers(ranked: DataFrame) -> DataFrame:
     return summary_rows(pairs, (cell(heuristic, model) for heuristic in TIERS for model in TIERS))
 
 
-def heuristic_ml_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def heuristic_ml_tier_agreement(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """Where the score's tiers and the model's tiers disagree, and how much money that concerns."""
-    return cross_tiers(both_rankings(Sources(spark, data_dir)))
+    return cross_tiers(both_rankings(Sources(spark, data_dir), rules))

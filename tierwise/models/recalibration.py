@@ -19,21 +19,21 @@ from tierwise.models.classifiers import (
 from tierwise.models.preparation import class_sizes
 from tierwise.operators.frames import project, summary_rows, table_of
 from tierwise.plans.adoption import scores_with_adoption, with_adoption, with_captured
-from tierwise.plans.scoring import CAPACITY_TERMS, score_customers, scoring_figures
-from tierwise.rules import SCORING, ScoringRules
+from tierwise.plans.scoring import CAPACITY_TERMS, scoring_figures, tier_customers
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 
 
 def recalibrate_score_weights(
-    spark: SparkSession, data_dir: str, rules: ScoringRules = SCORING
+    spark: SparkSession, data_dir: str, rules: Rules = RULES
 ) -> DataFrame:
     """Score weights that fit observed adoption, non-negative and adding up to 1.
 
     They are the shares of a logistic regression's coefficients on the six components, bounded at
     0. If no component speaks for adoption, the present weights stay.
     """
-    components = list(rules.weights)
-    scored = scores_with_adoption(Sources(spark, data_dir))
+    components, old_weights = map(list, zip(*rules.scoring.weights.items()))
+    scored = scores_with_adoption(Sources(spark, data_dir), rules)
     sizes = class_sizes(scored, "adopted")
     require_both_classes(sizes, "adopted")
 
@@ -41,28 +41,17 @@ def recalibrate_score_weights(
     training = in_training_order(rows, sum(sizes), LOGISTIC_ROWS_PER_TASK, min_tasks=4)
     vectors = VectorAssembler(inputCols=components, outputCol="features").transform(training)
     zeros = Matrices.dense(1, len(components), [0.0] * len(components))
-    regression = penalised_logistic("adopted", sum(sizes)).setLowerBoundsOnCoefficients(zeros)
-    fitted = regression.fit(vectors)
+    regression = penalised_logistic("adopted", sum(sizes), rules)
+    fitted = regression.setLowerBoundsOnCoefficients(zeros).fit(vectors)
 
     coefficients = fitted.coefficients.toArray().clip(min=0)
-    old_weights = list(rules.weights.values())
     new_weights = coefficients / coefficients.sum() if coefficients.any() else old_weights
-    shared = {
-        "intercept": double(fitted.intercept),
-        "objective": double(fitted.summary.objectiveHistory[-1] * sum(sizes)),
-    }
+    shared = fitted.intercept, fitted.summary.objectiveHistory[-1] * sum(sizes)
     return table_of(
         spark,
-        (
-            {
-                "component": literal(component),
-                "old_weight": double(old_weights[position]),
-                "coefficient": double(coefficients[position]),
-                "new_weight": double(new_weights[position]),
-                **shared,
-            }
-            for position, component in enumerate(components)
-        ),
+        [(*own, *shared) for own in zip(components, old_weights, coefficients, new_weights)],
+        "component string, old_weight double, coefficient double, new_weight double,"
+        " intercept double, objective double",
     )
 
 
@@ -75,7 +64,7 @@ def non_negative_fit(rows: DataFrame, terms: Sequence[str], target: str) -> dict
     columns = [*terms, target]
     pairs = combinations_with_replacement(columns, 2)
     sums = project(rows, *(f"sum({left} * {right})" for left, right in pairs)).first()
-    if None in sums:
+    if sums[0] is None:
         return dict.fromkeys(terms)
     upper = np.zeros((len(columns), len(columns)))
     upper[np.triu_indices(len(columns))] = sums
@@ -97,37 +86,36 @@ def non_negative_fit(rows: DataFrame, terms: Sequence[str], target: str) -> dict
     return dict(zip(terms, (best / lengths).tolist()))
 
 
-def recalibrate_amount_rates(
-    spark: SparkSession, data_dir: str, rules: ScoringRules = SCORING
-) -> DataFrame:
+def recalibrate_amount_rates(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Capacity rates that fit what adopters really invested, with the error before and after.
 
     Adopters whose estimate was capped are left out: the cap, not the rates, set their amount.
     """
     sources = Sources(spark, data_dir)
     figures = with_captured(with_adoption(scoring_figures(sources), sources), sources)
-    scored = score_customers(figures, "adopted", "captured", rules=rules)
-    factor = modulation("score_adopcion", rules.score_floor)
+    tiered = tier_customers(figures, rules, "adopted", "captured")
+    factor = modulation("score_adopcion", rules.scoring.score_floor)
+    old_rates = rules.scoring.rates
     adopters = project(
-        scored.where("adopted = 1 AND monto_sin_tope <= tope"),
+        tiered.where("adopted = 1 AND monto_sin_tope <= tope"),
         "captured",
-        **{term: f"{CAPACITY_TERMS[term]} * {factor}" for term in rules.rates},
+        **{term: f"{CAPACITY_TERMS[term]} * {factor}" for term in old_rates},
     )
-    new_rates = non_negative_fit(adopters, list(rules.rates), "captured")
+    new_rates = non_negative_fit(adopters, list(old_rates), "captured")
     old_rmse, new_rmse = (
-        f"sqrt(avg(pow(captured - {weighted_sum(rates)}, 2)))" for rates in (rules.rates, new_rates)
+        f"sqrt(avg(pow(captured - {weighted_sum(rates)}, 2)))" for rates in (old_rates, new_rates)
     )
     return summary_rows(
         adopters,
         (
             {
                 "term": literal(term),
-                "old_rate": double(rules.rates[term]),
+                "old_rate": double(old_rates[term]),
                 "new_rate": double(new_rates[term]),
                 "adopters": "count(*)",
                 "old_rmse": old_rmse,
                 "new_rmse": new_rmse,
             }
-            for term in rules.rates
+            for term in old_rates
         ),
     )

@@ -1,7 +1,8 @@
 -- Each numeric base column's ROC area for the proxy label, by the rank-sum formula.
 -- uses: integrated_customer_base, proxy_label
 WITH labelled AS (
-    SELECT base.* EXCLUDE (numero_id, grupo_edad, desc_genero, desc_segmento, desc_tipo_de_vivienda),
+    SELECT base.* EXCLUDE (numero_id, grupo_edad, desc_genero, desc_segmento,
+                           desc_tipo_de_vivienda),
            target_proxy
     FROM integrated_customer_base AS base
     JOIN proxy_label ON proxy_label.numero_id IS NOT DISTINCT FROM base.numero_id

@@ -4,11 +4,13 @@ Text and ``Column`` objects give the same plan, but every operator on a ``Column
 into the JVM, which adds up to seconds for a table of fifty computed columns.
 """
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tierwise.functions.literals import Constant, array, literal
 
@@ -51,9 +53,15 @@ def unfold(rows: DataFrame, records: Iterable[Record], keep: Sequence[str] = ())
     return rows.selectExpr(*keep, f"inline({_array_of(records)})")
 
 
-def table_of(spark: SparkSession, records: Iterable[Record]) -> DataFrame:
-    """A short table of constant expressions, such as a fitted model's figures."""
-    return unfold(spark.range(1, numPartitions=1), records)
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A short list of constants, such as a fitted model's figures, as a table.
+
+    Unlike ``createDataFrame``, this needs no Python worker to be read.
+    """
+    fields = StructType.fromDDL(schema)
+    listed = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(listed), ArrayType(fields), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def summary_rows(rows: DataFrame, records: Iterable[Record]) -> DataFrame:

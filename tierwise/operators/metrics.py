@@ -29,12 +29,13 @@ def curve_areas(rows: DataFrame, score: str, label: str, by: Sequence[str] = ())
         order=[F.desc(score)],
         by=by,
     )
+    pairs_in_order = "sum(misses * (hits_so_far - hits / 2))"
     return aggregate(
         swept,
         *by,
         positives=sum_or_zero("hits"),
         negatives=sum_or_zero("misses"),
-        auc_roc="try_divide(sum(misses * (hits_so_far - hits / 2)), double(sum(hits)) * sum(misses))",
+        auc_roc=f"try_divide({pairs_in_order}, double(sum(hits)) * sum(misses))",
         auc_pr="try_divide(sum(hits * (hits_so_far / rows_so_far)), sum(hits))",
     )
 

@@ -40,9 +40,15 @@ def running_min(of: str) -> Running:
     return Running("min", of, "least({before}, {own})")
 
 
-def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Append ``_slice``, which numbers consecutive, evenly filled stretches of the order."""
-    return extend(rows.repartitionByRange(*order), **{SLICE: "spark_partition_id()"})
+def _in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Append ``_slice``, which numbers consecutive, evenly filled stretches of the order.
+
+    Each slice gets the task of its own number. A window would hash the numbers instead, and put
+    several slices into one task while others stay idle.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = extend(rows.repartitionByRange(*order), **{SLICE: "spark_partition_id()"})
+    return sliced.repartitionById(tasks, SLICE)
 
 
 def with_running(
@@ -58,7 +64,7 @@ def with_running(
     in_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = materialize(
-        in_slices(rows, *by, *order).withColumns(
+        _in_slices(rows, *by, *order).withColumns(
             {name: F.expr(f"{fn}({of})").over(so_far) for name, (fn, of, _) in figures.items()}
             | {"_closes": F.expr("lead(false, 1, true)").over(in_slice)}
         )

@@ -24,8 +24,8 @@ SKETCH_BITS = 16
 
 def dated_snapshots(sources: Sources, ledgers: Sequence[Ledger] = LEDGERS) -> DataFrame:
     """The snapshots that have a real date, with it as ``day`` and its month as ``cut_month``."""
-    dated = extend(sources.snapshots(ledgers), day=snapshot_day("fecha"), cut_month="trunc(day, 'MM')")
-    return dated.where("day IS NOT NULL")
+    dated = extend(sources.snapshots(ledgers), day=snapshot_day("fecha")).where("day IS NOT NULL")
+    return extend(dated, cut_month="trunc(day, 'MM')")
 
 
 def monthly_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +111,9 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated customers with a positive balance per ledger and month, and across ``all`` of either.
+    """Estimated customers with a positive balance per ledger and month, and across all of either.
 
-    The totals merge the sketches of their parts, so they count nobody twice and need no second scan.
+    The totals merge the sketches of their parts, so they count nobody twice and need no new scan.
     """
     sketches = aggregate(
         identified(dated_snapshots(Sources(spark, data_dir))).where("saldo > 0"),

@@ -13,10 +13,14 @@ from tierwise.plans.customers import attach, customer_figures, with_listed_flag
 from tierwise.plans.ledgers import identified
 from tierwise.plans.portfolio import product_holdings
 from tierwise.plans.proxy import label_customers
-from tierwise.plans.scoring import score_customers, score_inputs, scoring_figures, with_score
+from tierwise.plans.scoring import score_customers, scoring_figures, tier_customers
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import CONTROL, DEPOSIT, JOIN, LEDGERS, TREATED, WITHDRAWAL
 
+# What an event adds to the money in the app; null for events that move none.
+_NET_DEPOSIT = f"CASE tipo WHEN '{DEPOSIT}' THEN monto WHEN '{WITHDRAWAL}' THEN -monto END"
+
 # For aggregates with a handful of result rows: a group's adoption rate against everybody's.
 _ADOPTION_LIFT = "try_divide(avg(adopted), sum(sum(adopted)) OVER () / sum(count(*)) OVER ())"
 
@@ -29,20 +33,22 @@ def with_adoption(customers: DataFrame, sources: Sources) -> DataFrame:
 
 def with_captured(customers: DataFrame, sources: Sources) -> DataFrame:
     """Append ``captured``: the customer's deposits less withdrawals, each event counted once."""
-    movements = identified(sources.table("app_eventos")).where(f"tipo IN ('{DEPOSIT}', '{WITHDRAWAL}')")
-    signed = project(movements, "evento_id", "numero_id", net=f"IF(tipo = '{DEPOSIT}', monto, -monto)")
+    events = identified(sources.table("app_eventos"))
+    movements = events.where(f"tipo IN ('{DEPOSIT}', '{WITHDRAWAL}')")
+    signed = project(movements, "evento_id", "numero_id", net=_NET_DEPOSIT)
     nets = aggregate(signed.distinct(), "numero_id", net="sum(net)")
     return project(attach(customers, nets), *customers.columns, captured="coalesce(net, 0)")
 
 
-def scores_with_adoption(sources: Sources, *keep: str) -> DataFrame:
+def scores_with_adoption(sources: Sources, rules: Rules, *keep: str) -> DataFrame:
     """Every customer's score and its components next to ``adopted`` and the columns to keep."""
-    return with_score(score_inputs(with_adoption(scoring_figures(sources), sources), "adopted", *keep))
+    figures = with_adoption(scoring_figures(sources), sources)
+    return score_customers(figures, rules, "adopted", *keep)
 
 
-def _areas_by_segment(sources: Sources) -> DataFrame:
+def _areas_by_segment(sources: Sources, rules: Rules) -> DataFrame:
     scoped = unfold(
-        scores_with_adoption(sources, "desc_segmento"),
+        scores_with_adoption(sources, rules, "desc_segmento"),
         [
             {"scope": "'all'", "desc_segmento": "string(NULL)"},
             {"scope": "'segment'", "desc_segmento": "desc_segmento"},
@@ -52,23 +58,23 @@ def _areas_by_segment(sources: Sources) -> DataFrame:
     return curve_areas(scoped, "score_adopcion", "adopted", by=["scope", "desc_segmento"])
 
 
-def score_auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_auc_roc(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The score's exact area under the ROC curve, overall and per commercial segment."""
-    areas = _areas_by_segment(Sources(spark, data_dir))
+    areas = _areas_by_segment(Sources(spark, data_dir), rules)
     return project(areas, "scope", "desc_segmento", "positives", "negatives", "auc_roc")
 
 
-def score_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_average_precision(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The score's exact average precision, overall and per commercial segment."""
-    areas = _areas_by_segment(Sources(spark, data_dir))
+    areas = _areas_by_segment(Sources(spark, data_dir), rules)
     return project(
         areas, "scope", "desc_segmento", "positives + negatives AS customers", "positives", "auc_pr"
     )
 
 
-def score_cut_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_cut_metrics(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the score at 0.5 and for its top decile."""
-    scored = scores_with_adoption(Sources(spark, data_dir))
+    scored = scores_with_adoption(Sources(spark, data_dir), rules)
     top_decile = Quantile("score_adopcion", TOP_DECILE_LEVEL)
     thresholds = {"half": DECISION_CUT, "top10": exact_quantiles(scored, [top_decile])[top_decile]}
     return summary_rows(
@@ -81,9 +87,9 @@ def score_cut_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_gains_by_decile(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The adopters that a campaign reaches as it works down the ranking, tenth by tenth."""
-    scored = scores_with_adoption(Sources(spark, data_dir))
+    scored = scores_with_adoption(Sources(spark, data_dir), rules)
     ranked = with_running(
         project(scored, "numero_id", "score_adopcion", "adopted"),
         {"place": running_count()},
@@ -103,12 +109,14 @@ def score_gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def proxy_vs_observed_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def proxy_vs_observed_adoption(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """Real adoption among the proxy label's two profiles and among everyone else."""
     sources = Sources(spark, data_dir)
     figures = with_adoption(customer_figures(sources, with_estimate=False), sources)
     profiled = extend(
-        label_customers(figures, "adopted"),
+        label_customers(figures, rules, "adopted"),
         profile="""CASE WHEN inversionista = 1 THEN 'inversionista'
                         WHEN prospecto = 1 THEN 'prospecto' ELSE 'ninguno' END""",
     )
@@ -136,12 +144,12 @@ def product_holding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adoption_kpis_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def adoption_kpis_by_tier(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Adoption per priority tier, and the amount captured against the amount estimated."""
     sources = Sources(spark, data_dir)
     figures = with_captured(with_adoption(scoring_figures(sources), sources), sources)
     tiers = aggregate(
-        score_customers(figures, "adopted", "captured"),
+        tier_customers(figures, rules, "adopted", "captured"),
         "segmento_prioridad",
         customers="count(*)",
         adopters="sum(adopted)",
@@ -153,7 +161,49 @@ def adoption_kpis_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend(tiers, capture_ratio="try_divide(captured, estimated_conservative)")
 
 
-def pilot_uplift_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def captured_by_cohort(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """How fast each month's new members approach their conservative 12-month estimate.
+
+    One row per month of first joining and later month in which the cohort joined or moved money.
+    A total over all members would mix those who have had a year with those who have had a week.
+    """
+    sources = Sources(spark, data_dir)
+    counted = f"ts IS NOT NULL AND tipo IN ('{JOIN}', '{DEPOSIT}', '{WITHDRAWAL}')"
+    months = aggregate(
+        identified(sources.table("app_eventos")).where(counted).distinct(),
+        "numero_id",
+        "trunc(date(ts), 'MM') AS month",
+        joined=f"bool_or(tipo = '{JOIN}')",
+        moved_money=f"bool_or(tipo != '{JOIN}')",
+        net=f"sum({_NET_DEPOSIT})",
+    )
+    first_join = "min(IF(joined, month, NULL)) OVER (PARTITION BY numero_id)"
+    as_members = extend(months, cohort_month=first_join).where("month >= cohort_month")
+    flows = aggregate(
+        as_members.join(tier_customers(scoring_figures(sources), rules), "numero_id"),
+        "cohort_month",
+        "int(months_between(month, cohort_month)) AS months_since_join",
+        present="count(*)",
+        estimate="sum(monto_potencial_12m_conservador)",
+        active="count_if(moved_money)",
+        net=sum_or_zero("net"),
+    )
+    # Every member is present in the month of joining, so that first row describes the cohort.
+    so_far = "OVER (PARTITION BY cohort_month ORDER BY months_since_join)"
+    cohorts = project(
+        flows,
+        "cohort_month",
+        "months_since_join",
+        members=f"first(present) {so_far}",
+        estimated_conservative=f"first(estimate) {so_far}",
+        active_members="active",
+        captured="net",
+        cumulative_captured=f"sum(net) {so_far}",
+    )
+    return extend(cohorts, capture_ratio="try_divide(cumulative_captured, estimated_conservative)")
+
+
+def pilot_uplift_by_tier(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How much being contacted raised adoption in each tier, with its standard error.
 
     A customer who is listed in both groups of the pilot tells nothing and is left out.
@@ -167,9 +217,9 @@ def pilot_uplift_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
         is_control=f"bool_and(grupo = '{CONTROL}')",
     )
     figures = attach(with_adoption(scoring_figures(sources), sources), arms)
-    scored = score_customers(figures, "adopted", "is_treated", "is_control")
+    tiered = tier_customers(figures, rules, "adopted", "is_treated", "is_control")
     tiers = aggregate(
-        scored.where("is_treated OR is_control"),
+        tiered.where("is_treated OR is_control"),
         "segmento_prioridad",
         treated="count_if(is_treated)",
         treated_adopters=sum_or_zero("adopted", where="is_treated"),

@@ -4,13 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.functions.literals import literal, pick
+from tierwise.functions.literals import literal
 from tierwise.functions.numeric import sum_or_zero
-from tierwise.operators.frames import aggregate, project, stacked, summary_rows, unfold, union
+from tierwise.operators.frames import (
+    aggregate,
+    extend,
+    project,
+    stacked,
+    summary_rows,
+    table_of,
+    unfold,
+    union,
+)
 from tierwise.plans.ledgers import identified
 from tierwise.sources.catalog import Sources, find_data_dir
 from tierwise.sources.schemas import CATEGORIES, CORE_TABLES, DECLARED_AMOUNTS, LEDGERS, SCHEMAS
 
+# Every column of the seven sources as (source, column, type).
+_SOURCE_COLUMNS = [(name, *column) for name in CORE_TABLES for column in SCHEMAS[name].items()]
+
+# The amount that each source adds to a customer.
+_AMOUNTS = {"estimador_ing": "estimador_ingreso"} | {ledger.table: "saldo" for ledger in LEDGERS}
+
 
 def register_sources(
     spark: SparkSession, data_dir: str, fallback_dirs: Sequence[str] = ()
@@ -21,26 +36,30 @@ def register_sources(
     is not.
     """
     Sources(spark, find_data_dir(spark, [data_dir, *fallback_dirs])).checked().register()
-    ids = " UNION ALL ".join(
-        f"SELECT {position}, numero_id, 1 FROM {name}" for position, name in enumerate(CORE_TABLES)
+    return spark.sql(
+        " UNION ALL ".join(
+            f"""SELECT '{name}' AS source,
+                       '{",".join(SCHEMAS[name])}' AS column_names,
+                       count(*) AS row_count,
+                       count(DISTINCT numero_id) AS distinct_ids,
+                       count_if(numero_id IS NULL) AS null_id_rows,
+                       min(numero_id) AS min_id,
+                       max(numero_id) AS max_id
+                FROM {name}"""
+            for name in CORE_TABLES
+        )
     )
-    return spark.sql(f"""
-        WITH ids (position, numero_id, weight) AS (
-            {ids}
-            -- One weightless row per source keeps an empty one in the list.
-            UNION ALL SELECT int(id), NULL, 0 FROM range(0, {len(CORE_TABLES)}, 1, 1)
-        ),
-        per_id AS (SELECT numero_id, position, sum(weight) AS copies FROM ids GROUP BY ALL)
-        SELECT {pick(CORE_TABLES, "position")} AS source,
-               {pick((",".join(SCHEMAS[name]) for name in CORE_TABLES), "position")} AS column_names,
-               sum(copies) AS row_count,
-               count(numero_id) AS distinct_ids,
-               {sum_or_zero("copies", where="numero_id IS NULL")} AS null_id_rows,
-               min(numero_id) AS min_id,
-               max(numero_id) AS max_id
-        FROM per_id
-        GROUP BY position
-    """)
+
+
+def _cells(sources: Sources, name: str) -> DataFrame:
+    """One row per cell of a source: its column's number, and the value under its own type."""
+    records = [
+        {"position": str(position), "as_bigint": "NULL", "as_double": "NULL", "as_string": "NULL"}
+        | {f"as_{kind}": column}
+        for position, (source, column, kind) in enumerate(_SOURCE_COLUMNS)
+        if source == name
+    ]
+    return unfold(sources.table(name), records)
 
 
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,41 +68,37 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Each source is scanned once. Equal values are counted before the shuffle, so a dominant value
     costs one row per task.
     """
-    sources = Sources(spark, data_dir)
-    columns = [(name, column) for name in CORE_TABLES for column in SCHEMAS[name]]
-
-    def cell(position: int, value: str, weight: int) -> dict[str, str]:
-        name, column = columns[position]
-        return {"position": str(position), "weight": str(weight)} | {
-            f"as_{kind}": f"CAST({value if kind == SCHEMAS[name][column] else 'NULL'} AS {kind})"
-            for kind in ("bigint", "double", "string")
-        }
-
-    cells = [
-        unfold(sources.table(name), (cell(columns.index((name, c)), c, 1) for c in SCHEMAS[name]))
-        for name in CORE_TABLES
-    ]
-    # One weightless cell per column keeps the columns of an empty source in the profile.
-    cells.append(unfold(spark.range(0, 1, 1, 1), (cell(i, "NULL", 0) for i in range(len(columns)))))
-    values = aggregate(
-        union(cells), "position", "as_bigint", "as_double", "as_string", copies="sum(weight)"
+    cells = union(_cells(Sources(spark, data_dir), name) for name in CORE_TABLES)
+    values = extend(
+        aggregate(cells, *cells.columns, copies="count(*)"),
+        number="coalesce(as_double, as_bigint)",
+        is_null="as_string IS NULL AND number IS NULL",
+    )
+    counts = aggregate(
+        values,
+        "position",
+        row_count="sum(copies)",
+        null_count="sum(copies) FILTER (WHERE is_null)",
+        distinct_count="count_if(NOT is_null)",
+        empty="sum(copies) FILTER (WHERE as_string = '')",
+        zero="sum(copies) FILTER (WHERE number = 0)",
+        negative="sum(copies) FILTER (WHERE number < 0)",
+    )
+    columns = table_of(
+        spark,
+        [(position, *column) for position, column in enumerate(_SOURCE_COLUMNS)],
+        "position int, source string, column_name string, kind string",
     )
-    number = "coalesce(as_double, as_bigint)"
-    is_null = f"as_string IS NULL AND {number} IS NULL"
-    is_text = pick((SCHEMAS[name][column] == "string" for name, column in columns), "position")
-    counts = {
-        "row_count": "sum(copies)",
-        "null_count": sum_or_zero("copies", where=is_null),
-        "distinct_count": f"count_if(NOT ({is_null}))",
-        "empty_count": f"IF({is_text}, {sum_or_zero('copies', 'length(as_string) = 0')}, NULL)",
-        "zero_count": f"IF({is_text}, NULL, {sum_or_zero('copies', f'{number} = 0')})",
-        "negative_count": f"IF({is_text}, NULL, {sum_or_zero('copies', f'{number} < 0')})",
-    }
     return project(
-        aggregate(values, "position", **counts),
-        f"{pick((name for name, _ in columns), 'position')} AS source",
-        f"{pick((column for _, column in columns), 'position')} AS column_name",
-        *counts,
+        columns.join(counts, "position", "left").fillna(0),
+        "source",
+        "column_name",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        empty_count="IF(kind = 'string', empty, NULL)",
+        zero_count="IF(kind = 'string', NULL, zero)",
+        negative_count="IF(kind = 'string', NULL, negative)",
     )
 
 
@@ -93,20 +108,16 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregate by id over all seven sources stands in for six joins with the master.
     """
     sources = Sources(spark, data_dir)
-    amounts = {"estimador_ing": "estimador_ingreso"} | {ledger.table: "saldo" for ledger in LEDGERS}
-    rows = stacked(
-        "source",
-        {
-            name: project(sources.table(name), "numero_id", amount=amounts.get(name, "double(NULL)"))
-            for name in CORE_TABLES
-        },
-    )
+    tables = {
+        name: project(sources.table(name), "numero_id", amount=_AMOUNTS.get(name, "double(NULL)"))
+        for name in CORE_TABLES
+    }
     per_id = aggregate(
-        rows,
+        stacked("source", tables),
         "numero_id",
         known="numero_id IS NOT NULL AND bool_or(source = 'clientes')",
-        **{f"{name}_rows": f"count_if(source = '{name}')" for name in amounts},
-        **{f"{name}_amount": f"sum(amount) FILTER (WHERE source = '{name}')" for name in amounts},
+        **{f"{name}_rows": f"count_if(source = '{name}')" for name in _AMOUNTS},
+        **{f"{name}_amount": f"sum(amount) FILTER (WHERE source = '{name}')" for name in _AMOUNTS},
     )
     orphan = "numero_id IS NOT NULL AND NOT known"
     return summary_rows(
@@ -123,7 +134,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                 "matched_amount": sum_or_zero(f"{name}_amount", where="known"),
                 "dropped_amount": sum_or_zero(f"{name}_amount", where="NOT known"),
             }
-            for name in amounts
+            for name in _AMOUNTS
         ),
     )
 
@@ -137,7 +148,7 @@ def customer_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = (*CATEGORIES, *DECLARED_AMOUNTS)
     master = identified(Sources(spark, data_dir).table("clientes"))
     records = aggregate(master, "numero_id", *attributes, copies="count(*)")
-    conflicts = ", ".join(f"IF(min({c}) <> max({c}), {literal(c)}, NULL)" for c in attributes)
+    conflicts = ", ".join(f"IF(min({c}) != max({c}), {literal(c)}, NULL)" for c in attributes)
     greatest_record = f"max(struct({', '.join(attributes)}))"
     merged_record = f"struct({', '.join(f'max({c}) AS {c}' for c in attributes)})"
     return aggregate(
@@ -146,5 +157,5 @@ def customer_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         record_count="sum(copies)",
         distinct_records="count(*)",
         conflicting_columns=f"concat_ws(',', {conflicts})",
-        is_blend=f"{greatest_record} <> {merged_record}",
+        is_blend=f"{greatest_record} != {merged_record}",
     ).where("record_count > 1")

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.functions.literals import literal
+from tierwise.functions.literals import array, literal
 from tierwise.functions.numeric import total
 from tierwise.functions.text import snapshot_day
 from tierwise.operators.frames import Record, aggregate, extend, project, unfold
@@ -21,7 +21,7 @@ from tierwise.operators.quantiles import Groups, quantile_columns
 from tierwise.plans.customers import CAPACITY, attach, customer_figures, pair_up
 from tierwise.plans.ledgers import TALLIES, identified
 from tierwise.plans.scoring import fit_scorecard
-from tierwise.rules import SCORING, ScoringRules
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import INVESTMENT_LEDGERS
 from tierwise.sources.storage import materialize
@@ -29,6 +29,12 @@ from tierwise.sources.storage import materialize
 # The balance cut that jobs use unless they are given another day.
 LATEST_CUT = date(2025, 1, 31)
 
+# A full year of monthly cuts, with both ends.
+HISTORY_CUTS = 13
+
+# The score's range is split into this many equal bands to compare its distribution between cuts.
+SCORE_BANDS = 10
+
 _UNDATED = ("numero_id", *CAPACITY, "estimador_ingreso")
 
 
@@ -58,21 +64,26 @@ class CutScores:
     scorecard: Record
 
     @classmethod
-    def of(
-        cls, sources: Sources, cut_days: Iterable[date], rules: ScoringRules = SCORING
-    ) -> "CutScores":
+    def of(cls, sources: Sources, cut_days: Iterable[date], rules: Rules) -> "CutScores":
         """Read the sources once and find the percentiles of all the cuts."""
         days = sorted(set(cut_days))
         positions = materialize(_positions_at_cuts(sources, days))
-        inputs = unfold(positions, (_inputs_at(day, k) for k, day in enumerate(days)), _UNDATED)
         per_cut = partial(quantile_columns, within=Groups("cut_day", days))
-        return cls(days, positions, fit_scorecard(inputs, rules, per_cut))
+        return cls(days, positions, fit_scorecard(_all_inputs(positions, days), rules, per_cut))
 
     def at(self, day: date) -> DataFrame:
         """One scored row per customer for one of the cuts; reads that cut's columns only."""
         inputs = project(self.positions, *_UNDATED, **_inputs_at(day, self.days.index(day)))
         return extend(inputs, **self.scorecard)
 
+    def at_every_cut(self) -> DataFrame:
+        """One scored row per customer and ``cut_day``."""
+        return extend(_all_inputs(self.positions, self.days), **self.scorecard)
+
+
+def _all_inputs(positions: DataFrame, days: Sequence[date]) -> DataFrame:
+    return unfold(positions, (_inputs_at(day, k) for k, day in enumerate(days)), keep=_UNDATED)
+
 
 def _inputs_at(day: date, k: int) -> dict[str, str]:
     return {
@@ -118,11 +129,15 @@ def _ledger_at_cuts(snapshots: DataFrame, prefix: str, days: Sequence[date]) ->
 
 
 def tier_migration(
-    spark: SparkSession, data_dir: str, cut_day: date = LATEST_CUT, months_apart: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    cut_day: date = LATEST_CUT,
+    rules: Rules = RULES,
+    months_apart: int = 6,
 ) -> DataFrame:
     """Customers and amounts for each pair of tiers held at a cut and some months before it."""
     earlier = month_end(cut_day, -months_apart)
-    scores = CutScores.of(Sources(spark, data_dir), [earlier, cut_day])
+    scores = CutScores.of(Sources(spark, data_dir), [earlier, cut_day], rules)
     tier, amount = "segmento_prioridad", "monto_potencial_12m"
     return aggregate(
         pair_up(
@@ -136,3 +151,39 @@ def tier_migration(
         monto_before="sum(amount_before)",
         monto_after="sum(amount_after)",
     )
+
+
+def score_stability_by_cut(
+    spark: SparkSession, data_dir: str, cut_day: date = LATEST_CUT, rules: Rules = RULES
+) -> DataFrame:
+    """How far the score's distribution has moved at each cut of a year, to spot a broken delivery.
+
+    Tiers always hold the same shares and cannot show it. The population stability index does: it
+    compares the shares of ten score bands with those of the previous and of the first cut. Below
+    0.1 is commonly read as stable, above 0.25 as a shift. Each band gets half a customer on top,
+    so that an empty one has a logarithm.
+    """
+    scored = CutScores.of(Sources(spark, data_dir), monthly_cuts(cut_day, HISTORY_CUTS), rules)
+    band = f"least(floor(score_adopcion * {SCORE_BANDS}), {SCORE_BANDS - 1})"
+    cuts = aggregate(
+        extend(scored.at_every_cut(), band=band),
+        "cut_day",
+        customers="count(*)",
+        score_promedio="avg(score_adopcion)",
+        sizes=array(f"count_if(band = {number})" for number in range(SCORE_BANDS)),
+    )
+    bands = project(cuts, "*", "posexplode(sizes) AS (band, size)")
+    in_time = "OVER (PARTITION BY band ORDER BY cut_day)"
+    compared = extend(
+        extend(bands, share=f"(2 * size + 1) / (2 * customers + {SCORE_BANDS})"),
+        before=f"lag(share) {in_time}",
+        at_first=f"first(share) {in_time}",
+    )
+    return aggregate(
+        compared,
+        "cut_day",
+        "customers",
+        "score_promedio",
+        psi_previous="sum((share - before) * ln(share / before))",
+        psi_first="sum((share - at_first) * ln(share / at_first))",
+    )

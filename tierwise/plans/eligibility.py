@@ -10,6 +10,7 @@ from tierwise.plans.customers import with_listed_flag
 from tierwise.plans.cuts import LATEST_CUT
 from tierwise.plans.ledgers import identified
 from tierwise.plans.scoring import fit_scorecard, score_inputs, scoring_figures
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 
 MINORS = "00-17"
@@ -28,14 +29,14 @@ def with_exclusion(figures: DataFrame, restrictions: DataFrame, day: date) -> Da
 
 
 def eligible_customer_tiers(
-    spark: SparkSession, data_dir: str, day: date = LATEST_CUT
+    spark: SparkSession, data_dir: str, cut_day: date = LATEST_CUT, rules: Rules = RULES
 ) -> DataFrame:
     """Score, tier and amount among eligible customers; the others are listed with the reason."""
     sources = Sources(spark, data_dir)
     customers = identified(scoring_figures(sources))
-    screened = with_exclusion(customers, sources.table("restricciones"), day)
+    screened = with_exclusion(customers, sources.table("restricciones"), cut_day)
     inputs = score_inputs(screened, "exclusion")
-    scorecard = fit_scorecard(inputs.where("exclusion IS NULL"))
+    scorecard = fit_scorecard(inputs.where("exclusion IS NULL"), rules)
     results = ("score_adopcion", "segmento_prioridad", "monto_potencial_12m")
     return project(
         extend(inputs, **scorecard),

@@ -83,7 +83,9 @@ def product_balance_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's balances by kind of product; a name with two of the words counts for both."""
     ledgers = [ledger for ledger in LEDGERS if ledger.product_words]
     sums = {
-        column: sum_or_zero("saldo", f"ledger = '{ledger.table}' AND {contains_word('producto', word)}")
+        column: sum_or_zero(
+            "saldo", where=f"ledger = '{ledger.table}' AND {contains_word('producto', word)}"
+        )
         for ledger in ledgers
         for column, word in ledger.product_words.items()
     }

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators.frames import aggregate, extend, project
+from tierwise.operators.frames import aggregate, project
 from tierwise.operators.quantiles import Groups, Quantile, with_quantiles
 from tierwise.operators.running import running_count, with_running
 from tierwise.plans.customers import attach
 from tierwise.plans.ledgers import identified
-from tierwise.plans.scoring import score_customers, scoring_figures
-from tierwise.rules import TIERS
+from tierwise.plans.scoring import scoring_figures, tier_customers
+from tierwise.rules import RULES, TIERS, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import INVESTMENT_LEDGERS, LEDGERS, SAVINGS_LEDGERS
 
@@ -42,10 +42,10 @@ def portfolio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each priority tier's share of customers, exact median capacity and investment history."""
     with_medians = with_quantiles(
-        score_customers(scoring_figures(Sources(spark, data_dir)), "usa_invesbot"),
+        tier_customers(scoring_figures(Sources(spark, data_dir)), rules, "usa_invesbot"),
         {
             "median_income": Quantile("ingreso_disponible_mensual", 0.5),
             "median_wealth": Quantile("riqueza_neta", 0.5),
@@ -65,35 +65,39 @@ def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_tier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_tier_concentration(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """Each commercial segment's customers by tier, ranked by its share of Alta customers.
 
     Segments are free text, so their number is not taken to be small.
     """
     segments = aggregate(
-        score_customers(scoring_figures(Sources(spark, data_dir)), "desc_segmento"),
+        tier_customers(scoring_figures(Sources(spark, data_dir)), rules, "desc_segmento"),
         "desc_segmento",
         customers="count(*)",
         **{tier.lower(): f"count_if(segmento_prioridad = '{tier}')" for tier in TIERS},
         share_alta="count_if(segmento_prioridad = 'Alta') / count(*)",
     )
-    placed = with_running(segments, {"place": running_count()}, [F.desc("share_alta"), "desc_segmento"])
+    order = [F.desc("share_alta"), "desc_segmento"]
+    placed = with_running(segments, {"place": running_count()}, order)
     ranks = aggregate(placed, "share_alta", share_rank="int(min(place))")
     lift = F.col("share_alta") / aggregate(placed, share="sum(alta) / sum(customers)").scalar()
-    return placed.join(ranks, "share_alta").select(*segments.columns, lift.alias("lift"), "share_rank")
+    ranked = placed.join(ranks, "share_alta")
+    return ranked.select(*segments.columns, lift.alias("lift"), "share_rank")
 
 
 def top_customers_per_segment(
-    spark: SparkSession, data_dir: str, count: int = TOP_PER_SEGMENT
+    spark: SparkSession, data_dir: str, rules: Rules = RULES, count: int = TOP_PER_SEGMENT
 ) -> DataFrame:
     """The best-scoring customers of each commercial segment, for its account managers.
 
     Spark applies the rank limit within each task before the shuffle, so a dominant segment sends
     only ``count`` rows per task.
     """
-    scored = score_customers(scoring_figures(Sources(spark, data_dir)), "desc_segmento")
+    tiered = tier_customers(scoring_figures(Sources(spark, data_dir)), rules, "desc_segmento")
     return project(
-        identified(scored),
+        identified(tiered),
         "desc_segmento",
         """row_number() OVER (
             PARTITION BY desc_segmento

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.operators.frames import aggregate, project
 from tierwise.operators.quantiles import Quantile, with_quantiles
 from tierwise.plans.customers import CAPACITY, INVESTMENT_TOTALS, customer_figures
-from tierwise.rules import PROXY, ProxyRules
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.storage import materialize
 
@@ -17,7 +17,7 @@ PROXY_INPUTS = (
 )
 
 
-def with_proxy_label(inputs: DataFrame, rules: ProxyRules = PROXY) -> DataFrame:
+def with_proxy_label(inputs: DataFrame, rules: Rules) -> DataFrame:
     """Append the flags of both profiles and ``target_proxy`` to materialized customers.
 
     An ``inversionista`` invests actively and has income to spare. A ``prospecto`` only saves, but
@@ -25,17 +25,17 @@ def with_proxy_label(inputs: DataFrame, rules: ProxyRules = PROXY) -> DataFrame:
     invest, the bars for balance and history are 0 and every investor without a debt clears them.
     """
     bars = {
-        "balance_bar": Quantile("inversion_saldo_last", rules.balance_level),
-        "history_bar": Quantile("inversion_saldo_hist", rules.history_level),
-        "income_bar": Quantile("ingreso_disponible_mensual", rules.capacity_level),
-        "wealth_bar": Quantile("riqueza_neta", rules.capacity_level),
+        "balance_bar": Quantile("inversion_saldo_last", rules.proxy.balance_level),
+        "history_bar": Quantile("inversion_saldo_hist", rules.proxy.history_level),
+        "income_bar": Quantile("ingreso_disponible_mensual", rules.proxy.capacity_level),
+        "wealth_bar": Quantile("riqueza_neta", rules.proxy.capacity_level),
     }
     return project(
         with_quantiles(inputs, bars),
         *inputs.columns,
         inversionista=f"""int(
             tiene_productos_inversion = 1 AND ingreso_disponible_mensual > 0 AND (
-                inversion_meses >= {rules.min_months}
+                inversion_meses >= {rules.proxy.min_months}
                 OR inversion_saldo_last >= balance_bar
                 OR inversion_saldo_hist >= history_bar))""",
         prospecto="""int(
@@ -45,22 +45,23 @@ def with_proxy_label(inputs: DataFrame, rules: ProxyRules = PROXY) -> DataFrame:
     )
 
 
-def label_customers(figures: DataFrame, *keep: str, rules: ProxyRules = PROXY) -> DataFrame:
+def label_customers(figures: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     """The proxy label of every customer, next to the columns to keep."""
     inputs = materialize(project(figures, *dict.fromkeys(["numero_id", *keep, *PROXY_INPUTS])))
     return with_proxy_label(inputs, rules)
 
 
-def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def proxy_label(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's proxy label and the profile behind it."""
-    labelled = label_customers(customer_figures(Sources(spark, data_dir), with_estimate=False))
+    figures = customer_figures(Sources(spark, data_dir), with_estimate=False)
+    labelled = label_customers(figures, rules)
     return project(labelled, "numero_id", "inversionista", "prospecto", "target_proxy")
 
 
-def proxy_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def proxy_class_balance(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The size of each label class and the weight that gives the classes equal totals."""
     return aggregate(
-        proxy_label(spark, data_dir),
+        proxy_label(spark, data_dir, rules),
         "target_proxy",
         customers="count(*)",
         share="count(*) / sum(count(*)) OVER ()",

@@ -10,13 +10,12 @@ from tierwise.operators.frames import aggregate, extend, project, summary_rows,
 from tierwise.operators.quantiles import Quantile, exact_quantiles, with_quantiles
 from tierwise.plans.scoring import (
     score_customers,
-    score_inputs,
     scoring_figures,
+    tier_customers,
     tier_cuts,
     uncapped_amount_columns,
-    with_score,
 )
-from tierwise.rules import SCORING, ScoringRules
+from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 
 THRESHOLD_PERCENTS = (70, 75, 80, 90, 95, 99)
@@ -32,86 +31,93 @@ THRESHOLD_FIGURES = (
 REASONS_PER_CUSTOMER = 3
 
 
-def exact_quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_quantile_thresholds(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """The exact population percentiles behind the scales, the tiers, the cap and the label."""
-    inputs = score_inputs(scoring_figures(Sources(spark, data_dir)), "inversion_saldo_hist")
+    figures = scoring_figures(Sources(spark, data_dir))
+    scored = score_customers(figures, rules, "inversion_saldo_hist")
     wanted = {
         (figure, percent): Quantile(figure, percent / 100)
         for figure in THRESHOLD_FIGURES
         for percent in THRESHOLD_PERCENTS
     }
-    figures = extend(with_score(inputs), **uncapped_amount_columns())
-    found = exact_quantiles(figures, wanted.values())
+    found = exact_quantiles(extend(scored, **uncapped_amount_columns(rules)), wanted.values())
     return table_of(
         spark,
-        (
-            {"figure": literal(figure), "pct": str(percent), "threshold": double(found[quantile])}
-            for (figure, percent), quantile in wanted.items()
-        ),
+        [(figure, percent, found[quantile]) for (figure, percent), quantile in wanted.items()],
+        "figure string, pct int, threshold double",
     )
 
 
-def score_drivers(spark: SparkSession, data_dir: str, rules: ScoringRules = SCORING) -> DataFrame:
+def score_drivers(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The up to three components that add most to each customer's score, ranked within the row."""
-    scored = with_score(score_inputs(scoring_figures(Sources(spark, data_dir))), rules)
+    weights = rules.scoring.weights
     contributions = array(
         f"struct({component} * {double(weight)} AS contribution, {-position} AS precedence)"
-        for position, (component, weight) in enumerate(rules.weights.items())
+        for position, (component, weight) in enumerate(weights.items())
     )
     leading = f"slice(sort_array({contributions}, false), 1, {REASONS_PER_CUSTOMER})"
-    ranked = project(scored, "numero_id", "score_adopcion", f"posexplode({leading}) AS (place, part)")
+    ranked = project(
+        score_customers(scoring_figures(Sources(spark, data_dir)), rules),
+        "numero_id",
+        "score_adopcion",
+        f"posexplode({leading}) AS (place, part)",
+    )
     return project(
         ranked.where("part.contribution > 0"),
         "numero_id",
         driver_rank="place + 1",
-        component=pick(rules.weights, "-part.precedence"),
+        component=pick(weights, "-part.precedence"),
         contribution="part.contribution",
         share_of_score="part.contribution / score_adopcion",
     )
 
 
 def without_component(weights: Mapping[str, float], dropped: str) -> dict[str, float]:
-    """The other weights, scaled to add up to 1."""
+    """The other weights, scaled to add up to 1 unless they are all 0."""
     kept = {component: weight for component, weight in weights.items() if component != dropped}
-    return {component: weight / sum(kept.values()) for component, weight in kept.items()}
+    return {component: weight / (sum(kept.values()) or 1) for component, weight in kept.items()}
 
 
-def weight_sensitivity(spark: SparkSession, data_dir: str, rules: ScoringRules = SCORING) -> DataFrame:
+def weight_sensitivity(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How many customers change tier when each score component in turn is left out.
 
     All scenarios are columns of the same rows and share one percentile search.
     """
-    scenarios = extend(
-        with_score(score_inputs(scoring_figures(Sources(spark, data_dir))), rules),
-        **{f"no_{c}": weighted_sum(without_component(rules.weights, c)) for c in rules.weights},
+    weights = rules.scoring.weights
+    scores = project(
+        score_customers(scoring_figures(Sources(spark, data_dir)), rules),
+        present="score_adopcion",
+        **{f"no_{name}": weighted_sum(without_component(weights, name)) for name in weights},
     )
-    scores = ["score_adopcion", *(f"no_{component}" for component in rules.weights)]
-    cuts = {name: cut for score in scores for name, cut in tier_cuts(score, rules, score).items()}
+    cuts = {}
+    for score in scores.columns:
+        cuts |= tier_cuts(score, rules, name=score)
     # A tier's height is the number of cuts that the score reaches: 0 is Baja, 2 is Alta.
     heights = project(
-        with_quantiles(scenarios, cuts),
-        **{f"{s}_height": f"int({s} >= {s}_media) + int({s} >= {s}_alta)" for s in scores},
+        with_quantiles(scores, cuts),
+        **{s: f"int({s} >= {s}_media) + int({s} >= {s}_alta)" for s in scores.columns},
     )
-    present = "score_adopcion_height"
     return summary_rows(
         heights,
         (
             {
-                "dropped_component": literal(component),
-                "moved_up": f"count_if(no_{component}_height > {present})",
-                "moved_down": f"count_if(no_{component}_height < {present})",
-                "alta_customers": f"count_if(no_{component}_height = 2)",
-                "alta_retained": f"avg(int(no_{component}_height = 2)) FILTER (WHERE {present} = 2)",
+                "dropped_component": literal(dropped),
+                "moved_up": f"count_if(no_{dropped} > present)",
+                "moved_down": f"count_if(no_{dropped} < present)",
+                "alta_customers": f"count_if(no_{dropped} = 2)",
+                "alta_retained": f"avg(int(no_{dropped} = 2)) FILTER (WHERE present = 2)",
             }
-            for component in rules.weights
+            for dropped in weights
         ),
     )
 
 
-def amount_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_cap_impact(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How far outliers would inflate each tier's total amount without the cap."""
     tiers = aggregate(
-        score_customers(scoring_figures(Sources(spark, data_dir))),
+        tier_customers(scoring_figures(Sources(spark, data_dir)), rules),
         "segmento_prioridad",
         customers="count(*)",
         capped_customers="count_if(monto_sin_tope > tope)",

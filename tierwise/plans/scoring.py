@@ -21,7 +21,7 @@ from tierwise.functions.numeric import (
 from tierwise.operators.frames import aggregate, extend, project
 from tierwise.operators.quantiles import Quantile, estimated_quantile_columns, quantile_columns
 from tierwise.plans.customers import customer_figures
-from tierwise.rules import SCORE_WEIGHTS, SCORING, ScoringRules
+from tierwise.rules import RULES, SCORE_WEIGHTS, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import INVESTMENT_LEDGERS
 from tierwise.sources.storage import materialize
@@ -65,58 +65,56 @@ def score_inputs(figures: DataFrame, *keep: str) -> DataFrame:
 
 
 def score_columns(
-    inputs: DataFrame, rules: ScoringRules = SCORING, percentiles: Percentiles = quantile_columns
+    inputs: DataFrame, rules: Rules, percentiles: Percentiles = quantile_columns
 ) -> dict[str, str]:
     """The scales ``q_*`` of these customers, the six components ``c_*`` and ``score_adopcion``."""
     scales = {
-        f"q_{name}": Quantile(positive_part(amount), rules.scale_level)
+        f"q_{name}": Quantile(positive_part(amount), rules.scoring.scale_level)
         for name, amount in LOG_SCALED.items()
     }
     return {
         **percentiles(inputs, scales),
         **{f"c_{name}": log_scaled(amount, f"q_{name}") for name, amount in LOG_SCALED.items()},
-        "c_meses": unit_clip(f"inversion_meses / {double(rules.full_months)}"),
+        "c_meses": unit_clip(f"inversion_meses / {double(rules.scoring.full_months)}"),
         "c_producto": "double(tiene_productos_inversion)",
-        "score_adopcion": unit_clip(weighted_sum(rules.weights)),
+        "score_adopcion": unit_clip(weighted_sum(rules.scoring.weights)),
     }
 
 
-def with_score(inputs: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
-    """Append the columns of :func:`score_columns`."""
-    return extend(inputs, **score_columns(inputs, rules))
-
-
-def tier_cuts(score: str, rules: ScoringRules = SCORING, name: str = "cut") -> dict[str, Quantile]:
+def tier_cuts(score: str, rules: Rules, name: str = "cut") -> dict[str, Quantile]:
     """The percentiles ``<name>_alta`` and ``<name>_media`` at which the upper tiers start."""
     return {
-        f"{name}_alta": Quantile(score, rules.alta_level),
-        f"{name}_media": Quantile(score, rules.media_level),
+        f"{name}_alta": Quantile(score, rules.scoring.alta_level),
+        f"{name}_media": Quantile(score, rules.scoring.media_level),
     }
 
 
 def tier_of(score: str, name: str = "cut") -> str:
     """The tier of a score, given the columns of :func:`tier_cuts`. Ties at a cut all go up."""
-    return (
-        f"CASE WHEN {score} >= {name}_alta THEN 'Alta'"
-        f" WHEN {score} >= {name}_media THEN 'Media' ELSE 'Baja' END"
-    )
+    return f"""CASE WHEN {score} >= {name}_alta THEN 'Alta'
+                    WHEN {score} >= {name}_media THEN 'Media' ELSE 'Baja' END"""
 
 
-def uncapped_amount_columns(rules: ScoringRules = SCORING) -> dict[str, str]:
+def uncapped_amount_columns(rules: Rules) -> dict[str, str]:
     """The capacity to invest, ``monto_base``, and its likely part, ``monto_sin_tope``."""
-    rated_terms = {CAPACITY_TERMS[term]: rate for term, rate in rules.rates.items()}
+    rated_terms = {CAPACITY_TERMS[term]: rate for term, rate in rules.scoring.rates.items()}
     return {
         "monto_base": weighted_sum(rated_terms),
-        "monto_sin_tope": f"monto_base * {modulation('score_adopcion', rules.score_floor)}",
+        "monto_sin_tope": f"monto_base * {modulation('score_adopcion', rules.scoring.score_floor)}",
     }
 
 
+def conservative(amount: str, rules: Rules) -> str:
+    """The part of an amount that prudent planning counts on."""
+    return f"{amount} * {double(rules.scoring.conservative_share)}"
+
+
 def fit_scorecard(
-    inputs: DataFrame, rules: ScoringRules = SCORING, percentiles: Percentiles = quantile_columns
+    inputs: DataFrame, rules: Rules, percentiles: Percentiles = quantile_columns
 ) -> dict[str, str]:
     """Every step from the inputs to tier and 12-month amount, with these customers' percentiles."""
     uncapped = score_columns(inputs, rules, percentiles) | uncapped_amount_columns(rules)
-    cap = {"tope": Quantile("monto_sin_tope", rules.cap_level)}
+    cap = {"tope": Quantile("monto_sin_tope", rules.scoring.cap_level)}
     return {
         **uncapped,
         **percentiles(extend(inputs, **uncapped), tier_cuts("score_adopcion", rules) | cap),
@@ -126,21 +124,22 @@ def fit_scorecard(
     }
 
 
-def conservative(amount: str, rules: ScoringRules = SCORING) -> str:
-    """The part of an amount that prudent planning counts on."""
-    return f"{amount} * {double(rules.conservative_share)}"
+def score_customers(figures: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """The score of every customer with its components, next to the columns to keep."""
+    inputs = score_inputs(figures, *keep)
+    return extend(inputs, **score_columns(inputs, rules))
 
 
-def score_customers(figures: DataFrame, *keep: str, rules: ScoringRules = SCORING) -> DataFrame:
+def tier_customers(figures: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     """Score, tier and amount of every customer, next to the columns to keep."""
     inputs = score_inputs(figures, *keep)
     return extend(inputs, **fit_scorecard(inputs, rules))
 
 
-def summarise_tiers(scored: DataFrame, *by: str) -> DataFrame:
+def summarise_tiers(tiered: DataFrame, *by: str) -> DataFrame:
     """Size of each priority tier. The customer without an id adds to all but ``clientes``."""
     return aggregate(
-        scored,
+        tiered,
         *by,
         "segmento_prioridad",
         clientes="count(numero_id)",
@@ -150,24 +149,24 @@ def summarise_tiers(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def adoption_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def adoption_score(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's 0-1 adoption score with its six components."""
-    scored = with_score(score_inputs(scoring_figures(Sources(spark, data_dir))))
+    scored = score_customers(scoring_figures(Sources(spark, data_dir)), rules)
     return project(scored, "numero_id", *SCORE_WEIGHTS, "score_adopcion")
 
 
-def priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_tiers(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's priority tier, with the two exact score cuts."""
-    scored = score_customers(scoring_figures(Sources(spark, data_dir)))
+    tiered = tier_customers(scoring_figures(Sources(spark, data_dir)), rules)
     return project(
-        scored, "numero_id", "score_adopcion", "segmento_prioridad", "cut_alta", "cut_media"
+        tiered, "numero_id", "score_adopcion", "segmento_prioridad", "cut_alta", "cut_media"
     )
 
 
-def potential_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def potential_amount(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """What each customer could invest in 12 months: capacity, modulated, capped, conservative."""
     return project(
-        score_customers(scoring_figures(Sources(spark, data_dir))),
+        tier_customers(scoring_figures(Sources(spark, data_dir)), rules),
         "numero_id",
         "monto_base",
         "monto_sin_tope",
@@ -176,12 +175,12 @@ def potential_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_priority_tiers(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Score and tier from estimated percentiles, in two passes for any number of customers."""
     inputs = score_inputs(scoring_figures(Sources(spark, data_dir)))
-    scored = extend(inputs, **score_columns(inputs, percentiles=estimated_quantile_columns))
+    scored = extend(inputs, **score_columns(inputs, rules, estimated_quantile_columns))
     return project(
-        extend(scored, **estimated_quantile_columns(scored, tier_cuts("score_adopcion"))),
+        extend(scored, **estimated_quantile_columns(scored, tier_cuts("score_adopcion", rules))),
         "numero_id",
         "score_adopcion",
         f"{tier_of('score_adopcion')} AS segmento_prioridad",

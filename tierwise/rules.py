@@ -56,12 +56,12 @@ class ScoringRules:
     probability_floor: float = 0.35
 
     def __post_init__(self) -> None:
-        if self.weights.keys() != SCORE_WEIGHTS.keys() or self.rates.keys() != AMOUNT_RATES.keys():
-            raise ValueError(
-                f"Give weights for {', '.join(SCORE_WEIGHTS)} and rates for {', '.join(AMOUNT_RATES)}"
-            )
+        if self.weights.keys() != SCORE_WEIGHTS.keys():
+            raise ValueError(f"The score needs weights for {', '.join(SCORE_WEIGHTS)}")
         if not math.isclose(sum(self.weights.values()), 1, abs_tol=1e-6):
             raise ValueError("The score weights must add up to 1")
+        if self.rates.keys() != AMOUNT_RATES.keys():
+            raise ValueError(f"The amount needs rates for {', '.join(AMOUNT_RATES)}")
         if self.media_level > self.alta_level:
             raise ValueError("The Media tier cannot start above the Alta tier")
         _require_shares(self, "scale_level", "alta_level", "media_level", "cap_level")
@@ -102,22 +102,17 @@ class TrainingRules:
         _require_shares(self, "test_share")
 
 
-SCORING = ScoringRules()
-PROXY = ProxyRules()
-TRAINING = TrainingRules()
-
-
 @dataclass(frozen=True)
 class Rules:
-    """All rules of a monthly run."""
+    """All rules together. Every query and job that depends on any of them takes this object."""
 
-    scoring: ScoringRules = SCORING
-    proxy: ProxyRules = PROXY
-    training: TrainingRules = TRAINING
+    scoring: ScoringRules = field(default_factory=ScoringRules)
+    proxy: ProxyRules = field(default_factory=ProxyRules)
+    training: TrainingRules = field(default_factory=TrainingRules)
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Mapping[str, Any]]) -> "Rules":
-        """The current rules with some values changed, as in ``{"scoring": {"cap_level": 0.98}}``."""
+        """The current rules with some values changed, as by ``{"scoring": {"cap_level": 0.9}}``."""
         sections = {"scoring": ScoringRules, "proxy": ProxyRules, "training": TrainingRules}
         if unknown := settings.keys() - sections.keys():
             raise ValueError(f"Unknown rule sections: {', '.join(sorted(unknown))}")

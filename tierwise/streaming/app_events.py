@@ -116,7 +116,7 @@ def memberships_of(changes_of_status: DataFrame) -> DataFrame:
 
 
 def live_app_membership(events: DataFrame, output_dir: str) -> LiveTable:
-    """Whether each customer is a member of the app now, since when, and for the how-manieth time."""
+    """Whether each customer is a member now, when they first joined, and how often they did."""
     spark, path = events.sparkSession, f"{output_dir}/{MEMBERSHIPS}"
     relevant = project(
         events.where(f"{_HAS_CUSTOMER_AND_TIME} AND tipo IN ('{JOIN}', '{LEAVE}')"),
@@ -167,8 +167,8 @@ def live_contact_conversions(
 ) -> LiveTable:
     """Every campaign contact and the sign-up that converted it, whichever of them arrives first."""
     spark, path = events.sparkSession, f"{output_dir}/{CONVERSIONS}"
-    treated = contacts.where(f"grupo = '{TREATED}'").select("numero_id", "ts", "contacto_id", "canal")
-    sign_ups = events.where(f"tipo = '{JOIN}'").select("numero_id", "ts", "evento_id")
+    treated = contacts.where(f"grupo = '{TREATED}'").drop("grupo")
+    sign_ups = events.where(f"tipo = '{JOIN}'").drop("tipo", "monto")
     timeline = union([treated, sign_ups]).where(_HAS_CUSTOMER_AND_TIME)
     key = ["numero_id", "contacto_id", "evento_id"]
     history = KeyedTable(spark, f"{path}/history", dict(timeline.dtypes), key)
