@@ -1,6 +1,8 @@
 """Row-level expressions and literals."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import combinations, product
 
 import pytest
 
@@ -40,6 +42,24 @@ def test_only_a_real_leading_iso_day_is_a_date(spark):
     assert evaluate(spark, *(snapshot_day(literal(text)) for text in days)) == list(days.values())
 
 
+def test_damaged_dates_are_read_as_strictly_as_python_reads_them(spark):
+    # Made-up damage: every way to replace two characters of a date.
+    texts = set()
+    for places in combinations(range(11), 2):
+        for junk in product(["", "0", "3", "-", "+", " ", "T", "\t", "x", "٣"], repeat=2):
+            letters = dict(enumerate("2024-02-29")) | dict(zip(places, junk))
+            texts.add("".join(letters.values()))
+
+    def strictly(text):
+        with suppress(ValueError):
+            day = date.fromisoformat(text[:10])
+            return day if day.isoformat() == text[:10] else None
+
+    rows = table_of(spark, [(text,) for text in texts], "fecha string")
+    found = rows.selectExpr("fecha", snapshot_day("fecha")).collect()
+    assert dict(found) == {text: strictly(text) for text in texts}
+
+
 def test_words_match_in_any_ascii_case_only(spark):
     matches = {"Cuenta cOrRiEnTe": True, "x\ncorrientes": True, "corrıente": False, "": False}
     found = evaluate(spark, *(contains_word(literal(text), "CORRIENTE") for text in matches))

@@ -21,7 +21,7 @@ from tierwise.plans.customers import INVESTMENT_TOTALS
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.sinks import publish_report, write_csv
-from tierwise.sources.storage import materialize, output_folder
+from tierwise.sources.storage import materialize, output_folder, releases_scratch
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +92,7 @@ def adoption_model_job(
     return _model_and_publish(base, output_folder(spark, output_dir), rules)
 
 
+@releases_scratch
 def model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
@@ -101,6 +102,7 @@ def model_comparison(
     return publish_metrics(comparison, f"{output_folder(spark, output_dir)}/{MODEL_METRICS}")
 
 
+@releases_scratch
 def ml_tier_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
@@ -109,6 +111,7 @@ def ml_tier_summary(
     return _publish_summary(ranked, output_folder(spark, output_dir))
 
 
+@releases_scratch
 def top_customers_by_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:

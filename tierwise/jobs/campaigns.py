@@ -17,7 +17,7 @@ from tierwise.sources.catalog import Sources
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import CONTROL, TREATED
 from tierwise.sources.sinks import publish_table, read_table
-from tierwise.sources.storage import output_folder, scratch_scope
+from tierwise.sources.storage import output_folder, releases_scratch
 
 LAUNCH_WAVES = "olas_activacion"
 PILOT_GROUPS = "asignacion_piloto"
@@ -38,6 +38,7 @@ def _reachable_customers(spark: SparkSession, data_dir: str, rules: Rules) -> Da
     return identified(tier_customers(scoring_figures(Sources(spark, data_dir)), rules))
 
 
+@releases_scratch
 def activation_waves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
@@ -72,6 +73,7 @@ def activation_waves(
     return publish_table(waves, path, partition_by="wave")
 
 
+@releases_scratch
 def pilot_assignment(
     spark: SparkSession,
     data_dir: str,
@@ -133,6 +135,7 @@ class CampaignList:
         return self.table.upsert(cut_day.isoformat(), rows, delete_where="sync_action = 'delete'")
 
 
+@releases_scratch
 def campaign_list_sync(
     spark: SparkSession,
     data_dir: str,
@@ -148,8 +151,7 @@ def campaign_list_sync(
     reached = campaign.cuts()
     if cut_day not in reached:
         open_days = [cut_day] if reached else monthly_cuts(cut_day, 2)
-        with scratch_scope(spark):
-            scores = CutScores.of(Sources(spark, data_dir), open_days, rules)
-            for day in open_days:
-                campaign.bring_to(day, scores.at(day))
+        scores = CutScores.of(Sources(spark, data_dir), open_days, rules)
+        for day in open_days:
+            campaign.bring_to(day, scores.at(day))
     return campaign.changes(cut_day)

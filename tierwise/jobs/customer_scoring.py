@@ -11,7 +11,7 @@ from tierwise.plans.scoring import scoring_figures, summarise_tiers, tier_custom
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.sinks import publish_report, read_csv, write_csv
-from tierwise.sources.storage import output_folder
+from tierwise.sources.storage import output_folder, releases_scratch
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,7 @@ def customer_scoring_job(
     return base
 
 
+@releases_scratch
 def base_csv_handover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
@@ -74,6 +75,7 @@ def base_csv_handover(
     return read_scored_base(spark, output_dir)
 
 
+@releases_scratch
 def tier_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:

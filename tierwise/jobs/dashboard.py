@@ -9,7 +9,7 @@ from tierwise.plans.scoring import scoring_figures, tier_customers
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.sinks import publish_table
-from tierwise.sources.storage import output_folder
+from tierwise.sources.storage import output_folder, releases_scratch
 
 DASHBOARD_CUBE = "cubo_tablero"
 
@@ -41,6 +41,7 @@ def cube_of(tiered: DataFrame) -> DataFrame:
     return project(cube, "IF(subset = '', 'total', subset) AS grouped_by", "* EXCEPT (subset)")
 
 
+@releases_scratch
 def dashboard_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import SAVINGS_LEDGERS
 from tierwise.sources.sinks import publish_table
-from tierwise.sources.storage import materialize, output_folder
+from tierwise.sources.storage import materialize, output_folder, releases_scratch
 
 STORED_MODELS = "modelos"
 CUT_PROBABILITIES = "probabilidades"
@@ -85,6 +85,7 @@ def rescore_with_saved_model(
     )
 
 
+@releases_scratch
 def retrain_on_observed_adoption(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:

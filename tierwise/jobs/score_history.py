@@ -19,7 +19,12 @@ from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import ddl
 from tierwise.sources.sinks import publish_table
-from tierwise.sources.storage import finished_children, output_folder, scratch_scope
+from tierwise.sources.storage import (
+    finished_children,
+    output_folder,
+    releases_scratch,
+    scratch_scope,
+)
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +87,7 @@ def backfill(
     return open_days
 
 
+@releases_scratch
 def scores_as_of_cut(
     spark: SparkSession,
     data_dir: str,
@@ -90,10 +96,8 @@ def scores_as_of_cut(
     rules: Rules = RULES,
 ) -> DataFrame:
     """Store and return scores, tiers and amounts as they stood at one cut, replacing only that."""
-    output_dir = output_folder(spark, output_dir)
-    figures = scoring_figures(Sources(spark, data_dir, cut_day))
-    with scratch_scope(spark):
-        stored = _publish_cut(tier_customers(figures, rules), output_dir, cut_day)
+    tiered = tier_customers(scoring_figures(Sources(spark, data_dir, cut_day)), rules)
+    stored = _publish_cut(tiered, output_folder(spark, output_dir), cut_day)
     return stored.drop("monto_potencial_12m_conservador")
 
 

@@ -83,12 +83,14 @@ def require_both_classes(class_sizes: tuple[int, int], label: str) -> None:
 
 
 def in_training_order(rows: DataFrame, size: int, rows_per_task: int, min_tasks: int) -> DataFrame:
-    """Lay the rows out by id, in a way that depends on neither their order nor the cluster.
+    """The rows laid out by id, in a way that depends on neither their order nor the cluster.
 
-    MLlib draws its samples per task, so only a fixed layout makes a fit repeatable.
+    MLlib draws its samples per task, so only a fixed layout makes a fit repeatable. The checkpoint
+    holds that layout through the loss of executors, and spares every iteration the lineage.
     """
     tasks = min_tasks * math.ceil(size / (rows_per_task * min_tasks))
-    return rows.repartition(tasks, "numero_id").sortWithinPartitions("numero_id")
+    laid_out = rows.repartition(tasks, "numero_id").sortWithinPartitions("numero_id")
+    return storage.checkpoint(laid_out)
 
 
 def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegression:

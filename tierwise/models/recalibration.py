@@ -37,12 +37,12 @@ def recalibrate_score_weights(
     sizes = class_sizes(scored, "adopted")
     require_both_classes(sizes, "adopted")
 
-    rows = project(scored, "numero_id", "adopted", *components)
-    training = in_training_order(rows, sum(sizes), LOGISTIC_ROWS_PER_TASK, min_tasks=4)
-    vectors = VectorAssembler(inputCols=components, outputCol="features").transform(training)
+    vectors = VectorAssembler(inputCols=components, outputCol="features").transform(scored)
+    rows = project(vectors, "numero_id", "adopted", "features")
     zeros = Matrices.dense(1, len(components), [0.0] * len(components))
     regression = penalised_logistic("adopted", sum(sizes), rules)
-    fitted = regression.setLowerBoundsOnCoefficients(zeros).fit(vectors)
+    training = in_training_order(rows, sum(sizes), LOGISTIC_ROWS_PER_TASK, min_tasks=4)
+    fitted = regression.setLowerBoundsOnCoefficients(zeros).fit(training)
 
     coefficients = fitted.coefficients.toArray().clip(min=0)
     new_weights = coefficients / coefficients.sum() if coefficients.any() else old_weights

@@ -31,24 +31,29 @@ def dated_snapshots(sources: Sources, ledgers: Sequence[Ledger] = LEDGERS) -> Da
 def monthly_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders, entries, exits and closing balance of each ledger and calendar month.
 
-    Snapshots are first reduced to one per holder and month, so the window that finds who stayed
-    sees at most one row per month, even for a pooled account.
+    Snapshots are first reduced to one per holder and day, so the window that finds who stayed
+    sees no more rows than the calendar has days, even for a pooled account.
     """
-    holdings = aggregate(
+    days = aggregate(
         identified(dated_snapshots(Sources(spark, data_dir))),
         "numero_id",
         "ledger",
-        "cut_month",
-        closing="max(struct(day, saldo)).saldo",
+        "day",
+        balance="max(saldo)",
+    )
+    of_holder = "OVER (PARTITION BY numero_id, ledger ORDER BY day)"
+    holdings = extend(
+        extend(days, cut_month="trunc(day, 'MM')"),
+        stayed=f"lag(cut_month) {of_holder} = add_months(cut_month, -1)",
+        closes_month=f"lead(cut_month) {of_holder} IS DISTINCT FROM cut_month",
     )
-    of_holder = "OVER (PARTITION BY numero_id, ledger ORDER BY cut_month)"
     months = aggregate(
-        extend(holdings, stayed=f"lag(cut_month) {of_holder} = add_months(cut_month, -1)"),
+        holdings,
         "ledger",
         "cut_month",
-        holders="count(*)",
+        holders="count_if(closes_month)",
         stayers="count_if(stayed)",
-        closing_balance=sum_or_zero("closing"),
+        closing_balance=sum_or_zero("balance", where="closes_month"),
     )
     of_ledger = "OVER (PARTITION BY ledger ORDER BY cut_month)"
     holders_before = (

@@ -8,14 +8,14 @@ shuffled once, and all cuts share the same percentile passes.
 import calendar
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.literals import array, literal
 from tierwise.functions.numeric import total
-from tierwise.functions.text import snapshot_day
+from tierwise.functions.text import month_key
 from tierwise.operators.frames import Record, aggregate, extend, project, unfold
 from tierwise.operators.quantiles import Groups, quantile_columns
 from tierwise.plans.customers import CAPACITY, attach, customer_figures, pair_up
@@ -89,7 +89,7 @@ def _inputs_at(day: date, k: int) -> dict[str, str]:
     return {
         "cut_day": literal(day),
         "inversion_saldo_last": f"last_{k}",
-        "inversion_meses": f"bigint(months_{k})",
+        "inversion_meses": f"months_{k}",
         "tiene_productos_inversion": f"int(months_{k} > 0)",
     }
 
@@ -109,23 +109,24 @@ def _positions_at_cuts(sources: Sources, days: Sequence[date]) -> DataFrame:
 
 def _ledger_at_cuts(snapshots: DataFrame, prefix: str, days: Sequence[date]) -> DataFrame:
     """Per customer, ``<prefix>_last_<k>`` and ``<prefix>_months_<k>`` as of the k-th cut day."""
-    first_cut = " ".join(f"WHEN day <= {literal(day)} THEN {k}" for k, day in enumerate(days))
-    dated = extend(
-        identified(snapshots), day=snapshot_day("fecha"), first_cut=f"CASE {first_cut} END"
-    )
+    cuts = range(len(days))
     # A snapshot is tallied once, under the first cut that sees it; later cuts fall back on it.
-    latest = {
-        f"latest_{k}": f"{TALLIES['latest']} FILTER (WHERE first_cut = {k})"
-        for k in range(len(days))
-    }
-    tallies = aggregate(dated, "numero_id", seen="sort_array(collect_set(day))", **latest)
-    month_openers = "filter(seen, (d, i) -> i = 0 OR seen[i - 1] < trunc(d, 'MM'))"
+    # Its date is real here, so its text sorts before that of the day after the cut.
+    first_cut = " ".join(
+        f"WHEN fecha < '{day + timedelta(days=1)}' THEN {k}" for k, day in enumerate(days)
+    )
+    tallies = aggregate(
+        extend(identified(snapshots), first_cut=f"CASE {first_cut} END"),
+        "numero_id",
+        months=f"sort_array({TALLIES['months']})",
+        **{f"new_{k}": f"{TALLIES['latest']} FILTER (WHERE first_cut = {k})" for k in cuts},
+    )
     at_cuts = {}
-    for k, day in enumerate(days):
-        newest_first = ", ".join(f"latest_{earlier}" for earlier in range(k, -1, -1))
-        at_cuts[f"{prefix}_last_{k}"] = f"coalesce({newest_first}).saldo"
-        at_cuts[f"{prefix}_months_{k}"] = f"size(filter(openers, d -> d <= {literal(day)}))"
-    return project(extend(tallies, openers=month_openers), "numero_id", **at_cuts)
+    for k in cuts:
+        latest = f"coalesce({', '.join(f'new_{earlier}' for earlier in range(k, -1, -1))})"
+        at_cuts[f"{prefix}_last_{k}"] = f"{latest}.saldo"
+        at_cuts[f"{prefix}_months_{k}"] = f"array_position(months, {month_key(f'{latest}.fecha')})"
+    return project(tallies, "numero_id", **at_cuts)
 
 
 def tier_migration(

@@ -8,6 +8,8 @@ SETTINGS = {
     # The jobs run unattended; their history belongs in Spark's event log.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The checkpoints of training rows are of no use once their model is fitted.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Percentile passes and micro-batches repeat the same generated code, so keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No session adds jars, and a class loader per session would compile everything twice.

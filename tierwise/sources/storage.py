@@ -5,9 +5,10 @@ Paths go through Hadoop's file system layer, so they can name any store that Spa
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -110,6 +111,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(located, True)
 
 
+def releases_scratch[Job: Callable](job: Job) -> Job:
+    """Run a job in a scratch scope of its own. Its result may lean on its outputs only."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and return that table.
 
@@ -120,3 +132,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Spark's own checkpoint in shared storage, for rows whose partitions and order must stay."""
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()
