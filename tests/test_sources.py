@@ -25,6 +25,7 @@ HARD_TEXTS = [
     " padded ",
     '"',
     '""',
+    '\0"\0',
     "\\",
     'ends in \\"',
     "a\r\nb",

@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -20,10 +21,22 @@ from tierwise.sources.catalog import MissingSourceError, Sources
 LOGISTIC, FOREST = "logistic", "random_forest"
 _MLLIB_MODELS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestRegressionModel}
 
-# Training rows per task. MLlib caches about 200 bytes per row for the regression and, with 200
-# trees, about 2 KB for the forest, so either task holds some 200 MB.
-LOGISTIC_ROWS_PER_TASK = 1_000_000
-FOREST_ROWS_PER_TASK = 100_000
+
+class TaskSize(NamedTuple):
+    """The fewest training rows that are worth a task, and the most that one task should hold."""
+
+    least: int
+    most: int
+
+    def tasks_for(self, rows: int) -> int:
+        """Up to eight tasks where there is work for them, and beyond that as many as must be."""
+        return max(min(math.ceil(rows / self.least), 8), math.ceil(rows / self.most))
+
+
+# MLlib caches about 200 bytes per row for the regression and, with 200 trees, about 2 KB for the
+# forest, so a full task of either holds some 200 MB.
+LOGISTIC_TASK = TaskSize(least=50_000, most=1_000_000)
+FOREST_TASK = TaskSize(least=1_000, most=100_000)
 
 
 class MissingClassError(ValueError):
@@ -82,13 +95,12 @@ def require_both_classes(class_sizes: tuple[int, int], label: str) -> None:
             raise MissingClassError(f"Training needs both classes; no row has {label} = {value}")
 
 
-def in_training_order(rows: DataFrame, size: int, rows_per_task: int, min_tasks: int) -> DataFrame:
+def in_training_order(rows: DataFrame, tasks: int) -> DataFrame:
     """The rows laid out by id, in a way that depends on neither their order nor the cluster.
 
     MLlib draws its samples per task, so only a fixed layout makes a fit repeatable. The checkpoint
     holds that layout through the loss of executors, and spares every iteration the lineage.
     """
-    tasks = min_tasks * math.ceil(size / (rows_per_task * min_tasks))
     laid_out = rows.repartition(tasks, "numero_id").sortWithinPartitions("numero_id")
     return storage.checkpoint(laid_out)
 
@@ -106,16 +118,16 @@ def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegressio
     )
 
 
-def _training_rows(data: ModellingSet, rows_per_task: int, min_tasks: int) -> DataFrame:
+def _training_rows(data: ModellingSet, task_size: TaskSize) -> DataFrame:
     require_both_classes(data.class_sizes, data.label)
     rows = data.rows.where("NOT is_test")
     needed = project(rows, "numero_id", data.label, "features", "sample_weight")
-    return in_training_order(needed, sum(data.class_sizes), rows_per_task, min_tasks)
+    return in_training_order(needed, task_size.tasks_for(sum(data.class_sizes)))
 
 
 def fit_logistic(data: ModellingSet, rules: Rules) -> AdoptionModel:
     """The class-balanced, L2-penalised logistic regression on the training rows."""
-    training = _training_rows(data, LOGISTIC_ROWS_PER_TASK, min_tasks=4)
+    training = _training_rows(data, LOGISTIC_TASK)
     regression = penalised_logistic(data.label, sum(data.class_sizes), rules)
     fitted = regression.setWeightCol("sample_weight").fit(training)
     return AdoptionModel(LOGISTIC, data.preparation, fitted)
@@ -138,7 +150,7 @@ def fit_forest(data: ModellingSet, rules: Rules) -> AdoptionModel:
         seed=rules.training.seed,
         cacheNodeIds=True,
     )
-    fitted = forest.fit(_training_rows(data, FOREST_ROWS_PER_TASK, min_tasks=8))
+    fitted = forest.fit(_training_rows(data, FOREST_TASK))
     return AdoptionModel(FOREST, data.preparation, fitted)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.functions.literals import double, literal
 from tierwise.functions.numeric import modulation, weighted_sum
 from tierwise.models.classifiers import (
-    LOGISTIC_ROWS_PER_TASK,
+    LOGISTIC_TASK,
     in_training_order,
     penalised_logistic,
     require_both_classes,
@@ -41,7 +41,7 @@ def recalibrate_score_weights(
     rows = project(vectors, "numero_id", "adopted", "features")
     zeros = Matrices.dense(1, len(components), [0.0] * len(components))
     regression = penalised_logistic("adopted", sum(sizes), rules)
-    training = in_training_order(rows, sum(sizes), LOGISTIC_ROWS_PER_TASK, min_tasks=4)
+    training = in_training_order(rows, LOGISTIC_TASK.tasks_for(sum(sizes)))
     fitted = regression.setLowerBoundsOnCoefficients(zeros).fit(training)
 
     coefficients = fitted.coefficients.toArray().clip(min=0)
