@@ -19,6 +19,7 @@ from tierwise.jobs.adoption_model import (
 from tierwise.jobs.customer_scoring import SCORED_BASE_SCHEMA, SCORING_OUTPUTS, customer_scoring_job
 from tierwise.jobs.monthly_run import monthly_run_with_restart, read_final_base, run_month
 from tierwise.models.ranking import heuristic_ml_tier_agreement
+from tierwise.rules import RULES
 from tierwise.sources.catalog import MissingSourceError
 
 
@@ -35,6 +36,13 @@ def final(spark, month):
     return read_final_base(spark, str(month))
 
 
+@pytest.fixture
+def idle_jobs(monkeypatch):
+    """For tests that only ask which steps a run decides on."""
+    for job in ("customer_scoring_job", "model_written_base"):
+        monkeypatch.setattr(monthly_run, job, lambda *_: None)
+
+
 def model_tier_summary(final):
     rows = final.toPandas()
     tiers = rows.groupby("segmento_ml").agg(
@@ -44,7 +52,7 @@ def model_tier_summary(final):
 
 
 def test_all_six_outputs_are_written(month):
-    assert {folder.name for folder in month.iterdir()} == {*SCORING_OUTPUTS, *MODEL_OUTPUTS}
+    assert {folder.name for folder in month.glob("[!_]*")} == {*SCORING_OUTPUTS, *MODEL_OUTPUTS}
 
 
 def test_the_final_base_extends_the_scored_base(odd_bank, final):
@@ -78,7 +86,10 @@ def test_the_written_summaries_agree_with_the_base(odd_bank, month, final):
 
 
 def test_the_top_list_holds_the_likeliest_customers_in_order(spark, odd_bank, month, final):
-    best = sorted(final.collect(), key=lambda row: (-row.prob_ml_adopcion, row.numero_id))[:25]
+    def place(row):
+        return -row.prob_ml_adopcion, row.numero_id is None, row.numero_id
+
+    best = sorted(final.collect(), key=place)[:25]
     written = [row["numero_id"] for row in read_report(month / "top_clientes_ml")]
     assert written == ["" if row.numero_id is None else str(row.numero_id) for row in best]
     alone = top_customers_by_model(spark, odd_bank, rules=SMALL_BANK_RULES)
@@ -105,9 +116,9 @@ def test_both_rankings_are_crossed_in_nine_cells(spark, odd_bank, final):
         assert figures == pytest.approx([len(pair), pair.sum(), len(tier), tier.sum()])
 
 
-def test_a_finished_run_is_left_alone(spark, month):
+def test_a_finished_run_is_left_alone(spark, odd_bank, month):
     before = file_stamps(month)
-    assert run_month(spark, "no data is needed", str(month)) == []
+    assert run_month(spark, odd_bank, str(month), SMALL_BANK_RULES) == []
     assert file_stamps(month) == before
 
 
@@ -122,13 +133,21 @@ def test_a_finished_run_is_left_alone(spark, month):
     ],
 )
 def test_half_written_and_outdated_outputs_are_redone(
-    spark, month, tmp_path, monkeypatch, output, damage, redone
+    spark, odd_bank, month, tmp_path, idle_jobs, output, damage, redone
 ):
-    for job in ("customer_scoring_job", "model_written_base"):
-        monkeypatch.setattr(monthly_run, job, lambda *_: None)
     copy = shutil.copytree(month, tmp_path / "copy")
     getattr(copy / output / "_SUCCESS", damage)()
-    assert run_month(spark, "no data is needed", str(copy)) == redone
+    assert run_month(spark, odd_bank, str(copy), SMALL_BANK_RULES) == redone
+
+
+@pytest.mark.parametrize(
+    ("bank", "rules"), [("sample_bank", SMALL_BANK_RULES), ("odd_bank", RULES)]
+)
+def test_other_data_or_rules_start_the_run_over(
+    spark, request, month, tmp_path, idle_jobs, bank, rules
+):
+    copy = shutil.copytree(month, tmp_path / "copy")
+    assert run_month(spark, request.getfixturevalue(bank), str(copy), rules) == ["scoring", "model"]
 
 
 def test_scoring_replaces_earlier_outputs_and_reports_the_customers(

@@ -61,7 +61,7 @@ def total(values):
     return sum((value for value in values if value is not None), 0.0)
 
 
-def test_monthly_balances(follow, snapshots):
+def test_monthly_balances(spark, follow, snapshots, tmp_path):
     months = grouped(snapshots, lambda r: (r["ledger"], r["day"] and r["day"].replace(day=1)))
     expected = []
     for key, rows in months:
@@ -69,6 +69,8 @@ def test_monthly_balances(follow, snapshots):
         counts = len(rows), len(rows) - len(known), sum(saldo < 0 for saldo in known)
         expected.append((*key, *counts, total(known), max(known, default=None)))
     assert_same_rows(follow("monthly_balances", *LEDGER_NAMES), expected)
+    assert len(list(tmp_path.glob("out/*/checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
 
 
 def test_investment_position(follow, odd_bank):

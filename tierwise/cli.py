@@ -65,6 +65,7 @@ JOBS = (
     adoption_model.ml_tier_summary,
     adoption_model.top_customers_by_model,
     retraining.rescore_with_saved_model,
+    retraining.train_and_store_model,
     retraining.score_with_stored_model,
     retraining.retrain_on_observed_adoption,
     score_history.scores_as_of_cut,
@@ -154,7 +155,7 @@ _OPTIONS = {
     "output_dir": ("--output", {"help": "folder to write to"}),
     "rules": ("--rules", {"type": _rules_file, "help": "JSON file of changed business rules"}),
     "cut_day": ("--cut-day", {"type": date.fromisoformat, "help": "balance cut, as yyyy-MM-dd"}),
-    "stop_after": ("--stop-after", {"choices": monthly_run.STEPS, "help": "last step to run"}),
+    "stop_after": ("--stop-after", {"choices": list(monthly_run.STEPS), "help": "last step"}),
     "model_dir": ("--model", {"help": "folder of a stored model"}),
     "pilot": ("--pilot", {"help": "name of the pilot, which seeds the draw"}),
     "delivery": ("--delivery", {"help": "name by which a repeated delivery is recognised"}),

@@ -77,7 +77,7 @@ def _model_and_publish(base: DataFrame, output_dir: str, rules: Rules) -> DataFr
 
 
 def model_written_base(spark: SparkSession, output_dir: str, rules: Rules = RULES) -> DataFrame:
-    """Run the job on the base that the scoring job left in the folder, and return the final base.
+    """Run the model job on the base that scoring left in the folder, and return the final base.
 
     The CSV is parsed once; without a finished one the job stops with an error.
     """
@@ -87,7 +87,7 @@ def model_written_base(spark: SparkSession, output_dir: str, rules: Rules = RULE
 def adoption_model_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
-    """Run the job straight from the sources, write its four outputs and return the final base."""
+    """Run the model job straight from the sources, and return the final base that it writes."""
     base = scored_base(Sources(spark, data_dir).checked(), rules)
     return _model_and_publish(base, output_folder(spark, output_dir), rules)
 

@@ -1,10 +1,12 @@
 """The monthly recalculation: both jobs in order, resumable after a stop.
 
-Give each month an output folder of its own. The outputs are the only record of progress: a job
-counts as done when Spark has committed all its outputs, after those of the job before it.
+The outputs are the record of progress: a job counts as done when Spark has committed all its
+outputs, after those of the job before it. A note of the run's data folder and rules comes first in
+that order, so a run with other settings finds every output outdated and starts over.
 """
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +19,27 @@ from tierwise.jobs.adoption_model import (
 from tierwise.jobs.customer_scoring import SCORING_OUTPUTS, customer_scoring_job
 from tierwise.operators.frames import project
 from tierwise.rules import RULES, Rules
-from tierwise.sources.sinks import read_csv
+from tierwise.sources.catalog import Sources
+from tierwise.sources.sinks import read_csv, read_document, write_document
 from tierwise.sources.storage import is_finished, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 SCORING_STEP, MODEL_STEP = "scoring", "model"
-STEPS = (SCORING_STEP, MODEL_STEP)
+RUN_SETTINGS = "_parametros"
+
+# All that has been written, in order, by the time each step is done.
+STEPS = {
+    SCORING_STEP: (RUN_SETTINGS, *SCORING_OUTPUTS),
+    MODEL_STEP: (RUN_SETTINGS, *SCORING_OUTPUTS, *MODEL_OUTPUTS),
+}
+
+
+def _note_settings(sources: Sources, output_dir: str, rules: Rules) -> None:
+    settings = {"data_dir": sources.data_dir, "rules": asdict(rules)}
+    path = f"{output_dir}/{RUN_SETTINGS}"
+    if read_document(sources.spark, path) != settings:
+        write_document(sources.spark, settings, path)
 
 
 def run_month(
@@ -34,24 +50,23 @@ def run_month(
     stop_after: str = MODEL_STEP,
 ) -> list[str]:
     """Run the scoring and then the model, skipping what is finished; return the steps that ran."""
-    steps = {
+    if stop_after not in STEPS:
+        raise ValueError(f"No step '{stop_after}'; the steps are {', '.join(STEPS)}")
+    _note_settings(Sources(spark, data_dir).checked(), output_dir, rules)
+    jobs = {
         SCORING_STEP: lambda: customer_scoring_job(spark, data_dir, output_dir, rules),
         MODEL_STEP: lambda: model_written_base(spark, output_dir, rules),
     }
-    outputs_by_then = {SCORING_STEP: SCORING_OUTPUTS, MODEL_STEP: SCORING_OUTPUTS + MODEL_OUTPUTS}
-    if stop_after not in steps:
-        raise ValueError(f"No step '{stop_after}'; the steps are {', '.join(steps)}")
 
     ran = []
-    for name, step in steps.items():
-        folders = [f"{output_dir}/{output}" for output in outputs_by_then[name]]
-        if not ran and is_finished(spark, *folders):
-            log.info("Step '%s' is already finished in %s", name, output_dir)
+    for step, outputs in STEPS.items():
+        if not ran and is_finished(spark, *(f"{output_dir}/{output}" for output in outputs)):
+            log.info("Step '%s' is already finished in %s", step, output_dir)
         else:
             with scratch_scope(spark):
-                step()
-            ran.append(name)
-        if name == stop_after:
+                jobs[step]()
+            ran.append(step)
+        if step == stop_after:
             break
     return ran
 

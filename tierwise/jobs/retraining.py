@@ -29,12 +29,30 @@ OBSERVED_METRICS = "modelo_metricas_observado"
 OBSERVED_RANKING = "clientes_modelo_observado"
 
 
+def _model_folder(output_dir: str, cut_day: date) -> str:
+    return f"{output_dir}/{STORED_MODELS}/{cut_day}"
+
+
 def _features(sources: Sources) -> DataFrame:
     """The id and the 17 features. The investment ledgers feed none of them and are not read."""
     figures = customer_figures(sources, SAVINGS_LEDGERS)
     return with_clean_categories(project(figures, "numero_id", *MODEL_FEATURES.columns))
 
 
+def train_and_store_model(
+    spark: SparkSession, data_dir: str, output_dir: str, cut_day: date, rules: Rules = RULES
+) -> DataFrame:
+    """Train the forest on a cut and store it with its preparation under ``modelos/<cut day>``.
+
+    Returns that cut's customers with their label, their split and the model's probability.
+    """
+    data = proxy_modelling_set(Sources(spark, data_dir, cut_day), rules)
+    model = fit_forest(data, rules)
+    model.save(spark, _model_folder(output_dir, cut_day))
+    scored = model.with_probability(data.rows)
+    return project(scored, "numero_id", "target_proxy", "is_test", "probability")
+
+
 def score_with_stored_model(
     spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, cut_day: date
 ) -> DataFrame:
@@ -59,19 +77,11 @@ def rescore_with_saved_model(
     """
     output_dir = output_folder(spark, output_dir)
     trained_on = month_end(cut_day, -1)
-    data = proxy_modelling_set(Sources(spark, data_dir, trained_on), rules)
-    model = fit_forest(data, rules)
-    model_dir = f"{output_dir}/{STORED_MODELS}/{trained_on}"
-    model.save(spark, model_dir)
-
+    trained = train_and_store_model(spark, data_dir, output_dir, trained_on, rules)
+    model_dir = _model_folder(output_dir, trained_on)
     current = score_with_stored_model(spark, data_dir, output_dir, model_dir, cut_day)
-    previous = project(
-        model.with_probability(data.rows),
-        "numero_id",
-        "target_proxy",
-        "is_test",
-        prob_previous="probability",
-    )
+
+    previous = trained.withColumnRenamed("probability", "prob_previous")
     savings = Sources(spark, data_dir, cut_day).snapshots(SAVINGS_LEDGERS)
     new_rows = savings.where(f"{snapshot_day('fecha')} > {literal(trained_on)}")
     return project(

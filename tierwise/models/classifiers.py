@@ -1,6 +1,5 @@
 """The two adoption classifiers, fitted by MLlib: a logistic regression and a random forest."""
 
-import json
 import math
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.numeric import unit_clip
 from tierwise.models.preparation import FeaturePreparation, ModellingSet, proxy_modelling_set
-from tierwise.operators.frames import project, table_of
+from tierwise.operators.frames import project
 from tierwise.rules import RULES, Rules
 from tierwise.sources import storage
 from tierwise.sources.catalog import MissingSourceError, Sources
+from tierwise.sources.sinks import read_document, write_document
 
 LOGISTIC, FOREST = "logistic", "random_forest"
 _MLLIB_MODELS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestRegressionModel}
@@ -63,15 +63,15 @@ class AdoptionModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store classifier and preparation in one folder, replacing an earlier model."""
         self.fitted.write().overwrite().save(f"{path}/classifier")
-        card = json.dumps({"name": self.name, "preparation": asdict(self.preparation)})
-        table_of(spark, [(card,)], "value string").write.mode("overwrite").text(f"{path}/card")
+        card = {"name": self.name, "preparation": asdict(self.preparation)}
+        write_document(spark, card, f"{path}/card")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdoptionModel":
         """Read what :meth:`save` stored; a save that was stopped halfway is refused."""
         if not storage.is_finished(spark, f"{path}/classifier/data", f"{path}/card"):
             raise MissingSourceError(f"No finished model at {path}; train and save one first")
-        card = json.loads(spark.read.text(f"{path}/card").first().value)
+        card = read_document(spark, f"{path}/card")
         fitted = _MLLIB_MODELS[card["name"]].load(f"{path}/classifier")
         return cls(card["name"], FeaturePreparation(**card["preparation"]), fitted)
 
@@ -118,18 +118,18 @@ def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegressio
     )
 
 
-def _training_rows(data: ModellingSet, task_size: TaskSize) -> DataFrame:
+def _training_rows(data: ModellingSet, task_size: TaskSize, weight: str) -> DataFrame:
     require_both_classes(data.class_sizes, data.label)
     rows = data.rows.where("NOT is_test")
-    needed = project(rows, "numero_id", data.label, "features", "sample_weight")
+    needed = project(rows, "numero_id", data.label, "features", weight=weight)
     return in_training_order(needed, task_size.tasks_for(sum(data.class_sizes)))
 
 
 def fit_logistic(data: ModellingSet, rules: Rules) -> AdoptionModel:
     """The class-balanced, L2-penalised logistic regression on the training rows."""
-    training = _training_rows(data, LOGISTIC_TASK)
+    training = _training_rows(data, LOGISTIC_TASK, weight="sample_weight")
     regression = penalised_logistic(data.label, sum(data.class_sizes), rules)
-    fitted = regression.setWeightCol("sample_weight").fit(training)
+    fitted = regression.setWeightCol("weight").fit(training)
     return AdoptionModel(LOGISTIC, data.preparation, fitted)
 
 
@@ -142,16 +142,19 @@ def fit_forest(data: ModellingSet, rules: Rules) -> AdoptionModel:
     """
     forest = RandomForestRegressor(
         labelCol=data.label,
-        weightCol="sample_weight",
+        weightCol="weight",
         numTrees=rules.training.trees,
         maxDepth=rules.training.max_depth,
         minInstancesPerNode=rules.training.min_leaf_rows,
         featureSubsetStrategy="sqrt",
         seed=rules.training.seed,
         cacheNodeIds=True,
+        checkpointInterval=-1,
     )
-    fitted = forest.fit(_training_rows(data, FOREST_TASK))
-    return AdoptionModel(FOREST, data.preparation, fitted)
+    # Whole 4096ths add up without a rounding error, so the order in which tasks report their sums
+    # cannot decide between two equally good splits.
+    training = _training_rows(data, FOREST_TASK, weight="rint(sample_weight * 4096) / 4096")
+    return AdoptionModel(FOREST, data.preparation, forest.fit(training))
 
 
 def logistic_adoption_model(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:

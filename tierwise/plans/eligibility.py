@@ -31,7 +31,10 @@ def with_exclusion(figures: DataFrame, restrictions: DataFrame, day: date) -> Da
 def eligible_customer_tiers(
     spark: SparkSession, data_dir: str, cut_day: date = LATEST_CUT, rules: Rules = RULES
 ) -> DataFrame:
-    """Score, tier and amount among eligible customers; the others are listed with the reason."""
+    """Score, tier and amount among eligible customers; the others are listed with the reason.
+
+    ``cut_day`` is the day on which a restriction has to be in force; the ledgers count whole.
+    """
     sources = Sources(spark, data_dir)
     customers = identified(scoring_figures(sources))
     screened = with_exclusion(customers, sources.table("restricciones"), cut_day)

@@ -3,8 +3,12 @@
 Every output is a folder that is replaced as a whole and is finished once it holds ``_SUCCESS``.
 """
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tierwise.operators.frames import table_of
 from tierwise.sources import storage
 from tierwise.sources.catalog import MissingSourceError
 from tierwise.sources.schemas import Schema, ddl
@@ -61,3 +65,15 @@ def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a Parquet table with its columns in the schema's order, partition columns included."""
     return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
+
+
+def write_document(spark: SparkSession, document: Mapping, path: str) -> None:
+    """Replace the path with a small JSON document, such as the settings of a run."""
+    table_of(spark, [(json.dumps(document),)], "value string").write.mode("overwrite").text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> dict | None:
+    """The document at the path; None if no finished one is there."""
+    if not storage.is_finished(spark, path):
+        return None
+    return json.loads(spark.read.text(path).first().value)

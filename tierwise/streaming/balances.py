@@ -39,7 +39,7 @@ def live_monthly_balances(snapshots: DataFrame, output_dir: str) -> LiveTable:
         saldo_max="max(saldo)",
     )
     path = f"{output_dir}/{MONTHLY_BALANCES}"
-    return LiveTable.of_aggregate(months, path, key=["ledger", "cut_month"])
+    return LiveTable.of_aggregate(months, path, key=["ledger", "cut_month"], partitions=4)
 
 
 def live_investment_position(snapshots: DataFrame, output_dir: str) -> LiveTable:

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.storage import scratch_scope
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -23,24 +25,36 @@ class LiveTable:
         stream: the arriving rows.
         table: the stored result.
         changes: turns a micro-batch and its label into the rows to upsert.
+        partitions: shuffle partitions of a stream whose state stays small at any scale. Spark keeps
+            one state store per partition, and every store writes a file in every batch.
     """
 
     stream: DataFrame
     table: KeyedTable
     changes: Callable[[DataFrame, str], DataFrame]
+    partitions: int | None = None
 
     @classmethod
-    def of_aggregate(cls, groups: DataFrame, path: str, key: Sequence[str]) -> "LiveTable":
+    def of_aggregate(
+        cls, groups: DataFrame, path: str, key: Sequence[str], partitions: int | None = None
+    ) -> "LiveTable":
         """Store a streaming aggregate, whose micro-batches are the groups that changed."""
         table = KeyedTable(groups.sparkSession, path, dict(groups.dtypes), key)
-        return cls(groups, table, lambda batch, _: batch)
+        return cls(groups, table, lambda batch, _: batch, partitions)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the feeds at an interval such as '5 minutes', or only up to what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.table.path}/checkpoint")
-        return writer.foreachBatch(self._apply).start()
+        # A stream copies the session's settings as it starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.foreachBatch(self._apply).start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, and stop."""
