@@ -23,24 +23,24 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes a session setting until the end of the test."""
+def _spread_over_many_tasks(spark):
+    """Spreads even a few rows over several tasks and joins them by shuffling, as a cluster does."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with ExitStack() as undo:
-
-        def change(key, value):
+        for key, value in settings.items():
             undo.callback(spark.conf.set, key, spark.conf.get(key))
             spark.conf.set(key, value)
-
-        yield change
+        yield
 
 
-@pytest.fixture
-def many_tasks(configure):
-    """Spreads even a few rows over several tasks and joins them by shuffling, as a cluster does."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "7")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+many_tasks = pytest.fixture(_spread_over_many_tasks, name="many_tasks")
+many_tasks_for_class = pytest.fixture(
+    _spread_over_many_tasks, name="many_tasks_for_class", scope="class"
+)
 
 
 @pytest.fixture(scope="session")

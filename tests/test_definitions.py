@@ -1,5 +1,7 @@
 """Every query that has a plain-SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.banks import customer, write_bank
@@ -16,19 +18,36 @@ QUERIES = {
 }
 
 
-def assert_as_defined(spark, name, data_dir):
-    found = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_table(found, run_sql(data_dir, DEFINITIONS[name]))
+@pytest.fixture(scope="class")
+def results(request, spark, bank):
+    """The class's selected queries, started together, since each leaves most cores idle."""
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, bank).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_spread_over_many_tasks(spark, many_tasks, odd_bank, name):
-    assert_as_defined(spark, name, odd_bank)
+class MatchesItsDefinition:
+    def test_query(self, bank, results, name):
+        assert_same_table(results[name].result(), run_sql(bank, DEFINITIONS[name]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_bank, name):
-    assert_as_defined(spark, name, sample_bank)
+class TestOnTheSampleTables(MatchesItsDefinition):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def bank(cls, sample_bank):
+        return sample_bank
+
+
+class TestOnOddRowsSpreadOverManyTasks(MatchesItsDefinition):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def bank(cls, odd_bank, many_tasks_for_class):
+        return odd_bank
 
 
 @pytest.mark.parametrize("master", [[], [customer(1)]], ids=["no customer", "one customer"])
@@ -48,4 +67,5 @@ def test_on_the_sample_tables(spark, sample_bank, name):
     ],
 )
 def test_on_empty_tables(spark, tmp_path, name, master):
-    assert_as_defined(spark, name, write_bank(tmp_path, clientes=master))
+    bank = write_bank(tmp_path, clientes=master)
+    assert_same_table(QUERIES[name](spark, bank).toArrow(), run_sql(bank, DEFINITIONS[name]))
