@@ -27,7 +27,7 @@ def snapshot_day(date_text: str) -> str:
     """The date that the text opens with as yyyy-MM-dd; null if that is no real date.
 
     A cast alone is too lenient: it trims spaces and accepts ``2024``, ``2024-1-5`` and a year 0000.
-    Checking the places of the dashes and of the last digit rules those out, at half the cost of a
+    Checking the places of the dashes and of the last digit rules those out, without running a
     regular expression on every snapshot.
     """
     in_full = f"""instr({date_text}, '-') = 5 AND substr({date_text}, 8, 1) = '-'
