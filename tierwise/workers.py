@@ -1,0 +1,40 @@
+"""Making this library importable in the executors' Python workers."""
+
+import io
+import zipfile
+from contextvars import Context
+from pathlib import Path
+from threading import Lock
+
+from pyspark.sql import SparkSession
+
+from tierwise.sources.storage import locate, scratch_folder
+
+_PACKAGE = Path(__file__).parent
+_ARCHIVE = "tierwise-sources.zip"
+_shipping = Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's sources to all present and future executors, once per application.
+
+    A library that was itself loaded from an archive given to ``--py-files`` is there already.
+    """
+    context = spark.sparkContext
+    with _shipping:
+        if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+
+        # An empty context has no scratch scope, so the folder lasts as long as the application.
+        path = f"{Context().run(scratch_folder, spark)}/{_ARCHIVE}"
+        file_system, located = locate(spark, path)
+        stream = file_system.create(located)
+        try:
+            stream.write(content.getvalue())
+        finally:
+            stream.close()
+        context.addPyFile(file_system.makeQualified(located).toString())
