@@ -1,13 +1,11 @@
 """Opening the bank's tables under their declared schemas."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import date
-from functools import partial
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.concurrency import side_by_side
 from tierwise.functions.literals import literal
 from tierwise.functions.text import snapshot_day
 from tierwise.operators.frames import stacked
@@ -35,12 +33,20 @@ def find_data_dir(spark: SparkSession, candidates: Sequence[str]) -> str:
 class Sources:
     """A folder with one Parquet file or folder ``<table>.parquet`` per table.
 
-    With a ``cut_day``, ledgers show only the rows that have a real date on or before it.
+    Attributes:
+        cut_day: if set, ledgers show only the rows that have a real date on or before it.
+        eligible_only: whether the customers are only those who may be offered the app on that day.
     """
 
     spark: SparkSession
     data_dir: str
     cut_day: date | None = None
+    eligible_only: bool = False
+    _verified: dict[str, bool] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.eligible_only and self.cut_day is None:
+            raise ValueError("Eligibility is judged on the cut day, so give one")
 
     def path(self, name: str) -> str:
         """Where the table is; fails with its name if it is missing."""
@@ -50,7 +56,8 @@ class Sources:
         return path
 
     def table(self, name: str) -> DataFrame:
-        """The whole table under its declared schema."""
+        """The whole table under its declared schema; fails if it lacks a declared column."""
+        self._check(name)
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name))
 
     def ledger(self, ledger: Ledger) -> DataFrame:
@@ -58,7 +65,9 @@ class Sources:
         rows = self.table(ledger.table)
         if self.cut_day is None:
             return rows
-        return rows.where(f"{snapshot_day('fecha')} <= {literal(self.cut_day)}")
+        # Texts that open with a real date sort as their dates do, and Parquet can skip by them.
+        earlier = rows.where(f"fecha < '{self.cut_day + timedelta(days=1)}'")
+        return earlier.where(f"{snapshot_day('fecha')} IS NOT NULL")
 
     def snapshots(self, ledgers: Sequence[Ledger] = LEDGERS) -> DataFrame:
         """The snapshots of several ledgers in one frame, told apart by the column ``ledger``."""
@@ -69,8 +78,9 @@ class Sources:
         return replace(self, cut_day=cut_day)
 
     def checked(self, names: Sequence[str] = CORE_TABLES) -> "Sources":
-        """Fail now if a table or a declared column is missing; Spark would read one as all null."""
-        side_by_side(self.spark, [partial(self._check, name) for name in names])
+        """Fail now if a table or a declared column is missing, and not halfway through a job."""
+        for name in (*names, "restricciones") if self.eligible_only else names:
+            self._check(name)
         return self
 
     def register(self, names: Sequence[str] = CORE_TABLES) -> None:
@@ -79,7 +89,11 @@ class Sources:
             self.table(name).createOrReplaceTempView(name)
 
     def _check(self, name: str) -> None:
-        stored = {column.lower() for column in self.spark.read.parquet(self.path(name)).columns}
-        missing = [column for column in SCHEMAS[name] if column not in stored]
-        if missing:
-            raise SourceSchemaError(f"Source '{name}' lacks the columns {', '.join(missing)}")
+        """Spark would read a missing column as all null. A table without files cannot tell yet."""
+        if self._verified.setdefault(name, False):
+            return
+        if stored := storage.stored_columns(self.spark, self.path(name)):
+            missing = [column for column in SCHEMAS[name] if column not in map(str.lower, stored)]
+            if missing:
+                raise SourceSchemaError(f"Source '{name}' lacks the columns {', '.join(missing)}")
+            self._verified[name] = True

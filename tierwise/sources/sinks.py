@@ -8,7 +8,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tierwise.operators.frames import table_of
 from tierwise.sources import storage
 from tierwise.sources.catalog import MissingSourceError
 from tierwise.sources.schemas import Schema, ddl
@@ -68,12 +67,18 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def write_document(spark: SparkSession, document: Mapping, path: str) -> None:
-    """Replace the path with a small JSON document, such as the settings of a run."""
-    table_of(spark, [(json.dumps(document),)], "value string").write.mode("overwrite").text(path)
+    """Store a small JSON document, such as the settings of a run, replacing an earlier one.
+
+    The document is its folder's marker, so that it can never be newer than its commit.
+    """
+    storage.write_file(spark, f"{path}/{storage.SUCCESS_MARKER}", json.dumps(document).encode())
 
 
 def read_document(spark: SparkSession, path: str) -> dict | None:
     """The document at the path; None if no finished one is there."""
     if not storage.is_finished(spark, path):
         return None
-    return json.loads(spark.read.text(path).first().value)
+    try:
+        return json.loads(storage.read_file(spark, f"{path}/{storage.SUCCESS_MARKER}"))
+    except json.JSONDecodeError:
+        return None

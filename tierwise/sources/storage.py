@@ -4,15 +4,17 @@ Paths go through Hadoop's file system layer, so they can name any store that Spa
 """
 
 import logging
+import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,36 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file without running a job."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of the first Parquet file at or below the path; None if there is none yet.
+
+    Spark infers a schema from one file too, but runs a job to do so.
+    """
+    file_system, located = locate(spark, path)
+    root, files = file_system.makeQualified(located).toString(), file_system.listFiles(located, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not re.search(r"/(\.|_[^=/]*(/|$))|\._COPYING_$", file.toString().removeprefix(root)):
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            footer = reader.readFooter(spark._jsc.hadoopConfiguration(), file)
+            return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+    return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share: ``spark.checkpoint.dir``.
 
@@ -122,7 +154,7 @@ def releases_scratch[Job: Callable](job: Job) -> Job:
     return scoped
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and return that table.
 
     Unlike a cache, the table outlives lost executors, so every later pass sees the same values to
@@ -131,7 +163,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ class Feeds(Sources):
 
     def table(self, name: str) -> DataFrame:
         """The table as a stream, under its declared schema."""
+        self._check(name)
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
         return reader.parquet(self.path(name))
+
+    def check_arrivals(self) -> None:
+        """Check the columns of the opened feeds that had no file until now."""
+        self.checked(list(self._verified))

@@ -8,7 +8,7 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-from tierwise.sources.storage import locate, scratch_folder
+from tierwise.sources.storage import locate, scratch_folder, write_file
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "tierwise-sources.zip"
@@ -31,10 +31,6 @@ def ship_library(spark: SparkSession) -> None:
 
         # An empty context has no scratch scope, so the folder lasts as long as the application.
         path = f"{Context().run(scratch_folder, spark)}/{_ARCHIVE}"
+        write_file(spark, path, content.getvalue())
         file_system, located = locate(spark, path)
-        stream = file_system.create(located)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
         context.addPyFile(file_system.makeQualified(located).toString())
