@@ -1,44 +1,25 @@
 """The two adoption classifiers, fitted by MLlib: a logistic regression and a random forest."""
 
-import math
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.numeric import unit_clip
+from tierwise.functions.literals import double
+from tierwise.functions.numeric import total, unit_clip
 from tierwise.models.preparation import FeaturePreparation, ModellingSet, proxy_modelling_set
-from tierwise.operators.frames import project
+from tierwise.operators.frames import doubles, extend, project
 from tierwise.rules import RULES, Rules
 from tierwise.sources import storage
 from tierwise.sources.catalog import MissingSourceError, Sources
-from tierwise.sources.sinks import read_document, write_document
+from tierwise.sources.sinks import publish_table, read_document, write_document
 
 LOGISTIC, FOREST = "logistic", "random_forest"
 _MLLIB_MODELS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestRegressionModel}
 
 
-class TaskSize(NamedTuple):
-    """The fewest training rows that are worth a task, and the most that one task should hold."""
-
-    least: int
-    most: int
-
-    def tasks_for(self, rows: int) -> int:
-        """Up to eight tasks where there is work for them, and beyond that as many as must be."""
-        return max(min(math.ceil(rows / self.least), 8), math.ceil(rows / self.most))
-
-
-# MLlib caches about 200 bytes per row for the regression and, with 200 trees, about 2 KB for the
-# forest, so a full task of either holds some 200 MB.
-LOGISTIC_TASK = TaskSize(least=50_000, most=1_000_000)
-FOREST_TASK = TaskSize(least=1_000, most=100_000)
-
-
 class MissingClassError(ValueError):
     """The training rows hold only adopters or only others, so there is nothing to learn."""
 
@@ -55,7 +36,7 @@ class AdoptionModel:
         """Append the probability of label 1. Rows without ``features`` are prepared first."""
         vectors = rows if "features" in rows.columns else self.preparation.with_vectors(rows)
         if self.name == LOGISTIC:
-            predicted = vectors.withColumn("prediction", _logistic_probability(self.fitted))
+            predicted = self._with_logistic_prediction(vectors)
         else:
             predicted = self.fitted.transform(vectors)
         return project(predicted, *rows.columns, **{column: unit_clip("prediction")})
@@ -63,29 +44,36 @@ class AdoptionModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store classifier and preparation in one folder, replacing an earlier model."""
         self.fitted.write().overwrite().save(f"{path}/classifier")
-        card = {"name": self.name, "preparation": asdict(self.preparation)}
-        write_document(spark, card, f"{path}/card")
+        learned = dict(vars(self.preparation))
+        publish_table(learned.pop("levels"), f"{path}/levels")
+        write_document(spark, {"name": self.name, "preparation": learned}, f"{path}/card")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdoptionModel":
         """Read what :meth:`save` stored; a save that was stopped halfway is refused."""
-        if not storage.is_finished(spark, f"{path}/classifier/data", f"{path}/card"):
+        parts = (f"{path}/{part}" for part in ("classifier/data", "levels", "card"))
+        if not storage.is_finished(spark, *parts):
             raise MissingSourceError(f"No finished model at {path}; train and save one first")
         card = read_document(spark, f"{path}/card")
         fitted = _MLLIB_MODELS[card["name"]].load(f"{path}/classifier")
-        return cls(card["name"], FeaturePreparation(**card["preparation"]), fitted)
-
-
-def _logistic_probability(fitted: LogisticRegressionModel) -> Column:
-    """The model's formula as an expression.
-
-    Its own ``transform`` would send the training summary, and with it the session, to every task,
-    which fails in a session that has ever used ``DataFrame.observe``.
-    """
-    coefficients = F.lit(fitted.coefficients.toArray())
-    terms = F.zip_with(vector_to_array("features"), coefficients, lambda x, weight: x * weight)
-    log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda so_far, term: so_far + term)
-    return 1 / (1 + F.exp(-log_odds))
+        levels = spark.read.parquet(f"{path}/levels")
+        return cls(card["name"], FeaturePreparation(**card["preparation"], levels=levels), fitted)
+
+    def _with_logistic_prediction(self, vectors: DataFrame) -> DataFrame:
+        """The model's formula: a product per number, and a lookup per indicator that is set.
+
+        Its own ``transform`` would send the training summary, and with it the session, to every
+        task, which fails in a session that has ever used ``DataFrame.observe``.
+        """
+        weights, numbers = self.fitted.coefficients.toArray(), len(self.preparation.spreads)
+        products = [f"_entries.values[{at}] * {double(weights[at])}" for at in range(numbers)]
+        lookups = [
+            f"coalesce(_weights[get(_entries.indices, {numbers + at})], 0)"
+            for at in range(len(self.preparation.categories))
+        ]
+        log_odds = total([double(self.fitted.intercept), *products, *lookups])
+        inputs = {"_entries": F.unwrap_udt("features"), "_weights": doubles(weights)}
+        return extend(vectors.withColumns(inputs), prediction=f"1 / (1 + exp(-({log_odds})))")
 
 
 def require_both_classes(class_sizes: tuple[int, int], label: str) -> None:
@@ -118,28 +106,30 @@ def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegressio
     )
 
 
-def _training_rows(data: ModellingSet, task_size: TaskSize, weight: str) -> DataFrame:
+def training_rows(data: ModellingSet, rules: Rules) -> DataFrame:
+    """The weighted training vectors, laid out once for any number of fits."""
     require_both_classes(data.class_sizes, data.label)
     rows = data.rows.where("NOT is_test")
-    needed = project(rows, "numero_id", data.label, "features", weight=weight)
-    return in_training_order(needed, task_size.tasks_for(sum(data.class_sizes)))
+    needed = project(rows, "numero_id", data.label, "features", weight="sample_weight")
+    return in_training_order(needed, rules.training.partitions_for(sum(data.class_sizes)))
 
 
-def fit_logistic(data: ModellingSet, rules: Rules) -> AdoptionModel:
-    """The class-balanced, L2-penalised logistic regression on the training rows."""
-    training = _training_rows(data, LOGISTIC_TASK, weight="sample_weight")
+def fit_logistic(data: ModellingSet, rules: Rules, rows: DataFrame | None = None) -> AdoptionModel:
+    """The class-balanced, L2-penalised logistic regression on the :func:`training_rows`."""
+    training = training_rows(data, rules) if rows is None else rows
     regression = penalised_logistic(data.label, sum(data.class_sizes), rules)
     fitted = regression.setWeightCol("weight").fit(training)
     return AdoptionModel(LOGISTIC, data.preparation, fitted)
 
 
-def fit_forest(data: ModellingSet, rules: Rules) -> AdoptionModel:
-    """The class-balanced random forest with Gini splits on the training rows.
+def fit_forest(data: ModellingSet, rules: Rules, rows: DataFrame | None = None) -> AdoptionModel:
+    """The class-balanced random forest with Gini splits on the :func:`training_rows`.
 
     It is grown as a regression forest. The variance of a 0/1 label is half its Gini impurity, so
     the splits are the same, and a leaf's mean is its weighted share of label 1. MLlib's classifier
     would afterwards merge sibling leaves that vote for the same class, which blurs the ranking.
     """
+    training = training_rows(data, rules) if rows is None else rows
     forest = RandomForestRegressor(
         labelCol=data.label,
         weightCol="weight",
@@ -149,12 +139,12 @@ def fit_forest(data: ModellingSet, rules: Rules) -> AdoptionModel:
         featureSubsetStrategy="sqrt",
         seed=rules.training.seed,
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=10,
     )
     # Whole 4096ths add up without a rounding error, so the order in which tasks report their sums
     # cannot decide between two equally good splits.
-    training = _training_rows(data, FOREST_TASK, weight="rint(sample_weight * 4096) / 4096")
-    return AdoptionModel(FOREST, data.preparation, forest.fit(training))
+    rounded = training.withColumn("weight", F.expr("rint(weight * 4096) / 4096"))
+    return AdoptionModel(FOREST, data.preparation, forest.fit(rounded))
 
 
 def logistic_adoption_model(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:

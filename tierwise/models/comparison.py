@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from tierwise.concurrency import side_by_side
 from tierwise.functions.literals import double, literal
-from tierwise.models.classifiers import FOREST, LOGISTIC, AdoptionModel, fit_forest, fit_logistic
+from tierwise.models.classifiers import (
+    FOREST,
+    LOGISTIC,
+    AdoptionModel,
+    fit_forest,
+    fit_logistic,
+    training_rows,
+)
 from tierwise.models.preparation import ModellingSet
 from tierwise.operators.frames import aggregate, table_of, unfold
 from tierwise.operators.metrics import DECISION_CUT, TOP_DECILE_LEVEL, curve_areas, decision_figures
@@ -51,7 +58,8 @@ class Comparison:
 
 def compare_models(data: ModellingSet, rules: Rules, score_everyone: bool = True) -> Comparison:
     """Fit both classifiers at the same time, score everyone or the test rows once, and measure."""
-    fits = [partial(fit, data, rules) for fit in (fit_logistic, fit_forest)]
+    training = training_rows(data, rules)
+    fits = [partial(fit, data, rules, training) for fit in (fit_logistic, fit_forest)]
     models = {model.name: model for model in side_by_side(data.rows.sparkSession, fits)}
     scored = data.rows if score_everyone else data.rows.where("is_test")
     for name, model in models.items():

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.concurrency import side_by_side
-from tierwise.functions.literals import literal
+from tierwise.functions.literals import double, literal
 from tierwise.models.classifiers import AdoptionModel, fit_forest, fit_logistic
 from tierwise.models.features import (
     ALL_FEATURES,
@@ -35,17 +35,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, rules: Rules = RUL
     everyone = extend(model_feature_table(spark, data_dir, rules), is_test="false")
     data = ModellingSet.of(everyone, "target_proxy")
     fitted = fit_logistic(data, rules).fitted
-    coefficients = dict(zip(data.preparation.terms, fitted.coefficients.toArray(), strict=True))
-    coefficients["intercept", ""] = fitted.intercept
-    objective = fitted.summary.objectiveHistory[-1] * sum(data.class_sizes)
-    return table_of(
-        spark,
-        [
-            (feature, level, data.preparation.spreads.get(feature, 1.0), coefficient, objective)
-            for (feature, level), coefficient in coefficients.items()
-        ],
-        "feature string, category_level string, divisor double, coefficient double,"
-        " objective double",
+    terms = data.preparation.by_term("coefficient", fitted.coefficients.toArray())
+    intercept = table_of(spark, [("intercept", "", fitted.intercept)], terms.schema.toDDL())
+    spreads = (f"WHEN {literal(c)} THEN {double(by)}" for c, by in data.preparation.spreads.items())
+    return project(
+        terms.union(intercept),
+        "feature",
+        "category_level",
+        f"CASE feature {' '.join(spreads)} ELSE 1 END AS divisor",
+        "coefficient",
+        objective=double(fitted.summary.objectiveHistory[-1] * sum(data.class_sizes)),
     )
 
 
@@ -55,9 +54,8 @@ def feature_importances(forest: AdoptionModel) -> dict[str, float]:
     The indicators of a category count together.
     """
     shares = Counter(dict.fromkeys(MODEL_FEATURES.columns, 0.0))
-    per_term = forest.fitted.featureImportances.toArray()
-    for (feature, _), share in zip(forest.preparation.terms, per_term, strict=True):
-        shares[feature] += share
+    terms = forest.preparation.by_term("share", forest.fitted.featureImportances.toArray())
+    shares.update(dict(aggregate(terms, "feature", share="sum(share)").collect()))
     return dict(shares.most_common())
 
 

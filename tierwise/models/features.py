@@ -38,18 +38,23 @@ LABEL_INGREDIENTS = frozenset(
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The input columns of a model, by kind."""
+    """The input columns of a model, by kind, and whether a number can ever be missing."""
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    numbers_have_gaps: bool = True
 
     @classmethod
     def of(cls, schema: Mapping[str, str], excluded: Collection[str] = ()) -> "FeatureSet":
-        """All columns but the id and the excluded ones; text columns are the categories."""
+        """All columns of a customer base but the id and the excluded ones.
+
+        Its text columns are the categories, and its numbers have 0 for what is missing.
+        """
         usable = [column for column in schema if column != "numero_id" and column not in excluded]
         return cls(
             numeric=tuple(column for column in usable if schema[column] != "string"),
             categorical=tuple(column for column in usable if schema[column] == "string"),
+            numbers_have_gaps=False,
         )
 
     @property

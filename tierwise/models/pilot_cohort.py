@@ -27,7 +27,7 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     modes, medians = side_by_side(
         spark,
         [
-            lambda: preprocessing.modes(cohort, CATEGORIES),
+            lambda: preprocessing.modes(preprocessing.level_counts(cohort, CATEGORIES), CATEGORIES),
             lambda: preprocessing.medians(cohort, DECLARED_AMOUNTS),
         ],
     )
@@ -55,9 +55,11 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     categories = project(merge_records(sources.table("clientes")), "numero_id", *CATEGORIES)
     everyone, cohort = _with_pilot_cohort(categories, sources)
+    levels = preprocessing.level_table(cohort, CATEGORIES)
+    positions = {f"pos_{column}": column for column in CATEGORIES}
     return project(
-        preprocessing.with_level_positions(everyone, cohort, CATEGORIES),
+        preprocessing.with_level_positions(everyone, levels, positions),
         "numero_id",
-        *(f"pos_{column}" for column in CATEGORIES),
-        "vector_size",
+        *positions,
+        vector_size=f"int({levels.count()})",
     )

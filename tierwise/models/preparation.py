@@ -1,92 +1,95 @@
 """From a table of features to weighted numeric vectors."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tierwise.concurrency import side_by_side
 from tierwise.functions.literals import array, pick
 from tierwise.models.features import MODEL_FEATURES, FeatureSet, proxy_table, with_split
 from tierwise.operators import preprocessing
-from tierwise.operators.frames import extend, project
+from tierwise.operators.frames import doubles, extend, project, table_of
 from tierwise.operators.preprocessing import filled, scaled
 from tierwise.plans.customers import customer_figures
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
-
-# A fitted model carries one entry per category level to every task. Categories with more levels
-# than this are free text that has to be cleaned before it can be a feature.
-MAX_LEVELS = 100_000
+from tierwise.sources.storage import materialize
 
 
 @dataclass(frozen=True)
 class FeaturePreparation:
     """All that was learned about the features from the training rows.
 
+    A vector holds the scaled numbers and then one indicator per known level of each category.
+
     Attributes:
         fills: the median or most frequent value that stands in for a missing one.
         spreads: what each numeric feature is divided by, in vector order.
-        levels: the known values of each category, in vector order.
+        categories: the category columns, in vector order.
+        size: the length of a vector.
+        levels: a table of ``category``, ``level`` and ``position`` among the indicators. It is
+            never collected, so a category may hold any number of distinct texts.
     """
 
     fills: Mapping[str, float | str]
     spreads: Mapping[str, float]
-    levels: Mapping[str, Sequence[str]]
+    categories: Sequence[str]
+    size: int
+    levels: DataFrame = field(compare=False)
 
     @classmethod
     def learn(cls, training: DataFrame, features: FeatureSet) -> "FeaturePreparation":
         """Learn from rows that give the same values on every pass."""
 
         def numbers() -> tuple[dict[str, float], dict[str, float]]:
-            medians = preprocessing.medians(training, features.numeric)
+            needed = features.numbers_have_gaps
+            medians = preprocessing.medians(training, features.numeric) if needed else {}
             complete = project(training, **{c: filled(c, medians) for c in features.numeric})
             return medians, preprocessing.spreads(complete, features.numeric)
 
-        (medians, spreads), frequencies = side_by_side(
-            training.sparkSession, [numbers, lambda: _frequencies(training, features.categorical)]
-        )
-        levels = {column: sorted(counts) for column, counts in frequencies.items() if counts}
-        modes = {column: max(levels[column], key=frequencies[column].get) for column in levels}
-        return cls(medians | modes, spreads, levels)
-
-    @property
-    def terms(self) -> list[tuple[str, str]]:
-        """(feature, level) for each place of the vector; the level of a number is empty."""
-        return [(column, "") for column in self.spreads] + self._indicators
+        def categories() -> tuple[dict[str, str], DataFrame, int]:
+            levels = preprocessing.level_table(training, features.categorical)
+            return preprocessing.modes(levels, features.categorical), levels, levels.count()
 
-    @property
-    def _indicators(self) -> list[tuple[str, str]]:
-        return [(column, level) for column, known in self.levels.items() for level in known]
+        (medians, spreads), (modes, levels, indicators) = side_by_side(
+            training.sparkSession, [numbers, categories]
+        )
+        size = len(spreads) + indicators
+        return cls(medians | modes, spreads, list(features.categorical), size, levels)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Append ``features``: the scaled numbers, then one indicator per known level.
+        """The rows as a scratch table with the sparse vector ``features``.
 
-        The indicators are the counts of the row's ``column=value`` words over a fixed vocabulary.
-        That keeps them sparse, and a value that training never saw sets none.
+        A value that training never saw sets no indicator. The vector is written in the layout in
+        which Parquet holds MLlib's vectors, so no step handles a list of all its places.
         """
-        inputs = {f"_{c}": scaled(filled(c, self.fills), by) for c, by in self.spreads.items()}
-        words = array(f"concat('{c}=', {filled(c, self.fills)})" for c in self.levels)
-        prepared, blocks = extend(rows, **inputs, _words=words), list(inputs)
-        if self.levels:
-            vocabulary = [f"{column}={level}" for column, level in self._indicators]
-            encoder = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_indicators")
-            prepared = encoder.transform(prepared)
-            blocks.append("_indicators")
-        assembler = VectorAssembler(inputCols=blocks, outputCol="features")
-        return project(assembler.transform(prepared), *rows.columns, "features")
-
-
-def _frequencies(training: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    counted = preprocessing.level_counts(training, columns).take(MAX_LEVELS + 1)
-    if len(counted) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(columns)} hold more than {MAX_LEVELS:,} distinct values")
-    frequencies = {column: {} for column in columns}
-    for category, level, frequency in counted:
-        frequencies[columns[category]][level] = frequency
-    return frequencies
+        values = {f"_position_{c}": filled(c, self.fills) for c in self.categories}
+        numbers = [scaled(filled(c, self.fills), by) for c, by in self.spreads.items()]
+        places = [*map(str, range(len(numbers))), *(f"{len(numbers)} + {at}" for at in values)]
+        entries = extend(
+            preprocessing.with_level_positions(rows, self.levels, values),
+            _places=f"array_remove({array(f'coalesce({place}, -1)' for place in places)}, -1)",
+            _values=f"slice({array(numbers + ['1D'] * len(values))}, 1, size(_places))",
+        )
+        vector = f"struct(0Y AS type, {self.size} AS size, _places AS indices, _values AS values)"
+        stored = StructType([*rows.schema, StructField("features", VectorUDT())])
+        return materialize(project(entries, *rows.columns, features=vector), read_as=stored)
+
+    def by_term(self, name: str, figures: Sequence[float]) -> DataFrame:
+        """One figure per place of the vector, next to its ``feature`` and ``category_level``."""
+        numbers = [(column, "", figure) for column, figure in zip(self.spreads, figures)]
+        schema = f"feature string, category_level string, {name} double"
+        indicators = project(
+            self.levels.withColumn("figures", doubles(figures[len(numbers) :])),
+            feature=f"string({pick(self.categories, 'category')})",
+            category_level="level",
+            **{name: "figures[position]"},
+        )
+        return table_of(self.levels.sparkSession, numbers, schema).union(indicators)
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:

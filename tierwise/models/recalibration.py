@@ -10,12 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.literals import double, literal
 from tierwise.functions.numeric import modulation, weighted_sum
-from tierwise.models.classifiers import (
-    LOGISTIC_TASK,
-    in_training_order,
-    penalised_logistic,
-    require_both_classes,
-)
+from tierwise.models.classifiers import in_training_order, penalised_logistic, require_both_classes
 from tierwise.models.preparation import class_sizes
 from tierwise.operators.frames import project, summary_rows, table_of
 from tierwise.plans.adoption import scores_with_adoption, with_adoption, with_captured
@@ -41,7 +36,7 @@ def recalibrate_score_weights(
     rows = project(vectors, "numero_id", "adopted", "features")
     zeros = Matrices.dense(1, len(components), [0.0] * len(components))
     regression = penalised_logistic("adopted", sum(sizes), rules)
-    training = in_training_order(rows, LOGISTIC_TASK.tasks_for(sum(sizes)))
+    training = in_training_order(rows, rules.training.partitions_for(sum(sizes)))
     fitted = regression.setLowerBoundsOnCoefficients(zeros).fit(training)
 
     coefficients = fitted.coefficients.toArray().clip(min=0)

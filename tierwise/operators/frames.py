@@ -8,7 +8,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -64,6 +64,11 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of any length, handed to Spark as one text."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
 def summary_rows(rows: DataFrame, records: Iterable[Record]) -> DataFrame:
     """One row per record of aggregates over all rows, from a single pass; also for no rows."""
     return aggregate(rows, records=_array_of(records)).selectExpr("inline(records)")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.literals import array, double, literal
-from tierwise.operators.frames import aggregate, project
+from tierwise.operators.frames import Record, aggregate, project
 from tierwise.operators.quantiles import Quantile, exact_quantiles
 from tierwise.operators.running import running_count, with_running
 from tierwise.sources.storage import materialize
@@ -28,11 +28,9 @@ def level_counts(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(cells.where("level IS NOT NULL"), "category", "level", frequency="count(*)")
 
 
-def modes(training: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The most frequent text of each column that has a value; the least one among equals."""
-    commonest = aggregate(
-        level_counts(training, columns), "category", mode="min(struct(-frequency, level)).level"
-    )
+def modes(counts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """By :func:`level_counts`, each column's most frequent text; the least one among equals."""
+    commonest = aggregate(counts, "category", mode="min(struct(-frequency, level)).level")
     return {columns[category]: mode for category, mode in commonest.collect()}
 
 
@@ -57,20 +55,23 @@ def scaled(value: str, spread: float) -> str:
     return f"{value} / {double(spread)}"
 
 
-def with_level_positions(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Append ``pos_<column>``, the value's place among all training levels, and ``vector_size``.
+def level_table(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`level_counts` with each level's ``position`` among all, from 0.
 
-    Places run through the columns in order, by code point within each; an unseen value has none.
-    The levels stay a table, which Spark broadcasts only if its files are small, so the columns
-    may hold any number of distinct texts.
+    Positions run through the columns in order, by code point within each.
     """
-    numbered = with_running(
-        level_counts(training, columns), {"place": running_count()}, ["category", "level"]
-    )
-    levels = materialize(project(numbered, "category", "level", position="int(place - 1)"))
-    for category, column in enumerate(columns):
-        own = project(
-            levels.where(f"category = {category}"), **{column: "level", f"pos_{column}": "position"}
-        )
-        rows = rows.join(own, column, "left")
-    return rows.withColumn("vector_size", F.lit(levels.count()).cast("int"))
+    counts = materialize(level_counts(training, columns))
+    numbered = with_running(counts, {"place": running_count()}, ["category", "level"])
+    return materialize(project(numbered, *counts.columns, position="int(place - 1)"))
+
+
+def with_level_positions(rows: DataFrame, levels: DataFrame, values: Record) -> DataFrame:
+    """Append, under each name of ``values``, that value's position; an unseen one has none.
+
+    The values come in the order of the categories. The levels stay a table, which Spark broadcasts
+    only if its files are small, so the columns may hold any number of distinct texts.
+    """
+    for category, (name, value) in enumerate(values.items()):
+        own = project(levels.where(f"category = {category}"), _level="level", **{name: "position"})
+        rows = rows.join(own, F.expr(f"{value} = _level"), "left").drop("_level")
+    return rows

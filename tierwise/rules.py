@@ -22,6 +22,10 @@ SCORE_WEIGHTS = {
 AMOUNT_RATES = {"ingreso": 0.15, "riqueza": 0.015, "saldo": 0.06}
 
 
+class MixedRulesError(ValueError):
+    """Stored results that a job has to go on from were made under other rules."""
+
+
 def _require_shares(rules: object, *names: str) -> None:
     for name in names:
         if not 0 <= getattr(rules, name) <= 1:
@@ -88,7 +92,14 @@ class ProxyRules:
 
 @dataclass(frozen=True)
 class TrainingRules:
-    """How the two classifiers are trained and how many customers the top list holds."""
+    """How the two classifiers are trained and how many customers the top list holds.
+
+    Attributes:
+        partitions: the number of tasks that share the training rows. The forest draws its samples
+            per task, so another number gives another forest, much as another seed does.
+        rows_per_partition: without ``partitions``, there is a task for so many training rows. The
+            forest holds about 2 KB per row, so stay below 100,000.
+    """
 
     seed: int = 42
     test_share: float = 0.25
@@ -97,9 +108,17 @@ class TrainingRules:
     max_depth: int = 10
     min_leaf_rows: int = 80
     top_customers: int = 20_000
+    partitions: int | None = None
+    rows_per_partition: int = 4_000
 
     def __post_init__(self) -> None:
         _require_shares(self, "test_share")
+        if self.rows_per_partition < 1 or (self.partitions is not None and self.partitions < 1):
+            raise ValueError("partitions and rows_per_partition must be at least 1")
+
+    def partitions_for(self, rows: int) -> int:
+        """The number of tasks for so many training rows."""
+        return self.partitions or math.ceil(rows / self.rows_per_partition)
 
 
 @dataclass(frozen=True)
