@@ -1,9 +1,14 @@
 """Upserts and deletes on Parquet."""
 
+from collections import Counter
+from statistics import median
+
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tierwise.operators.frames import table_of
-from tierwise.sources import keyed_table
+from tierwise.sources import keyed_table, storage
 from tierwise.sources.keyed_table import KeyedTable
 
 SCHEMA = {"id": "bigint", "value": "bigint"}
@@ -51,7 +56,7 @@ def test_precedence_beats_the_order_of_writing(spark, tmp_path):
 def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(table, tmp_path):
     upsert(table, "first", {1: 10})
     upsert(table, "second", {1: 20, 2: 20})
-    next(tmp_path.glob("changes/*-second/_SUCCESS")).unlink()
+    next(tmp_path.glob("changes/*/second/_SUCCESS")).unlink()
     assert contents(table) == {1: 10}
     assert upsert(table, "third", {1: 30})
     assert upsert(table, "second", {2: 21})
@@ -70,3 +75,51 @@ def test_snapshots_bound_what_a_reader_opens(table, monkeypatch):
 def test_a_label_cannot_leave_the_folder(table):
     with pytest.raises(ValueError, match="label"):
         upsert(table, "../elsewhere", {1: 1})
+
+
+def test_past_upserts_are_not_listed(table, tmp_path, monkeypatch):
+    for number in range(1, 4001):
+        (tmp_path / f"changes/{number:09d}/old-{number}").mkdir(parents=True)
+        (tmp_path / f"changes/{number:09d}/old-{number}/_SUCCESS").touch()
+    (tmp_path / "snapshots/000004000").mkdir(parents=True)
+    (tmp_path / "snapshots/000004000/_SUCCESS").touch()
+
+    def counted(spark, folder):
+        listed.extend(found := finished_children(spark, folder))
+        return found
+
+    listed, finished_children = [], storage.finished_children
+    monkeypatch.setattr(storage, "finished_children", counted)
+    assert upsert(table, "new", {1: 10}) and not upsert(table, "new", {1: 20})
+    assert contents(table) == {1: 10}
+    assert table.labels(last=2) == ["old-4000", "new"]
+    assert len(listed) < 100
+
+
+def test_a_hot_part_of_the_key_is_spread_in_the_join_and_after_it(spark, tmp_path, monkeypatch):
+    cluster = spark.newSession()
+    for setting, value in {
+        "shuffle.partitions": "32",
+        "autoBroadcastJoinThreshold": "-1",
+        "files.maxPartitionBytes": "64k",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }.items():
+        cluster.conf.set(f"spark.sql.{setting}", value)
+    table = KeyedTable(cluster, str(tmp_path), SCHEMA, key=["id", "value"])
+    events = cluster.range(0, 150_000, 1, 16).selectExpr("IF(id % 3 = 0, 7, id % 9998)", "id")
+    for label in ("first", "again"):
+        table.upsert(label, events.toDF("id", "value"))
+
+    def observed_join(*arguments):
+        joined = join(*arguments).withColumn("task", F.spark_partition_id())
+        return joined.observe(in_join, F.array_join(F.collect_list("task"), " ").alias("tasks"))
+
+    in_join, join = Observation(), type(events).join
+    monkeypatch.setattr(type(events), "join", observed_join)
+    after = table.read(matching=cluster.range(9998)).select(F.spark_partition_id()).toArrow()[0]
+    assert len(after) == 150_000
+    for tasks in (in_join.get["tasks"].split(), after.to_pylist()):
+        rows_per_task = Counter(tasks).values()
+        assert max(rows_per_task) <= 2 * median(rows_per_task)

@@ -12,7 +12,14 @@ from tierwise.operators import preprocessing
 from tierwise.operators.frames import aggregate, table_of
 from tierwise.operators.metrics import curve_areas, decision_figures
 from tierwise.operators.quantiles import Groups
-from tierwise.operators.running import running_count, running_min, running_sum, with_running
+from tierwise.operators.running import (
+    Order,
+    descending,
+    running_count,
+    running_min,
+    running_sum,
+    with_running,
+)
 from tierwise.operators.selection import best_rows, with_random_share
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -25,7 +32,7 @@ def test_running_figures_cross_slices_and_restart_with_each_group(spark):
     found = with_running(
         table_of(spark, rows, "g string, i int, x int").repartition(3),
         {"place": running_count(), "total": running_sum("x"), "low": running_min("x")},
-        order=[F.desc("i")],
+        order=[descending("i")],
         by=["g"],
     )
 
@@ -38,6 +45,17 @@ def test_running_figures_cross_slices_and_restart_with_each_group(spark):
     assert set(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("falling", [False, True])
+@pytest.mark.parametrize("nulls_last", [False, True])
+def test_slices_follow_every_direction_and_place_of_nulls(spark, falling, nulls_last):
+    values = [None, float("nan"), float("-inf"), -0.0, 0.0, 1.5]
+    rows = table_of(spark, [(values[i % 6], i) for i in range(300)], "x double, i int")
+    first = Order("x", falling, nulls_last)
+    found = with_running(rows, {"place": running_count()}, [first, "i"])
+    expected = rows.selectExpr("i", f"row_number() OVER (ORDER BY {first.sql()}, i)")
+    assert dict(found.select("i", "place").collect()) == dict(expected.collect())
+
+
 def test_one_group_is_spread_over_all_tasks(spark):
     found = with_running(spark.range(70_000), {"place": running_count()}, order=["id"])
     rows_per_task = [spark.read.parquet(file).count() for file in found.inputFiles()]
@@ -111,6 +129,6 @@ def test_statistics_of_the_training_rows(spark):
     )
     numbers = ["x", "constant", "void"]
     assert preprocessing.medians(rows, numbers) == {"x": 2.5, "constant": 0.1}
-    assert preprocessing.modes(rows, ["text"]) == {"text": "a"}
+    assert preprocessing.modes(preprocessing.level_counts(rows, ["text"]), ["text"]) == {"text": "a"}
     spreads = {"x": np.std([1, 2, 3, 10]), "constant": 1, "void": 1}
     assert preprocessing.spreads(rows, numbers) == pytest.approx(spreads, rel=1e-11)

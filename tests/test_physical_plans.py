@@ -1,14 +1,17 @@
 """The plans keep the shape that lets them scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tierwise.operators import running
 from tierwise.plans.customers import customer_capacity, integrated_customer_base
 from tierwise.plans.ledgers import ledger_features
 from tierwise.plans.portfolio import portfolio_profile, top_customers_per_segment
 from tierwise.plans.scoring import potential_amount, scoring_figures
 from tierwise.sources.catalog import Sources
+from tierwise.sources.storage import materialize
 
 
 @pytest.fixture
@@ -51,3 +54,21 @@ def test_applying_the_rules_needs_no_shuffle(spark, sample_bank, plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_bank, plan_of):
     assert count(plan_of(top_customers_per_segment(spark, sample_bank)), "WindowGroupLimit") == 2
+
+
+def test_the_cut_reaches_every_ledger_scan(spark, sample_bank, plan_of):
+    plan = plan_of(Sources(spark, sample_bank, date(2024, 9, 30)).snapshots())
+    assert len(re.findall(r"PushedFilters: .*LessThan\(fecha,2024-10-01\)", plan)) == 5
+
+
+def test_running_figures_shuffle_the_rows_once(spark, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        running, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    ranked = running.with_running(spark.range(1000), {"place": running.running_count()}, ["id"])
+    assert [count(plan, "Exchange") for plan in plans] == [1]
+    # Afterwards only the row that closes each slice moves, to be broadcast.
+    finishing = plan_of(ranked)
+    assert (count(finishing, "Exchange"), count(finishing, "BroadcastHashJoin")) == (1, 1)
+    assert "EqualTo(_closes,true)" in finishing

@@ -1,5 +1,6 @@
 """The streaming tables equal a plain pass over all rows, however those arrive."""
 
+import json
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import groupby
@@ -11,6 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tierwise.definitions import sql_definitions
 from tierwise.jobs.customer_scoring import customer_scoring_job
 from tierwise.jobs.live_tables import LIVE_TABLES, follow_feeds
+from tierwise.sources.catalog import SourceSchemaError
 from tierwise.sources.schemas import LEDGERS
 from tierwise.streaming.feeds import Feeds
 
@@ -61,6 +63,13 @@ def total(values):
     return sum((value for value in values if value is not None), 0.0)
 
 
+def state_store(tmp_path):
+    """The provider that the stream recorded in its checkpoint."""
+    (offsets,) = tmp_path.glob("out/*/checkpoint/offsets/2")
+    settings = json.loads(offsets.read_text().splitlines()[1])["conf"]
+    return settings["spark.sql.streaming.stateStore.providerClass"].rpartition(".")[2]
+
+
 def test_monthly_balances(spark, follow, snapshots, tmp_path):
     months = grouped(snapshots, lambda r: (r["ledger"], r["day"] and r["day"].replace(day=1)))
     expected = []
@@ -73,7 +82,7 @@ def test_monthly_balances(spark, follow, snapshots, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
 
 
-def test_investment_position(follow, odd_bank):
+def test_investment_position(spark, follow, odd_bank, tmp_path):
     expected = run_sql(
         odd_bank,
         f"""SELECT numero_id, sum(n_reg)::BIGINT, sum(saldo_sum), sum(saldo_last),
@@ -84,6 +93,8 @@ def test_investment_position(follow, odd_bank):
     )
     found = follow("investment_position", *LEDGER_NAMES)
     assert_same_rows(found, zip(*expected.to_pydict().values()))
+    assert state_store(tmp_path) == "RocksDBStateStoreProvider"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_latest_balance(spark, follow, snapshots, tmp_path):
@@ -111,6 +122,7 @@ def test_captured_by_tier(spark, follow, odd_bank, tmp_path):
         joins, leaves, paid_in, paid_out = ([e[4] for e in events if e[3] == k] for k in kinds)
         expected.append((*key, len(joins), len(leaves), total(paid_in), total(paid_out)))
     assert_same_rows(follow("captured_by_tier", "app_eventos"), expected)
+    assert state_store(tmp_path) == "RocksDBStateStoreProvider"
 
 
 def test_app_membership(follow):
@@ -155,3 +167,23 @@ def test_a_running_stream_corrects_its_table_after_each_file(spark, tmp_path):
         assert deliver(3, 10, "desafiliacion") == (7, True, 1, date(2025, 3, 1), 2)
     finally:
         query.stop()
+
+
+def test_starting_a_stream_sets_nothing_in_the_shared_session(spark, tmp_path, monkeypatch):
+    for name in LEDGER_NAMES:
+        write_rows(tmp_path / f"{name}.parquet" / "0.parquet", name, TABLES[name])
+    live = LIVE_TABLES["monthly_balances"](Feeds(spark, str(tmp_path)), str(tmp_path / "out"))
+    monkeypatch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was set"))
+    live.catch_up()
+
+
+def test_a_feed_is_checked_as_soon_as_it_has_a_file(spark, tmp_path):
+    (tmp_path / "app_eventos.parquet").mkdir()
+    feeds = Feeds(spark, str(tmp_path))
+    feeds.table("app_eventos")
+    write_rows(tmp_path / "app_eventos.parquet" / "day=1" / "0.parquet", "piloto", [])
+    with pytest.raises(SourceSchemaError, match="'app_eventos'.*evento_id"):
+        feeds.check_arrivals()
+    with pytest.raises(SourceSchemaError, match="'app_eventos'.*evento_id"):
+        follow_feeds(spark, str(tmp_path), str(tmp_path / "out"), "app_membership")
+    assert not (tmp_path / "out").exists()

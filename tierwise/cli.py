@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from tierwise.jobs import (
     adoption_model,
+    campaign_run,
     campaigns,
     customer_scoring,
     dashboard,
@@ -48,7 +49,7 @@ from tierwise.plans import (
     score_review,
     scoring,
 )
-from tierwise.rules import Rules
+from tierwise.rules import MixedRulesError, Rules
 from tierwise.session import start_session
 from tierwise.sources.catalog import MissingSourceError, SourceSchemaError, find_data_dir
 from tierwise.sources.sinks import publish_table
@@ -57,6 +58,7 @@ from tierwise.sources.storage import scratch_scope
 # Commands that write their own outputs.
 JOBS = (
     monthly_run.run_month,
+    campaign_run.run_campaign,
     customer_scoring.customer_scoring_job,
     customer_scoring.tier_summary,
     adoption_model.model_written_base,
@@ -141,6 +143,13 @@ REPORTS = (
     recalibration.recalibrate_amount_rates,
 )
 
+_FAULTY_INPUT = (
+    MissingSourceError,
+    SourceSchemaError,
+    MixedRulesError,
+    classifiers.MissingClassError,
+)
+
 
 def _rules_file(path: str) -> Rules:
     try:
@@ -155,6 +164,10 @@ _OPTIONS = {
     "output_dir": ("--output", {"help": "folder to write to"}),
     "rules": ("--rules", {"type": _rules_file, "help": "JSON file of changed business rules"}),
     "cut_day": ("--cut-day", {"type": date.fromisoformat, "help": "balance cut, as yyyy-MM-dd"}),
+    "eligible_only": (
+        "--eligible-only",
+        {"action": "store_true", "help": "leave out minors and those blocked on the cut day"},
+    ),
     "stop_after": ("--stop-after", {"choices": list(monthly_run.STEPS), "help": "last step"}),
     "model_dir": ("--model", {"help": "folder of a stored model"}),
     "pilot": ("--pilot", {"help": "name of the pilot, which seeds the draw"}),
@@ -209,5 +222,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = start_session(arguments.pop("local"))
     try:
         _run(spark, **arguments)
-    except (MissingSourceError, SourceSchemaError, classifiers.MissingClassError) as error:
+    except _FAULTY_INPUT as error:
         raise SystemExit(f"tierwise: {error}") from error

@@ -1,6 +1,7 @@
 """The second monthly job: from the scored base to model probabilities, tiers and the top list."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def adoption_model_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Run the model job straight from the sources, and return the final base that it writes."""
-    base = scored_base(Sources(spark, data_dir).checked(), rules)
+    base = scored_base(Sources(spark, data_dir), rules)
     return _model_and_publish(base, output_folder(spark, output_dir), rules)
 
 
@@ -113,8 +114,14 @@ def ml_tier_summary(
 
 @releases_scratch
 def top_customers_by_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    cut_day: date | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Write and return the campaign's top list: the customers most likely to adopt."""
-    final, _ = _final_base(scored_base(Sources(spark, data_dir), rules), rules)
+    sources = Sources(spark, data_dir, cut_day, eligible_only)
+    final, _ = _final_base(scored_base(sources, rules), rules)
     return _publish_top_list(final, output_folder(spark, output_dir), rules)

@@ -1,28 +1,35 @@
-"""Lists for the commercial teams: launch waves, pilot groups and the CRM's campaign list."""
+"""Lists for the commercial teams: launch waves, pilot groups and the CRM's campaign list.
 
+Each can be made as of a ``cut_day`` and, with ``eligible_only``, without the minors and the
+customers who are blocked on that day.
+"""
+
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwise.operators.frames import extend, project
 from tierwise.operators.quantiles import Groups
-from tierwise.operators.running import running_count, running_sum, with_running
+from tierwise.operators.running import descending, running_count, running_sum, with_running
 from tierwise.operators.selection import with_random_share
 from tierwise.plans.cuts import LATEST_CUT, CutScores, monthly_cuts
 from tierwise.plans.ledgers import identified
 from tierwise.plans.scoring import scoring_figures, tier_customers
-from tierwise.rules import RULES, TIERS, Rules
+from tierwise.rules import RULES, TIERS, MixedRulesError, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import CONTROL, TREATED
-from tierwise.sources.sinks import publish_table, read_table
+from tierwise.sources.sinks import publish_table, read_document, read_table, write_document
 from tierwise.sources.storage import output_folder, releases_scratch
 
 LAUNCH_WAVES = "olas_activacion"
 PILOT_GROUPS = "asignacion_piloto"
 CAMPAIGN_LIST = "lista_campana"
 CRM_CHANGES = "cambios_crm"
+ELIGIBLE_CAMPAIGN = "campana_elegibles"
+
+FIRST_PILOT = "launch"
 
 _LIST_SCHEMA = {"numero_id": "bigint", "segmento_prioridad": "string"}
 _CHANGES_SCHEMA = {
@@ -33,22 +40,19 @@ _CHANGES_SCHEMA = {
 }
 
 
-def _reachable_customers(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The customers who have an id to contact them by, scored among all customers."""
-    return identified(tier_customers(scoring_figures(Sources(spark, data_dir)), rules))
+def _reachable_customers(sources: Sources, rules: Rules) -> DataFrame:
+    """The customers who have an id to contact them by, scored among all of the sources."""
+    return identified(tier_customers(scoring_figures(sources), rules))
 
 
-@releases_scratch
-def activation_waves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
-) -> DataFrame:
+def publish_waves(tiered: DataFrame, output_dir: str) -> DataFrame:
     """Write one launch list per tier and return all customers' places and the amount reached.
 
     Tiers follow the score, so each wave is one stretch of the launch order, and a place within a
     wave is the overall place less the customers of earlier waves.
     """
     customers = project(
-        _reachable_customers(spark, data_dir, rules),
+        tiered,
         "numero_id",
         "score_adopcion",
         wave="CASE segmento_prioridad WHEN 'Alta' THEN 1 WHEN 'Media' THEN 2 ELSE 3 END",
@@ -62,45 +66,66 @@ def activation_waves(
     }
     earlier_waves = "CASE wave WHEN 1 THEN 0 WHEN 2 THEN first_wave ELSE first_two_waves END"
     waves = project(
-        with_running(customers, figures, order=[F.desc("score_adopcion"), "numero_id"]),
+        with_running(customers, figures, order=[descending("score_adopcion"), "numero_id"]),
         "numero_id",
         "wave",
         "launch_rank",
         f"launch_rank - {earlier_waves} AS wave_rank",
         "cumulative_conservative",
     )
-    path = f"{output_folder(spark, output_dir)}/{LAUNCH_WAVES}"
-    return publish_table(waves, path, partition_by="wave")
+    return publish_table(waves, f"{output_dir}/{LAUNCH_WAVES}", partition_by="wave")
 
 
-@releases_scratch
-def pilot_assignment(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rules: Rules = RULES,
-    pilot: str = "launch",
-) -> DataFrame:
+def publish_pilot_groups(tiered: DataFrame, output_dir: str, pilot: str) -> DataFrame:
     """Write and return a random half of every tier as treated, and the other half as control.
 
     The draw is seeded by the pilot's name: it repeats for that pilot and is independent of others.
     """
-    customers = _reachable_customers(spark, data_dir, rules)
     tiers = Groups("segmento_prioridad", TIERS)
     groups = project(
-        with_random_share(customers, "is_treated", 0.5, "numero_id", tiers, seed=pilot),
+        with_random_share(tiered, "is_treated", 0.5, "numero_id", tiers, seed=pilot),
         "numero_id",
         "score_adopcion",
         "segmento_prioridad",
         grupo=f"IF(is_treated, '{TREATED}', '{CONTROL}')",
     )
-    return publish_table(groups, f"{output_folder(spark, output_dir)}/{PILOT_GROUPS}")
+    return publish_table(groups, f"{output_dir}/{PILOT_GROUPS}")
+
+
+@releases_scratch
+def activation_waves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    cut_day: date | None = None,
+    eligible_only: bool = False,
+) -> DataFrame:
+    """Order the customers for the phased launch: Alta, then Media, then Baja."""
+    customers = _reachable_customers(Sources(spark, data_dir, cut_day, eligible_only), rules)
+    return publish_waves(customers, output_folder(spark, output_dir))
+
+
+@releases_scratch
+def pilot_assignment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    pilot: str = FIRST_PILOT,
+    cut_day: date | None = None,
+    eligible_only: bool = False,
+) -> DataFrame:
+    """Assign the customers to the two groups of an A/B pilot, balanced within each tier."""
+    customers = _reachable_customers(Sources(spark, data_dir, cut_day, eligible_only), rules)
+    return publish_pilot_groups(customers, output_folder(spark, output_dir), pilot)
 
 
 class CampaignList:
     """The Alta and Media customers as the CRM knows them, and what changed at each cut."""
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, eligible_only: bool = False) -> None:
+        output_dir = f"{output_dir}/{ELIGIBLE_CAMPAIGN}" if eligible_only else output_dir
         self.table = KeyedTable(spark, f"{output_dir}/{CAMPAIGN_LIST}", _LIST_SCHEMA, ["numero_id"])
         self._changes_dir = f"{output_dir}/{CRM_CHANGES}"
 
@@ -112,7 +137,13 @@ class CampaignList:
         """The hand-over of a cut: every customer on the old or the new list, with the action."""
         return read_table(self.table.spark, f"{self._changes_dir}/{cut_day}", _CHANGES_SCHEMA)
 
-    def bring_to(self, cut_day: date, scored: DataFrame) -> None:
+    def require_rules(self, cut_day: date, rules: Rules) -> None:
+        """Fail if the cut has been handed over under other rules, which cannot be taken back."""
+        noted = read_document(self.table.spark, f"{self._changes_dir}/{cut_day}/_reglas")
+        if self.table.has(cut_day.isoformat()) and noted != asdict(rules):
+            raise MixedRulesError(f"The CRM already has the cut of {cut_day} under other rules")
+
+    def bring_to(self, cut_day: date, scored: DataFrame, rules: Rules = RULES) -> None:
         """Write a later cut's changes for the CRM, one folder per action, and then apply them."""
         if any(day >= cut_day for day in self.cuts()):
             raise ValueError(f"The campaign list is already at or past the cut of {cut_day}")
@@ -126,6 +157,7 @@ class CampaignList:
                                 WHEN old_tier != new_tier THEN 'update' ELSE 'keep' END""",
         )
         publish_table(compared, f"{self._changes_dir}/{cut_day}", partition_by="sync_action")
+        write_document(self.table.spark, asdict(rules), f"{self._changes_dir}/{cut_day}/_reglas")
         self.apply(cut_day)
 
     def apply(self, cut_day: date) -> bool:
@@ -142,16 +174,23 @@ def campaign_list_sync(
     output_dir: str | None = None,
     cut_day: date = LATEST_CUT,
     rules: Rules = RULES,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Bring the stored campaign list up to a cut and return what that changed.
 
-    Where no list is stored yet, that of the month before is written first.
+    Where no list is stored yet, that of the month before is written first. The eligible customers
+    have a list of their own, from which a customer is deleted on becoming blocked.
     """
-    campaign = CampaignList(spark, output_folder(spark, output_dir))
+    campaign = CampaignList(spark, output_folder(spark, output_dir), eligible_only)
+    campaign.require_rules(cut_day, rules)
     reached = campaign.cuts()
     if cut_day not in reached:
         open_days = [cut_day] if reached else monthly_cuts(cut_day, 2)
-        scores = CutScores.of(Sources(spark, data_dir), open_days, rules)
-        for day in open_days:
-            campaign.bring_to(day, scores.at(day))
+        if eligible_only:
+            cuts = (Sources(spark, data_dir, day, eligible_only) for day in open_days)
+            scored = (_reachable_customers(sources, rules) for sources in cuts)
+        else:
+            scored = map(CutScores.of(Sources(spark, data_dir), open_days, rules).at, open_days)
+        for day, customers in zip(open_days, scored):
+            campaign.bring_to(day, customers, rules)
     return campaign.changes(cut_day)

@@ -1,6 +1,7 @@
 """The first monthly job: from the seven sources to the scored customer base and its summary."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,13 +51,19 @@ def _publish_summary(tiered: DataFrame, output_dir: str) -> DataFrame:
 
 
 def customer_scoring_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    cut_day: date | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Score every customer, write the base and its tier summary as CSV, and return the base.
 
-    A missing source or column stops the job before anything is written.
+    A missing source or column stops the job before anything is written. ``cut_day`` leaves later
+    balances out, and ``eligible_only`` the minors and those who are blocked on that day.
     """
-    base = scored_base(Sources(spark, data_dir).checked(), rules)
+    base = scored_base(Sources(spark, data_dir, cut_day, eligible_only), rules)
     output_dir = output_folder(spark, output_dir)
     write_csv(base, f"{output_dir}/{SCORED_BASE}")
     _publish_summary(base, output_dir)
@@ -69,7 +76,7 @@ def base_csv_handover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Write the scored base as CSV and return it as the next job will read it."""
-    base = scored_base(Sources(spark, data_dir).checked(), rules)
+    base = scored_base(Sources(spark, data_dir), rules)
     output_dir = output_folder(spark, output_dir)
     write_csv(base, f"{output_dir}/{SCORED_BASE}")
     return read_scored_base(spark, output_dir)

@@ -10,6 +10,7 @@ from tierwise.plans.ledgers import FIGURES, tally_snapshots
 from tierwise.sources.catalog import Sources
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import LEDGERS
+from tierwise.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,21 +51,25 @@ class LedgerStore:
 
         A delivery is known by its name. Submitting it again changes nothing and returns False.
         """
-        new, old = tally_snapshots(snapshots).alias("new"), self._table.read().alias("old")
+        if self._table.has(delivery):
+            log.info("Delivery %s had been merged before", delivery)
+            return False
+        new = materialize(tally_snapshots(snapshots))
+        old = self._table.read(matching=new.select(*_KEY))
         merged = project(
-            new.join(old, _KEY, "left"),
+            new.alias("new").join(old.alias("old"), _KEY, "left"),
             *_KEY,
             **{tally: combined for tally, (_, combined) in _MERGED_TALLIES.items()},
             first_delivery=f"coalesce(old.first_delivery, {literal(delivery)})",
             last_delivery=literal(delivery),
         )
-        is_new = self._table.upsert(delivery, merged)
-        log.info("Delivery %s %s", delivery, "is merged" if is_new else "had been merged before")
-        return is_new
+        self._table.upsert(delivery, merged)
+        log.info("Delivery %s is merged", delivery)
+        return True
 
     def figures(self) -> DataFrame:
         """The figures per ledger and customer, and what the latest delivery did to each row."""
-        latest = literal(next(reversed(self._table.labels()), ""))
+        latest = literal("".join(self._table.labels(last=1)))
         return project(
             self._table.read(),
             "ledger",

@@ -1,6 +1,7 @@
 """Running a streaming table over a landing folder."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,7 @@ def follow_feeds(
 
     With an interval ``every``, it keeps following them until it is stopped.
     """
-    live = LIVE_TABLES[table](Feeds(spark, data_dir), output_dir)
+    feeds = Feeds(spark, data_dir)
+    live = replace(LIVE_TABLES[table](feeds, output_dir), before_batch=feeds.check_arrivals)
     live.start(every).awaitTermination()
     return live.table

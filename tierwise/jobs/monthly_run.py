@@ -1,15 +1,18 @@
 """The monthly recalculation: both jobs in order, resumable after a stop.
 
 The outputs are the record of progress: a job counts as done when Spark has committed all its
-outputs, after those of the job before it. A note of the run's data folder and rules comes first in
-that order, so a run with other settings finds every output outdated and starts over.
+outputs, after those of the job before it. A note of the run's data folder, cut day, eligibility and
+rules comes first in that order, so a run with other settings finds every output outdated and starts
+over.
 """
 
 import logging
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.functions.literals import literal
 from tierwise.jobs.adoption_model import (
     FINAL_BASE,
     FINAL_BASE_SCHEMA,
@@ -20,6 +23,7 @@ from tierwise.jobs.customer_scoring import SCORING_OUTPUTS, customer_scoring_job
 from tierwise.operators.frames import project
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
+from tierwise.sources.schemas import LEDGERS
 from tierwise.sources.sinks import read_csv, read_document, write_document
 from tierwise.sources.storage import is_finished, output_folder, scratch_scope
 
@@ -28,6 +32,9 @@ log = logging.getLogger(__name__)
 SCORING_STEP, MODEL_STEP = "scoring", "model"
 RUN_SETTINGS = "_parametros"
 
+# The month that is closed unless another is given.
+CLOSING_CUT = date(2024, 10, 31)
+
 # All that has been written, in order, by the time each step is done.
 STEPS = {
     SCORING_STEP: (RUN_SETTINGS, *SCORING_OUTPUTS),
@@ -36,25 +43,45 @@ STEPS = {
 
 
 def _note_settings(sources: Sources, output_dir: str, rules: Rules) -> None:
-    settings = {"data_dir": sources.data_dir, "rules": asdict(rules)}
+    settings = {
+        "data_dir": sources.data_dir,
+        "cut_day": sources.cut_day and sources.cut_day.isoformat(),
+        "eligible_only": sources.eligible_only,
+        "rules": asdict(rules),
+    }
     path = f"{output_dir}/{RUN_SETTINGS}"
     if read_document(sources.spark, path) != settings:
         write_document(sources.spark, settings, path)
 
 
+def run_folder(output_dir: str, cut_day: date | None) -> str:
+    """Where a run keeps its outputs: under its cut day, if it has one."""
+    return f"{output_dir}/cut_day={cut_day}" if cut_day else output_dir
+
+
 def run_month(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
     rules: Rules = RULES,
     stop_after: str = MODEL_STEP,
+    cut_day: date | None = None,
+    eligible_only: bool = False,
 ) -> list[str]:
-    """Run the scoring and then the model, skipping what is finished; return the steps that ran."""
+    """Run the scoring and then the model, skipping what is finished; return the steps that ran.
+
+    With a ``cut_day``, no later balance counts and the outputs go to ``cut_day=<day>``. With
+    ``eligible_only``, minors and blocked customers enter no percentile, model or output.
+    """
     if stop_after not in STEPS:
         raise ValueError(f"No step '{stop_after}'; the steps are {', '.join(STEPS)}")
-    _note_settings(Sources(spark, data_dir).checked(), output_dir, rules)
+    sources = Sources(spark, data_dir, cut_day, eligible_only).checked()
+    output_dir = run_folder(output_dir, cut_day)
+    _note_settings(sources, output_dir, rules)
     jobs = {
-        SCORING_STEP: lambda: customer_scoring_job(spark, data_dir, output_dir, rules),
+        SCORING_STEP: lambda: customer_scoring_job(
+            spark, data_dir, output_dir, rules, cut_day, eligible_only
+        ),
         MODEL_STEP: lambda: model_written_base(spark, output_dir, rules),
     }
 
@@ -93,3 +120,30 @@ def monthly_run_with_restart(
         "prob_ml_adopcion",
         "segmento_ml",
     )
+
+
+def monthly_run_at_cut(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_day: date = CLOSING_CUT,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Close a month: write all six outputs as of a balance cut, and return both rankings."""
+    output_dir = output_folder(spark, output_dir)
+    run_month(spark, data_dir, output_dir, rules, cut_day=cut_day)
+    return project(
+        read_final_base(spark, run_folder(output_dir, cut_day)),
+        "numero_id",
+        f"{literal(cut_day)} AS cut_day",
+        *(f"{ledger.prefix}_{figure}" for ledger in LEDGERS for figure in ("n_reg", "saldo_last")),
+        "score_adopcion",
+        "segmento_prioridad",
+        "monto_potencial_12m",
+        "monto_potencial_12m_conservador",
+        "target_proxy",
+        "prob_ml_adopcion",
+        "segmento_ml",
+        "monto_potencial_12m_ml",
+        "monto_potencial_12m_ml_conservador",
+    )

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierwise.functions.numeric import ratio_or_zero, sum_or_zero
 from tierwise.operators.frames import aggregate
-from tierwise.operators.running import running_sum, with_running
+from tierwise.operators.running import descending, running_sum, with_running
 
 # The two ways of turning a score into a decision: a fixed cut, and the best tenth.
 DECISION_CUT = 0.5
@@ -26,8 +25,9 @@ def curve_areas(rows: DataFrame, score: str, label: str, by: Sequence[str] = ())
     swept = with_running(
         steps,
         {"hits_so_far": running_sum("hits"), "rows_so_far": running_sum("hits + misses")},
-        order=[F.desc(score)],
+        order=[descending(score)],
         by=by,
+        keys_from=rows,
     )
     pairs_in_order = "sum(misses * (hits_so_far - hits / 2))"
     return aggregate(

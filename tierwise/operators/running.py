@@ -1,20 +1,47 @@
 """Running aggregates along an order, without sending a whole group through one task.
 
-The rows are cut into consecutive slices of about equal size by a range shuffle. Each slice runs
-its own window, and then takes over what the slices before it had reached. A group of any size,
-the whole table included, is thereby spread over as many tasks as it needs.
+A sample of the sort keys cuts the order into consecutive slices of about equal size, and one
+shuffle sends each row to its slice. Each slice runs its own window, and then takes over what the
+slices before it had reached. A group of any size, the whole table included, is thereby spread over
+as many tasks as it needs. The sample decides the balance only, never a result.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tierwise.operators.frames import extend, project
+from tierwise.operators.frames import aggregate, extend, project
 from tierwise.sources.storage import materialize
 
 SLICE = "_slice"
+SAMPLED_KEYS_PER_SLICE = 100
+
+
+class Order(NamedTuple):
+    """A column to sort by. A bare name stands for ascending order with nulls first."""
+
+    column: str
+    descending: bool = False
+    nulls_last: bool = False
+
+    def sql(self) -> str:
+        """The term of an ORDER BY clause."""
+        direction = "DESC" if self.descending else "ASC"
+        return f"{self.column} {direction} NULLS {'LAST' if self.nulls_last else 'FIRST'}"
+
+    def follows(self, other: str, if_equal: str) -> str:
+        """Whether the column's value comes after another."""
+        beyond = f"{self.column} {'<' if self.descending else '>'} {other}"
+        by_null = f"{self.column if self.nulls_last else other} IS NULL"
+        return f"IF({self.column} <=> {other}, {if_equal}, coalesce({beyond}, {by_null}))"
+
+
+def descending(column: str) -> Order:
+    """Greatest first and nulls last."""
+    return Order(column, descending=True, nulls_last=True)
 
 
 class Running(NamedTuple):
@@ -40,33 +67,65 @@ def running_min(of: str) -> Running:
     return Running("min", of, "least({before}, {own})")
 
 
-def _in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+def _slice_bounds(keys: DataFrame, order: Sequence[Order], slices: int) -> list[str]:
+    """The keys, as JSON, at which the second and later slices start."""
+    draw = f"xxhash64({', '.join(keys.columns)})"
+    distinct = aggregate(keys, keys=f"approx_count_distinct({draw})").first()[0]
+    sample = keys.where(f"{draw} % {max(1, distinct // (slices * SAMPLED_KEYS_PER_SLICE))} = 0")
+    in_order = keys.sparkSession.sql(
+        f"SELECT DISTINCT * FROM {{sample}} ORDER BY {', '.join(term.sql() for term in order)}"
+        f" LIMIT {4 * slices * SAMPLED_KEYS_PER_SLICE}",
+        sample=sample,
+    )
+    found = [key for (key,) in project(in_order, "to_json(struct(*))").collect()]
+    return [found[len(found) * number // slices] for number in range(1, slices) if found]
+
+
+def in_slices(rows: DataFrame, order: Sequence[Order], keys_from: DataFrame) -> DataFrame:
     """Append ``_slice``, which numbers consecutive, evenly filled stretches of the order.
 
     Each slice gets the task of its own number. A window would hash the numbers instead, and put
     several slices into one task while others stay idle.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = extend(rows.repartitionByRange(*order), **{SLICE: "spark_partition_id()"})
-    return sliced.repartitionById(tasks, SLICE)
+    keys = keys_from.select(*(term.column for term in order))
+    bounds = _slice_bounds(keys, order, tasks)
+    listed = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(keys.schema))
+
+    # A binary search among the bounds, unrolled into one pair of columns per halving.
+    steps, reached = {}, "0"
+    for step in (1 << power for power in reversed(range(len(bounds).bit_length()))):
+        bound, is_beyond = f"_bound_{step}", "true"
+        for term in reversed(order):
+            is_beyond = term.follows(f"{bound}.{term.column}", if_equal=is_beyond)
+        steps[bound] = f"get(_bounds, {reached} + {step - 1})"
+        steps[f"_at_{step}"] = f"{reached} + IF({bound} IS NOT NULL AND {is_beyond}, {step}, 0)"
+        reached = f"_at_{step}"
+    searched = extend(rows.withColumn("_bounds", listed), **steps)
+    return project(searched, *rows.columns, **{SLICE: reached}).repartitionById(tasks, SLICE)
 
 
 def with_running(
     rows: DataFrame,
     figures: Mapping[str, Running],
-    order: Sequence[Column | str],
+    order: Sequence[Order | str],
     by: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Append running figures along ``order``, starting anew for each value of ``by``.
 
-    ``order`` should tell the rows of a group apart, since equal rows share a slice.
+    ``order`` should tell the rows of a group apart, since equal rows share a slice. The keys are
+    read twice to be sampled; ``keys_from`` may hold the same ones where they are cheaper to read.
     """
-    in_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = [Order(term) if isinstance(term, str) else term for term in order]
+    sliced = in_slices(rows, [*map(Order, by), *terms], rows if keys_from is None else keys_from)
+    in_slice = f"PARTITION BY {', '.join([SLICE, *by])} ORDER BY {', '.join(map(Order.sql, terms))}"
+    so_far = f"OVER ({in_slice} ROWS UNBOUNDED PRECEDING)"
     local = materialize(
-        _in_slices(rows, *by, *order).withColumns(
-            {name: F.expr(f"{fn}({of})").over(so_far) for name, (fn, of, _) in figures.items()}
-            | {"_closes": F.expr("lead(false, 1, true)").over(in_slice)}
+        extend(
+            sliced,
+            **{name: f"{fn}({of}) {so_far}" for name, (fn, of, _) in figures.items()},
+            _closes=f"lead(false, 1, true) OVER ({in_slice})",
         )
     )
 

@@ -31,29 +31,24 @@ def dated_snapshots(sources: Sources, ledgers: Sequence[Ledger] = LEDGERS) -> Da
 def monthly_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders, entries, exits and closing balance of each ledger and calendar month.
 
-    Snapshots are first reduced to one per holder and day, so the window that finds who stayed
-    sees no more rows than the calendar has days, even for a pooled account.
+    Snapshots are first reduced to one per holder and month, so the window that finds who stayed
+    sees no more rows than the calendar has months, even for a pooled account.
     """
-    days = aggregate(
+    closings = aggregate(
         identified(dated_snapshots(Sources(spark, data_dir))),
         "numero_id",
         "ledger",
-        "day",
-        balance="max(saldo)",
-    )
-    of_holder = "OVER (PARTITION BY numero_id, ledger ORDER BY day)"
-    holdings = extend(
-        extend(days, cut_month="trunc(day, 'MM')"),
-        stayed=f"lag(cut_month) {of_holder} = add_months(cut_month, -1)",
-        closes_month=f"lead(cut_month) {of_holder} IS DISTINCT FROM cut_month",
+        "cut_month",
+        balance="max(struct(day, saldo)).saldo",
     )
+    of_holder = "OVER (PARTITION BY numero_id, ledger ORDER BY cut_month)"
     months = aggregate(
-        holdings,
+        extend(closings, stayed=f"lag(cut_month) {of_holder} = add_months(cut_month, -1)"),
         "ledger",
         "cut_month",
-        holders="count_if(closes_month)",
+        holders="count(*)",
         stayers="count_if(stayed)",
-        closing_balance=sum_or_zero("balance", where="closes_month"),
+        closing_balance=sum_or_zero("balance"),
     )
     of_ledger = "OVER (PARTITION BY ledger ORDER BY cut_month)"
     holders_before = (

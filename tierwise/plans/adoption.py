@@ -1,14 +1,13 @@
 """After launch: how well the score, the tiers and the proxy label foresaw real adoption."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwise.functions.literals import double, literal
 from tierwise.functions.numeric import sum_or_zero
 from tierwise.operators.frames import aggregate, extend, project, summary_rows, unfold
 from tierwise.operators.metrics import DECISION_CUT, TOP_DECILE_LEVEL, curve_areas, decision_figures
 from tierwise.operators.quantiles import Quantile, exact_quantiles
-from tierwise.operators.running import running_count, with_running
+from tierwise.operators.running import Order, descending, running_count, with_running
 from tierwise.plans.customers import attach, customer_figures, with_listed_flag
 from tierwise.plans.ledgers import identified
 from tierwise.plans.portfolio import product_holdings
@@ -93,7 +92,7 @@ def score_gains_by_decile(spark: SparkSession, data_dir: str, rules: Rules = RUL
     ranked = with_running(
         project(scored, "numero_id", "score_adopcion", "adopted"),
         {"place": running_count()},
-        order=[F.desc("score_adopcion"), F.asc_nulls_last("numero_id")],
+        order=[descending("score_adopcion"), Order("numero_id", nulls_last=True)],
     )
     return aggregate(
         extend(ranked, decile=f"int(10 * (place - 1) DIV {max(scored.count(), 1)}) + 1"),

@@ -5,10 +5,12 @@ fan out or skew, and they reuse the aggregates' partitioning: each source is shu
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.functions.literals import literal
 from tierwise.functions.numeric import positive_part, total
 from tierwise.operators.frames import aggregate, extend, project
 from tierwise.plans.ledgers import identified, ledger_columns, summarise_ledger
@@ -23,6 +25,8 @@ from tierwise.sources.schemas import (
     Ledger,
 )
 
+MINORS = "00-17"
+
 # The 49 columns of the integrated base.
 BASE_SCHEMA = {
     **SCHEMAS["clientes"],
@@ -83,6 +87,18 @@ def with_listed_flag(customers: DataFrame, flag: str, listing: DataFrame) -> Dat
     return project(attach(customers, listed), *customers.columns, **{flag: "coalesce(_listed, 0)"})
 
 
+def with_exclusion(figures: DataFrame, restrictions: DataFrame, day: date) -> DataFrame:
+    """Append ``exclusion``: 'age' for minors, 'restriction' under a block in force, else null."""
+    in_force = restrictions.where(
+        f"(desde IS NULL OR desde <= {literal(day)}) AND (hasta IS NULL OR hasta >= {literal(day)})"
+    )
+    return extend(
+        with_listed_flag(figures, "blocked", in_force),
+        exclusion=f"""CASE WHEN grupo_edad = '{MINORS}' THEN 'age'
+                           WHEN blocked = 1 THEN 'restriction' END""",
+    )
+
+
 def customer_figures(
     sources: Sources, ledgers: Sequence[Ledger] = LEDGERS, with_estimate: bool = True
 ) -> DataFrame:
@@ -92,6 +108,10 @@ def customer_figures(
     id matches nothing. Select what you need: the other aggregates are then not computed.
     """
     joined = merge_records(sources.table("clientes"))
+    if sources.eligible_only:
+        blocks = sources.table("restricciones")
+        screened = with_exclusion(identified(joined), blocks, sources.cut_day)
+        joined = screened.where("exclusion IS NULL")
     numbers = list(DECLARED_AMOUNTS)
     if with_estimate:
         estimates = identified(sources.table("estimador_ing"))

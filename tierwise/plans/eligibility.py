@@ -4,29 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.functions.literals import literal
 from tierwise.operators.frames import extend, project
-from tierwise.plans.customers import with_listed_flag
+from tierwise.plans.customers import with_exclusion
 from tierwise.plans.cuts import LATEST_CUT
 from tierwise.plans.ledgers import identified
 from tierwise.plans.scoring import fit_scorecard, score_inputs, scoring_figures
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
 
-MINORS = "00-17"
-
-
-def with_exclusion(figures: DataFrame, restrictions: DataFrame, day: date) -> DataFrame:
-    """Append ``exclusion``: 'age' for minors, 'restriction' under a block in force, else null."""
-    in_force = restrictions.where(
-        f"(desde IS NULL OR desde <= {literal(day)}) AND (hasta IS NULL OR hasta >= {literal(day)})"
-    )
-    return extend(
-        with_listed_flag(figures, "blocked", in_force),
-        exclusion=f"""CASE WHEN grupo_edad = '{MINORS}' THEN 'age'
-                           WHEN blocked = 1 THEN 'restriction' END""",
-    )
-
 
 def eligible_customer_tiers(
     spark: SparkSession, data_dir: str, cut_day: date = LATEST_CUT, rules: Rules = RULES

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.frames import aggregate, project
 from tierwise.operators.quantiles import Groups, Quantile, with_quantiles
-from tierwise.operators.running import running_count, with_running
+from tierwise.operators.running import descending, running_count, with_running
 from tierwise.plans.customers import attach
 from tierwise.plans.ledgers import identified
 from tierwise.plans.scoring import scoring_figures, tier_customers
@@ -79,7 +79,7 @@ def segment_tier_concentration(
         **{tier.lower(): f"count_if(segmento_prioridad = '{tier}')" for tier in TIERS},
         share_alta="count_if(segmento_prioridad = 'Alta') / count(*)",
     )
-    order = [F.desc("share_alta"), "desc_segmento"]
+    order = [descending("share_alta"), "desc_segmento"]
     placed = with_running(segments, {"place": running_count()}, order)
     ranks = aggregate(placed, "share_alta", share_rank="int(min(place))")
     lift = F.col("share_alta") / aggregate(placed, share="sum(alta) / sum(customers)").scalar()

@@ -3,9 +3,12 @@
 An upsert writes only the changed rows, to a folder of its own, so its cost follows the change and
 not the table. Readers take each key's winning row from the finished folders. Nothing is rewritten
 in place: a write that stops halfway is invisible, and the table stays as it was.
+
+Upserts are numbered without gaps, so neither reading nor writing has to list the past ones.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +27,8 @@ class KeyedTable:
     """A table with one row per key. It takes one writer at a time.
 
     Attributes:
-        path: folder of the table, with ``changes/<number>-<label>`` and ``snapshots/<number>``.
+        path: folder of the table, with ``changes/<number>/<label>``, ``snapshots/<number>``, and
+            ``labels/<label>/<number>`` for every number under which a label was attempted.
         schema: its columns.
         key: the columns that identify a row.
         precedence: columns whose greatest values win, in this order, whenever they were written.
@@ -37,22 +41,27 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[str] = ()
 
-    def labels(self) -> list[str]:
-        """The labels of the upserts that have been applied, oldest first."""
-        folders = storage.finished_children(self.spark, f"{self.path}/changes")
-        return [folder.partition("-")[2] for folder in folders]
+    def labels(self, last: int | None = None) -> list[str]:
+        """The labels of the applied upserts, oldest first; all of them, or the ``last`` few."""
+        count = self._count()
+        return [self._label(number) for number in range(1, count + 1)[-(last or count) :]]
+
+    def has(self, label: str) -> bool:
+        """Whether an upsert of this label has been applied."""
+        return self._number(label) is not None
 
     def upsert(self, label: str, rows: DataFrame, delete_where: str = "false") -> bool:
         """Insert, replace or delete the rows' keys, each of which may occur once.
 
         A label is applied once: repeating it changes nothing and returns False.
         """
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"A label takes letters, digits, '_', '.' and '-' only: {label!r}")
-        applied = self.labels()
-        if label in applied:
+        if not re.fullmatch(r"[^\W_][\w.-]*", label):
+            raise ValueError(f"A label has letters and digits, then also '_', '.', '-': {label!r}")
+        if self.has(label):
             return False
-        number = len(applied) + 1
+        number = self._count() + 1
+        attempt = f"{self.path}/labels/{label}/{number}/{storage.SUCCESS_MARKER}"
+        storage.write_file(self.spark, attempt)
         self._write(rows, self._changes_folder(number, label), number, delete_where)
         if number % UPSERTS_PER_SNAPSHOT == 0:
             self._write(self.read(), self._snapshot_folder(number), number, "false")
@@ -60,11 +69,12 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that share its key columns' values."""
-        snapshots = storage.finished_children(self.spark, f"{self.path}/snapshots")
-        covered = int(snapshots[-1]) if snapshots else 0
+        count = self._count()
+        covered = count - count % UPSERTS_PER_SNAPSHOT
+        while covered and not storage.is_finished(self.spark, self._snapshot_folder(covered)):
+            covered -= UPSERTS_PER_SNAPSHOT
         folders = [self._snapshot_folder(covered)] if covered else []
-        later = enumerate(self.labels()[covered:], start=covered + 1)
-        folders += [self._changes_folder(number, label) for number, label in later]
+        folders += [self._changes_folder(n, self._label(n)) for n in range(covered + 1, count + 1)]
 
         versions = self._scan(*folders)
         if matching is not None:
@@ -72,16 +82,33 @@ class KeyedTable:
         if len(folders) > 1:
             best_first = ", ".join(f"{column} DESC" for column in (*self.precedence, "_upsert"))
             place = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {best_first})"
-            versions = extend(versions, _place=place).where("_place = 1")
+            # Without a shuffle of its own, the window would lean on the join's partitioning by a
+            # part of the key, and Spark could then not split the rows of a hot value in either.
+            versions = extend(versions.repartition(*self.key), _place=place).where("_place = 1")
         return project(versions.where("NOT _deleted"), *self.schema)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
-        folder = self._changes_folder(self.labels().index(label) + 1, label)
+        folder = self._changes_folder(self._number(label), label)
         return project(self._scan(folder).where("NOT _deleted"), *self.schema)
 
+    def _label(self, number: int) -> str | None:
+        finished = storage.finished_children(self.spark, f"{self.path}/changes/{number:09d}")
+        return finished[0] if finished else None
+
+    def _number(self, label: str) -> int | None:
+        attempts = map(int, storage.finished_children(self.spark, f"{self.path}/labels/{label}"))
+        return next((number for number in attempts if self._label(number) == label), None)
+
+    def _count(self) -> int:
+        """The number of applied upserts, by doubling and then bisecting."""
+        beyond = 1
+        while self._label(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._label(n))
+
     def _changes_folder(self, number: int, label: str) -> str:
-        return f"{self.path}/changes/{number:09d}-{label}"
+        return f"{self.path}/changes/{number:09d}/{label}"
 
     def _snapshot_folder(self, number: int) -> str:
         return f"{self.path}/snapshots/{number:09d}"

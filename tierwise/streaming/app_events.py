@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.numeric import sum_or_zero
 from tierwise.operators.frames import aggregate, extend, project, union
-from tierwise.operators.running import running_min, running_sum, with_running
+from tierwise.operators.running import descending, running_min, running_sum, with_running
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import DEPOSIT, JOIN, LEAVE, TREATED, WITHDRAWAL
 from tierwise.sources.storage import materialize
-from tierwise.streaming.live_table import LiveTable
+from tierwise.streaming.live_table import GROWING_STATE, LiveTable
 
 SERVICE_KPIS = "kpis_servicio"
 MEMBERSHIPS = "afiliaciones"
@@ -82,15 +82,15 @@ def live_captured_by_tier(events: DataFrame, tiers: DataFrame, output_dir: str)
         )
         return aggregate(union([table.read(), added]), *key, **{k: f"sum({k})" for k in _KPIS})
 
-    return LiveTable(unseen, table, changes)
+    return LiveTable(unseen, table, changes, GROWING_STATE)
 
 
 def _touched_history(history: KeyedTable, batch: DataFrame, label: str) -> DataFrame:
     """Add the batch to the history and return all that it holds on the batch's customers."""
     history.upsert(label, batch.distinct())
-    # As a table of known size, the ids are broadcast if few; otherwise Spark splits a skewed join.
+    # As a table of known size, the ids are broadcast if they are few.
     touched = materialize(project(history.written_by(label), "numero_id").distinct())
-    return history.read(matching=touched)
+    return materialize(history.read(matching=touched))
 
 
 def memberships_of(changes_of_status: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def conversions_of(timeline: DataFrame, days: int = CONVERSION_DAYS) -> DataFram
     walked = with_running(
         timeline,
         {"next_join": running_min("IF(evento_id IS NULL, NULL, struct(ts, evento_id))")},
-        order=[F.desc("ts"), F.asc_nulls_first("contacto_id"), "evento_id"],
+        order=[descending("ts"), "contacto_id", "evento_id"],
         by=["numero_id"],
     )
     contacts = extend(

@@ -8,7 +8,7 @@ from tierwise.operators.frames import aggregate, extend, project
 from tierwise.plans.ledgers import PLACEMENT_FAULT, TALLIES, identified
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import INVESTMENT_LEDGERS
-from tierwise.streaming.live_table import LiveTable
+from tierwise.streaming.live_table import GROWING_STATE, SMALL_STATE, LiveTable
 
 MONTHLY_BALANCES = "saldos_mensuales"
 INVESTMENT_POSITIONS = "posicion_inversion"
@@ -39,7 +39,7 @@ def live_monthly_balances(snapshots: DataFrame, output_dir: str) -> LiveTable:
         saldo_max="max(saldo)",
     )
     path = f"{output_dir}/{MONTHLY_BALANCES}"
-    return LiveTable.of_aggregate(months, path, key=["ledger", "cut_month"], partitions=4)
+    return LiveTable.of_aggregate(months, path, ["ledger", "cut_month"], SMALL_STATE)
 
 
 def live_investment_position(snapshots: DataFrame, output_dir: str) -> LiveTable:
@@ -58,7 +58,7 @@ def live_investment_position(snapshots: DataFrame, output_dir: str) -> LiveTable
         inversion_meses=total(f"bigint(size({months} {own}))" for own in own_rows),
     )
     path = f"{output_dir}/{INVESTMENT_POSITIONS}"
-    return LiveTable.of_aggregate(positions, path, key=["numero_id"])
+    return LiveTable.of_aggregate(positions, path, ["numero_id"], GROWING_STATE)
 
 
 def live_latest_balance(snapshots: DataFrame, output_dir: str) -> LiveTable:

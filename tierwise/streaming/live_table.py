@@ -5,8 +5,9 @@ each number once. None of the streams sets a watermark: the feeds promise no bou
 a watermark would drop what comes after it.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.storage import scratch_scope
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark keeps one state store per shuffle partition, and each writes a file in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State that grows with customers or events belongs on disk, not on the executors' heap.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -25,44 +36,52 @@ class LiveTable:
         stream: the arriving rows.
         table: the stored result.
         changes: turns a micro-batch and its label into the rows to upsert.
-        partitions: shuffle partitions of a stream whose state stays small at any scale. Spark keeps
-            one state store per partition, and every store writes a file in every batch.
+        settings: Spark settings for this stream alone, which runs in a session of its own.
+        before_batch: may stop the stream, by raising, before a micro-batch writes anything.
     """
 
     stream: DataFrame
     table: KeyedTable
     changes: Callable[[DataFrame, str], DataFrame]
-    partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+    before_batch: Callable[[], None] = lambda: None
 
     @classmethod
     def of_aggregate(
-        cls, groups: DataFrame, path: str, key: Sequence[str], partitions: int | None = None
+        cls, groups: DataFrame, path: str, key: Sequence[str], settings: Mapping[str, str]
     ) -> "LiveTable":
         """Store a streaming aggregate, whose micro-batches are the groups that changed."""
         table = KeyedTable(groups.sparkSession, path, dict(groups.dtypes), key)
-        return cls(groups, table, lambda batch, _: batch, partitions)
+        return cls(groups, table, lambda batch, _: batch, settings)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the feeds at an interval such as '5 minutes', or only up to what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
+        writer = self._in_own_session().writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.table.path}/checkpoint")
-        # A stream copies the session's settings as it starts.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
-        try:
-            return writer.foreachBatch(self._apply).start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        return writer.foreachBatch(self._apply).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, and stop."""
         self.start().awaitTermination()
 
+    def _in_own_session(self) -> DataFrame:
+        """The stream in a new session, with the settings of the present one and its own."""
+        shared = self.stream.sparkSession
+        own = shared.newSession()
+        for key, value in (shared.conf.getAll | self.settings).items() - own.conf.getAll.items():
+            own.conf.set(key, value)
+        view = f"stream_{uuid4().hex}"
+        self.stream.createGlobalTempView(view)
+        try:
+            return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            shared.catalog.dropGlobalTempView(view)
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.before_batch()
         label = f"batch-{batch_id}"
-        if label in self.table.labels():
+        if self.table.has(label):
             # The table is ahead of the checkpoint. The batch still has to run, for Spark's state.
             batch.write.format("noop").mode("append").save()
             return
