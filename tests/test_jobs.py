@@ -19,6 +19,7 @@ from tierwise.jobs.ledger_store import LedgerStore, merge_delivery
 from tierwise.jobs.retraining import rescore_with_saved_model, retrain_on_observed_adoption
 from tierwise.jobs.score_history import backfill, finished_cuts, read_history, scores_as_of_cut
 from tierwise.plans.cuts import monthly_cuts
+from tierwise.rules import MixedRulesError, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import LEDGERS
 
@@ -48,6 +49,20 @@ def test_a_backfill_redoes_only_unfinished_cuts(spark, odd_bank, tmp_path):
     assert_same_table(read_history(spark, out, days).toArrow(), whole)
 
 
+def test_a_backfill_never_mixes_rules(spark, odd_bank, tmp_path):
+    sources, out, days = Sources(spark, odd_bank), str(tmp_path), [DECEMBER, JANUARY]
+    wider = Rules.from_settings({"scoring": {"alta_level": 0.85}})
+    backfill(sources, out, [DECEMBER])
+    with pytest.raises(MixedRulesError, match=str(DECEMBER)):
+        backfill(sources, out, [JANUARY], rules=wider)
+    with pytest.raises(MixedRulesError, match=str(DECEMBER)):
+        scores_as_of_cut(spark, odd_bank, out, JANUARY, wider)
+
+    assert backfill(sources, out, days, rules=wider) == days
+    highest = read_history(spark, out, days).where("segmento_prioridad = 'Alta'")
+    assert dict(highest.groupBy("cut_day").count().collect()) == dict.fromkeys(days, 31)
+
+
 def test_validation_types_good_rows_and_keeps_bad_ones_unaltered(spark, tmp_path):
     good, out = (1, "2024-01-31 10:00:00", -5.0), tmp_path / "out"
     bad = {"no_id": (None, None, 1.0), "bad_date": (1, "2024-02-30", None)}
@@ -123,10 +138,12 @@ def test_pilot_groups_are_balanced_and_repeatable(spark, request, tmp_path, bank
     tiers = run_sql(bank, sql_definitions()["priority_tiers"]).select([0, 1, 2]).drop_null()
     assert_same_table(assigned.drop_columns("grupo"), tiers)
     for _, tier in assigned.to_pandas().groupby("segmento_prioridad"):
-        groups = tier.groupby("grupo").score_adopcion.agg(["size", "mean", "sem"])
-        treated, control = groups.loc["tratamiento"], groups.loc["control"]
-        assert abs(treated["size"] - control["size"]) <= 1
-        assert abs(treated["mean"] - control["mean"]) < 4 * (groups["sem"] ** 2).sum() ** 0.5
+        # A share has a usable standard error only in a tier of some size.
+        for trait in [tier.score_adopcion] + [tier.numero_id < 0] * (len(tier) >= 100):
+            groups = trait.groupby(tier.grupo).agg(["size", "mean", "sem"])
+            treated, control = groups.loc["tratamiento"], groups.loc["control"]
+            assert abs(treated["size"] - control["size"]) <= 1
+            assert abs(treated["mean"] - control["mean"]) < 4 * (groups["sem"] ** 2).sum() ** 0.5
 
     request.getfixturevalue("many_tasks")
     assert_same_table(pilot_assignment(spark, bank, str(tmp_path)).toArrow(), assigned)

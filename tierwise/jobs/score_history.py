@@ -1,11 +1,13 @@
 """The history of scores: one table with a partition per balance cut.
 
 Each cut is committed on its own, so writing one never touches another, and a backfill that stops
-keeps the cuts that it had finished.
+keeps the cuts that it had finished. A cut carries a note of the rules that made it, so that a
+history never comes to hold cuts that cannot be compared.
 """
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -15,10 +17,10 @@ from tierwise.concurrency import side_by_side
 from tierwise.operators.frames import project
 from tierwise.plans.cuts import HISTORY_CUTS, LATEST_CUT, CutScores, monthly_cuts
 from tierwise.plans.scoring import scoring_figures, summarise_tiers, tier_customers
-from tierwise.rules import RULES, Rules
+from tierwise.rules import RULES, MixedRulesError, Rules
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import ddl
-from tierwise.sources.sinks import publish_table
+from tierwise.sources.sinks import publish_table, read_document, write_document
 from tierwise.sources.storage import (
     finished_children,
     output_folder,
@@ -29,6 +31,7 @@ from tierwise.sources.storage import (
 log = logging.getLogger(__name__)
 
 SCORE_HISTORY = "historial_scores"
+RULES_NOTE = "_reglas"
 HISTORY_SCHEMA = {
     "numero_id": "bigint",
     "inversion_saldo_last": "double",
@@ -47,8 +50,11 @@ def _cut_folder(output_dir: str, cut_day: date) -> str:
     return f"{output_dir}/{SCORE_HISTORY}/cut_day={cut_day}"
 
 
-def _publish_cut(scored: DataFrame, output_dir: str, cut_day: date) -> DataFrame:
-    return publish_table(project(scored, *HISTORY_SCHEMA), _cut_folder(output_dir, cut_day))
+def _publish_cut(scored: DataFrame, output_dir: str, cut_day: date, rules: Rules) -> DataFrame:
+    folder = _cut_folder(output_dir, cut_day)
+    stored = publish_table(project(scored, *HISTORY_SCHEMA), folder)
+    write_document(scored.sparkSession, asdict(rules), f"{folder}/{RULES_NOTE}")
+    return stored
 
 
 def finished_cuts(spark: SparkSession, output_dir: str) -> list[date]:
@@ -57,6 +63,23 @@ def finished_cuts(spark: SparkSession, output_dir: str) -> list[date]:
     return [date.fromisoformat(folder.removeprefix("cut_day=")) for folder in folders]
 
 
+def _reusable_cuts(
+    spark: SparkSession, output_dir: str, rules: Rules, replaceable: Collection[date]
+) -> set[date]:
+    """The finished cuts made under these rules; fails if others would stay in the history."""
+    noted = {
+        day: read_document(spark, f"{_cut_folder(output_dir, day)}/{RULES_NOTE}")
+        for day in finished_cuts(spark, output_dir)
+    }
+    foreign = [day for day, note in noted.items() if note not in (None, asdict(rules))]
+    if staying := [str(day) for day in foreign if day not in replaceable]:
+        raise MixedRulesError(
+            f"The cuts of {', '.join(staying)} were scored under other rules;"
+            " backfill them too, or choose another output folder"
+        )
+    return {day for day, note in noted.items() if note == asdict(rules)}
+
+
 def read_history(spark: SparkSession, output_dir: str, cut_days: Sequence[date]) -> DataFrame:
     """The stored rows of the given cuts, each with its ``cut_day``."""
     reader = spark.read.schema(ddl(HISTORY_SCHEMA | {"cut_day": "date"}))
@@ -71,15 +94,15 @@ def backfill(
     redo: Collection[date] = (),
     rules: Rules = RULES,
 ) -> list[date]:
-    """Score and store the cuts that the history lacks, and those to ``redo``; return their days."""
-    kept = set(finished_cuts(sources.spark, output_dir)) - set(redo)
+    """Store the cuts that are missing, made under other rules or to ``redo``; return their days."""
+    kept = _reusable_cuts(sources.spark, output_dir, rules, cut_days) - set(redo)
     open_days = sorted(set(cut_days) - kept)
     log.info("Scoring %d of %d cuts into %s", len(open_days), len(cut_days), output_dir)
     if not open_days:
         return []
 
     def store(scores: CutScores, day: date) -> None:
-        _publish_cut(scores.at(day), output_dir, day)
+        _publish_cut(scores.at(day), output_dir, day, rules)
 
     with scratch_scope(sources.spark):
         scores = CutScores.of(sources, open_days, rules)
@@ -96,8 +119,10 @@ def scores_as_of_cut(
     rules: Rules = RULES,
 ) -> DataFrame:
     """Store and return scores, tiers and amounts as they stood at one cut, replacing only that."""
+    output_dir = output_folder(spark, output_dir)
+    _reusable_cuts(spark, output_dir, rules, replaceable=[cut_day])
     tiered = tier_customers(scoring_figures(Sources(spark, data_dir, cut_day)), rules)
-    stored = _publish_cut(tiered, output_folder(spark, output_dir), cut_day)
+    stored = _publish_cut(tiered, output_dir, cut_day, rules)
     return stored.drop("monto_potencial_12m_conservador")
 
 
