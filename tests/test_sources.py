@@ -5,14 +5,19 @@ from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.banks import PASTED_NOTE, odd_tables, write_bank, write_rows
-from tests.comparing import assert_same_rows, read_report
+from tests.comparing import assert_same_rows, file_stamps, read_report
 from tierwise.concurrency import side_by_side
+from tierwise.jobs.campaign_run import eligible_campaign_run
+from tierwise.jobs.customer_scoring import tier_summary
+from tierwise.jobs.retraining import retrain_on_observed_adoption
 from tierwise.jobs.sqlite_import import import_sqlite
 from tierwise.operators.frames import table_of
 from tierwise.plans.audits import register_sources
+from tierwise.plans.eligibility import eligible_customer_tiers
 from tierwise.sources import storage
 from tierwise.sources.catalog import MissingSourceError, Sources, SourceSchemaError
 from tierwise.sources.schemas import CORE_TABLES, SCHEMAS
@@ -64,6 +69,27 @@ def test_a_missing_column_is_named(spark, tmp_path):
         register_sources(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "query"),
+    [
+        ("restricciones", "numero_id", eligible_customer_tiers),
+        ("restricciones", "hasta", eligible_campaign_run),
+        ("app_eventos", "tipo", retrain_on_observed_adoption),
+        ("fiducuenta", "saldo", tier_summary),
+    ],
+)
+def test_any_read_of_a_table_without_a_column_fails_before_a_write(
+    spark, tmp_path, table, column, query
+):
+    bank, file = write_bank(tmp_path, **odd_tables()), tmp_path / f"{table}.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with pytest.raises(SourceSchemaError, match=f"'{table}'.*{column}"):
+        query(spark, bank)
+    assert set(shared.iterdir()) == before
+
+
 def test_csv_keeps_texts_ids_and_amounts(spark, tmp_path):
     rows = [(text, 2**63 - 1 - i, 1e22 / 3**i) for i, text in enumerate(HARD_TEXTS)]
     table = table_of(spark, [*rows, (None, None, None)], "text string, id bigint, amount double")
@@ -124,9 +150,30 @@ def test_sqlite_files_become_the_same_tables(spark, odd_bank, tmp_path):
 def test_sqlite_ranges_cover_the_widest_row_ids_and_cast_loose_values(spark, tmp_path):
     rows = [(-(2**63), 1), (-1, "2.5"), (0, None), (2**63 - 1, 4.0)]
     file = write_sqlite(tmp_path / "a.db", "numero_id INTEGER PRIMARY KEY, estimador_ingreso", rows)
-    found = read_sqlite(spark, file, SCHEMAS["estimador_ing"], bytes_per_task=2048)
+    found = read_sqlite(spark, [file], SCHEMAS["estimador_ing"], bytes_per_task=2048)
     assert found.rdd.getNumPartitions() > 1
-    assert_same_rows(found.collect(), [(-(2**63), 1.0), (-1, 2.5), (0, None), (2**63 - 1, 4.0)])
+    expected = [(-(2**63), 1.0, 0), (-1, 2.5, 0), (0, None, 0), (2**63 - 1, 4.0, 0)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_sqlite_values_that_are_no_numbers_become_null_and_are_counted(spark, tmp_path):
+    good = {("-9223372036854775807", "1e3"): (1 - 2**63, 1000.0), (7.0, "-.5"): (7, -0.5)}
+    bad = [("N/A", ""), ("12abc", "12,5"), ("9223372036854775808", "1e999"), (1.5, "NaN")]
+    bad += [(" 7", "7d"), (2.0**60, b"\xff"), ("7\n", "0x1F")]
+    for table in CORE_TABLES:
+        write_sqlite(tmp_path / f"{table}.db", ", ".join(SCHEMAS[table]), [])
+    for part, rows in enumerate([list(good), bad, [(None, None)]]):
+        write_sqlite(tmp_path / f"{part}_estimador_ing.db", "numero_id, estimador_ingreso", rows)
+    delivered, out = file_stamps(tmp_path), tmp_path / "tables"
+
+    for _ in range(2):
+        totals = import_sqlite(spark, str(tmp_path), str(out))
+    imported = Sources(spark, str(out)).table("estimador_ing").collect()
+    assert_same_rows(imported, [*good.values(), *[(None, None)] * 8])
+    assert totals.where("numero_id IS NULL").collect() == [("estimador_ing", None, 8, 14, 0.0, 0)]
+    report = {row["source"]: row["rejected_values"] for row in read_report(out / "valores_rechazados")}
+    assert report == dict.fromkeys(CORE_TABLES, "0") | {"estimador_ing": "14"}
+    assert delivered.items() <= file_stamps(tmp_path).items()
 
 
 def test_a_faulty_sqlite_delivery_is_refused_before_any_write(spark, tmp_path):

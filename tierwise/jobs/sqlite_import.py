@@ -1,29 +1,72 @@
 """Turning a delivery of SQLite files into the Parquet tables that all other jobs read."""
 
+import logging
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.concurrency import side_by_side
+from tierwise.functions.numeric import sum_or_zero, total
+from tierwise.operators.frames import aggregate, project, stacked, union
 from tierwise.sources.catalog import MissingSourceError
 from tierwise.sources.schemas import CORE_TABLES, SCHEMAS
-from tierwise.sources.sinks import publish_table
+from tierwise.sources.sinks import publish_report, publish_table
 from tierwise.sources.sqlite import read_sqlite
+from tierwise.sources.storage import materialize, releases_scratch
 
+log = logging.getLogger(__name__)
 
-def import_sqlite(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Convert the seven sources to Parquet, each from the SQLite file whose name ends in its own.
+CONTROL_TOTALS = "totales_importacion"
+REJECTED_VALUES = "valores_rechazados"
 
-    All files are checked before anything is written.
+
+@releases_scratch
+def import_sqlite(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Convert the seven sources from SQLite files to typed Parquet tables, and return totals.
+
+    A source is all files ``*<table>.db`` and ``<table>/*.db``. No row is dropped; an id or amount
+    that is no number becomes null, and a report counts those per source. All files are read before
+    any table is replaced. The totals, per source and customer, describe the written rows.
     """
-    writes = []
-    for name in CORE_TABLES:
-        files = sorted(Path(data_dir).glob(f"*{name}.db"))
-        if len(files) != 1:
-            raise MissingSourceError(
-                f"Source '{name}' needs one file *{name}.db in {data_dir}, not {len(files)}"
-            )
-        rows = read_sqlite(spark, files[0], SCHEMAS[name])
-        writes.append(partial(publish_table, rows, f"{output_dir}/{name}.parquet"))
-    side_by_side(spark, writes)
+    delivered = [read_sqlite(spark, _files(data_dir, name), SCHEMAS[name]) for name in CORE_TABLES]
+    staged = side_by_side(spark, [partial(materialize, rows) for rows in delivered])
+    staged = dict(zip(CORE_TABLES, staged))
+
+    def publish(name: str) -> DataFrame:
+        typed = staged[name].drop("rejected_values")
+        written = publish_table(typed, f"{output_dir}/{name}.parquet")
+        rejected = staged[name].where("rejected_values > 0").select("numero_id", "rejected_values")
+        return union([_measured(written), rejected])
+
+    measured = side_by_side(spark, [partial(publish, name) for name in CORE_TABLES])
+    figures = ("row_count", "rejected_values", "amount_sum", "text_length")
+    totals = aggregate(
+        stacked("source", dict(zip(CORE_TABLES, measured))),
+        "source",
+        "numero_id",
+        **{figure: sum_or_zero(figure) for figure in figures},
+    )
+    rejections = {
+        name: aggregate(rows, rejected_values=sum_or_zero("rejected_values"))
+        for name, rows in staged.items()
+    }
+    path = f"{output_dir}/{REJECTED_VALUES}"
+    report = publish_report(stacked("source", rejections), path, "source")
+    log.info("Rejected values: %s", dict(report.collect()))
+    return publish_table(totals, f"{output_dir}/{CONTROL_TOTALS}")
+
+
+def _files(data_dir: str, name: str) -> list[Path]:
+    files = sorted([*Path(data_dir).glob(f"*{name}.db"), *Path(data_dir).glob(f"{name}/*.db")])
+    if not files:
+        raise MissingSourceError(f"Source '{name}' has no file *{name}.db or {name}/*.db in {data_dir}")
+    return files
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    amounts = [f"coalesce({column}, 0)" for column, kind in rows.dtypes if kind == "double"]
+    texts = [f"coalesce(length({column}), 0)" for column, kind in rows.dtypes if kind == "string"]
+    return project(
+        rows, "numero_id", row_count="1", amount_sum=total(amounts), text_length=total(["0L", *texts])
+    )

@@ -1,63 +1,125 @@
-"""Reading a source that is delivered as a SQLite file with one table.
+"""Reading a source that is delivered as SQLite files with one table each.
 
-The file is read in parallel, one range of row ids per task, so it must lie on a share that all
-executors mount under the same path.
+The files are read in parallel, one range of row ids per task, so they must lie on a share that all
+executors mount under the same path. They are opened read-only.
+
+SQLite types values and not columns, so a number may be stored as text. Its own cast would read any
+text as a number, 'N/A' as 0. Here a value counts only if it is wholly a number of its column's type.
 """
 
 import math
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.functions.literals import literal
+from tierwise.functions.numeric import total
+from tierwise.operators.frames import extend, project, table_of
 from tierwise.sources.catalog import SourceSchemaError
 from tierwise.sources.schemas import Schema, ddl
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 ROWS_PER_FETCH = 50_000
 
-# SQLite types values and not columns, so each value is cast: the SQLite and Arrow type per kind.
-_KINDS = {
-    "bigint": ("INTEGER", pa.int64()),
-    "double": ("REAL", pa.float64()),
-    "string": ("TEXT", pa.string()),
+_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+
+
+class _Number(NamedTuple):
+    """SQLite's name of a type, its test for a stored value that is one, and the form of its text."""
+
+    stored_as: str
+    fits: str
+    pattern: str
+
+
+_NUMBERS = {
+    # Beyond 2^53, an id that was stored as a real has already lost its last digits.
+    "bigint": _Number(
+        "INTEGER",
+        "typeof({0}) = 'integer' OR typeof({0}) = 'real' AND {0} = round({0}) AND abs({0}) < 1 << 53",
+        "[+-]?[0-9]+",
+    ),
+    "double": _Number(
+        "REAL",
+        "typeof({0}) IN ('integer', 'real')",
+        r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    ),
 }
 
 
 def read_sqlite(
-    spark: SparkSession, file: Path, schema: Schema, bytes_per_task: int = BYTES_PER_TASK
+    spark: SparkSession, files: Sequence[Path], schema: Schema, bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
-    """The declared columns of the file's table; of several tables, the first by name."""
+    """The declared columns of the files' tables; of several tables in a file, the first by name.
+
+    An id or amount that is no number becomes null, and is counted in its row's ``rejected_values``.
+    """
+    fetched, kinds, parsed = [], {}, {}
+    for column, kind in schema.items():
+        if kind not in _NUMBERS:
+            fetched.append(f"CAST({column} AS TEXT)")
+            kinds[column] = kind
+            continue
+        stored_as, fits, pattern = _NUMBERS[kind]
+        number, text = f"_number_{column}", f"_text_{column}"
+        fetched += [
+            f"CASE WHEN {fits.format(column)} THEN CAST({column} AS {stored_as}) END",
+            f"""CASE WHEN typeof({column}) = 'blob' THEN 'blob'
+                     WHEN NOT ({fits.format(column)}) THEN CAST({column} AS TEXT) END""",
+        ]
+        kinds |= {number: kind, text: "string"}
+        value = f"try_cast({text} AS {kind})"
+        is_number = f"{text} RLIKE {literal(rf'^{pattern}\z')}"
+        is_finite = f"abs(double({value})) < double('Infinity')"
+        parsed[column] = f"IF({is_number} AND {is_finite}, {value}, {number})"
+    arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in kinds.items()})
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            query = f"SELECT {', '.join(fetched)} FROM {part['name']} WHERE rowid BETWEEN ? AND ?"
+            with closing(sqlite3.connect(part["uri"], uri=True)) as database:
+                cursor = database.execute(query, (part["first"], part["last"]))
+                while rows := cursor.fetchmany(ROWS_PER_FETCH):
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    ranges = [part for file in files for part in _ranges(file, schema, bytes_per_task)]
+    tasks = table_of(
+        spark,
+        [(task, *part) for task, part in enumerate(ranges)],
+        "task int, uri string, name string, first long, last long",
+    )
+    raw = tasks.repartitionById(len(ranges), "task").mapInArrow(read_ranges, ddl(kinds))
+    rejected = total(f"int(_text_{column} IS NOT NULL AND {column} IS NULL)" for column in parsed)
+    return project(extend(raw, **parsed), *schema, rejected_values=rejected)
+
+
+def _ranges(file: Path, schema: Schema, bytes_per_task: int) -> list[tuple[str, str, int, int]]:
+    """For each task of a file: its address, the table, and the first and last row id."""
     uri = f"{file.resolve().as_uri()}?mode=ro"
     with closing(sqlite3.connect(uri, uri=True)) as database:
         table = _checked_table(database, file, schema)
         bounds = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
         first, last = (bound or 0 for bound in database.execute(bounds).fetchone())
-
     tasks = math.ceil(file.stat().st_size / bytes_per_task)
-    columns = ", ".join(f"CAST({column} AS {_KINDS[kind][0]})" for column, kind in schema.items())
-    query = f"SELECT {columns} FROM {table} WHERE rowid BETWEEN ? AND ?"
-    arrow_schema = pa.schema({column: _KINDS[kind][1] for column, kind in schema.items()})
-
-    def read_ranges(task_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(sqlite3.connect(uri, uri=True)) as database:
-            for task in (number for batch in task_numbers for number in batch["id"].to_pylist()):
-                start, end = (first + (last - first + 1) * k // tasks for k in (task, task + 1))
-                cursor = database.execute(query, (start, end - 1))
-                while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(read_ranges, ddl(schema))
+    starts = sorted({first + (last - first + 1) * task // tasks for task in range(tasks + 1)})
+    return [(uri, table, start, end - 1) for start, end in pairwise(starts)]
 
 
 def _checked_table(database: sqlite3.Connection, file: Path, schema: Schema) -> str:
     """The quoted name of the file's table, which must have the declared columns."""
-    [(name,)] = database.execute("SELECT min(name) FROM sqlite_schema WHERE type = 'table'")
+    [(name,)] = database.execute(
+        "SELECT min(name) FROM sqlite_schema WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+    )
+    if name is None:
+        raise SourceSchemaError(f"{file} has no table")
     listed = database.execute("SELECT lower(name) FROM pragma_table_info(?)", [name])
     stored = {column for (column,) in listed}
     if missing := [column for column in schema if column not in stored]:
-        raise SourceSchemaError(f"{file} has no table with the columns {', '.join(missing)}")
+        raise SourceSchemaError(f"Table '{name}' of {file} lacks the columns {', '.join(missing)}")
     return '"' + name.replace('"', '""') + '"'
