@@ -47,6 +47,16 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(project(docs, doc_id="bigint(doc_id)", text="coalesce(text, '')"))
 
 
+def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join each document, whole in the struct ``row``, with what was decided about its id.
+
+    The decisions grow with the corpus and are far larger in memory than in their files, by which
+    Spark would judge them, so they are never broadcast.
+    """
+    whole = project(one_row_per_id(docs), "doc_id", row="struct(*)")
+    return whole.join(decisions.hint("merge"), "doc_id", how)
+
+
 def keeps_only_its_result[Operator: Callable](operator: Operator) -> Operator:
     """Write the operator's result to shared storage, and free the scratch tables behind it."""
 

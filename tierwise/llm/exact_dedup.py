@@ -8,7 +8,7 @@ three stages group by the full content as well as its digest, so a collision mer
 from pyspark.sql import DataFrame
 
 from tierwise.functions.literals import literal
-from tierwise.llm.corpus import WHITE_SPACE, keeps_only_its_result, one_row_per_id, texts_by_id
+from tierwise.llm.corpus import WHITE_SPACE, keeps_only_its_result, texts_by_id, with_decisions
 from tierwise.llm.skew import lookup
 from tierwise.operators.frames import aggregate, extend, project
 from tierwise.sources.storage import materialize
@@ -61,4 +61,4 @@ def exact_duplicate_groups(docs: DataFrame, salts: int = 64, digest: str = SHA_2
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicate_groups` keeps, with all their columns."""
     dropped = exact_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return one_row_per_id(docs).join(dropped, "doc_id", "anti")
+    return with_decisions(docs, dropped, "anti").select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles, spokes
 from tierwise.llm.components import connected_components
-from tierwise.llm.corpus import keeps_only_its_result, one_row_per_id, texts_by_id
+from tierwise.llm.corpus import keeps_only_its_result, texts_by_id, with_decisions
 from tierwise.llm.overlap_join import overlapping_pairs
 from tierwise.llm.shingle_index import AtomSet, ShingleIndex
 from tierwise.llm.skew import lookup, with_group_figures
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     """The row with the least id of each :func:`near_duplicate_groups` group, with all columns."""
     groups = near_duplicate_groups(docs, width, threshold)
     dropped = groups.where("doc_id != component_id").select("doc_id")
-    return one_row_per_id(docs).join(dropped, "doc_id", "anti")
+    return with_decisions(docs, dropped, "anti").select("row.*")
 
 
 def _edges(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.literals import literal
-from tierwise.llm.corpus import WHITE_SPACE, keeps_only_its_result, one_row_per_id, texts_by_id
+from tierwise.llm.corpus import WHITE_SPACE, keeps_only_its_result, texts_by_id, with_decisions
 from tierwise.llm.line_runs import LineRuns
 from tierwise.llm.skew import lookup
 from tierwise.operators.frames import aggregate, extend, project
@@ -78,7 +78,7 @@ def _repeats(lines: DataFrame, runs: LineRuns) -> DataFrame:
 
 
 def _without_places(docs: DataFrame, places: DataFrame) -> DataFrame:
-    whole = project(one_row_per_id(docs), "doc_id", row="struct(*)").join(places, "doc_id", "left")
+    whole = with_decisions(docs, places, "left")
     split = extend(whole, lines=f"split(coalesce(row.text, ''), {_NEWLINE})")
     kept = "transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place])"
     changes = {

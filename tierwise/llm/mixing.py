@@ -11,13 +11,12 @@ The same hash serves every budget, so a smaller mix is always contained in a lar
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierwise.functions.literals import double, literal, pick
-from tierwise.llm.corpus import WHITE_SPACE, keeps_only_its_result, one_row_per_id
+from tierwise.llm.corpus import WHITE_SPACE, keeps_only_its_result, one_row_per_id, with_decisions
 from tierwise.llm.skew import lookup
 from tierwise.operators.frames import aggregate, extend, project, unfold, union
-from tierwise.operators.running import running_count, with_running
+from tierwise.operators.running import Order, running_count, with_running
 from tierwise.sources.storage import materialize
 
 HASH_BITS = 60
@@ -37,7 +36,8 @@ def cyclic_weights(*weights: float) -> Weighing:
     """The weights in turn, again and again, along the sources in code point order, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = with_running(sources, {"rank": running_count()}, [F.asc_nulls_last("source")])
+        order = [Order("source", nulls_last=True)]
+        ranked = with_running(materialize(sources), {"rank": running_count()}, order)
         return extend(ranked, weight=pick(map(float, weights), f"int((rank - 1) % {len(weights)})"))
 
     return weigh
@@ -99,8 +99,7 @@ def mix_documents(
 ) -> DataFrame:
     """Each row, with all its columns, as many times as :func:`plan_mix` takes it."""
     plan = plan_mix(docs, weigh, [budget], max_passes, seed).where("copies > 0")
-    whole = project(one_row_per_id(docs), "doc_id", row="struct(*)")
-    taken = whole.join(plan.select("doc_id", "copies"), "doc_id")
+    taken = with_decisions(docs, plan.select("doc_id", "copies"), "inner")
     return taken.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.literals import double, pick
 from tierwise.llm.boosting import Tree, best_threshold, boost, platt_scaling, sigmoid
-from tierwise.llm.corpus import one_row_per_id, texts_by_id
+from tierwise.llm.corpus import one_row_per_id, texts_by_id, with_decisions
 from tierwise.llm.pii_candidates import FEATURES, KINDS, candidate_spans
 from tierwise.operators.frames import aggregate, extend, project
 from tierwise.sources.storage import materialize
@@ -110,7 +110,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
         openings="sort_array(collect_list(IF(start >= reach, struct(start, reach, kind), NULL)))",
         tail="max(end)",
     )
-    whole = project(one_row_per_id(docs), "doc_id", row="struct(*)").join(edits, "doc_id", "left")
+    whole = with_decisions(docs, edits, "left")
     # At four bytes a code point, a slice is found without walking the text up to it. The mark that
     # goes before a slice keeps a byte order mark of the text's own from being read as one.
     wide = extend(whole, wide="IF(tail IS NULL, NULL, encode(row.text, 'UTF-32'))")
