@@ -4,7 +4,7 @@ import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tierwise.llm.words import split_words, text_slices
+from tierwise.llm.words import Words, split_words, text_slices
 from tierwise.operators.frames import project
 from tierwise.workers import ship_library
 
 # Token ids are held as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
-# A task remembers the ids of so many words; any others it encodes anew in each slice of texts.
-REMEMBERED_WORDS = 400_000
+# A worker remembers the ids of about so many words, in some 90 MB.
+REMEMBERED_WORDS = 600_000
 
 _PIECES = pa.schema(
     {
@@ -41,7 +41,8 @@ def token_pieces(
 
     A document is its text's ids and then ``end_id``. Only one of more than ``capacity`` ids is cut,
     into full pieces and a last one. ``by_word`` encodes each distinct word once, which is several
-    times faster; it is for tokenizers that drop white space and never merge across it.
+    times faster; it is for uncased tokenizers that drop white space and split there and between
+    letters and punctuation.
 
     A null or empty text is the end id alone, and texts of any length count whole. Every row is a
     document of its own, also with a null or repeated id, so the repeats of a mix are all packed.
@@ -52,7 +53,7 @@ def token_pieces(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(_parsed(definition.value))
+        encoder = _encoder(definition.value)
         encode = encoder.word_by_word if by_word else encoder.text_by_text
         for batch in batches:
             for part in (batch[rows] for rows in text_slices(batch["text"])):
@@ -68,25 +69,25 @@ def token_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-@lru_cache(maxsize=1)
-def _parsed(definition: str) -> Tokenizer:
-    # Spark gives a task one core, so the tokenizer should not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _joined(words: Words, ids: pa.Array, owners: int) -> pa.Array:
+    """For each owner of words, their packed ids in a row."""
+    offsets = np.searchsorted(words.owners, np.arange(owners + 1)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(words.codes)), b"")
+
+
 class _Encoder:
     """Gives the packed ids of each text."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, definition: str):
+        # Spark gives a task one core, so the tokenizer should not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
 
     def text_by_text(self, texts: pa.Array) -> list[bytes]:
@@ -94,18 +95,28 @@ class _Encoder:
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        fresh = self._encoded(distinct[missing])
-        for place, found in zip(missing, fresh):
-            ids[place] = found
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known.update(zip(distinct[missing], fresh))
-
-        offsets = np.searchsorted(words.owners, np.arange(len(texts) + 1)).astype(np.int32)
-        by_text = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.binary()).take(words.codes))
-        return pc.binary_join(by_text, b"").to_pylist()
+        parts = split_words(pc.replace_substring_regex(words.distinct, "([a-z])([.,;:!?])", r"\1 \2"))
+        by_word = _joined(parts, self._looked_up(parts.distinct), len(words.distinct))
+        return _joined(words, by_word, len(texts)).to_pylist()
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        words = pc.if_else(is_plain, pc.ascii_lower(words), words).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new = np.equal(ids, None)
+        # Normalising and splitting take most of the time, and have nothing to do on a plain word.
+        plain, others = is_new & is_plain, is_new & ~is_plain
+        tokenized = map(self._tokenizer.model.tokenize, words[plain])
+        ids[plain] = np.fromiter((_packed([it.id for it in tokens]) for tokens in tokenized), object)
+        ids[others] = np.fromiter(self._encoded(words[others]), object)
+        self._remember(zip(words[is_new], ids[is_new]))
+        return pa.array(ids, pa.binary())
+
+    def _remember(self, encoded: Iterable[tuple[str, bytes]]) -> None:
+        """When memory is full the later half goes, since frequent words tend to come early."""
+        if len(self._known) >= REMEMBERED_WORDS:
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
+        self._known.update(encoded)
 
     def _encoded(self, texts: Iterable[str]) -> list[bytes]:
         return [
@@ -113,3 +124,6 @@ class _Encoder:
             for some in batched(texts, 256)
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)
