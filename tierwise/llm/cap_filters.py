@@ -11,11 +11,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-MAX_BOOK_WORDS = 256
+MAX_BOOK_WORDS = 1024
 MIN_BLOCK_WIDTH = 24
-FILTERS_PER_CODE = 2
+# The directions of one code resemble each other, so many sparse codes beat a few dense ones.
+FILTERS_PER_CODE = 0.5
 # The expected number of unrelated vectors that pass any one filter.
-STRAYS_PER_FILTER = 1 / 64
+STRAYS_PER_FILTER = 1 / 32
 _TRIAL_PAIRS = 4000
 
 
