@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm.lattice import PROBABILITY_FLOOR, Lattice, Vocabulary
+from tierwise.llm.lattice import Lattice, Vocabulary
 from tierwise.llm.words import SLICE_BYTES, letter_words, text_slices
 from tierwise.operators.frames import aggregate, table_of
 from tierwise.sources.storage import materialize, scratch_scope
@@ -54,7 +54,8 @@ class LanguageModel:
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         words = letter_words(texts)
         lattice = Lattice(_vocabulary(self.rank_file), words.distinct)
-        by_language = np.ascontiguousarray(lattice.log_likelihoods(self.probabilities).T)
+        by_word = lattice.log_likelihoods(np.log(self.probabilities, dtype=np.float32))
+        by_language = np.ascontiguousarray(by_word.T)
         return np.array(
             [np.bincount(words.owners, own[words.codes], len(texts)) for own in by_language], float
         )
@@ -148,10 +149,10 @@ def _piece_counts(
     model: LanguageModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
-        probabilities = np.ascontiguousarray(model.probabilities[:, language])
+        log_chances = np.log(model.probabilities[:, language])
         for part in text_slices(batch["word"], SLICE_BYTES // 4):
             lattice = Lattice(_vocabulary(model.rank_file), batch["word"][part])
-            uses = lattice.expected_counts(probabilities, batch["occurrences"][part].to_numpy())
+            uses = lattice.expected_counts(log_chances, batch["occurrences"][part].to_numpy())
             used = np.flatnonzero(uses)
             languages = np.full(len(used), language)
             yield pa.record_batch({"language": languages, "piece": used, "uses": uses[used]})
@@ -170,5 +171,5 @@ def _refitted(model: LanguageModel, words: DataFrame) -> LanguageModel:
     uses = np.zeros_like(model.probabilities)
     uses[totals["piece"].to_numpy(), totals["language"].to_numpy()] = totals["uses"].to_numpy()
     shares = uses / np.maximum(uses.sum(axis=0), 1)
-    smoothed = (1 - SMOOTHING) * shares + max(SMOOTHING / len(uses), PROBABILITY_FLOOR)
+    smoothed = (1 - SMOOTHING) * shares + SMOOTHING / len(uses)
     return LanguageModel(model.rank_file, model.languages, smoothed)

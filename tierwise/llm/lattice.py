@@ -14,10 +14,8 @@ import pyarrow.compute as pc
 
 from tierwise.llm.words import counted_from
 
-# A longer word is scored in consecutive stretches. With no piece less likely than the floor, the
-# probability of a stretch cannot underflow.
-STRETCH_BYTES = 32
-PROBABILITY_FLOOR = 1e-9
+# A longer run of letters is scored in consecutive stretches, which bounds the steps of a pass.
+STRETCH_BYTES = 1024
 
 # The states that some edges leave and enter, and their pieces.
 _Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -62,30 +60,32 @@ class Lattice:
         self._first = self._last - self._lengths
         self._states = int((self._lengths + 1).sum())
 
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """By word and model, for piece probabilities by piece and model."""
-        forward = self._forward(self._edges(), probabilities)
-        return np.add.reduceat(np.log(forward[self._last]), self._word_starts)
+    def log_likelihoods(self, log_chances: np.ndarray) -> np.ndarray:
+        """By word and model, for the logarithms of the probabilities by piece and model."""
+        forward = self._forward(self._edges(), log_chances)
+        return np.add.reduceat(forward[self._last], self._word_starts, dtype=float)
 
-    def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    def expected_counts(self, log_chances: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often one model expects each piece in words that occur so often."""
         edges = list(self._edges())
-        forward = self._forward(edges, probabilities)
-        backward = np.zeros(self._states)
-        backward[self._last] = occurrences[self._word_of] / forward[self._last]
-        counts = np.zeros(len(probabilities))
+        forward = self._forward(edges, log_chances)
+        # Walking back, a state hands the words that pass through it to the edges that enter it.
+        passing, counts = np.zeros(self._states), np.zeros(len(log_chances))
+        passing[self._last] = occurrences[self._word_of]
         for tails, heads, pieces in reversed(edges):
-            onward = probabilities[pieces] * backward[heads]
-            backward[tails] += onward
-            np.add.at(counts, pieces, forward[tails] * onward)
+            uses = passing[heads] * np.exp(forward[tails] + log_chances[pieces] - forward[heads])
+            passing[tails] += uses
+            np.add.at(counts, pieces, uses)
         return counts
 
-    def _forward(self, edges: Iterable[_Edges], probabilities: np.ndarray) -> np.ndarray:
-        forward = np.zeros((self._states, *probabilities.shape[1:]))
-        forward[self._first] = 1
+    def _forward(self, edges: Iterable[_Edges], log_chances: np.ndarray) -> np.ndarray:
+        forward = np.full((self._states, *log_chances.shape[1:]), -np.inf, log_chances.dtype)
+        forward[self._first] = 0
         for tails, heads, pieces in edges:
-            arriving = forward.take(tails, axis=0) * probabilities.take(pieces, axis=0)
-            forward[heads] = arriving + forward.take(heads, axis=0)
+            arriving = forward.take(tails, axis=0) + log_chances.take(pieces, axis=0)
+            there = forward.take(heads, axis=0)
+            # The same as np.logaddexp, from functions that use vector instructions.
+            forward[heads] = np.maximum(arriving, there) + np.log1p(np.exp(-abs(arriving - there)))
         return forward
 
     def _edges(self) -> Iterator[_Edges]:
