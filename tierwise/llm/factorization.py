@@ -6,22 +6,36 @@ of the dot products of all pairs of their vectors, which takes time linear in th
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 ROWS_PER_STEP = 128
 
 
+class Scales(NamedTuple):
+    """The unit of each term's weight and of its factors. A small unit makes them costly."""
+
+    weights: np.ndarray
+    factors: np.ndarray
+
+
 @dataclass(frozen=True)
 class Fitting:
-    """How a machine is fitted: by AdaGrad on the log loss, with penalties per training set."""
+    """How a machine is fitted, by AdaGrad on the summed log loss.
+
+    Attributes:
+        weight_l1: the penalty on the weights' absolute values.
+        factor_l2: penalties on the factors' squares. With several, a fifth of the examples is set
+            aside to pick the best, which is then fitted on all.
+    """
 
     factors: int = 8
-    steps: int = 1200
-    weight_rate: float = 1.0
-    factor_rate: float = 0.1
-    weight_l1: float = 0.2
-    factor_l2: float = 2.0
+    steps: int = 600
+    weight_rate: float = 2.0
+    factor_rate: float = 0.5
+    weight_l1: float = 0.1
+    factor_l2: tuple[float, ...] = (10.0, 0.3)
     seed: int = 0
 
 
@@ -35,55 +49,73 @@ class FactorizationMachine:
 
     def probabilities(self, rows: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
         """For each of ``count`` rows, given the distinct pairs of a row and one of its terms."""
-        return self._evaluated(rows, terms, count)[0]
+        return self.evaluated(rows, terms, count)[0]
 
-    def _evaluated(
+    def evaluated(
         self, rows: np.ndarray, terms: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities, and each row's sum of vectors."""
-        sums = _sums_by(rows, self.factors[terms], count)
+        sums = _sums_by(rows, self.factors.take(terms, axis=0), count)
         # The square of the sum counts each pair twice, and each term once with itself.
         alone = self.weights - np.square(self.factors).sum(axis=1) / 2
         log_odds = self.bias + np.bincount(rows, alone[terms], count)
         log_odds = log_odds + np.square(sums).sum(axis=1) / 2
         return (1 + np.tanh(log_odds / 2)) / 2, sums
 
-    @classmethod
-    def fit(
-        cls, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, how: Fitting
-    ) -> "FactorizationMachine":
-        """Fit 0/1 labels of examples, each an array of distinct terms.
-
-        A present term enters with its entry of ``values``; a small one makes its parameters costly.
-        """
-        random = np.random.default_rng(how.seed)
-        size, scale = len(values), values[:, None]
-        bias = np.array(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
-        weights, factors = np.zeros(size), random.normal(0, 0.01, (size, how.factors))
-        squares = [np.full_like(parameter, 1e-8) for parameter in (bias, weights, factors)]
-        rates = (how.weight_rate, how.weight_rate, how.factor_rate)
-
-        for _ in range(how.steps if size else 0):
-            drawn = random.integers(len(examples), size=ROWS_PER_STEP)
-            terms = np.concatenate([examples[at] for at in drawn])
-            rows = np.repeat(np.arange(len(drawn)), [len(examples[at]) for at in drawn])
-            machine = cls(float(bias), weights * values, factors * scale)
-            predicted, sums = machine._evaluated(rows, terms, len(drawn))
-            errors = (predicted - labels[drawn]) / len(drawn)
-
-            by_term = np.bincount(terms, errors[rows], size)
-            pull = _sums_by(terms, (errors[:, None] * sums)[rows], size)
-            pull -= by_term[:, None] * machine.factors
-            decay = how.factor_l2 / len(examples) * factors
-            gradients = (errors.sum(), by_term * values, pull * scale + decay)
-            for parameter, gradient, square, rate in zip(
-                (bias, weights, factors), gradients, squares, rates
-            ):
-                square += np.square(gradient)
-                parameter -= rate * gradient / np.sqrt(square)
-            shrinkage = how.weight_rate * how.weight_l1 / len(examples) / np.sqrt(squares[1])
-            weights -= np.clip(weights, -shrinkage, shrinkage)
-        return cls(float(bias), weights * values, factors * scale)
+
+def fit_machine(
+    examples: Sequence[np.ndarray], labels: np.ndarray, scales: Scales, how: Fitting
+) -> FactorizationMachine:
+    """Fit the 0/1 labels of examples, each an array of distinct terms."""
+    order = np.random.default_rng(how.seed).permutation(len(examples))
+    aside, rest = np.split(order, [len(order) // 5])
+
+    def loss_aside(penalty: float) -> float:
+        machine = _descend([examples[at] for at in rest], labels[rest], scales, how, penalty)
+        predicted = machine.probabilities(*_pairs(examples, aside), len(aside))
+        return -np.log(np.where(labels[aside], predicted, 1 - predicted) + 1e-9).sum()
+
+    penalty = min(how.factor_l2, key=loss_aside) if len(aside) else how.factor_l2[0]
+    return _descend(examples, labels, scales, how, penalty)
+
+
+def _pairs(examples: Sequence[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows = [examples[at] for at in chosen]
+    return np.repeat(np.arange(len(rows)), list(map(len, rows))), np.concatenate(rows)
+
+
+def _descend(
+    examples: Sequence[np.ndarray], labels: np.ndarray, scales: Scales, how: Fitting, penalty: float
+) -> FactorizationMachine:
+    random = np.random.default_rng(how.seed)
+    size, factor_scales = len(scales.weights), scales.factors[:, None]
+    bias = np.array(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
+    weights, factors = np.zeros(size), random.normal(0, 0.01, (size, how.factors))
+    parameters = bias, weights, factors
+    rates = how.weight_rate, how.weight_rate, how.factor_rate
+    squares = [np.full_like(parameter, 1e-6) for parameter in parameters]
+
+    def current() -> FactorizationMachine:
+        return FactorizationMachine(float(bias), weights * scales.weights, factors * factor_scales)
+
+    for _ in range(how.steps if size else 0):
+        drawn = random.integers(len(examples), size=ROWS_PER_STEP)
+        machine, (rows, terms) = current(), _pairs(examples, drawn)
+        predicted, sums = machine.evaluated(rows, terms, len(drawn))
+        errors = (predicted - labels[drawn]) / len(drawn)
+
+        by_term = np.bincount(terms, errors[rows], size)
+        pull = _sums_by(terms, (errors[:, None] * sums).take(rows, axis=0), size)
+        pull = (pull - by_term[:, None] * machine.factors) * factor_scales
+        gradients = (errors.sum(), by_term * scales.weights, pull)
+        for parameter, gradient, square, rate in zip(parameters, gradients, squares, rates):
+            square += np.square(gradient)
+            parameter -= rate * gradient / np.sqrt(square)
+
+        shrinkage = how.weight_rate * how.weight_l1 / len(examples) / np.sqrt(squares[1])
+        weights -= np.clip(weights, -shrinkage, shrinkage)
+        factors /= 1 + how.factor_rate * penalty / len(examples) / np.sqrt(squares[2])
+    return current()
 
 
 def _sums_by(groups: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:

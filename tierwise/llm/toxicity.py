@@ -4,7 +4,8 @@ Besides a weight for each term, the machine learns how terms act in pairs. An in
 mention of a group can so count for more than the two apart, which no additive model can express.
 
 A text's terms are its words and, for inflected forms, their first letters. Spark counts the terms
-of the labelled sample and keeps those that tell most about the label.
+of the labelled sample and keeps those that tell most about the label, and the commonest ones, which
+may tell nothing alone and much in pairs.
 """
 
 from dataclasses import dataclass
@@ -16,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.corpus import one_row_per_id
-from tierwise.llm.factorization import FactorizationMachine, Fitting
+from tierwise.llm.factorization import FactorizationMachine, Fitting, Scales, fit_machine
 from tierwise.llm.words import hashes_of, letter_words, places_in, run_starts, text_slices
 from tierwise.operators.frames import aggregate, project
 from tierwise.sources.storage import materialize, scratch_scope
 from tierwise.workers import ship_library
 
 TERM_BITS = 31
-STEM_LETTERS = 4
-# The evidence (a G statistic) at which a term enters with half its full value.
-HALF_EVIDENCE = 20.0
+STEM_LENGTHS = (4, 6)
+# A weight is held back until its term has about this much evidence (a G statistic), and a vector of
+# factors until about so many examples hold the term.
+WEIGHT_EVIDENCE = 20.0
+FACTOR_HOLDERS = 50
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,14 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_terms: int = 2048,
+    telling_terms: int = 2048,
+    common_terms: int = 256,
     how: Fitting = Fitting(),
 ) -> ToxicityModel:
     """Learn ``toxic`` (0 or 1) of ``labels`` from the ``text`` of the documents of that ``doc_id``.
 
     The sample is bounded: at most ``max_examples`` labelled ids, drawn by their hash, and of their
-    whole texts the ``max_terms`` most telling terms. The fit holds one bit per example and term.
+    whole texts so many telling and common terms. One bit per example and term is collected.
 
     Null ids and labels teach nothing. Of repeated rows one counts, with the greatest label of its
     id. Without any example, every text gets the same score below 0.5.
@@ -73,11 +77,20 @@ def fit_toxicity_model(
         texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         examples = texts.select("doc_id", "label", terms_of("text").alias("terms"))
         examples = one_row_per_id(materialize(examples), content="terms")
-        telling = _term_evidence(examples).orderBy(F.desc("evidence"), "term").limit(max_terms)
-        terms, evidence = (column.to_numpy() for column in telling.toArrow().sort_by("term"))
+        counted = materialize(_term_evidence(examples))
+        telling = counted.orderBy(F.desc("evidence"), "term").limit(telling_terms)
+        common = counted.orderBy(F.desc("holders"), "term").limit(common_terms)
+        kept = telling.union(common).distinct().toArrow().sort_by("term")
+        terms, holders, evidence = (column.to_numpy() for column in kept.columns)
         present, outcomes = _collected(examples, terms)
-    values = evidence / (evidence + HALF_EVIDENCE)
-    return ToxicityModel(terms, FactorizationMachine.fit(present, outcomes, values, how))
+
+    # The more terms a text has, the more pairs add up, and the smaller each must be.
+    terms_per_text = max(1, holders.sum() / max(1, len(present)))
+    scales = Scales(
+        weights=np.square(evidence / (evidence + WEIGHT_EVIDENCE)),
+        factors=holders / (holders + FACTOR_HOLDERS) / np.sqrt(terms_per_text),
+    )
+    return ToxicityModel(terms, fit_machine(present, outcomes, scales, how))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,12 +114,14 @@ def _present_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct pairs of a text's number and a term, or the term's place ``among`` some."""
     words = letter_words(texts)
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS).dictionary_encode()
-    stem_hashes = ~hashes_of(stems.dictionary)[stems.indices.to_numpy()]
-    is_longer = pc.utf8_length(words.distinct).to_numpy() > STEM_LETTERS
+    letters = pc.utf8_length(words.distinct).to_numpy()
+    forms = [(hashes_of(words.distinct), letters > 0)]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, length).dictionary_encode()
+        forms.append((~hashes_of(stems.dictionary)[stems.indices.to_numpy()], letters > length))
 
     pairs = []
-    for hashes, applies in ((hashes_of(words.distinct), True), (stem_hashes, is_longer)):
+    for hashes, applies in forms:
         terms = (hashes >> (64 - TERM_BITS)).astype(np.int64)
         terms = terms if among is None else places_in(among, terms)
         found = np.where(applies, terms, -1)[words.codes]
@@ -122,7 +137,7 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
-    """Per term of at least two examples: the G statistic of its presence against the label."""
+    """Per term with at least two ``holders``: the G statistic of its presence against the label."""
     total, toxic = aggregate(examples, total="count(1)", toxic="count_if(label = 1)").first()
     held = project(examples, "label", term="explode(terms)")
     counts = aggregate(held, "term", holders="count(1)", bad="sum(label)").where("holders > 1")
@@ -136,7 +151,7 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
         f"IF({seen} > 0, ({seen}) * ln(({seen}) * {total} / (({row}) * {column})), 0)"
         for seen, row, column in cells
     )
-    return project(counts, "term", evidence=f"greatest(2 * ({surprise}), 0)")
+    return project(counts, "term", "holders", evidence=f"greatest(2 * ({surprise}), 0)")
 
 
 def _collected(examples: DataFrame, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
