@@ -20,9 +20,9 @@ from tierwise.llm.cap_filters import CapFilters
 from tierwise.llm.components import connected_components
 from tierwise.llm.corpus import keeps_only_its_result, one_row_per_id
 from tierwise.llm.skew import lookup
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, project, union
 from tierwise.sources.storage import materialize
-from tierwise.workers import ship_library
 
 _COMPARABLE = """label IS NOT NULL
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
@@ -48,7 +48,7 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     named = project(embeddings, "label", "embedding", vec_id="bigint(vec_id)")
     rows = one_row_per_id(named, "vec_id", "embedding")
     comparable = project(

@@ -25,9 +25,9 @@ from tierwise.llm.overlap_join import overlapping_pairs
 from tierwise.llm.shingle_index import AtomSet, ShingleIndex
 from tierwise.llm.skew import lookup, with_group_figures
 from tierwise.llm.words import places_in
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import project, union
 from tierwise.sources.storage import materialize
-from tierwise.workers import ship_library
 
 _ATOMS_AT_ONCE = 4096
 
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     index = ShingleIndex(texts_by_id(docs), width)
     copies = with_group_figures(index.documents, ["fingerprint"], "id", first=("min", "id"))
     documents = materialize(project(copies, "size", doc_id="id", proxy="IF(size > 0, first, id)"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.lattice import Lattice, Vocabulary
 from tierwise.llm.words import SLICE_BYTES, letter_words, text_slices
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, table_of
 from tierwise.sources.storage import materialize, scratch_scope
-from tierwise.workers import ship_library
 
 UNDETERMINED = "und"
 # The share of a language's probability that is spread evenly over all pieces.
@@ -76,7 +76,7 @@ def fit_language_model(
     model knows no language.
     """
     spark = labelled.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rank_file = Path(vocabulary_file).read_bytes()
     labelled = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = aggregate(labelled, "lang", docs="count(1)")
@@ -119,7 +119,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")

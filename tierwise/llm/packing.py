@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, project
 from tierwise.sources.storage import materialize
-from tierwise.workers import ship_library
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 16_384) -> DataFrame:
@@ -29,7 +29,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 16_384
     null ids are allowed. A length that is null, below 1 or above the capacity is refused. Other
     columns pass through, but for the two names added here, which are replaced. No rows give no rows.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     numbered = materialize(project(pieces, row="struct(*)", key="monotonically_increasing_id()"))
     total, fitting = aggregate(
         numbered, total="count(1)", fitting=f"count_if(row.length BETWEEN 1 AND {capacity})"

@@ -21,9 +21,9 @@ from xxhash import xxh3_64_hexdigest
 from tierwise.functions.literals import array, literal
 from tierwise.llm.corpus import keeps_only_its_result
 from tierwise.llm.skew import lookup
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, project, table_of
 from tierwise.sources.storage import finished_children, materialize, scratch_folder
-from tierwise.workers import ship_library
 
 _LEDGER = """blob binary, rules array<string>,
     findings array<struct<start: bigint, end: bigint, kind: string, rule: string>>"""
@@ -95,7 +95,7 @@ def find_secrets(
     row, also with a null or repeated path. Other columns are ignored; no rows give no rows.
     """
     spark = versions.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ledger_dir = ledger_dir or scratch_folder(spark)
     texts = project(versions, path=f"struct({', '.join(path)})", text="coalesce(text, '')")
     texts = project(texts, "*", place="xxhash64(path)", blob="unhex(sha2(text, 256))")

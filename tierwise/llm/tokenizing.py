@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tierwise.llm.words import Words, split_words, text_slices
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import project
-from tierwise.workers import ship_library
 
 # Token ids are held as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
@@ -49,7 +49,7 @@ def token_pieces(
     Other columns are ignored; no rows give no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

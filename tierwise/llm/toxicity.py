@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tierwise.llm.corpus import one_row_per_id
 from tierwise.llm.factorization import FactorizationMachine, Fitting, Scales, fit_machine
 from tierwise.llm.words import hashes_of, letter_words, places_in, run_starts, text_slices
+from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, project
 from tierwise.sources.storage import materialize, scratch_scope
-from tierwise.workers import ship_library
 
 TERM_BITS = 31
 STEM_LENGTHS = (4, 6)
@@ -64,7 +64,7 @@ def fit_toxicity_model(
     id. Without any example, every text gets the same score below 0.5.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     known = labels.select("doc_id", "toxic").dropna()
     sample = aggregate(known, "doc_id", label="int(max(int(toxic)) > 0)")
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -100,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whole. Every row gets its own score, also with a null or repeated id. Other columns pass through,
     but an earlier ``score`` is replaced. No rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

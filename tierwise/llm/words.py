@@ -27,13 +27,13 @@ class Words(NamedTuple):
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive stretches of whole texts, each within ``max_bytes`` or of a single text."""
+    """Consecutive stretches of whole texts, each ending with the text that reaches ``max_bytes``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(texts):
         limit = ends[start] - sizes[start] + max_bytes
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        stop = min(len(texts), int(np.searchsorted(ends, limit)) + 1)
         yield slice(start, stop)
         start = stop
 
