@@ -126,4 +126,6 @@ class _Encoder:
         ]
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(definition)
