@@ -153,7 +153,8 @@ def source_targets(sizes, weights, budget, max_passes):
     while True:
         others = [source for source in sizes if source not in full]
         free = budget * sum(sizes.values()) - sum(full.values())
-        shares = {source: free * weights[source] / sum(map(weights.get, others)) for source in others}
+        weight = sum(map(weights.get, others))
+        shares = {source: free * weights[source] / weight for source in others}
         above = [source for source in others if shares[source] > max_passes * sizes[source]]
         if not above:
             return full | shares

@@ -54,7 +54,7 @@ def test_filters_keep_their_recall_and_few_postings_at_any_size(vectors):
     filters = CapFilters.tuned(vectors, 64, cosine=0.93, recall=0.995, seed=0)
     ones = units(random.standard_normal((500, 64)))
     left, right = (
-        {(code, *pair) for code in range(filters.codes) for pair in zip(*filters.decode(side, code))}
+        {(code, *hit) for code in range(filters.codes) for hit in zip(*filters.decode(side, code))}
         for side in (ones, turned(ones, 0.93, random))
     )
     assert len({row for _, row, _ in left & right}) >= 0.98 * 500
@@ -75,7 +75,7 @@ def test_links_within_crowds_are_counted_once_each(spark, monkeypatch):
     monkeypatch.setattr(bundles, "TILE_ITEMS", 50)
     random = np.random.default_rng(3)
     centre = np.repeat(units(random.standard_normal((1, 16))), 300, axis=0)
-    crowds = [centre, turned(centre, 0.999, random), turned(centre, random.uniform(0.9, 1, 300), random)]
+    crowds = [turned(centre, cosine, random) for cosine in (1, 0.999, random.uniform(0.9, 1, 300))]
     vectors = random.permutation(np.concatenate([*crowds, random.standard_normal((300, 16))]))
     rows = [(number, vector, number % 2) for number, vector in enumerate(vectors.tolist())]
     assert groups_of(spark, rows, recall=1 - 1e-7) == brute_force.cosine_groups(rows)

@@ -7,7 +7,7 @@ from tests.llm.corpora import ODD_ID_ROWS, ODD_ID_TEXTS, by_id, documents
 from tierwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 
 TEXTS = {
-    **dict(enumerate([None, "", " \t\n\x0b\x0c\r", "a b", "ab", "b a", "A b", "a b", "a\tb"])),
+    **dict(enumerate([None, "", " \t\n\x0b\x0c\r", "a b", "ab", "b a", "A b", "a\u00a0b", "a\tb"])),
     **{-(2**63): "é 😀", 2**63 - 1: "é😀 ", 20: "long " * 400_000, 21: "long" * 400_000},
     **{100 + copy: "hot" + " " * (copy % 7) for copy in range(900)},
 }

@@ -35,8 +35,9 @@ def test_the_sample_corpus(spark, sample_corpus, sample_texts):
 
 def test_short_blank_long_and_borderline_texts(spark):
     long = prose(120_000, 1)
-    texts = [None, "", " \n", "", "One two", "one\x0bTWO ", "two one", "É", "é", "a b", "a b"]
-    texts += ["x " * 5, "x " * 50, "x " * 4, " ".join(long), " ".join(long[:95_000] + prose(5000, 2))]
+    texts = [None, "", " \n", "", "One two", "one\x0bTWO ", "two one", "É", "é", "a\u00a0b", "a b"]
+    texts += ["x " * 5, "x " * 50, "x " * 4]
+    texts += [" ".join(long), " ".join(long[:95_000] + prose(5000, 2))]
     # Three shingles of four link; 74 of 100 do not.
     texts += [" ".join(prose(count, seed)) for count, seed in ((7, 3), (8, 3), (78, 4), (104, 4))]
     found = by_id(near_duplicate_groups(documents(spark, enumerate(texts))))
@@ -53,7 +54,8 @@ def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch):
     texts += [prose(dice.randint(0, 12), dice.random()) + footer for _ in range(150)]
     texts += [prose(400, 5)[start : start + 60] for start in range(0, 300, 6)]
     texts = shuffled_ids(texts, dice)
-    assert by_id(near_duplicate_groups(documents(spark, texts))) == brute_force.jaccard_groups(texts)
+    found = near_duplicate_groups(documents(spark, texts))
+    assert by_id(found) == brute_force.jaccard_groups(texts)
 
 
 @pytest.mark.parametrize(
@@ -91,8 +93,8 @@ def test_every_boundary_finds_the_same_overlaps(spark, boundary):
 
 
 def test_the_boundary_parts_small_sets_on_long_lists_from_large_ones_on_short_lists(spark):
-    small = [{0, 1000 + holder // 2, 2000 + holder // 2, 3000 + holder // 2} for holder in range(200)]
-    large = [set(range(100 * (1 + holder // 2), 100 * (2 + holder // 2))) for holder in range(6)]
+    small = [{0, 1000 + pair, 2000 + pair, 3000 + pair} for pair in range(100)] * 2
+    large = [set(range(start, start + 100)) for start in (100, 200, 300)] * 2
     assert cheapest_boundary(measured(postings_of(spark, small + large), 2), 2) == 4
 
 

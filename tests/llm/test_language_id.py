@@ -65,7 +65,8 @@ def test_the_lattice_sums_over_every_segmentation():
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_corpus):
-    truth, found = stored(spark, sample_corpus, "lang"), by_id(document_languages(spark, sample_corpus))
+    truth = stored(spark, sample_corpus, "lang")
+    found = by_id(document_languages(spark, sample_corpus))
     held_out = {doc for doc in truth if zlib.crc32(str(doc).encode()) % 4 == 2}
     assert found.keys() == truth.keys() and {doc for doc in found if found[doc][0]} == held_out
     assert sum(found[doc][1] == truth[doc] for doc in held_out) >= 0.99 * len(held_out)
@@ -86,9 +87,9 @@ def test_whole_texts_of_any_script_and_length_are_scored(spark, model):
     expected = {text_in(lang, 6, 99).upper(): lang for lang in SYLLABLES}
     expected[text_in("aa", 5000) + " " + text_in("bb", 600_000)] = "bb"
     expected[text_in("dd", 50_000).replace(" ", "")] = "dd"
-    expected |= dict.fromkeys([None, "", " 12 + 3 = 15 😀 ", "́"], "und")
+    expected |= dict.fromkeys([None, "", " 12 + 3 = 15 😀 ", "\u0301"], "und")
     found = identify_languages(documents(spark, enumerate(expected)), model).orderBy("doc_id")
-    for row, lang in zip(found.select("lang_pred", "score").collect(), expected.values(), strict=True):
+    for row, lang in zip(found.drop("text").collect(), expected.values(), strict=True):
         assert row.lang_pred == lang and math.isclose(row.score, lang != "und", abs_tol=1e-3)
 
 

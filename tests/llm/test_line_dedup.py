@@ -15,7 +15,7 @@ TEXTS = {
     1: f" \t{NOTICE.upper()}\x0b\r\nonly twice in the whole corpus",
     2: NOTICE,
     2**62: f"{NOTICE}\n{NOTICE}",
-    4: "only twice in the whole corpus\n" * 3 + f" {NOTICE}",
+    4: "only twice in the whole corpus\n" * 3 + f"\u00a0{NOTICE}",
     5: None,
     6: "",
     7: "\n".join(f"{NOTICE} {number % 9000}" for number in range(30_000)),

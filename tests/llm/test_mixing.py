@@ -10,7 +10,7 @@ from tests.llm.corpora import by_id, documents, stored
 from tierwise.llm.mixing import cyclic_weights, mix_documents, named_weights, plan_mix
 from tierwise.llm.queries import source_mix
 
-SOURCES = ["", "Z", "a", "hot", "é", "～", "😀", None]
+SOURCES = ["", "Z", "a", "hot", "é", "\uff5e", "😀", None]
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def rows():
     dice = random.Random(4)
     sources = SOURCES + ["hot"] * 5
     made = [(doc, "w\x0b" * dice.randint(0, 40), dice.choice(sources)) for doc in range(3000)]
-    return [*made, (-1, None, "a"), (-2, "no break", None), (-3, "w " * 200_000, "hot")]
+    return [*made, (-1, None, "a"), (-2, "no\u00a0break", None), (-3, "w " * 200_000, "hot")]
 
 
 def assert_meets_its_targets(plan, texts, sources):

@@ -37,7 +37,7 @@ def count_gapless_sequences(placed, capacity):
     return len(sequences)
 
 
-def test_the_sample_corpus_packs_within_one_sequence_of_the_bound(spark, sample_corpus, sample_texts):
+def test_the_sample_corpus_packs_close_to_the_bound(spark, sample_corpus, sample_texts):
     placed = packed_sequences(spark, sample_corpus).collect()
     expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(sample_texts.items(), 2048)]
     assert sorted(row[:5] for row in placed) == sorted(expected)
@@ -48,7 +48,7 @@ def test_the_sample_corpus_packs_within_one_sequence_of_the_bound(spark, sample_
 @pytest.mark.parametrize(("file", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_texts_survive_the_round_trip_through_sequences(spark, file, by_word):
     dice = random.Random(3)
-    signs = [*"aBΣİß'sd1.! \t\n\x0b\x1c\x85  ́😀中\0", "<|endoftext|>", "'ll"]
+    signs = [*"aBΣİß'sd1.! \t\n\x0b\x1c\x85\u00a0\u2003\u0301😀中\0", "<|endoftext|>", "'ll"]
     texts = ["".join(dice.choices(signs, k=dice.randint(0, 40))) for _ in range(300)]
     texts += [None, "", "a " * 63, "a " * 64, " ".join(prose(30_000, 1)), "x" * 20_000]
     rows = [*enumerate(texts), (None, "no id"), (1000, "twice"), (1000, "twice")]

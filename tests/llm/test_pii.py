@@ -38,7 +38,8 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, model):
     dice = random.Random(1)
     parts = [*"a@@..-+ +()_%\né😀0", "a@b.c", "255", "256", "0001", "1.2.", "+49 30", "4111 1111 "]
     texts = ["".join(dice.choices([*parts, "1111"], k=dice.randint(0, 40))) for _ in range(1500)]
-    texts += [None, "4111 1111 1111 1111", "4111-1111-1111-1111 1", "a@b.c_d@e.f", "9" * 30 + ".1.1.1"]
+    texts += [None, "4111 1111 1111 1111", "4111-1111-1111-1111 1"]
+    texts += ["a@b.c_d@e.f", "9" * 30 + ".1.1.1"]
     found = find_personal_data(documents(spark, enumerate(texts)), model).where("certain")
     assert spans_in(found) == {
         (doc, *span)
@@ -68,7 +69,7 @@ def test_context_decides_between_look_alikes(spark, model):
         "Please call 4155550134 tonight.": "Please call [PHONE] tonight.",
         "Write to jane [at] example [dot] org!": "Write to [EMAIL]!",
         "My card 4111 1111 1111 1112 has a typo": "My card [CARD] has a typo",
-        "﻿😀 2001:db8::8a2e:370, 192.0.2.1﻿": "﻿😀 [IP], [IP]﻿",
+        "\ufeff😀 2001:db8::8a2e:370, 192.0.2.1\ufeff": "\ufeff😀 [IP], [IP]\ufeff",
     }
     harmless = [
         "Your order 4155550134 has shipped.",

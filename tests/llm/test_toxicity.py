@@ -21,7 +21,8 @@ def labels_of(spark, rows):
 
 
 def test_held_out_labels_of_the_sample_corpus(spark, sample_corpus, sample_texts):
-    found, truth = by_id(toxicity_scores(spark, sample_corpus)), stored(spark, sample_corpus, "toxic", "labels")
+    found = by_id(toxicity_scores(spark, sample_corpus))
+    truth = stored(spark, sample_corpus, "toxic", "labels")
     assert found.keys() == sample_texts.keys()
     for doc, (held_out, score, predicted) in found.items():
         assert held_out == (zlib.crc32(str(doc).encode()) % 5 == 0)

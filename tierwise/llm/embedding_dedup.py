@@ -38,7 +38,7 @@ def embedding_groups(
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` (its group's least id) and ``kept``.
 
-    Two rows can link if they have the same ``label`` and an ``embedding`` of the same length. A pair
+    Two rows can link if they have the same ``label`` and an ``embedding`` of equal length. A pair
     at the ``threshold`` cosine is found with probability ``recall``, a closer one more surely, and
     none below it is ever linked. The same ``seed`` finds the same pairs.
 

@@ -89,7 +89,7 @@ class Lattice:
         return forward
 
     def _edges(self) -> Iterator[_Edges]:
-        """Groups of edges of one start and length, by rising start; no state is in a group twice."""
+        """Edges grouped by start and length, by rising start; no state is in a group twice."""
         children, piece_at = self._vocabulary.children, self._vocabulary.piece_at
         for start in range(self._lengths.max(initial=0)):
             stretches = np.flatnonzero(self._lengths > start)

@@ -28,8 +28,8 @@ Weighing = Callable[[DataFrame], DataFrame]
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighing:
     """The given weight for each named source, and ``others`` for the rest and the null source."""
     named = ", ".join(f"{literal(name)}, {double(weight)}" for name, weight in weights.items())
-    weight = f"coalesce(try_element_at(CAST(map({named}) AS MAP<STRING, DOUBLE>), source), {others})"
-    return lambda sources: extend(sources, weight=weight)
+    own = f"try_element_at(CAST(map({named}) AS MAP<STRING, DOUBLE>), source)"
+    return lambda sources: extend(sources, weight=f"coalesce({own}, {double(others)})")
 
 
 def cyclic_weights(*weights: float) -> Weighing:

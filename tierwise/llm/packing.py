@@ -27,7 +27,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 16_384
     A sequence holds at most ``capacity`` tokens, from offset 0 and without gaps. Pieces of equal
     length are taken in the order of their ids, so reruns agree. Repeated rows are all packed, and
     null ids are allowed. A length that is null, below 1 or above the capacity is refused. Other
-    columns pass through, but for the two names added here, which are replaced. No rows give no rows.
+    columns pass through, but for the two names added here, which are replaced. No rows give no
+    rows.
     """
     prepare_workers(pieces.sparkSession)
     numbered = materialize(project(pieces, row="struct(*)", key="monotonically_increasing_id()"))

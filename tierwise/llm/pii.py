@@ -47,7 +47,8 @@ def fit_span_model(
 
     A candidate is right if it equals an annotated span; null spans are none. The sample is bounded
     by ``max_candidates``, drawn by a hash. Three documents in four grow the trees. The fourth
-    calibrates them and sets the thresholds, with recall ``recall_weight`` times as dear as precision.
+    calibrates them and sets the thresholds, with recall ``recall_weight`` times as dear as
+    precision.
     """
     annotated = one_row_per_id(annotated.select("doc_id", "text", "spans"))
     candidates = candidate_spans(annotated).join(annotated.drop("text"), "doc_id")

@@ -1,7 +1,7 @@
 """Annotated sentences that start the personal-data model off where no hand-labelled ones exist.
 
 Every name, address and number here is made up at random. Each sentence holds either personal data,
-in a usual or a disguised format, or a harmless look-alike, with or without a word that announces it.
+in a usual or a disguised format, or a harmless look-alike, with or without a word announcing it.
 """
 
 import random
@@ -97,7 +97,7 @@ _HARMLESS = (
     "## @ ##.##",
     "W (at) W",
 )
-_OTHER_ANNOUNCEMENTS = ("order ", "invoice no. ", "ISBN ", "serial: ", "tracking ", "ref ", "build ")
+_OTHER_ANNOUNCEMENTS = ("order ", "invoice ", "ISBN ", "serial: ", "tracking ", "ref ", "build ")
 _ENDINGS = (" ", " ", " ", ". ", ", ", "\n", ") ")
 _UNITS = (" EUR ", " km ", " bytes ", " people ", " UTC ")
 

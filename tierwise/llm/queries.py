@@ -67,7 +67,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the counts and a digest of its certain personal data, and all selected spans."""
+    """Per document: counts and a digest of its certain personal data, and all selected spans."""
     docs = _texts(spark, data_dir)
     spans = find_personal_data(docs, fit_span_model(made_up_examples(spark)))
     span = f"struct(array_position({array(map(literal, KINDS))}, kind), start, end, kind, certain)"
@@ -78,7 +78,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per piece of a document: its tokens' place there, their checksum, and its place in a sequence."""
+    """Per piece: its place in its document, its tokens' checksum, and its place in a sequence."""
     return packing_plan(_texts(spark, data_dir))
 
 
@@ -97,7 +97,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vector: its links at a cosine of 0.93 within its label, its group, and whether it stays."""
+    """Per vector: its links at a cosine of 0.93 within its label, its group, and if it stays."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 

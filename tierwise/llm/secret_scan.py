@@ -114,8 +114,8 @@ def find_secrets(
         scanned.write.parquet(f"{ledger_dir}/scan-{uuid4().hex}")
 
     ranked = f"""transform(
-        filter(findings, found -> array_contains({current}, found.rule)),
-        found -> struct(found.start, array_position({current}, found.rule), found.end, found.kind))"""
+        filter(findings, it -> array_contains({current}, it.rule)),
+        it -> struct(it.start, array_position({current}, it.rule), it.end, it.kind))"""
     findings = f"transform(array_sort({ranked}), it -> struct(it.start, it.end, it.kind))"
     dirty = _by_blob(read_ledger(spark, ledger_dir).where("size(findings) > 0"))
     found = lookup(paths, project(dirty, "blob", findings=findings), ["blob"], "place", "left")

@@ -95,7 +95,8 @@ class _Encoder:
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
-        parts = split_words(pc.replace_substring_regex(words.distinct, "([a-z])([.,;:!?])", r"\1 \2"))
+        detached = pc.replace_substring_regex(words.distinct, "([a-z])([.,;:!?])", r"\1 \2")
+        parts = split_words(detached)
         by_word = _joined(parts, self._looked_up(parts.distinct), len(words.distinct))
         return _joined(words, by_word, len(texts)).to_pylist()
 
@@ -106,8 +107,8 @@ class _Encoder:
         is_new = np.equal(ids, None)
         # Normalising and splitting take most of the time, and have nothing to do on a plain word.
         plain, others = is_new & is_plain, is_new & ~is_plain
-        tokenized = map(self._tokenizer.model.tokenize, words[plain])
-        ids[plain] = np.fromiter((_packed([it.id for it in tokens]) for tokens in tokenized), object)
+        merged = map(self._tokenizer.model.tokenize, words[plain])
+        ids[plain] = np.fromiter((_packed([it.id for it in tokens]) for tokens in merged), object)
         ids[others] = np.fromiter(self._encoded(words[others]), object)
         self._remember(zip(words[is_new], ids[is_new]))
         return pa.array(ids, pa.binary())

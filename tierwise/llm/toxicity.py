@@ -97,8 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Append ``score``, from 0 to 1, which follows from ``text`` alone.
 
     A null or empty text gets the score of a text without known terms, and texts of any length count
-    whole. Every row gets its own score, also with a null or repeated id. Other columns pass through,
-    but an earlier ``score`` is replaced. No rows give no rows.
+    whole. Every row gets its own score, also with a null or repeated id. Other columns pass
+    through, but an earlier ``score`` is replaced. No rows give no rows.
     """
     prepare_workers(docs.sparkSession)
 

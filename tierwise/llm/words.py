@@ -27,7 +27,7 @@ class Words(NamedTuple):
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive stretches of whole texts, each ending with the text that reaches ``max_bytes``."""
+    """Consecutive stretches of whole texts, each up to the text that reaches ``max_bytes``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
