@@ -35,7 +35,8 @@ def exclusions(day):
     ages = {}
     for numero_id, age, *_ in TABLES["clientes"]:
         ages[numero_id] = max(ages.get(numero_id, ""), age or "")
-    blocked = {row[0] for row in TABLES["restricciones"] if (row[2] or day) <= day <= (row[3] or day)}
+    blocks = TABLES["restricciones"]
+    blocked = {key for key, _, first, last, *_ in blocks if (first or day) <= day <= (last or day)}
     return {
         numero_id: "age" if age == "00-17" else "restriction" if numero_id in blocked else None
         for numero_id, age in ages.items()
@@ -85,7 +86,8 @@ def test_a_month_closed_at_a_cut_sees_no_later_row(spark, bank, folder, campaign
     assert file_stamps(folder / f"cut_day={JANUARY}") == other_cut
 
     october = trimmed_bank(tmp_path, OCTOBER, eligible_only=False)
-    plain, found = adoption_model_job(spark, october, rules=SMALL_BANK_RULES), closed.drop("cut_day")
+    plain = adoption_model_job(spark, october, rules=SMALL_BANK_RULES)
+    found = closed.drop("cut_day")
     assert_same_table(found.toArrow(), plain.select(found.columns).toArrow())
 
 
@@ -115,8 +117,8 @@ def test_waves_and_pilot_can_leave_them_out_on_their_own(spark, bank, eligible_b
 
 def test_the_crm_loses_a_customer_who_has_become_blocked(spark, campaign, tmp_path):
     december = priority_tiers(spark, trimmed_bank(tmp_path, DECEMBER, eligible_only=True))
-    listed = december.where("segmento_prioridad != 'Baja'").select("numero_id", "segmento_prioridad")
-    assert {row.numero_id: row.old_tier for row in campaign if row.old_tier} == dict(listed.collect())
+    listed = {key: tier for key, _, tier, *_ in december.collect() if tier != "Baja"}
+    assert {row.numero_id: row.old_tier for row in campaign if row.old_tier} == listed
     assert all((row.new_tier or "Baja") == (row.segmento_prioridad or "Baja") for row in campaign)
     (blocked,) = (row for row in campaign if row.numero_id == NEWLY_BLOCKED)
     assert (blocked.exclusion, blocked.sync_action) == ("restriction", "delete")
@@ -124,7 +126,8 @@ def test_the_crm_loses_a_customer_who_has_become_blocked(spark, campaign, tmp_pa
 
 def test_a_restart_reuses_nothing_made_under_other_settings(spark, bank, folder, campaign):
     def steps_run(eligible_only):
-        return run_month(spark, bank, str(folder), SMALL_BANK_RULES, "scoring", JANUARY, eligible_only)
+        settings = {"stop_after": "scoring", "cut_day": JANUARY, "eligible_only": eligible_only}
+        return run_month(spark, bank, str(folder), SMALL_BANK_RULES, **settings)
 
     with pytest.raises(MixedRulesError, match=str(JANUARY)):
         eligible_campaign_run(spark, bank, str(folder), rules=RULES)

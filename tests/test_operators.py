@@ -129,6 +129,7 @@ def test_statistics_of_the_training_rows(spark):
     )
     numbers = ["x", "constant", "void"]
     assert preprocessing.medians(rows, numbers) == {"x": 2.5, "constant": 0.1}
-    assert preprocessing.modes(preprocessing.level_counts(rows, ["text"]), ["text"]) == {"text": "a"}
+    counts = preprocessing.level_counts(rows, ["text"])
+    assert preprocessing.modes(counts, ["text"]) == {"text": "a"}
     spreads = {"x": np.std([1, 2, 3, 10]), "constant": 1, "void": 1}
     assert preprocessing.spreads(rows, numbers) == pytest.approx(spreads, rel=1e-11)

@@ -57,7 +57,8 @@ def test_excluded_customers_do_not_raise_the_scales_of_the_eligible(spark, tmp_p
     master = [*TWO_EARNERS, minor, customer(5, 9e9), customer(None, 9e9)]
     bank = write_bank(tmp_path, clientes=master, restricciones=blocks * 2)
     expected = [(1, None, 0.28, "Alta", AMOUNT), (2, None, 0.28, "Alta", AMOUNT)]
-    expected += [(3, None, 0.0, "Baja", 0.0), (4, "age", *[None] * 3), (5, "restriction", *[None] * 3)]
+    expected += [(3, None, 0.0, "Baja", 0.0)]
+    expected += [(4, "age", *[None] * 3), (5, "restriction", *[None] * 3)]
     assert_same_rows(eligible_customer_tiers(spark, bank).collect(), expected)
 
 
@@ -71,7 +72,8 @@ def test_uplift_counts_each_customer_once_and_none_of_both_groups(spark, tmp_pat
         app_eventos=[(key, key, None, "afiliacion") for key in (1, 2, 3, 5, 7)],
     )
     error = math.sqrt(0.75 * 0.25 / 4 + 0.5 * 0.5 / 2)
-    assert_same_rows(pilot_uplift_by_tier(spark, bank).collect(), [("Alta", 4, 3, 2, 1, 0.25, error)])
+    found = pilot_uplift_by_tier(spark, bank)
+    assert_same_rows(found.collect(), [("Alta", 4, 3, 2, 1, 0.25, error)])
 
 
 def test_only_the_weight_that_decides_the_order_moves_customers(spark, tmp_path):
@@ -91,10 +93,9 @@ def autumn_investor_bank(folder):
 def test_a_new_investor_swaps_tiers_with_an_earner(spark, tmp_path):
     invested = 0.06 * 3000 * (0.4 + 0.6 * (0.26 + 0.12 * 3 / 13))
     later_cap = invested + 0.99 * (AMOUNT - invested)
-    assert_same_rows(
-        tier_migration(spark, autumn_investor_bank(tmp_path)).collect(),
-        [("Alta", "Baja", 1, 1.0, 0.99 * AMOUNT, later_cap), ("Baja", "Alta", 1, 1.0, 0.0, invested)],
-    )
+    down = ("Alta", "Baja", 1, 1.0, 0.99 * AMOUNT, later_cap)
+    up = ("Baja", "Alta", 1, 1.0, 0.0, invested)
+    assert_same_rows(tier_migration(spark, autumn_investor_bank(tmp_path)).collect(), [down, up])
 
 
 def test_the_stability_index_jumps_when_a_customer_changes_band(spark, tmp_path):
@@ -114,7 +115,10 @@ def test_a_cohort_counts_the_net_money_of_its_members_since_they_joined(spark, t
     events = [(1, 2, "aporte", 999.0), (1, 3, "afiliacion"), (2, 3, "afiliacion")]
     events += [(1, 3, "aporte", 100.0), (1, 5, "retiro", 30.0), (2, 5, "aporte", 50.0)]
     events += [(1, 5, "afiliacion"), (99, 3, "afiliacion")]
-    rows = [(n, key, datetime(2025, month, 9), *rest) for n, (key, month, *rest) in enumerate(events)]
+    rows = [
+        (number, key, datetime(2025, month, 9), *rest)
+        for number, (key, month, *rest) in enumerate(events)
+    ]
     bank = write_bank(tmp_path, clientes=TWO_EARNERS, app_eventos=rows * 2)
     march, estimate = date(2025, 3, 1), 2 * 0.3 * AMOUNT
     assert_same_rows(

@@ -171,7 +171,7 @@ def test_sqlite_values_that_are_no_numbers_become_null_and_are_counted(spark, tm
     imported = Sources(spark, str(out)).table("estimador_ing").collect()
     assert_same_rows(imported, [*good.values(), *[(None, None)] * 8])
     assert totals.where("numero_id IS NULL").collect() == [("estimador_ing", None, 8, 14, 0.0, 0)]
-    report = {row["source"]: row["rejected_values"] for row in read_report(out / "valores_rechazados")}
+    report = dict(row.values() for row in read_report(out / "valores_rechazados"))
     assert report == dict.fromkeys(CORE_TABLES, "0") | {"estimador_ing": "14"}
     assert delivered.items() <= file_stamps(tmp_path).items()
 

@@ -60,13 +60,12 @@ def import_sqlite(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
 def _files(data_dir: str, name: str) -> list[Path]:
     files = sorted([*Path(data_dir).glob(f"*{name}.db"), *Path(data_dir).glob(f"{name}/*.db")])
     if not files:
-        raise MissingSourceError(f"Source '{name}' has no file *{name}.db or {name}/*.db in {data_dir}")
+        raise MissingSourceError(f"Source '{name}': no *{name}.db or {name}/*.db in {data_dir}")
     return files
 
 
 def _measured(rows: DataFrame) -> DataFrame:
     amounts = [f"coalesce({column}, 0)" for column, kind in rows.dtypes if kind == "double"]
     texts = [f"coalesce(length({column}), 0)" for column, kind in rows.dtypes if kind == "string"]
-    return project(
-        rows, "numero_id", row_count="1", amount_sum=total(amounts), text_length=total(["0L", *texts])
-    )
+    sums = {"amount_sum": total(amounts), "text_length": total(["0L", *texts])}
+    return project(rows, "numero_id", row_count="1", **sums)

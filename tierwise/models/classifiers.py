@@ -52,9 +52,9 @@ class AdoptionModel:
     def load(cls, spark: SparkSession, path: str) -> "AdoptionModel":
         """Read what :meth:`save` stored; a save that was stopped halfway is refused."""
         parts = (f"{path}/{part}" for part in ("classifier/data", "levels", "card"))
-        if not storage.is_finished(spark, *parts):
-            raise MissingSourceError(f"No finished model at {path}; train and save one first")
         card = read_document(spark, f"{path}/card")
+        if card is None or not storage.is_finished(spark, *parts):
+            raise MissingSourceError(f"No finished model at {path}; train and save one first")
         fitted = _MLLIB_MODELS[card["name"]].load(f"{path}/classifier")
         levels = spark.read.parquet(f"{path}/levels")
         return cls(card["name"], FeaturePreparation(**card["preparation"], levels=levels), fitted)

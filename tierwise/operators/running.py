@@ -18,6 +18,7 @@ from tierwise.sources.storage import materialize
 
 SLICE = "_slice"
 SAMPLED_KEYS_PER_SLICE = 100
+MAX_SAMPLED_KEYS = 250_000
 
 
 class Order(NamedTuple):
@@ -71,11 +72,10 @@ def _slice_bounds(keys: DataFrame, order: Sequence[Order], slices: int) -> list[
     """The keys, as JSON, at which the second and later slices start."""
     draw = f"xxhash64({', '.join(keys.columns)})"
     distinct = aggregate(keys, keys=f"approx_count_distinct({draw})").first()[0]
-    sample = keys.where(f"{draw} % {max(1, distinct // (slices * SAMPLED_KEYS_PER_SLICE))} = 0")
+    wanted = min(slices * SAMPLED_KEYS_PER_SLICE, MAX_SAMPLED_KEYS)
     in_order = keys.sparkSession.sql(
-        f"SELECT DISTINCT * FROM {{sample}} ORDER BY {', '.join(term.sql() for term in order)}"
-        f" LIMIT {4 * slices * SAMPLED_KEYS_PER_SLICE}",
-        sample=sample,
+        f"SELECT * FROM {{sample}} ORDER BY {', '.join(map(Order.sql, order))} LIMIT {4 * wanted}",
+        sample=keys.where(f"{draw} % {max(1, distinct // wanted)} = 0").distinct(),
     )
     found = [key for (key,) in project(in_order, "to_json(struct(*))").collect()]
     return [found[len(found) * number // slices] for number in range(1, slices) if found]

@@ -6,7 +6,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.functions.literals import literal
 from tierwise.functions.text import snapshot_day
 from tierwise.operators.frames import stacked
 from tierwise.sources import storage

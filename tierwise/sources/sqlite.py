@@ -4,7 +4,7 @@ The files are read in parallel, one range of row ids per task, so they must lie
 executors mount under the same path. They are opened read-only.
 
 SQLite types values and not columns, so a number may be stored as text. Its own cast would read any
-text as a number, 'N/A' as 0. Here a value counts only if it is wholly a number of its column's type.
+text as a number, 'N/A' as 0. Here a value must be wholly a number of its column's type.
 """
 
 import math
@@ -31,7 +31,7 @@ _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.strin
 
 
 class _Number(NamedTuple):
-    """SQLite's name of a type, its test for a stored value that is one, and the form of its text."""
+    """SQLite's name of a type, its test for a stored value of it, and the form of its text."""
 
     stored_as: str
     fits: str
@@ -42,7 +42,8 @@ _NUMBERS = {
     # Beyond 2^53, an id that was stored as a real has already lost its last digits.
     "bigint": _Number(
         "INTEGER",
-        "typeof({0}) = 'integer' OR typeof({0}) = 'real' AND {0} = round({0}) AND abs({0}) < 1 << 53",
+        "typeof({0}) = 'integer'"
+        " OR typeof({0}) = 'real' AND {0} = round({0}) AND abs({0}) < 1 << 53",
         "[+-]?[0-9]+",
     ),
     "double": _Number(

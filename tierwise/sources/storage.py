@@ -76,13 +76,16 @@ def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
     Spark infers a schema from one file too, but runs a job to do so.
     """
     file_system, located = locate(spark, path)
-    root, files = file_system.makeQualified(located).toString(), file_system.listFiles(located, True)
-    while files.hasNext():
-        file = files.next().getPath()
-        if not re.search(r"/(\.|_[^=/]*(/|$))|\._COPYING_$", file.toString().removeprefix(root)):
+    for status in file_system.listStatus(located):
+        entry = status.getPath()
+        if re.fullmatch(r"\..*|_[^=]*|.*\._COPYING_", entry.getName()):
+            continue
+        if status.isFile():
             reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-            footer = reader.readFooter(spark._jsc.hadoopConfiguration(), file)
+            footer = reader.readFooter(spark._jsc.hadoopConfiguration(), status)
             return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+        if columns := stored_columns(spark, entry.toString()):
+            return columns
     return None
 
 
