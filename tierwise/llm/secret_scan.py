@@ -132,7 +132,8 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def _by_blob(ledger: DataFrame) -> DataFrame:
-    merged = {name: f"flatten(collect_list({name}))" for name in ("rules", "findings")}
+    """Sets and not lists, since a row that is repeated across tasks is scanned by each."""
+    merged = {name: f"flatten(collect_set({name}))" for name in ("rules", "findings")}
     return aggregate(ledger, "blob", **merged)
 
 
