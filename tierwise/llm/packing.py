@@ -3,8 +3,9 @@
 A sequence is filled greedily, always with the longest piece that still fits. If a gap remains, its
 shortest piece is taken out again whenever two unpacked pieces fill the widened gap more tightly.
 
-The pieces are dealt by a hash into shards of bounded size, which are packed independently. Each
-shard is a random sample of all lengths, so sharding costs about one sequence in thousands.
+The pieces are dealt in the order of their lengths, like cards, into shards of bounded size, which
+are packed independently. Every shard so gets the same mix of lengths, and sharding costs about one
+sequence in thousands. The repeats of a document go to different shards.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, project
+from tierwise.operators.running import running_count, with_running
 from tierwise.sources.storage import materialize
 
 
@@ -40,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 16_384
     shards = max(1, math.ceil(total / pieces_per_shard))
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by("rank")
         lengths = shard["length"].to_pylist()
         sequences, offsets = np.empty((2, len(lengths)), np.int64)
         for sequence, members in enumerate(best_two_fit(lengths, capacity)):
@@ -52,7 +54,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 16_384
         return pa.table({"key": shard["key"], "sequence_id": sequence_ids, "offset": offsets})
 
     sizes = numbered.select("key", "row.doc_id", "row.piece", "row.length")
-    dealt = project(sizes, "*", shard=f"pmod(xxhash64(coalesce(doc_id, key), piece), {shards})")
+    ranked = with_running(sizes, {"rank": running_count()}, ["length", "doc_id", "piece", "key"])
+    dealt = project(ranked, "key", "length", "rank", shard=f"rank % {shards}")
     places = dealt.groupBy("shard").applyInArrow(pack, "key long, sequence_id long, offset long")
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     row = row.withField("offset", F.col("offset"))
