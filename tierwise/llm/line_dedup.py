@@ -24,9 +24,14 @@ _NEWLINE = literal("\n")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 3, fan_in: int = 2
+    docs: DataFrame,
+    min_chars: int = 20,
+    min_docs: int = 3,
+    batches: int = 3,
+    fan_in: int = 2,
+    with_counts: bool = True,
 ) -> DataFrame:
-    """The documents with their ``text`` cleaned, and ``n_lines`` (before) and ``n_dropped``.
+    """The documents with their ``text`` cleaned, and the counts ``n_lines`` and ``n_dropped``.
 
     A line whose key (see :func:`line_hashes`) is found in ``min_docs`` documents goes from all of
     them but the one with the greatest id, which keeps it as often as it has it. ``batches`` and
@@ -38,7 +43,7 @@ def drop_repeated_lines(
     replaced. No rows give no rows.
     """
     places = _repeats_within(line_hashes(docs, min_chars), min_docs, batches, fan_in)
-    return _without_places(docs, places)
+    return _without_places(docs, places, with_counts)
 
 
 def line_hashes(docs: DataFrame, min_chars: int = 20) -> DataFrame:
@@ -77,16 +82,13 @@ def _repeats(lines: DataFrame, runs: LineRuns) -> DataFrame:
     return aggregate(repeated.where("doc_id != keeper"), "doc_id", places="collect_list(place)")
 
 
-def _without_places(docs: DataFrame, places: DataFrame) -> DataFrame:
+def _without_places(docs: DataFrame, places: DataFrame, with_counts: bool = True) -> DataFrame:
     whole = with_decisions(docs, places, "left")
     split = extend(whole, lines=f"split(coalesce(row.text, ''), {_NEWLINE})")
     kept = "transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place])"
-    changes = {
-        "text": f"IF(places IS NULL, coalesce(row.text, ''), array_join({kept}, {_NEWLINE}))",
-        "n_lines": "bigint(size(lines))",
-        "n_dropped": "bigint(IF(places IS NULL, 0, size(places)))",
-    }
-    row = F.col("row")
-    for name, value in changes.items():
-        row = row.withField(name, F.expr(value))
+    text = f"IF(places IS NULL, coalesce(row.text, ''), array_join({kept}, {_NEWLINE}))"
+    row = F.col("row").withField("text", F.expr(text))
+    if with_counts:
+        row = row.withField("n_lines", F.expr("bigint(size(lines))"))
+        row = row.withField("n_dropped", F.expr("bigint(coalesce(array_size(places), 0))"))
     return split.select(row.alias("row")).select("row.*")
