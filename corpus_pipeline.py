@@ -1,7 +1,12 @@
 """From raw documents to a plan of training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the documents' own columns.
+but the last return the documents' own columns, whatever further ones they have.
+
+Null, empty and letterless texts go in the first stage. Rows without an id go in the second, where
+rows that share an id become one. A text that has lost all its lines has no words, and goes in the
+mix. A null language only teaches nothing, and the null source is a source of its own. Texts of any
+length count whole, ties go by id, and no documents give an empty plan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +34,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and bring ``n_chars`` up to date."""
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
-    row = F.col("original").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    cleaned = drop_repeated_lines(docs, with_counts=False)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
