@@ -20,7 +20,8 @@ from tierwise.llm.corpus import one_row_per_id
 from tierwise.llm.factorization import FactorizationMachine, Fitting, Scales, fit_machine
 from tierwise.llm.words import hashes_of, letter_words, places_in, run_starts, text_slices
 from tierwise.llm.workers import prepare_workers
-from tierwise.operators.frames import aggregate, project
+from tierwise.operators.frames import aggregate, extend, project
+from tierwise.operators.selection import best_rows
 from tierwise.sources.storage import materialize, scratch_scope
 
 TERM_BITS = 31
@@ -67,7 +68,8 @@ def fit_toxicity_model(
     prepare_workers(spark)
     known = labels.select("doc_id", "toxic").dropna()
     sample = aggregate(known, "doc_id", label="int(max(int(toxic)) > 0)")
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = extend(sample, draw="shiftrightunsigned(xxhash64(doc_id), 11)")
+    sample = best_rows(drawn, "draw", "doc_id", max_examples)
 
     @F.arrow_udf("array<int>")
     def terms_of(texts: pa.Array) -> pa.Array:
