@@ -70,8 +70,8 @@ def exact_groups(texts):
     return result
 
 
-def jaccard_groups(texts, width=5, threshold=Fraction(3, 4)):
-    """The number of shingles, and the least id of the group."""
+def jaccard_groups(texts, width=5, threshold=Fraction(3, 4), count_links=False):
+    """The number of shingles, the least id of the group, and if asked the number of links."""
     sizes, holders = {}, defaultdict(list)
     for doc, text in texts.items():
         words = WORD.findall((text or "").translate(ASCII_LOWER))
@@ -89,7 +89,8 @@ def jaccard_groups(texts, width=5, threshold=Fraction(3, 4)):
         for (one, other), both in shared.items()
         if both * threshold.denominator >= threshold.numerator * (sizes[one] + sizes[other] - both)
     ]
-    return {doc: (sizes[doc], root) for doc, root in least_reachable(texts, links).items()}
+    roots, degrees = least_reachable(texts, links), Counter(end for link in links for end in link)
+    return {doc: (sizes[doc], roots[doc], degrees[doc])[: 2 + count_links] for doc in texts}
 
 
 def cosine_groups(rows, threshold=0.93):

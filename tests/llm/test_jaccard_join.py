@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ID_ROWS, by_id, documents, prose
-from tierwise.llm import bundles
+from tierwise.llm import bundles, jaccard_join, shingle_index
 from tierwise.llm.components import connected_components
 from tierwise.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tierwise.llm.overlap_join import cheapest_boundary, measured, overlapping_pairs
@@ -29,7 +29,9 @@ def shuffled_ids(word_lists, dice):
     return dict(zip(ids, map(" ".join, word_lists)))
 
 
-def test_the_sample_corpus(spark, sample_corpus, sample_texts):
+@pytest.mark.parametrize("per_hop", [100, 2], ids=["one hop", "two hops"])
+def test_the_sample_corpus(spark, sample_corpus, sample_texts, monkeypatch, per_hop):
+    monkeypatch.setattr(shingle_index, "MAX_BUCKETS_PER_HOP", per_hop)
     assert by_id(near_duplicates(spark, sample_corpus)) == brute_force.jaccard_groups(sample_texts)
 
 
@@ -45,7 +47,8 @@ def test_short_blank_long_and_borderline_texts(spark):
     assert [found[doc] for doc in (3, 17, 19)] == [(0, 3), (4, 16), (100, 19)]
 
 
-def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, count_links):
     monkeypatch.setattr(bundles, "TILE_ITEMS", 24)
     dice, footer, original = random.Random(5), prose(30, 1), prose(90, 2)
     texts = [original] * 150 + [edited(original, dice.randint(0, 6), dice) for _ in range(250)]
@@ -54,8 +57,20 @@ def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch):
     texts += [prose(dice.randint(0, 12), dice.random()) + footer for _ in range(150)]
     texts += [prose(400, 5)[start : start + 60] for start in range(0, 300, 6)]
     texts = shuffled_ids(texts, dice)
+    found = near_duplicate_groups(documents(spark, texts), count_links=count_links)
+    assert by_id(found) == brute_force.jaccard_groups(texts, count_links=count_links)
+
+
+def test_a_shared_template_leaves_nothing_to_compare(spark, monkeypatch):
+    def counted(items, bundled, pairs, is_linked):
+        to_compare.append(pairs.count() + bundled.where("NOT bundle.tight").count())
+        return bundles.compare_bundles(items, bundled, pairs, is_linked)
+
+    to_compare = []
+    monkeypatch.setattr(jaccard_join, "compare_bundles", counted)
+    texts = {doc: " ".join([*prose(84, -1), str(doc), *prose(19, doc)]) for doc in range(2, 900)}
     found = near_duplicate_groups(documents(spark, texts))
-    assert by_id(found) == brute_force.jaccard_groups(texts)
+    assert by_id(found) == {doc: (100, doc) for doc in texts} and to_compare == [0]
 
 
 @pytest.mark.parametrize(

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierwise.llm.skew import lookup, with_group_figures
 from tierwise.operators.frames import aggregate, extend, project, union
@@ -41,14 +42,16 @@ class _Seat(NamedTuple):
     is_guest: bool
     same_bundle: bool
     id: int
+    copies: int
     item: bytes
 
 
 def gather_bundles(items: DataFrame, crowded: DataFrame, is_close: PairTest) -> DataFrame:
     """Each item's ``id`` and ``bundle``, a struct of members, tiles, centre and tight.
 
-    ``items`` has ``id`` and the encoded ``item``. ``crowded`` has a row (``id``, ``key``, ``rank``)
-    for each crowded key of an item; under a key, the least rank and then the least id leads.
+    ``items`` has ``id``, the encoded ``item``, and the number of ``copies`` that it stands for;
+    ``fellows`` adds those up for the rest of its bundle. ``crowded`` has a row (``id``, ``key``,
+    ``rank``) for each crowded key of an item; under a key, the least rank and then id leads.
     """
     placed, waiting = [], crowded
     for gatherings_left in reversed(range(GATHERINGS)):
@@ -62,18 +65,18 @@ def gather_bundles(items: DataFrame, crowded: DataFrame, is_close: PairTest) ->
         waiting = crowded.join(loose, "id", "semi")
 
     everyone = project(
-        project(items, "id", bytes="length(item)").join(union(placed), "id", "left"),
+        project(items, "id", "copies", bytes="length(item)").join(union(placed), "id", "left"),
         "id",
+        "copies",
         "bytes",
         centre="coalesce(centre, id)",
         tight="coalesce(tight, true)",
     )
-    sized = with_group_figures(
-        everyone, ["centre", "tight"], "id", members=("sum", "1"), load=("sum", "bytes")
-    )
+    totals = {"members": ("sum", "1"), "load": ("sum", "bytes"), "crowd": ("sum", "copies")}
+    sized = with_group_figures(everyone, ["centre", "tight"], "id", **totals)
     tiles = f"least(members, ceil(greatest(members / {TILE_ITEMS}, load / {TILE_BYTES})))"
     bundle = f"struct(members, {tiles} AS tiles, centre, tight)"
-    return materialize(project(sized, "id", bundle=bundle))
+    return materialize(project(sized, "id", bundle=bundle, fellows="crowd - copies"))
 
 
 def _around_centres(items: DataFrame, crowded: DataFrame, is_close: PairTest) -> DataFrame:
@@ -88,18 +91,14 @@ def _around_centres(items: DataFrame, crowded: DataFrame, is_close: PairTest) ->
     return paired.select("id", "centre", close("item", "centre_item").alias("tight"))
 
 
-def spokes(bundles: DataFrame) -> DataFrame:
-    """Edges (``id``, ``other``) from the members of tight bundles to their centres."""
-    return project(bundles.where("bundle.tight"), "id", other="bundle.centre")
-
-
 def compare_bundles(
     items: DataFrame, bundles: DataFrame, pairs: DataFrame, is_linked: PairTest
 ) -> DataFrame:
     """Test all items across the distinct ``pairs`` of bundles, and all within loose bundles.
 
     ``pairs`` has the bundles ``high`` and ``low``. A returned row says that ``id`` is connected to
-    ``other``, and adds to its ``links``; over all rows, each link counts once at either end.
+    ``other``, and adds to its ``links``; over all rows, each link counts once at either end. The
+    members of a tight bundle are connected to its centre and count as linked with each other.
     """
     loose = bundles.where("NOT bundle.tight AND bundle.members > 1").select("bundle").distinct()
     pairs = union([pairs, project(loose, high="bundle", low="bundle")])
@@ -117,7 +116,7 @@ def compare_bundles(
     seats = (
         union([as_hosts, as_guests])
         .join(tiled, ["bundle", "tile"])
-        .join(items.select("id", "item"), "id")
+        .join(items.select("id", "copies", "item"), "id")
         .repartition(*meeting)
         .sortWithinPartitions(*meeting, "is_guest")
     )
@@ -130,7 +129,9 @@ def compare_bundles(
         for chunk in batched(found, 10_000):
             yield pa.record_batch(list(zip(*chunk)), schema=_FOUND)
 
-    return seats.select(*_Seat._fields).mapInArrow(hold_meetings, "id long, other long, links long")
+    found = seats.select(*_Seat._fields).mapInArrow(hold_meetings, from_arrow_schema(_FOUND))
+    spokes = project(bundles.where("bundle.tight"), "id", other="bundle.centre", links="fellows")
+    return union([found, spokes.where("id != other OR links > 0")])
 
 
 def _meet(seats: Iterable[_Seat], is_linked: PairTest) -> Iterator[tuple[int, int, int]]:
@@ -166,6 +167,7 @@ def _links(
         guest_roots = np.minimum(guest_roots, reached)
         host_roots = np.where(linked, guest_roots, host_roots[:, None]).min(axis=1)
 
-    for ids, roots, axis in ((host_ids, host_roots, 1), (guest_ids, guest_roots, 0)):
-        rows = zip(ids.tolist(), roots.tolist(), linked.sum(axis=axis).tolist())
-        yield from (row for row in rows if row[2])
+    host_links = linked @ [seat.copies for seat in guests]
+    guest_links = [seat.copies for seat in hosts] @ linked
+    for side in ((host_ids, host_roots, host_links), (guest_ids, guest_roots, guest_links)):
+        yield from (row for row in zip(*(column.tolist() for column in side)) if row[2])

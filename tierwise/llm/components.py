@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 
 from tierwise.llm.skew import lookup, with_group_figures
-from tierwise.operators.frames import aggregate, project, unfold
+from tierwise.operators.frames import aggregate, project, unfold, union
 from tierwise.sources.storage import materialize
 
 
@@ -26,6 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return project(edges, id="child", component_id="parent")
 
 
+def group_summary(edges: DataFrame) -> DataFrame:
+    """Per ``id`` of edges that carry ``links``: their sum ``n_links``, and ``component_id``."""
+    return aggregate(
+        union([edges, connected_components(edges)]),
+        "id",
+        n_links="coalesce(sum(links), 0)",
+        component_id="coalesce(min(component_id), id)",
+    )
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its children to its least parent."""
     least = aggregate(edges, "child", least="min(parent)").toDF("parent", "grandparent")

@@ -15,13 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles, spokes
+from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles
 from tierwise.llm.cap_filters import CapFilters
-from tierwise.llm.components import connected_components
+from tierwise.llm.components import group_summary
 from tierwise.llm.corpus import keeps_only_its_result, one_row_per_id
 from tierwise.llm.skew import lookup
 from tierwise.llm.workers import prepare_workers
-from tierwise.operators.frames import aggregate, project, union
+from tierwise.operators.frames import aggregate, extend, project, union
 from tierwise.sources.storage import materialize
 
 _COMPARABLE = """label IS NOT NULL
@@ -63,6 +63,7 @@ def embedding_groups(
 
     decoded = "id long, space long, item binary, filters array<long>"
     items = materialize(comparable.mapInArrow(partial(_decoded, filters), decoded))
+    items = extend(items, copies="1L")
     passed = items.selectExpr("id", "space", "explode(filters) AS passed")
     passed = project(passed, "id", key="xxhash64(space, passed)")
     shared = aggregate(passed, "key", holders="count(1)").where("holders > 1")
@@ -74,16 +75,10 @@ def embedding_groups(
     listed = postings.join(bundles, "id").select("key", "bundle").distinct()
     met = project(listed, "key", high="bundle").join(project(listed, "key", low="bundle"), "key")
     pairs = met.where("high > low").select("high", "low").distinct()
-    found = materialize(compare_bundles(items, bundles, pairs, partial(_reach_cosine, threshold)))
-
-    within_bundle = project(bundles.where("bundle.tight"), "id", links="bundle.members - 1")
-    components = connected_components(union([spokes(bundles), found]))
-    totals = aggregate(
-        union([project(rows, id="vec_id", links="0L"), found, within_bundle, components]),
-        "id",
-        n_links="sum(links)",
-        component_id="coalesce(min(component_id), id)",
-    )
+    found = compare_bundles(items, bundles, pairs, partial(_reach_cosine, threshold))
+
+    everyone = project(rows, id="vec_id", other="vec_id", links="0L")
+    totals = group_summary(materialize(union([everyone, found])))
     return totals.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
 
 

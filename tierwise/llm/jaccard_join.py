@@ -18,15 +18,15 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles, spokes
-from tierwise.llm.components import connected_components
+from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles
+from tierwise.llm.components import group_summary
 from tierwise.llm.corpus import keeps_only_its_result, texts_by_id, with_decisions
 from tierwise.llm.overlap_join import overlapping_pairs
 from tierwise.llm.shingle_index import AtomSet, ShingleIndex
 from tierwise.llm.skew import lookup, with_group_figures
 from tierwise.llm.words import places_in
 from tierwise.llm.workers import prepare_workers
-from tierwise.operators.frames import project, union
+from tierwise.operators.frames import project
 from tierwise.sources.storage import materialize
 
 _ATOMS_AT_ONCE = 4096
@@ -34,13 +34,18 @@ _ATOMS_AT_ONCE = 4096
 
 @keeps_only_its_result
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, subset_size: int = 2
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    subset_size: int = 2,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id of its group.
 
     Words lie between ASCII white space, with A-Z in lower case. A document's set holds its distinct
     runs of ``width`` words, or its whole sequence if that is shorter. Two documents link if their
-    Jaccard similarity is ``threshold`` or more, compared in whole numbers.
+    Jaccard similarity is ``threshold`` or more, compared in whole numbers. ``count_links`` adds
+    ``n_links``, the number of documents linked directly, at the cost of more comparisons in crowds.
 
     Null, empty and blank texts have no shingles and link with nothing, not even each other. Texts
     of any length count whole. Rows without an id are left out, and of rows that share one the
@@ -50,18 +55,24 @@ def near_duplicate_groups(
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     prepare_workers(docs.sparkSession)
     index = ShingleIndex(texts_by_id(docs), width)
-    copies = with_group_figures(index.documents, ["fingerprint"], "id", first=("min", "id"))
-    documents = materialize(project(copies, "size", doc_id="id", proxy="IF(size > 0, first, id)"))
-
-    distinct = project(documents.where("doc_id = proxy"), "size", id="doc_id")
-    edges = _edges(index, distinct, Fraction(threshold).limit_denominator(10**6), subset_size)
-    components = connected_components(edges).withColumnRenamed("id", "proxy")
-    return project(
-        lookup(documents, components, ["proxy"], spread_by="doc_id", how="left"),
-        "doc_id",
+    alike = with_group_figures(
+        index.documents, ["fingerprint"], "id", first=("min", "id"), equals=("sum", "1")
+    )
+    stand_ins = {"proxy": "IF(size > 0, first, id)", "copies": "IF(size > 0, equals, 1)"}
+    documents = materialize(project(alike, "id", "size", **stand_ins))
+    distinct = documents.where("id = proxy").drop("proxy")
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    links = materialize(_links(index, distinct, ratio, subset_size, count_links))
+
+    by_proxy = group_summary(links).withColumnRenamed("id", "proxy")
+    groups = project(
+        lookup(documents, by_proxy, ["proxy"], spread_by="id", how="left"),
+        doc_id="id",
         n_shingles="size",
         component_id="coalesce(component_id, proxy)",
+        n_links="coalesce(n_links, 0) + copies - 1",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -71,26 +82,30 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return with_decisions(docs, dropped, "anti").select("row.*")
 
 
-def _edges(
-    index: ShingleIndex, distinct: DataFrame, threshold: Fraction, subset_size: int
+def _links(
+    index: ShingleIndex, distinct: DataFrame, threshold: Fraction, subset_size: int, counted: bool
 ) -> DataFrame:
     """Edges that connect exactly what the links between the distinct sets connect."""
     # Different sets that link share i shingles with i / (i + 1) at the threshold or above.
     least_shared = math.ceil(threshold / (1 - threshold)) if threshold < 1 else subset_size
     overlap = min(subset_size, least_shared)
     sets = materialize(index.joinable_sets(distinct, threshold, overlap))
-    prefixes = sets.selectExpr(
-        "id", "mean_holders", "inline(arrays_zip(tokens, holders)) AS (token, holders)"
-    )
+    listed = "inline(arrays_zip(tokens, holders, reaches)) AS (token, holders, reach)"
+    prefixes = sets.selectExpr("id", "size", "mean_holders", listed)
+    # A token is of no use if too little follows it to link with even its smallest holder. That
+    # rules out, without a comparison, the documents that share a template and differ in the rest.
+    prefixes = with_group_figures(prefixes, ["token"], "id", smallest=("min", "size"))
+    prefixes = materialize(prefixes.where("reach >= smallest"))
 
     # The document whose shingles are most common is the likeliest original of its near copies.
     crowded = project(prefixes.where(f"holders > {CROWD}"), "id", key="token", rank="-mean_holders")
     is_linked = partial(_reach_threshold, threshold)
-    bundles = gather_bundles(sets, crowded, is_linked)
+    # Jaccard distance is a metric: sets within half the linking distance of a centre all link.
+    is_close = partial(_reach_threshold, (1 + threshold) / 2) if counted else is_linked
+    bundles = gather_bundles(sets, crowded, is_close)
 
     postings = project(prefixes.join(bundles, "id"), "token", holder="bundle").distinct()
-    found = compare_bundles(sets, bundles, overlapping_pairs(postings, overlap), is_linked)
-    return union([spokes(bundles), found.select("id", "other")])
+    return compare_bundles(sets, bundles, overlapping_pairs(postings, overlap), is_linked)
 
 
 def _reach_threshold(

@@ -7,11 +7,12 @@ text is ever shuffled. Shingles and atoms go by 64-bit hashes.
 
 Postings travel in compressed blocks, one per bucket. A bucket holds about a million of them at any
 size of corpus. A *hot* shingle, which would overload its bucket, is dealt out by document instead
-and is an atom of its own.
+and is an atom of its own. Where buckets are so many that blocks would shrink to a few postings,
+they travel in two hops, each with the square root of that many destinations.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +20,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
@@ -36,6 +38,7 @@ from tierwise.operators.frames import aggregate, extend
 from tierwise.sources.storage import materialize
 
 POSTINGS_PER_BUCKET = 1_000_000
+MAX_BUCKETS_PER_HOP = 16_384
 # Bounds the broadcast at 16 MB. Any further hot shingles are indexed like all others.
 MAX_HOT_SHINGLES = 1 << 20
 
@@ -47,10 +50,13 @@ _BLOCKS = pa.schema({"bucket": _LONG, "bytes": _LONG, "block": pa.binary()})
 _SETS = pa.schema(
     {
         "id": _LONG,
+        "size": _LONG,
+        "copies": _LONG,
         "item": pa.binary(),
         "mean_holders": pa.float64(),
         "tokens": pa.list_(_LONG),
         "holders": pa.list_(_LONG),
+        "reaches": pa.list_(_LONG),
     }
 )
 
@@ -79,6 +85,30 @@ class AtomSet(NamedTuple):
         return cls(int(numbers[0]), *numbers[1:].reshape(2, -1))
 
 
+class _Route(NamedTuple):
+    """The way of rows of so many ``columns`` to the bucket that ``destination`` gives for them.
+
+    With a ``span`` above 1, rows first go to any bucket of their destination's span of buckets.
+    """
+
+    columns: int
+    destination: Callable[..., np.ndarray]
+    span: int
+
+    def send(self, sender: int, *columns: np.ndarray) -> pa.Table:
+        spans = self.destination(*columns) // self.span
+        return _dealt(spans * self.span + sender % self.span, *columns)
+
+    def arrivals(self, blocks: DataFrame) -> GroupedData:
+        def relay(waiting: pa.Table) -> pa.Table:
+            columns = _gathered(waiting, self.columns)
+            return _dealt(self.destination(*columns), *columns)
+
+        if self.span > 1:
+            blocks = blocks.groupBy("bucket").applyInArrow(relay, blocks.schema)
+        return blocks.groupBy("bucket")
+
+
 class ShingleIndex:
     """The shingles of texts with unique ids. Making the index surveys the texts in one pass."""
 
@@ -103,33 +133,42 @@ class ShingleIndex:
         self._hot = spark.sparkContext.broadcast([column.to_numpy() for column in columns])
 
     def joinable_sets(self, wanted: DataFrame, threshold: Fraction, overlap: int) -> DataFrame:
-        """Those ``wanted`` documents (``id``, ``size``) that share enough to reach the threshold.
+        """Those ``wanted`` (``id``, ``size``, ``copies``) that share enough for the threshold.
 
         Each comes with its encoded :class:`AtomSet` as ``item``, the ``mean_holders`` of its
         shingles, and its prefix: ``tokens`` for its rarest shingles, with their ``holders``. Two
-        different sets at or above the threshold share ``overlap`` tokens of their prefixes.
+        different sets at or above the threshold share ``overlap`` tokens of their prefixes, and
+        the ``reaches`` of those tokens are at least the other set's size.
         """
         width, buckets, hot = self._width, self._buckets, self._hot
+        span = math.isqrt(buckets) if buckets > MAX_BUCKETS_PER_HOP else 1
+
+        def list_bucket(ids: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+            bucket, is_hot = shingles % buckets, places_in(hot.value[0], shingles) >= 0
+            bucket[is_hot] = _home(ids[is_hot], buckets)
+            return bucket
+
+        outward = _Route(2, list_bucket, span)
+        homeward = _Route(4, lambda ids, *_: _home(ids, buckets), span)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = TaskContext.get().partitionId()
             for ids, owners, shingles in _shingled(batches, width):
-                bucket = shingles % buckets
-                is_hot = places_in(hot.value[0], shingles) >= 0
-                bucket[is_hot] = _home(ids, buckets)[owners[is_hot]]
-                yield from _dealt(bucket, ids[owners], shingles).to_batches()
+                yield from outward.send(task, ids[owners], shingles).to_batches()
 
         def merge(blocks: pa.Table) -> pa.Table:
-            shared = _shared_atoms(*_gathered(blocks, 2), *hot.value)
-            return _dealt(_home(shared[0], buckets), *shared)
+            shared = _shared_atoms(*_gathered(blocks, outward.columns), *hot.value)
+            return homeward.send(blocks["bucket"][0].as_py(), *shared)
 
         def assemble(blocks: pa.Table, documents: pa.Table) -> pa.Table:
-            sets = _prefixed_sets(_gathered(blocks, 4), documents, threshold, overlap)
+            rows = _gathered(blocks, homeward.columns)
+            sets = _prefixed_sets(rows, documents, threshold, overlap)
             return pa.Table.from_pylist(list(sets), _SETS)
 
         blocks = from_arrow_schema(_BLOCKS)
-        atoms = self._texts.mapInArrow(post, blocks).groupBy("bucket").applyInArrow(merge, blocks)
+        atoms = outward.arrivals(self._texts.mapInArrow(post, blocks)).applyInArrow(merge, blocks)
         homes = extend(wanted, bucket=f"pmod(id, {_PRIME}) * {_MULTIPLIER} % {_PRIME} % {buckets}")
-        together = atoms.groupBy("bucket").cogroup(homes.groupBy("bucket"))
+        together = homeward.arrivals(atoms).cogroup(homes.groupBy("bucket"))
         return together.applyInArrow(assemble, from_arrow_schema(_SETS))
 
 
@@ -245,10 +284,11 @@ def _prefixed_sets(
     rows: np.ndarray, documents: pa.Table, threshold: Fraction, overlap: int
 ) -> Iterator[dict]:
     owners, atoms, holders, weights = _summed(*rows)
-    ids, sizes = documents["id"].to_numpy(), documents["size"].to_numpy()
+    ids, sizes, copies = (documents[name].to_numpy() for name in ("id", "size", "copies"))
     starts, stops = (np.searchsorted(owners, ids, side) for side in ("left", "right"))
     weight_before = np.concatenate([[0], np.cumsum(weights)])
-    needed = -(-sizes * threshold.numerator // threshold.denominator)
+    part, whole = threshold.as_integer_ratio()
+    needed = -(-sizes * part // whole)
     # So many of its shared shingles may a document lack in a partner.
     slack = weight_before[stops] - weight_before[starts] - needed
 
@@ -258,10 +298,14 @@ def _prefixed_sets(
         room = slack[at] + overlap - (np.cumsum(weights[rarest]) - weights[rarest])
         # The first common shingles of two sets are among the first few of their atoms.
         taken = np.clip(np.minimum(room, weights[rarest]), 0, overlap)
+        most_shared = needed[at] - 1 - counted_from(-room, taken)
         yield {
             "id": ids[at],
+            "size": sizes[at],
+            "copies": copies[at],
             "item": AtomSet(sizes[at], atoms[own], weights[own]).encoded(),
             "mean_holders": float(weights[own] @ (holders[own] / sizes[at])),
             "tokens": counted_from(atoms[rarest], taken),
             "holders": np.repeat(holders[rarest], taken),
+            "reaches": most_shared * (part + whole) // part - sizes[at],
         }
