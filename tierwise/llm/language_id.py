@@ -7,7 +7,7 @@ segmentations (``lattice``), so no language is held to another's way of cutting
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +26,6 @@ UNDETERMINED = "und"
 # The share of a language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.01
 
-_vocabulary = lru_cache(maxsize=1)(Vocabulary)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -37,6 +35,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     probabilities: np.ndarray
 
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The trie, which a worker builds once and frees together with the broadcast model."""
+        return Vocabulary(self.rank_file)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text and its posterior, with all languages as likely."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -53,7 +56,7 @@ class LanguageModel:
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         words = letter_words(texts)
-        lattice = Lattice(_vocabulary(self.rank_file), words.distinct)
+        lattice = Lattice(self.vocabulary, words.distinct)
         by_word = lattice.log_likelihoods(np.log(self.probabilities, dtype=np.float32))
         by_language = np.ascontiguousarray(by_word.T)
         return np.array(
@@ -151,7 +154,7 @@ def _piece_counts(
     for language, batch in _by_language(batches):
         log_chances = np.log(model.probabilities[:, language])
         for part in text_slices(batch["word"], SLICE_BYTES // 4):
-            lattice = Lattice(_vocabulary(model.rank_file), batch["word"][part])
+            lattice = Lattice(model.vocabulary, batch["word"][part])
             uses = lattice.expected_counts(log_chances, batch["occurrences"][part].to_numpy())
             used = np.flatnonzero(uses)
             languages = np.full(len(used), language)

@@ -3,7 +3,7 @@
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import batched, islice
 from pathlib import Path
 
@@ -50,11 +50,11 @@ def token_pieces(
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = spark.sparkContext.broadcast(_Encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
-        encode = encoder.word_by_word if by_word else encoder.text_by_text
+        encode = encoder.value.word_by_word if by_word else encoder.value.text_by_text
         for batch in batches:
             for part in (batch[rows] for rows in text_slices(batch["text"])):
                 rows = []
@@ -80,15 +80,20 @@ def _joined(words: Words, ids: pa.Array, owners: int) -> pa.Array:
 
 
 class _Encoder:
-    """Gives the packed ids of each text."""
+    """Gives the packed ids of texts. As a broadcast, it lasts in a worker until the next job."""
 
     def __init__(self, definition: str):
+        self._definition = definition
+        self._known: dict[str, bytes] = {}
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core, so the tokenizer should not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def text_by_text(self, texts: pa.Array) -> list[bytes]:
         return self._encoded(texts.fill_null("").to_pylist())
@@ -125,8 +130,3 @@ class _Encoder:
             for some in batched(texts, 256)
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
