@@ -1,6 +1,7 @@
 """The Jaccard join and its parts against comparing all pairs."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -35,6 +36,14 @@ def test_the_sample_corpus(spark, sample_corpus, sample_texts, monkeypatch, per_
     assert by_id(near_duplicates(spark, sample_corpus)) == brute_force.jaccard_groups(sample_texts)
 
 
+def test_the_index_shuffles_blocks_out_and_back_and_never_a_text(spark, capsys):
+    index = shingle_index.ShingleIndex(table_of(spark, [(1, "a")], "doc_id long, text string"), 5)
+    wanted = index.documents.selectExpr("id", "size", "1L AS copies")
+    index.joinable_sets(wanted, Fraction(3, 4), 2).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(shuffled) == 3 and not any("text" in columns for columns in shuffled)
+
+
 def test_short_blank_long_and_borderline_texts(spark):
     long = prose(120_000, 1)
     texts = [None, "", " \n", "", "One two", "one\x0bTWO ", "two one", "É", "é", "a\u00a0b", "a b"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierwise.llm.skew import lookup, with_group_figures
+from tierwise.llm.skew import lookup, shuffle_partitions, with_group_figures
 from tierwise.operators.frames import aggregate, extend, project, union
 from tierwise.sources.storage import materialize
 
@@ -74,7 +74,9 @@ def gather_bundles(items: DataFrame, crowded: DataFrame, is_close: PairTest) ->
     )
     totals = {"members": ("sum", "1"), "load": ("sum", "bytes"), "crowd": ("sum", "copies")}
     sized = with_group_figures(everyone, ["centre", "tight"], "id", **totals)
-    tiles = f"least(members, ceil(greatest(members / {TILE_ITEMS}, load / {TILE_BYTES})))"
+    # Tiles stay small until the pairs of tiles of two bundles can keep all tasks busy.
+    spread = f"least(members / {2 * CROWD}, 2 * sqrt({shuffle_partitions(items.sparkSession)}))"
+    tiles = f"least(members, ceil(greatest({spread}, members / {TILE_ITEMS}, load / {TILE_BYTES})))"
     bundle = f"struct(members, {tiles} AS tiles, centre, tight)"
     return materialize(project(sized, "id", bundle=bundle, fellows="crowd - copies"))
 

@@ -46,7 +46,7 @@ _LONG = pa.int64()
 _SURVEY = pa.schema(
     {"id": _LONG, "size": _LONG, "fingerprint": pa.binary(), "shingle": _LONG, "holders": _LONG}
 )
-_BLOCKS = pa.schema({"bucket": _LONG, "bytes": _LONG, "block": pa.binary()})
+_BLOCKS = pa.schema({"bucket": pa.int32(), "bytes": _LONG, "block": pa.binary()})
 _SETS = pa.schema(
     {
         "id": _LONG,
@@ -105,8 +105,8 @@ class _Route(NamedTuple):
             return _dealt(self.destination(*columns), *columns)
 
         if self.span > 1:
-            blocks = blocks.groupBy("bucket").applyInArrow(relay, blocks.schema)
-        return blocks.groupBy("bucket")
+            blocks = _by_bucket(blocks).applyInArrow(relay, blocks.schema)
+        return _by_bucket(blocks)
 
 
 class ShingleIndex:
@@ -167,11 +167,16 @@ class ShingleIndex:
 
         blocks = from_arrow_schema(_BLOCKS)
         atoms = outward.arrivals(self._texts.mapInArrow(post, blocks)).applyInArrow(merge, blocks)
-        homes = extend(wanted, bucket=f"pmod(id, {_PRIME}) * {_MULTIPLIER} % {_PRIME} % {buckets}")
-        together = homeward.arrivals(atoms).cogroup(homes.groupBy("bucket"))
+        home = f"int(pmod(id, {_PRIME}) * {_MULTIPLIER} % {_PRIME} % {buckets})"
+        together = homeward.arrivals(atoms).cogroup(_by_bucket(extend(wanted, bucket=home)))
         return together.applyInArrow(assemble, from_arrow_schema(_SETS))
 
 
+def _by_bucket(rows: DataFrame) -> GroupedData:
+    """Buckets go to the tasks in turn. Hashing them would give some tasks several times as many."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+
+
 def _home(ids: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket in which a document's atoms come together."""
     return ids % _PRIME * _MULTIPLIER % _PRIME % buckets
