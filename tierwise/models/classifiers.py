@@ -117,8 +117,9 @@ def training_rows(data: ModellingSet, rules: Rules) -> DataFrame:
 def fit_logistic(data: ModellingSet, rules: Rules, rows: DataFrame | None = None) -> AdoptionModel:
     """The class-balanced, L2-penalised logistic regression on the :func:`training_rows`."""
     training = training_rows(data, rules) if rows is None else rows
-    regression = penalised_logistic(data.label, sum(data.class_sizes), rules)
-    fitted = regression.setWeightCol("weight").fit(training)
+    size = sum(data.class_sizes)
+    regression = penalised_logistic(data.label, size, rules).setWeightCol("weight")
+    fitted = regression.fit(training.coalesce(rules.training.logistic_tasks_for(size)))
     return AdoptionModel(LOGISTIC, data.preparation, fitted)
 
 

@@ -55,7 +55,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     categories = project(merge_records(sources.table("clientes")), "numero_id", *CATEGORIES)
     everyone, cohort = _with_pilot_cohort(categories, sources)
-    levels = preprocessing.level_table(cohort, CATEGORIES)
+    levels = preprocessing.level_table(materialize(preprocessing.level_counts(cohort, CATEGORIES)))
     positions = {f"pos_{column}": column for column in CATEGORIES}
     return project(
         preprocessing.with_level_positions(everyone, levels, positions),

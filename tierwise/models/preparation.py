@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -51,9 +52,11 @@ class FeaturePreparation:
             complete = project(training, **{c: filled(c, medians) for c in features.numeric})
             return medians, preprocessing.spreads(complete, features.numeric)
 
-        def categories() -> tuple[dict[str, str], DataFrame, int]:
-            levels = preprocessing.level_table(training, features.categorical)
-            return preprocessing.modes(levels, features.categorical), levels, levels.count()
+        def categories() -> list:
+            counts = materialize(preprocessing.level_counts(training, features.categorical))
+            modes = partial(preprocessing.modes, counts, features.categorical)
+            levels = partial(preprocessing.level_table, counts)
+            return side_by_side(training.sparkSession, [modes, levels, counts.count])
 
         (medians, spreads), (modes, levels, indicators) = side_by_side(
             training.sparkSession, [numbers, categories]

@@ -36,7 +36,7 @@ def recalibrate_score_weights(
     rows = project(vectors, "numero_id", "adopted", "features")
     zeros = Matrices.dense(1, len(components), [0.0] * len(components))
     regression = penalised_logistic("adopted", sum(sizes), rules)
-    training = in_training_order(rows, rules.training.partitions_for(sum(sizes)))
+    training = in_training_order(rows, rules.training.logistic_tasks_for(sum(sizes)))
     fitted = regression.setLowerBoundsOnCoefficients(zeros).fit(training)
 
     coefficients = fitted.coefficients.toArray().clip(min=0)

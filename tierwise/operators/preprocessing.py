@@ -55,12 +55,11 @@ def scaled(value: str, spread: float) -> str:
     return f"{value} / {double(spread)}"
 
 
-def level_table(training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The :func:`level_counts` with each level's ``position`` among all, from 0.
+def level_table(counts: DataFrame) -> DataFrame:
+    """Materialized :func:`level_counts` with each level's ``position`` among all, from 0.
 
     Positions run through the columns in order, by code point within each.
     """
-    counts = materialize(level_counts(training, columns))
     numbered = with_running(counts, {"place": running_count()}, ["category", "level"])
     return materialize(project(numbered, *counts.columns, position="int(place - 1)"))
 

@@ -99,6 +99,8 @@ class TrainingRules:
             per task, so another number gives another forest, much as another seed does.
         rows_per_partition: without ``partitions``, there is a task for so many training rows. The
             forest holds about 2 KB per row, so stay below 100,000.
+        partitions_per_logistic_task: a regression's pass over a row costs far less than the
+            forest's, so each of its tasks reads so many partitions.
     """
 
     seed: int = 42
@@ -110,16 +112,22 @@ class TrainingRules:
     top_customers: int = 20_000
     partitions: int | None = None
     rows_per_partition: int = 4_000
+    partitions_per_logistic_task: int = 8
 
     def __post_init__(self) -> None:
         _require_shares(self, "test_share")
-        if self.rows_per_partition < 1 or (self.partitions is not None and self.partitions < 1):
-            raise ValueError("partitions and rows_per_partition must be at least 1")
+        for name in ("partitions", "rows_per_partition", "partitions_per_logistic_task"):
+            if getattr(self, name) is not None and getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
 
     def partitions_for(self, rows: int) -> int:
-        """The number of tasks for so many training rows."""
+        """The number of partitions, and of the forest's tasks, for so many training rows."""
         return self.partitions or math.ceil(rows / self.rows_per_partition)
 
+    def logistic_tasks_for(self, rows: int) -> int:
+        """The number of a regression's tasks for so many training rows."""
+        return math.ceil(self.partitions_for(rows) / self.partitions_per_logistic_task)
+
 
 @dataclass(frozen=True)
 class Rules:
