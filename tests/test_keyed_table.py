@@ -77,6 +77,12 @@ def test_a_label_cannot_leave_the_folder(table):
         upsert(table, "../elsewhere", {1: 1})
 
 
+def test_a_table_of_the_older_layout_is_not_taken_for_empty(table, tmp_path):
+    table.spark.range(1).write.parquet(str(tmp_path / "changes" / "000000001-first"))
+    with pytest.raises(ValueError, match="older layout"):
+        table.read()
+
+
 def test_past_upserts_are_not_listed(table, tmp_path, monkeypatch):
     for number in range(1, 4001):
         (tmp_path / f"changes/{number:09d}/old-{number}").mkdir(parents=True)

@@ -105,6 +105,8 @@ class KeyedTable:
         beyond = 1
         while self._label(beyond):
             beyond *= 2
+        if beyond == 1 and storage.finished_children(self.spark, f"{self.path}/changes"):
+            raise ValueError(f"The table at {self.path} has an older layout and must be rebuilt")
         return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._label(n))
 
     def _changes_folder(self, number: int, label: str) -> str:
