@@ -86,6 +86,7 @@ def test_held_out_labels_teach_nothing(spark, labelled):
 def test_whole_texts_of_any_script_and_length_are_scored(spark, model):
     expected = {text_in(lang, 6, 99).upper(): lang for lang in SYLLABLES}
     expected[text_in("aa", 5000) + " " + text_in("bb", 600_000)] = "bb"
+    expected[text_in("cc", 40) + " " + text_in("aa", 60)] = "aa"
     expected[text_in("dd", 50_000).replace(" ", "")] = "dd"
     expected |= dict.fromkeys([None, "", " 12 + 3 = 15 😀 ", "\u0301"], "und")
     found = identify_languages(documents(spark, enumerate(expected)), model).orderBy("doc_id")

@@ -25,6 +25,9 @@ from tierwise.sources.storage import materialize, scratch_scope
 UNDETERMINED = "und"
 # The share of a language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.01
+# The share of a text's words that may be of any language. It limits what one word can prove, so
+# that a quotation in another script cannot outweigh the text around it.
+FOREIGN_WORDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -55,10 +58,12 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """By language and text, up to a constant per text."""
         words = letter_words(texts)
         lattice = Lattice(self.vocabulary, words.distinct)
         by_word = lattice.log_likelihoods(np.log(self.probabilities, dtype=np.float32))
-        by_language = np.ascontiguousarray(by_word.T)
+        chances = np.exp(by_word.T - by_word.max(axis=1), order="C")
+        by_language = np.log((1 - FOREIGN_WORDS) * chances + FOREIGN_WORDS * chances.mean(axis=0))
         return np.array(
             [np.bincount(words.owners, own[words.codes], len(texts)) for own in by_language], float
         )
