@@ -88,7 +88,11 @@ _HARMLESS = (
     "1#.#.N####.###",
     "+N#.#",
     "+N ###",
+    "X" * 40,
+    "X" * 64,
     "XXXXXXa##########bXXXXXXX",
+    "XXXXXXc#########",
+    "0##########fXXXXXXXX",
     "XXXf4###############cXXXX",
     "N#########eXXXXXXXX",
     "XXXXXXXXXd0N#######",
