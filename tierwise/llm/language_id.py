@@ -28,6 +28,8 @@ SMOOTHING = 0.01
 # The share of a text's words that may be of any language. It limits what one word can prove, so
 # that a quotation in another script cannot outweigh the text around it.
 FOREIGN_WORDS = 0.05
+# For that limit a longer run of letters, as in scripts without spaces, counts as several words.
+WORD_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,10 @@ class LanguageModel:
         words = letter_words(texts)
         lattice = Lattice(self.vocabulary, words.distinct)
         by_word = lattice.log_likelihoods(np.log(self.probabilities, dtype=np.float32))
-        chances = np.exp(by_word.T - by_word.max(axis=1), order="C")
-        by_language = np.log((1 - FOREIGN_WORDS) * chances + FOREIGN_WORDS * chances.mean(axis=0))
+        worth = np.maximum(pc.binary_length(words.distinct).to_numpy() / WORD_BYTES, 1)
+        chances = np.exp((by_word.T - by_word.max(axis=1)) / worth, order="C")
+        mixed = (1 - FOREIGN_WORDS) * chances + FOREIGN_WORDS * chances.mean(axis=0)
+        by_language = worth * np.log(mixed)
         return np.array(
             [np.bincount(words.owners, own[words.codes], len(texts)) for own in by_language], float
         )
