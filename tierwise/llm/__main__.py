@@ -1,11 +1,10 @@
-"""Run a corpus query over a data folder and write its result as the table <output>/<query>."""
+"""Run a corpus query over a data folder and write its result as a new table <output>/<query>."""
 
 import argparse
 from collections.abc import Sequence
 
 from tierwise.llm import queries
 from tierwise.session import start_session
-from tierwise.sources.sinks import publish_table
 from tierwise.sources.storage import scratch_scope
 
 QUERIES = (
@@ -36,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = start_session(given.local)
     with scratch_scope(spark):
-        publish_table(given.query(spark, given.data), f"{given.output}/{given.query.__name__}")
+        given.query(spark, given.data).write.parquet(f"{given.output}/{given.query.__name__}")
 
 
 if __name__ == "__main__":

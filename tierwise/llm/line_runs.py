@@ -26,13 +26,17 @@ _COLUMNS = "line_hash BINARY, docs BIGINT, keeper BIGINT"
 
 
 class Run(NamedTuple):
-    """The run of the batches ``first`` to ``last``. Its folder is named after these numbers."""
+    """The run of the batches ``first`` to ``last``. Its folder is named after these numbers.
+
+    ``attempt`` is random, so that a second try never has to clear away what the first one left.
+    """
 
     first: int
     last: int
     level: int
     buckets: int
     min_docs: int
+    attempt: int
 
 
 class LineRuns:
@@ -101,10 +105,10 @@ class LineRuns:
         return f"{self._folder}/{'-'.join(map(str, run))}"
 
     def _write(self, entries: DataFrame, first: int, last: int, level: int) -> Run:
-        run = Run(first, last, level, self._buckets, self._min_docs)
+        run = Run(first, last, level, self._buckets, self._min_docs, uuid4().node)
         writer = entries.write.bucketBy(run.buckets, "line_hash").sortBy("line_hash")
         with self._table_name() as table:
-            writer.saveAsTable(table, "parquet", "overwrite", path=self._path(run))
+            writer.saveAsTable(table, "parquet", path=self._path(run))
         return run
 
     def _read(self, run: Run) -> DataFrame:
