@@ -10,6 +10,17 @@ from tests.llm.corpora import documents, prose
 from tierwise.llm.corpus import read_table
 from tierwise.sources.storage import materialize
 
+TEXT = " ".join(prose(60, 1))
+ODD_ROWS = [
+    *[(1, TEXT, "aa", None)] * 2,
+    (None, TEXT, "aa", "x"),
+    (2, f"{TEXT} more", None, "y"),
+    (3, None, "aa", "x"),
+    (4, "1234", None, None),
+    (5, " ".join(prose(100_000, 2)), "aa", "x"),
+    (6, "", "aa", "x"),
+]
+
 
 def test_each_stage_takes_effect_on_the_sample_corpus(spark, sample_corpus, sample_texts):
     tables = [read_table(spark, sample_corpus, "documents")]
@@ -33,11 +44,27 @@ def test_each_stage_takes_effect_on_the_sample_corpus(spark, sample_corpus, samp
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
 
 
-@pytest.mark.parametrize("kept", [{1, 5}, set()], ids=["odd rows", "no rows"])
-def test_a_whole_run(spark, tmp_path, kept):
-    text = " ".join(prose(60, 1))
-    rows = [(1, text, "aa", None)] * 2 + [(None, text, "aa", "x"), (2, text + " more", None, "x")]
-    rows += [(3, None, "aa", "x"), (4, "1234", None, None), (5, " ".join(prose(60, 2)), "aa", "x")]
-    docs = documents(spark, rows if kept else [], "lang", "source")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [None, 1, 1, 2, 5]),
+        ("line_dedup", [1, 2, 3, 4, 5, 6]),
+        ("near_dedup", [1, 3, 4, 5, 6]),
+        ("source_mix", [1, 1, 2, 2, 4, 4, 5]),
+        ("packing", [None, 1, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, ids):
+    docs = documents(spark, ODD_ROWS, "lang", "source")
+    found = dict(STAGES)[name](spark, docs, str(tmp_path))
+    if name == "packing":
+        found = found.where("piece = 0")
+    else:
+        assert found.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in found.collect()) == Counter(ids)
+
+
+@pytest.mark.parametrize(("rows", "kept"), [(ODD_ROWS, {1, 5}), ([], set())], ids=["odd", "none"])
+def test_a_whole_run(spark, tmp_path, rows, kept):
+    documents(spark, rows, "lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.doc_id for row in run(spark, str(tmp_path)).collect()} == kept
