@@ -31,6 +31,12 @@ def test_faulty_input_ends_with_a_message(tmp_path):
         main(["customer-dedup", "--data", str(tmp_path), "--output", str(tmp_path)])
 
 
+def test_eligibility_without_a_day_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["run-month", "--data", "in", "--output", "out", "--eligible-only"])
+    assert "--cut-day" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("function", [*JOBS, *REPORTS], ids=lambda function: function.__name__)
 def test_every_command_can_be_given_all_that_its_function_needs(function):
     options = {

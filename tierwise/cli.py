@@ -216,7 +216,10 @@ def _run(spark: SparkSession, function: Callable, **arguments) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Faulty input ends it with a message and a non-zero exit code."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    if "eligible_only" in arguments and "cut_day" not in arguments:
+        parser.error("--eligible-only needs the --cut-day on which eligibility is judged")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tierwise").setLevel(logging.INFO)
     spark = start_session(arguments.pop("local"))
