@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
-from tierwise.llm import bundles
+from tierwise.llm import bundles, embedding_dedup
 from tierwise.llm.cap_filters import CapFilters
 from tierwise.llm.corpus import read_table
 from tierwise.llm.embedding_dedup import embedding_groups
@@ -71,6 +71,23 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, dimensio
     assert all(found[pair] == (0, pair) for pair in range(500, 1000))
 
 
+@pytest.mark.parametrize("common_cosine", [0.3, 0.6])
+def test_a_common_direction_costs_neither_recall_nor_many_comparisons(
+    spark, monkeypatch, common_cosine
+):
+    def counted(items, bundled, pairs, is_linked):
+        comparisons.append(pairs.selectExpr("sum(high.members * low.members)").first()[0])
+        return bundles.compare_bundles(items, bundled, pairs, is_linked)
+
+    comparisons, random = [], np.random.default_rng(5)
+    monkeypatch.setattr(embedding_dedup, "compare_bundles", counted)
+    ones = turned(np.full((3000, 64), 1 / 8), np.sqrt(common_cosine), random)
+    others = turned(ones[:500], 0.93 + 1e-9, random)
+    found = groups_of(spark, [(n, v, 0) for n, v in enumerate([*ones.tolist(), *others.tolist()])])
+    assert sum(found[3000 + pair] == (1, pair) for pair in range(500)) >= 0.98 * 500
+    assert comparisons[0] < 0.03 * 3500**2 / 2
+
+
 def test_links_within_crowds_are_counted_once_each(spark, monkeypatch):
     monkeypatch.setattr(bundles, "TILE_ITEMS", 50)
     random = np.random.default_rng(3)

@@ -56,6 +56,17 @@ class CapFilters:
         missed = (_TRIAL_PAIRS - found + 1) / (_TRIAL_PAIRS + 2)
         return replace(one_code, codes=math.ceil(math.log(1 - recall) / math.log(missed)))
 
+    def codes_for(self, cosines: np.ndarray, tuned_for: float) -> np.ndarray:
+        """How many codes find pairs at these cosines as surely as ``codes`` do at the tuned one."""
+        steepness = self.height * math.sqrt(self.blocks * self.block_width / (1 - self.height**2))
+
+        def passes_too(cosine: float) -> float:
+            """In proportion to the chance of passing a filter that the other vector just passes."""
+            return math.erfc(steepness * math.sqrt((1 - cosine) / (1 + cosine) / 2))
+
+        chances = np.fromiter(map(passes_too, cosines), float)
+        return np.rint(self.codes * passes_too(tuned_for) / chances).astype(int)
+
     def book_scores(self, units: np.ndarray, code: int) -> np.ndarray:
         """By block, vector and word: the parts whose sums are the dot products with directions."""
         random = np.random.default_rng([self.seed, code])

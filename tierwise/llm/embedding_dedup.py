@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings, found through spherical-cap filters.
 
-Every vector is list-decoded to all the filters that it passes (``cap_filters``), vectors are joined
-on their filters, and every candidate is verified in double precision. Under a crowded filter,
-vectors gather around a centre first (``bundles``). Those within half the linking angle of it all
-link with each other, by the triangle inequality, so their links are counted and not listed.
+Every vector is recentred (``recentring``) and list-decoded to all the filters that it passes
+(``cap_filters``). Vectors are joined on their filters, and every candidate is verified on the
+original vectors in double precision. Under a crowded filter, vectors gather around a centre first
+(``bundles``). Those within half the linking angle of it all link with each other, by the triangle
+inequality, so their links are counted and not listed.
 """
 
 import math
@@ -19,6 +20,7 @@ from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles
 from tierwise.llm.cap_filters import CapFilters
 from tierwise.llm.components import group_summary
 from tierwise.llm.corpus import keeps_only_its_result, one_row_per_id
+from tierwise.llm.recentring import dot, seen_from, with_origins
 from tierwise.llm.skew import lookup
 from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, extend, project, union
@@ -51,19 +53,14 @@ def embedding_groups(
     prepare_workers(embeddings.sparkSession)
     named = project(embeddings, "label", "embedding", vec_id="bigint(vec_id)")
     rows = one_row_per_id(named, "vec_id", "embedding")
-    comparable = project(
-        rows.where(_COMPARABLE),
-        id="vec_id",
-        space="xxhash64(label, size(embedding))",
-        vector="CAST(embedding AS ARRAY<DOUBLE>)",
-    )
-    spaces = aggregate(comparable, "space", vectors="count(1)", dimension="max(size(vector))")
+    units = materialize(_unit_vectors(rows))
+    spaces = aggregate(units, "space", vectors="count(1)", dimension="max(size(unit))")
     largest = aggregate(spaces, vectors="max(vectors)", dimension="max(dimension)").first()
     filters = CapFilters.tuned(*(figure or 1 for figure in largest), threshold, recall, seed)
 
-    decoded = "id long, space long, item binary, filters array<long>"
-    items = materialize(comparable.mapInArrow(partial(_decoded, filters), decoded))
-    items = extend(items, copies="1L")
+    schema = "id long, space long, item binary, filters array<long>"
+    items = with_origins(units, threshold).mapInArrow(partial(_decoded, filters, threshold), schema)
+    items = extend(materialize(items), copies="1L")
     passed = items.selectExpr("id", "space", "explode(filters) AS passed")
     passed = project(passed, "id", key="xxhash64(space, passed)")
     shared = aggregate(passed, "key", holders="count(1)").where("holders > 1")
@@ -82,31 +79,54 @@ def embedding_groups(
     return totals.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
 
 
-def _decoded(filters: CapFilters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector as a unit vector in bytes, with the filters that it passes in all codes."""
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """The vectors that can link, at length 1. Only those of one ``space`` are ever compared."""
+    comparable = project(
+        rows.where(_COMPARABLE),
+        id="vec_id",
+        space="xxhash64(label, size(embedding))",
+        vector="CAST(embedding AS ARRAY<DOUBLE>)",
+    )
+    divided = "zip_with({0}, array_repeat({1}, size({0})), (x, divisor) -> x / divisor)"
+    # Scaled to a greatest component of 1 first, the squares can neither overflow nor vanish.
+    scaled = divided.format("vector", "greatest(array_max(vector), -array_min(vector))")
+    unit = divided.format("scaled", f"sqrt({dot('scaled', 'scaled')})")
+    return extend(comparable, scaled=scaled, unit=unit).select("id", "space", "unit")
+
+
+def _decoded(
+    filters: CapFilters, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each unit vector in bytes, with the filters that it passes as seen from its origin."""
     step = max(1, _NUMBERS_AT_ONCE // (filters.blocks * filters.block_width))
     for batch in batches:
-        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        lengths = pc.list_value_length(batch["unit"]).to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(pa.array(lengths == length))
             for part in (alike.slice(start, step) for start in range(0, len(alike), step)):
-                vectors = part["vector"].flatten().to_numpy().reshape(len(part), length)
-                units = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
+                units = part["unit"].flatten().to_numpy().reshape(-1, length)
+                origins = part["origin"].flatten().to_numpy().reshape(-1, length)
+                directions, cosines = seen_from(origins, units, threshold)
+                codes = filters.codes_for(cosines, tuned_for=threshold)
                 yield pa.record_batch(
                     {
                         "id": part["id"],
                         "space": part["space"],
                         "item": [unit.tobytes() for unit in units.astype("<f8")],
-                        "filters": _passed_filters(filters, units),
+                        "filters": _passed_filters(filters, directions, codes),
                     }
                 )
 
 
-def _passed_filters(filters: CapFilters, units: np.ndarray) -> pa.Array:
-    by_code = [filters.decode(units, code) for code in range(filters.codes)]
-    rows = np.concatenate([rows for rows, _ in by_code])
-    numbers = [found * filters.codes + code for code, (_, found) in enumerate(by_code)]
+def _passed_filters(filters: CapFilters, units: np.ndarray, codes: np.ndarray) -> pa.Array:
+    """For each vector, the numbers of the filters that it passes in its first so many codes."""
+    rows, numbers = [], []
+    for code in range(codes.max()):
+        wanting = np.flatnonzero(codes > code)
+        passing, directions = filters.decode(units[wanting], code)
+        rows.append(wanting[passing])
+        numbers.append(directions + code * filters.book_words**filters.blocks)
+    rows = np.concatenate(rows)
     order = np.argsort(rows, kind="stable")
     offsets = np.searchsorted(rows[order], np.arange(len(units) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(numbers)[order])
