@@ -90,6 +90,7 @@ def test_a_common_direction_costs_neither_recall_nor_many_comparisons(
 
 def test_links_within_crowds_are_counted_once_each(spark, monkeypatch):
     monkeypatch.setattr(bundles, "TILE_ITEMS", 50)
+    monkeypatch.setattr(bundles, "LOOSE_TILES", 1)
     random = np.random.default_rng(3)
     centre = np.repeat(units(random.standard_normal((1, 16))), 300, axis=0)
     crowds = [turned(centre, cosine, random) for cosine in (1, 0.999, random.uniform(0.9, 1, 300))]

@@ -59,6 +59,7 @@ def test_short_blank_long_and_borderline_texts(spark):
 @pytest.mark.parametrize("count_links", [False, True])
 def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, count_links):
     monkeypatch.setattr(bundles, "TILE_ITEMS", 24)
+    monkeypatch.setattr(bundles, "LOOSE_TILES", 1)
     dice, footer, original = random.Random(5), prose(30, 1), prose(90, 2)
     texts = [original] * 150 + [edited(original, dice.randint(0, 6), dice) for _ in range(250)]
     texts += [edited(original[:75] + prose(15, 3), dice.randint(1, 3), dice) for _ in range(100)]

@@ -26,7 +26,9 @@ from tierwise.sources.storage import materialize
 CROWD = 16
 TILE_ITEMS = 256
 TILE_BYTES = 4 * 1024 * 1024
-# How often loose items may look for a new centre. Whatever stays loose is compared in tiles.
+# While a loose bundle would fill more than so many tiles, loose items look for a new centre, a few
+# times at most. Whatever stays loose is compared in tiles.
+LOOSE_TILES = 4
 GATHERINGS = 4
 
 # For two lists of encoded items, the boolean matrix of the pairs that are similar.
@@ -57,8 +59,8 @@ def gather_bundles(items: DataFrame, crowded: DataFrame, is_close: PairTest) ->
     for gatherings_left in reversed(range(GATHERINGS)):
         around = materialize(_around_centres(items, waiting, is_close))
         loose = around.where("NOT tight")
-        oversized = aggregate(loose, "centre", members="count(1)").where(f"members > {TILE_ITEMS}")
-        if not gatherings_left or oversized.isEmpty():
+        sizes = aggregate(loose, "centre", tiles=f"count(1) / {TILE_ITEMS}")
+        if not gatherings_left or sizes.where(f"tiles > {LOOSE_TILES}").isEmpty():
             placed.append(around)
             break
         placed.append(around.where("tight"))

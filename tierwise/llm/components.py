@@ -16,14 +16,15 @@ from tierwise.sources.storage import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the least id reachable over the edges (``id``, ``other``).
 
-    An id that is the least of its component, or is on no edge, gets no row.
+    An id that is the least of its component, or is on no edge, gets no row. The edges are read
+    several times, so they should be a stored table.
     """
     downward = project(edges, child="greatest(id, other)", parent="least(id, other)")
-    edges = materialize(downward.where("child > parent").distinct())
-    steps = cycle((_large_star, _small_star))
-    while not _are_stars(edges):
-        edges = materialize(next(steps)(edges).distinct())
-    return project(edges, id="child", component_id="parent")
+    edges = downward.where("child > parent")
+    for step in cycle((_large_star, _small_star)):
+        edges = materialize(step(edges).distinct())
+        if _are_stars(edges):
+            return project(edges, id="child", component_id="parent")
 
 
 def group_summary(edges: DataFrame) -> DataFrame:

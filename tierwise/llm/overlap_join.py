@@ -33,7 +33,6 @@ def overlapping_pairs(postings: DataFrame, overlap: int, boundary: int | None =
 
 def measured(postings: DataFrame, overlap: int) -> DataFrame:
     """The postings that can matter, with their token's ``list_length`` and their set's ``size``."""
-    postings = materialize(postings)
     listed = with_group_figures(postings, ["token"], "holder", list_length=("sum", "1"))
     shared = materialize(listed.where("list_length > 1"))
     sized = with_group_figures(shared, ["holder"], "token", size=("sum", "1"))
