@@ -43,7 +43,7 @@ MAX_BUCKETS_PER_HOP = 16_384
 MAX_HOT_SHINGLES = 1 << 20
 
 _LONG = pa.int64()
-_SURVEY = pa.schema(
+_TALLIES = pa.schema(
     {"id": _LONG, "size": _LONG, "fingerprint": pa.binary(), "shingle": _LONG, "holders": _LONG}
 )
 _BLOCKS = pa.schema({"bucket": pa.int32(), "bytes": _LONG, "block": pa.binary()})
@@ -110,16 +110,16 @@ class _Route(NamedTuple):
 
 
 class ShingleIndex:
-    """The shingles of texts with unique ids. Making the index surveys the texts in one pass."""
+    """The shingles of texts with unique ids. Making the index tallies the texts in one pass."""
 
     def __init__(self, texts: DataFrame, width: int):
         self._texts, self._width = texts, width
 
-        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, owners, shingles in _shingled(batches, width):
-                yield from _surveyed(ids, owners, shingles)
+                yield from _tallied(ids, owners, shingles)
 
-        found = materialize(texts.mapInArrow(survey, from_arrow_schema(_SURVEY)))
+        found = materialize(texts.mapInArrow(tally, from_arrow_schema(_TALLIES)))
         #: Per document: ``id``, the ``size`` of its set, and a ``fingerprint`` of the set.
         self.documents = found.where("id IS NOT NULL").select("id", "size", "fingerprint")
 
@@ -215,20 +215,18 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
             yield ids, owners[distinct], shingles[distinct]
 
 
-def _surveyed(
-    ids: np.ndarray, owners: np.ndarray, shingles: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _tallied(ids: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that repeats among them."""
     sizes = np.bincount(owners, minlength=len(ids))
     bounds = pairwise([0, *np.cumsum(sizes).tolist()])
     fingerprints = [xxh3_128_digest(shingles[start:stop]) for start, stop in bounds]
     nothing = pa.nulls(len(ids))
-    yield pa.record_batch([ids, sizes, fingerprints, nothing, nothing], schema=_SURVEY)
+    yield pa.record_batch([ids, sizes, fingerprints, nothing, nothing], schema=_TALLIES)
 
     distinct, holders = np.unique(shingles, return_counts=True)
     repeated = [distinct[holders > 1], holders[holders > 1]]
     nothing = pa.nulls(len(repeated[0]))
-    yield pa.record_batch([nothing, nothing, nothing, *repeated], schema=_SURVEY)
+    yield pa.record_batch([nothing, nothing, nothing, *repeated], schema=_TALLIES)
 
 
 def _dealt(bucket: np.ndarray, ids: np.ndarray, *columns: np.ndarray) -> pa.Table:
