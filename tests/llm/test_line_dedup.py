@@ -69,6 +69,15 @@ def test_runs_outlive_their_writer_and_take_each_batch_once(spark, tmp_path):
         LineRuns(spark, str(tmp_path), min_docs=2)
 
 
+@pytest.mark.parametrize(("fan_in", "stored_entries"), [(3, 1), (4, 3)], ids=["merged", "apart"])
+def test_sightings_in_several_runs_add_up(spark, tmp_path, fan_in, stored_entries):
+    runs = LineRuns(spark, str(tmp_path), fan_in=fan_in)
+    for batch in range(3):
+        runs.add(batch, line_hashes(documents(spark, {batch: NOTICE})))
+    assert [row.keeper for row in runs.repeated().collect()] == [2]
+    assert spark.read.parquet(*runs.repeated().inputFiles()).count() == stored_entries
+
+
 def test_a_batch_merge_anti_joins_the_runs_without_shuffling_them(spark, tmp_path, capsys):
     runs = LineRuns(spark, str(tmp_path))
     runs.add(0, line_hashes(documents(spark, dict.fromkeys((7, 8, 9), NOTICE))))

@@ -1,65 +1,30 @@
 """What a growing corpus knows about its lines, as levelled sorted runs of their hashes.
 
-A run is a Parquet table, bucketed and sorted by the hash, that counts the documents holding a line
-and names the greatest of them. Runs are never changed. A batch of documents adds one of level 0,
-and whenever ``fan_in`` runs share a level they merge into one of the next. A batch thus meets a
-logarithmic number of runs, and since all are bucketed alike, no run is ever shuffled.
-
-A run counts once Spark has committed it, so a failure at any point leaves a consistent state. One
-writer may work at a time. Runs that a merge has replaced stay in the folder and may be expired.
+An entry counts the documents that hold a line and names the greatest of them. Each new batch is
+merge-anti-joined with the runs (``sorted_runs``), and adds what is left as a run of its own.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import literal
-from tierwise.llm.skew import shuffle_partitions
-from tierwise.operators.frames import aggregate, union
-from tierwise.sources.storage import finished_children
-
-_COLUMNS = "line_hash BINARY, docs BIGINT, keeper BIGINT"
-
+from tierwise.llm.sorted_runs import Layout, SortedRuns
+from tierwise.operators.frames import aggregate
 
-class Run(NamedTuple):
-    """The run of the batches ``first`` to ``last``. Its folder is named after these numbers.
+_LAYOUT = Layout(
+    key="line_hash",
+    values="docs BIGINT, keeper BIGINT",
+    combined={"docs": "sum(docs)", "keeper": "max(keeper)"},
+)
 
-    ``attempt`` is random, so that a second try never has to clear away what the first one left.
-    """
 
-    first: int
-    last: int
-    level: int
-    buckets: int
-    min_docs: int
-    attempt: int
-
-
-class LineRuns:
+class LineRuns(SortedRuns):
     """The runs in a folder. A line is *repeated* once ``min_docs`` documents hold it."""
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = 3, fan_in: int = 4):
-        if fan_in < 2:
-            raise ValueError(f"A merge needs at least two runs, not {fan_in}")
-        self._spark, self._folder, self._min_docs, self._fan_in = spark, folder, min_docs, fan_in
-        stored = (Run(*map(int, name.split("-"))) for name in finished_children(spark, folder))
-        #: The runs that no merge has replaced, oldest first.
-        self.live: list[Run] = []
-        for run in sorted(stored, key=lambda run: (run.first, -run.last)):
-            if run.first == self.batches:
-                self.live.append(run)
-        if any(run.min_docs != min_docs for run in self.live):
+        super().__init__(spark, folder, _LAYOUT, fan_in, setting=min_docs)
+        if any(run.setting != min_docs for run in self.live):
             raise ValueError(f"The runs in {folder} were not made for min_docs={min_docs}")
-        self._buckets = self.live[0].buckets if self.live else shuffle_partitions(spark)
-
-    @property
-    def batches(self) -> int:
-        """How many batches have been added, which is also the number of the next."""
-        return self.live[-1].last + 1 if self.live else 0
+        self._is_repeated = f"docs >= {min_docs}"
 
     def add(self, batch: int, lines: DataFrame) -> None:
         """Add the ``line_hash`` and ``doc_id`` rows of documents that no earlier batch held.
@@ -69,15 +34,15 @@ class LineRuns:
         if batch > self.batches:
             raise ValueError(f"Batch {self.batches} must be added before batch {batch}")
         if batch == self.batches:
-            self.live.append(self._write(self.news(lines), batch, batch, level=0))
-        self._compact()
+            self.append(self.news(lines))
+        self.compact()
 
     def news(self, lines: DataFrame) -> DataFrame:
         """A batch's entries, without those that a run has as repeated with a greater keeper."""
         entries = aggregate(lines, "line_hash", docs="count(DISTINCT doc_id)", keeper="max(doc_id)")
-        entries = entries.repartition(self._buckets, "line_hash")
+        entries = self.aligned(entries)
         for run in self.live:
-            settled = self._read(run).where(f"docs >= {self._min_docs}")
+            settled = self.read(run).where(self._is_repeated)
             settled = settled.selectExpr("line_hash AS known_hash", "keeper AS known_keeper")
             is_known = F.expr("line_hash = known_hash AND keeper <= known_keeper")
             entries = entries.join(settled.hint("merge"), is_known, "anti")
@@ -85,46 +50,4 @@ class LineRuns:
 
     def repeated(self) -> DataFrame:
         """``line_hash`` of each repeated line, and ``keeper``, the greatest id that holds it."""
-        if not self.live:
-            return self._spark.range(0).selectExpr("binary('') AS line_hash", "id AS keeper")
-        return self._merged(self.live).where(f"docs >= {self._min_docs}").drop("docs")
-
-    def _compact(self) -> None:
-        while len(newest := self.live[-self._fan_in :]) == self._fan_in:
-            if newest[0].level != newest[-1].level:
-                break
-            level = newest[0].level + 1
-            merged = self._write(self._merged(newest), newest[0].first, newest[-1].last, level)
-            self.live[-self._fan_in :] = [merged]
-
-    def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = union(map(self._read, runs))
-        return aggregate(entries, "line_hash", docs="sum(docs)", keeper="max(keeper)")
-
-    def _path(self, run: Run) -> str:
-        return f"{self._folder}/{'-'.join(map(str, run))}"
-
-    def _write(self, entries: DataFrame, first: int, last: int, level: int) -> Run:
-        run = Run(first, last, level, self._buckets, self._min_docs, uuid4().node)
-        writer = entries.write.bucketBy(run.buckets, "line_hash").sortBy("line_hash")
-        with self._table_name() as table:
-            writer.saveAsTable(table, "parquet", path=self._path(run))
-        return run
-
-    def _read(self, run: Run) -> DataFrame:
-        with self._table_name() as table:
-            self._spark.sql(
-                f"""CREATE TABLE {table} ({_COLUMNS}) USING parquet
-                    CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS
-                    LOCATION {literal(self._path(run))}"""
-            )
-            return self._spark.table(table)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping the entry leaves the files."""
-        table = f"line_run_{uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return self.combined(self.entries()).where(self._is_repeated).drop("docs")
