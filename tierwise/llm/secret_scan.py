@@ -4,6 +4,9 @@ Each text is addressed by its SHA-256, as a *blob*. A ledger records the finding
 blob and a rule version that was ever scanned, clean ones included. A scan reads only the pairs that
 the ledger lacks: new texts under all rules, and old texts under new or changed rules. The findings
 are then joined back to all paths that hold the blob. The ledger has offsets only, never a secret.
+
+It is bucketed by blob and compacted as it grows (``sorted_runs``), so a scan shuffles what it was
+given and never the ledger.
 """
 
 import re
@@ -11,7 +14,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import pairwise
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,12 +23,18 @@ from xxhash import xxh3_64_hexdigest
 from tierwise.functions.literals import array, literal
 from tierwise.llm.corpus import keeps_only_its_result
 from tierwise.llm.skew import lookup
+from tierwise.llm.sorted_runs import Layout, SortedRuns
 from tierwise.llm.workers import prepare_workers
-from tierwise.operators.frames import aggregate, project, table_of
-from tierwise.sources.storage import finished_children, materialize, scratch_folder
-
-_LEDGER = """blob binary, rules array<string>,
-    findings array<struct<start: bigint, end: bigint, kind: string, rule: string>>"""
+from tierwise.operators.frames import aggregate, project
+from tierwise.sources.storage import materialize, scratch_folder
+
+_LEDGER = Layout(
+    key="blob",
+    values="""rules array<string>,
+        findings array<struct<start: bigint, end: bigint, kind: string, rule: string>>""",
+    # Sets and not lists, since a row that is repeated across tasks is scanned by each.
+    combined={name: f"flatten(collect_set({name}))" for name in ("rules", "findings")},
+)
 _FINDINGS = pa.list_(
     pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "rule": pa.string()})
 )
@@ -89,52 +97,46 @@ def find_secrets(
 
     ``path`` names the columns that tell where a ``text`` is, such as repository, file and commit.
     Findings are structs of start, end (exclusive, in code points) and kind, ordered by start and
-    then as the rules are. Without ``ledger_dir``, nothing is kept for the next scan.
+    then as the rules are. Without ``ledger_dir``, nothing is kept for the next scan; with it, one
+    scan may run at a time.
 
     A null text is the empty one, and texts of any length are scanned whole. Every row gets a result
     row, also with a null or repeated path. Other columns are ignored; no rows give no rows.
     """
     spark = versions.sparkSession
     prepare_workers(spark)
-    ledger_dir = ledger_dir or scratch_folder(spark)
+    ledger = SortedRuns(spark, ledger_dir or scratch_folder(spark), _LEDGER)
     texts = project(versions, path=f"struct({', '.join(path)})", text="coalesce(text, '')")
     texts = project(texts, "*", place="xxhash64(path)", blob="unhex(sha2(text, 256))")
     paths = materialize(texts.drop("text"))
 
     current = f"CAST({array(literal(rule.version) for rule in rules)} AS ARRAY<STRING>)"
-    blobs = aggregate(paths, "blob", place="min(place)")
-    seen = _by_blob(read_ledger(spark, ledger_dir))
+    blobs = ledger.aligned(aggregate(paths, "blob", place="min(place)"))
+    seen = ledger.combined(ledger.entries())
     due = f"array_except({current}, coalesce(rules, array()))"
     unseen = project(blobs.join(seen, "blob", "left"), "blob", "place", rules=due)
     unseen = materialize(unseen.where("size(rules) > 0"))
     if not unseen.isEmpty():
         # One path of each blob gives the text, so the copies of a blob never meet in a task.
         fetched = texts.join(unseen, ["blob", "place"]).sortWithinPartitions("blob", "place")
-        scanned = fetched.select("blob", "rules", "text").mapInArrow(partial(_scan, rules), _LEDGER)
-        scanned.write.parquet(f"{ledger_dir}/scan-{uuid4().hex}")
+        fetched = fetched.select("blob", "rules", "text")
+        scanned = fetched.mapInArrow(partial(_scan, rules), _LEDGER.columns)
+        ledger.append(ledger.combined(ledger.aligned(scanned)))
+    ledger.compact()
 
     ranked = f"""transform(
         filter(findings, it -> array_contains({current}, it.rule)),
         it -> struct(it.start, array_position({current}, it.rule), it.end, it.kind))"""
     findings = f"transform(array_sort({ranked}), it -> struct(it.start, it.end, it.kind))"
-    dirty = _by_blob(read_ledger(spark, ledger_dir).where("size(findings) > 0"))
+    dirty = ledger.combined(ledger.entries().where("size(findings) > 0"))
     found = lookup(paths, project(dirty, "blob", findings=findings), ["blob"], "place", "left")
     return project(found, "path", "blob", findings="coalesce(findings, array())")
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """A row per finished scan and blob: the versions of the ``rules`` run, and their findings.
-
-    The ledger takes one writer at a time.
-    """
-    scans = [f"{ledger_dir}/{name}" for name in finished_children(spark, ledger_dir)]
-    return spark.read.schema(_LEDGER).parquet(*scans) if scans else table_of(spark, [], _LEDGER)
-
-
-def _by_blob(ledger: DataFrame) -> DataFrame:
-    """Sets and not lists, since a row that is repeated across tasks is scanned by each."""
-    merged = {name: f"flatten(collect_set({name}))" for name in ("rules", "findings")}
-    return aggregate(ledger, "blob", **merged)
+    """A row per blob ever scanned: the versions of the ``rules`` run, and their ``findings``."""
+    ledger = SortedRuns(spark, ledger_dir, _LEDGER)
+    return ledger.combined(ledger.entries())
 
 
 def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
