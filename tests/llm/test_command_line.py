@@ -1,8 +1,105 @@
-"""The corpus queries' command line."""
+"""The corpus jobs, run from the command line. Insults, addresses and credentials are made up."""
 
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
+from tests.comparing import file_stamps
+from tests.llm.corpora import documents, prose, stored
 from tierwise.llm.__main__ import main
+from tierwise.llm.corpus import read_table, vocabulary_file
+from tierwise.llm.queries import TOKENIZER
+
+NOTICE = "All rights in this page are reserved"
+
+
+@pytest.fixture
+def folder_of(spark, tmp_path_factory):
+    def write(texts):
+        folder = tmp_path_factory.mktemp("corpus")
+        docs = documents(spark, texts).selectExpr(
+            "*", "'aa' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+        )
+        docs.write.parquet(str(folder / "documents.parquet"))
+        return str(folder)
+
+    return write
+
+
+@pytest.fixture
+def run(tmp_path_factory):
+    def command(name, data, *options):
+        output = str(tmp_path_factory.mktemp(name))
+        main([name, "--data", data, "--output", output, *map(str, options)])
+        return output
+
+    return command
 
 
 def test_a_result_is_written_under_its_name(spark, sample_corpus, sample_texts, tmp_path):
-    main(["exact-duplicates", "--data", sample_corpus, "--output", str(tmp_path)])
+    arguments = ["exact-duplicates", "--data", sample_corpus, "--output", str(tmp_path)]
+    main(arguments)
+    with pytest.raises(SystemExit):
+        main(arguments)
     assert spark.read.parquet(str(tmp_path / "exact_duplicates")).count() == len(sample_texts)
+
+
+def test_the_output_of_one_job_is_the_input_of_the_next(spark, folder_of, run):
+    text = " ".join(prose(60, 1))
+    texts = {1: text, 2: text, 3: f"{text} more", 4: "404", 5: None}
+    first = folder = folder_of(texts | {doc: f"{NOTICE}\nno {doc} here" for doc in (6, 7, 8)})
+    for name in ("filter-languages", "dedup-exact", "dedup-lines", "dedup-near"):
+        folder = run(name, folder)
+    mixed = read_table(spark, run("mix-sources", folder, "--budget", 2), "documents")
+
+    kept = [(1, text), (6, "no 6 here"), (7, "no 7 here"), (8, f"{NOTICE}\nno 8 here")]
+    assert sorted(mixed.select("doc_id", "text").collect()) == sorted(kept * 2)
+    assert mixed.dtypes == read_table(spark, first, "documents").dtypes
+    assert mixed.where("n_chars != length(text)").isEmpty()
+
+
+def test_a_delivery_loses_the_lines_that_earlier_ones_held(spark, folder_of, run, tmp_path):
+    def deliver(number, *ids):
+        data = folder_of(dict.fromkeys(ids, f"news\n{NOTICE}"))
+        output = run("dedup-delivered-lines", data, "--state", tmp_path, "--delivery", number)
+        return stored(spark, output, "text")
+
+    assert deliver(0, 8, 9) == deliver(0, 8, 9) == dict.fromkeys((8, 9), f"news\n{NOTICE}")
+    assert deliver(1, 1) == {1: "news"}
+
+
+def test_toxic_documents_go_and_the_others_stay_as_they_are(spark, folder_of, run):
+    labelled = folder_of({n: " ".join(prose(10, n) + ["grox"] * (n % 4 == 0)) for n in range(400)})
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    labels.write.parquet(f"{labelled}/labels.parquet")
+    data = folder_of({1: "kalo grox", 2: "kalo mine", 3: None})
+    kept = read_table(spark, run("filter-toxic", data, "--labelled", labelled), "documents")
+    assert sorted(kept.collect()) == sorted(read_table(spark, data, "documents").collect())[1:]
+
+
+def test_personal_data_and_secrets_are_redacted_together(spark, folder_of, run):
+    texts = {1: "é mail someone@example.org, token=0123456789abcdef01 ok", 2: "clean", 3: None}
+    output = run("redact-documents", folder_of(texts))
+    assert stored(spark, output, "text") == texts | {1: "é mail [EMAIL], [ASSIGN] ok"}
+    assert stored(spark, output, "n_chars") == {1: 27, 2: 5, 3: None}
+
+
+def test_a_second_scan_answers_from_the_ledger(spark, folder_of, run, tmp_path):
+    run("scan-secrets", folder_of({1: "0123456789abcdef", 2: "clean"}), "--state", tmp_path)
+    before = file_stamps(tmp_path)
+    output = run("scan-secrets", folder_of({3: "0123456789abcdef"}), "--state", tmp_path)
+    assert read_table(spark, output, "secrets").collect() == [(3, 0, 16, "hex")]
+    assert file_stamps(tmp_path) == before
+
+
+def test_sequences_hold_the_tokens_of_every_document(spark, folder_of, run):
+    texts = {doc: " ".join(prose(doc, doc)) for doc in range(12)}
+    output = run("write-sequences", folder_of(texts), "--tokens", 64)
+    pieces = []
+    for sequence in read_table(spark, output, "sequences").collect():
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= 64
+        pieces += [piece.tolist() for piece in np.split(ids, sequence.offsets[1:])]
+    encode = Tokenizer.from_file(vocabulary_file(TOKENIZER)).encode
+    expected = [[*encode(text, add_special_tokens=False).ids, 0] for text in texts.values()]
+    assert sorted(pieces) == sorted(expected)

@@ -1,13 +1,24 @@
-"""Run a corpus query over a data folder and write its result as a new table <output>/<query>."""
+"""Run a corpus job or report over a data folder, and write its result as a new table."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
-from tierwise.llm import queries
+from tierwise.llm import jobs, queries
 from tierwise.session import start_session
-from tierwise.sources.storage import scratch_scope
+from tierwise.sources.storage import exists, scratch_scope
 
-QUERIES = (
+_CLEANING = (
+    jobs.filter_languages,
+    jobs.filter_toxic,
+    jobs.dedup_lines,
+    jobs.dedup_delivered_lines,
+    jobs.dedup_exact,
+    jobs.dedup_near,
+    jobs.redact_documents,
+    jobs.mix_sources,
+)
+_REPORTS = (
     queries.repeated_lines,
     queries.secret_findings,
     queries.exact_duplicates,
@@ -19,23 +30,49 @@ QUERIES = (
     queries.embedding_duplicates,
     queries.toxicity_scores,
 )
+# The name of each command's table in the output folder.
+TABLES = {
+    **dict.fromkeys(_CLEANING, "documents.parquet"),
+    jobs.scan_secrets: "secrets.parquet",
+    jobs.write_sequences: "sequences.parquet",
+    **{report: report.__name__ for report in _REPORTS},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the query that the arguments name."""
+    """Run the command that the arguments name. An existing table is never replaced."""
     parser = argparse.ArgumentParser(prog="python -m tierwise.llm", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in QUERIES:
-        command = commands.add_parser(query.__name__.replace("_", "-"), help=query.__doc__)
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=True, help="folder to write to")
-        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        command.set_defaults(query=query)
-    given = parser.parse_args(argv)
-
-    spark = start_session(given.local)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job in TABLES:
+        name, purpose = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, job)
+    options = vars(parser.parse_args(argv))
+
+    job, spark = options.pop("job"), start_session(options.pop("local"))
+    table = f"{options.pop('output')}/{TABLES[job]}"
+    if exists(spark, table):
+        parser.error(f"{table} exists already")
     with scratch_scope(spark):
-        given.query(spark, given.data).write.parquet(f"{given.output}/{given.query.__name__}")
+        job(spark, **options).write.parquet(table)
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """An option for each parameter after the session; those without a default are required."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        required = parameter.default is parameter.empty
+        command.add_argument(
+            "--" + parameter.name.removesuffix("_dir").replace("_", "-"),
+            dest=parameter.name,
+            type=parameter.annotation,
+            required=required,
+            default=parameter.default,
+            help=None if required else "default: %(default)s",
+        )
+    command.add_argument("--output", required=True, help=f"folder to write {TABLES[job]} to")
+    command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    command.set_defaults(job=job)
 
 
 if __name__ == "__main__":

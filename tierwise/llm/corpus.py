@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.operators.frames import aggregate, project
 from tierwise.sources.storage import scratch_folder, scratch_scope
@@ -57,6 +58,13 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return whole.join(decisions.hint("merge"), "doc_id", how)
 
 
+def with_fresh_lengths(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, if the documents have it, up to date with their edited ``text``."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def keeps_only_its_result[Operator: Callable](operator: Operator) -> Operator:
     """Write the operator's result to shared storage, and free the scratch tables behind it."""
 

@@ -62,9 +62,11 @@ def line_hashes(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     return project(long_enough, "doc_id", "place", line_hash=f"unhex(left(sha2({key}, 256), 32))")
 
 
-def without_repeated_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, lines: DataFrame, runs: LineRuns, with_counts: bool = True
+) -> DataFrame:
     """As :func:`drop_repeated_lines`, for the documents' ``lines`` and by what the runs know."""
-    return _without_places(docs, _repeats(lines, runs))
+    return _without_places(docs, _repeats(lines, runs), with_counts)
 
 
 @keeps_only_its_result
@@ -82,7 +84,7 @@ def _repeats(lines: DataFrame, runs: LineRuns) -> DataFrame:
     return aggregate(repeated.where("doc_id != keeper"), "doc_id", places="collect_list(place)")
 
 
-def _without_places(docs: DataFrame, places: DataFrame, with_counts: bool = True) -> DataFrame:
+def _without_places(docs: DataFrame, places: DataFrame, with_counts: bool) -> DataFrame:
     whole = with_decisions(docs, places, "left")
     split = extend(whole, lines=f"split(coalesce(row.text, ''), {_NEWLINE})")
     kept = "transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place])"

@@ -116,11 +116,15 @@ def language_model(docs: DataFrame) -> LanguageModel:
     return fit_language_model(training, vocabulary_file(LANGUAGE_VOCABULARY))
 
 
+def document_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The documents' token ids, cut into pieces that fit a sequence."""
+    return token_pieces(docs, vocabulary_file(TOKENIZER), capacity, END_OF_DOCUMENT, by_word=True)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The documents' pieces, with a CRC-32 for their token ids, placed in sequences."""
-    tokenizer = vocabulary_file(TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack_pieces(extend(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
+    pieces = extend(document_pieces(docs), ids_crc32="crc32(ids)")
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

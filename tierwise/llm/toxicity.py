@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.corpus import one_row_per_id
@@ -102,13 +102,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whole. Every row gets its own score, also with a null or repeated id. Other columns pass
     through, but an earlier ``score`` is replaced. No rows give no rows.
     """
-    prepare_workers(docs.sparkSession)
+    return docs.withColumn("score", _toxicity(docs.sparkSession, model))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows, unchanged, that :func:`score_toxicity` puts below the ``threshold``."""
+    return docs.where(_toxicity(docs.sparkSession, model) < threshold)
+
+
+def _toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
-    return docs.withColumn("score", toxicity("text"))
+    return toxicity("text")
 
 
 def _present_terms(
