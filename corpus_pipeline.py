@@ -10,9 +10,8 @@ length count whole, ties go by id, and no documents give an empty plan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierwise.llm.corpus import read_table
+from tierwise.llm.corpus import read_table, with_fresh_lengths
 from tierwise.llm.jaccard_join import drop_near_duplicates
 from tierwise.llm.language_id import keep_identified
 from tierwise.llm.line_dedup import drop_repeated_lines
@@ -34,10 +33,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and bring ``n_chars`` up to date."""
-    cleaned = drop_repeated_lines(docs, with_counts=False)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return with_fresh_lengths(drop_repeated_lines(docs, with_counts=False))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
