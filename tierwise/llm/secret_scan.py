@@ -75,10 +75,13 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# All up to the closing line or, in a key that was cut off, the lines of Base64.
+_KEY_BODY = rf"(?:[^-]*(?:-[^-]+)*-----END {_KEY_LABEL}|(?:\s+[A-Za-z0-9+/=]{{32,}})*)"
 # Further credentials with a published format.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY( BLOCK)?-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}{_KEY_BODY}"),
     Rule("jwt", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
     Rule("url_password", r"://[\w.%+-]+:[\w.%+!$*~=-]+@"),
