@@ -10,6 +10,7 @@ from tierwise.llm.cap_filters import CapFilters
 from tierwise.llm.corpus import read_table
 from tierwise.llm.embedding_dedup import embedding_groups
 from tierwise.llm.queries import embedding_duplicates
+from tierwise.llm.recentring import views
 
 
 def groups_of(spark, rows, **settings):
@@ -71,7 +72,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, dimensio
     assert all(found[pair] == (0, pair) for pair in range(500, 1000))
 
 
-@pytest.mark.parametrize("common_cosine", [0.3, 0.6])
+@pytest.mark.parametrize("common_cosine", [0.3, 0.6, 0.75])
 def test_a_common_direction_costs_neither_recall_nor_many_comparisons(
     spark, monkeypatch, common_cosine
 ):
@@ -88,6 +89,31 @@ def test_a_common_direction_costs_neither_recall_nor_many_comparisons(
     assert comparisons[0] < 0.03 * 3500**2 / 2
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.93, 0.999])
+@pytest.mark.parametrize("shift", [0, 0.5, 0.9])
+def test_some_view_shows_every_linked_pair_within_the_bounds_of_both(threshold, shift):
+    random = np.random.default_rng(2)
+    ones = units(random.standard_normal((20_000, 3)))
+    vectors = np.concatenate([ones, turned(ones, threshold, random)])
+    covered = np.zeros(len(ones), bool)
+    for view in views(np.tile([shift, 0, 0], (len(vectors), 1)), vectors, threshold):
+        directions, bounds = np.zeros_like(vectors), np.full(len(vectors), np.inf)
+        directions[view.rows], bounds[view.rows] = view.directions, view.cosines
+        cosines = np.multiply(*np.split(directions, 2)).sum(axis=1)
+        covered |= cosines >= np.maximum(*np.split(bounds, 2)) - 1e-9
+    assert covered.all()
+
+
+def test_vectors_right_above_a_far_origin_find_each_other(spark):
+    random = np.random.default_rng(6)
+    leanings = np.concatenate([np.full(3000, 0.84), random.uniform(0.97, 0.99, 60)])
+    vectors = turned(np.full((len(leanings), 64), 1 / 8), leanings, random)
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found, expected = groups_of(spark, rows), brute_force.cosine_groups(rows[3000:])
+    links = [sum(groups[number][0] for number in expected) for groups in (found, expected)]
+    assert links[0] >= 0.98 * links[1] > 1000
+
+
 def test_links_within_crowds_are_counted_once_each(spark, monkeypatch):
     monkeypatch.setattr(bundles, "TILE_ITEMS", 50)
     monkeypatch.setattr(bundles, "LOOSE_TILES", 1)

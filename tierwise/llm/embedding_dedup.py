@@ -20,7 +20,7 @@ from tierwise.llm.bundles import CROWD, compare_bundles, gather_bundles
 from tierwise.llm.cap_filters import CapFilters
 from tierwise.llm.components import group_summary
 from tierwise.llm.corpus import keeps_only_its_result, one_row_per_id
-from tierwise.llm.recentring import dot, seen_from, with_origins
+from tierwise.llm.recentring import dot, views, with_origins
 from tierwise.llm.skew import lookup
 from tierwise.llm.workers import prepare_workers
 from tierwise.operators.frames import aggregate, extend, project, union
@@ -106,26 +106,28 @@ def _decoded(
             for part in (alike.slice(start, step) for start in range(0, len(alike), step)):
                 units = part["unit"].flatten().to_numpy().reshape(-1, length)
                 origins = part["origin"].flatten().to_numpy().reshape(-1, length)
-                directions, cosines = seen_from(origins, units, threshold)
-                codes = filters.codes_for(cosines, tuned_for=threshold)
                 yield pa.record_batch(
                     {
                         "id": part["id"],
                         "space": part["space"],
                         "item": [unit.tobytes() for unit in units.astype("<f8")],
-                        "filters": _passed_filters(filters, directions, codes),
+                        "filters": _passed_filters(filters, origins, units, threshold),
                     }
                 )
 
 
-def _passed_filters(filters: CapFilters, units: np.ndarray, codes: np.ndarray) -> pa.Array:
-    """For each vector, the numbers of the filters that it passes in its first so many codes."""
+def _passed_filters(
+    filters: CapFilters, origins: np.ndarray, units: np.ndarray, threshold: float
+) -> pa.Array:
+    """For each vector, the numbers of the filters that it passes; odd ones in the second view."""
     rows, numbers = [], []
-    for code in range(codes.max()):
-        wanting = np.flatnonzero(codes > code)
-        passing, directions = filters.decode(units[wanting], code)
-        rows.append(wanting[passing])
-        numbers.append(directions + code * filters.book_words**filters.blocks)
+    for parity, view in enumerate(views(origins, units, threshold)):
+        codes = filters.codes_for(view.cosines, tuned_for=threshold)
+        for code in range(codes.max()):
+            wanting = np.flatnonzero(codes > code)
+            passing, directions = filters.decode(view.directions[wanting], code)
+            rows.append(view.rows[wanting[passing]])
+            numbers.append(2 * (directions + code * filters.book_words**filters.blocks) + parity)
     rows = np.concatenate(rows)
     order = np.argsort(rows, kind="stable")
     offsets = np.searchsorted(rows[order], np.arange(len(units) + 1))

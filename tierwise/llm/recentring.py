@@ -3,22 +3,36 @@
 Such vectors would all pass the few filters that point their way. Seen from an origin that is moved
 towards them, they lie all around it again. Close pairs are then further apart in angle, by an
 amount that is bounded for each vector, and so can be made up for with more filters.
+
+The few vectors right above a far origin have no useful bound there. They are seen a second time,
+from an origin that has moved less, and find each other in that view.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tierwise.functions.literals import double
 from tierwise.llm.skew import lookup
-from tierwise.operators.frames import aggregate, project
+from tierwise.operators.frames import aggregate, extend, project
 from tierwise.sources.storage import materialize
 
-# The origin never moves so far that a linked pair could be seen at a lower cosine than this.
+# Every linked pair is seen at this cosine or more in at least one view.
 LEAST_COSINE = 0.7
 # A space of so many vectors moves its origin half as far; a few vectors cannot crowd a filter.
 HALF_SHIFT_VECTORS = 256
+MAX_SHIFT = 0.9
+
+
+class View(NamedTuple):
+    """Some vectors' rows, their directions, and the least cosine at which to look for links."""
+
+    rows: np.ndarray
+    directions: np.ndarray
+    cosines: np.ndarray
 
 
 def dot(left: str, right: str) -> str:
@@ -31,7 +45,8 @@ def with_origins(units: DataFrame, threshold: float) -> DataFrame:
 
     It lies in the space's mean direction, as far out as three vectors in four reach. A large group
     of copies thus does not move it, which would only push all other vectors together. Nor does it
-    move in a space that is nearly all copies, which no origin could spread.
+    move in a space that is nearly all copies, which no origin could spread. It stops early if
+    more than one vector in twenty would need the second view.
     """
     parts = units.selectExpr("space", "posexplode(unit) AS (axis, x)")
     # Rounded, so that the order of a sum decides nothing.
@@ -40,11 +55,12 @@ def with_origins(units: DataFrame, threshold: float) -> DataFrame:
     means = project(means, "space", "mean", norm=f"greatest(sqrt({dot('mean', 'mean')}), 1e-9)")
     means = materialize(means)
 
-    reach = f"percentile_approx(round({dot('unit', 'mean')} / norm, 2), 0.25)"
-    furthest = double(min(1 - math.sqrt((1 - threshold) / (1 - LEAST_COSINE)), 0.9))
+    leaning = f"round({dot('unit', 'mean')} / norm, 2)"
+    reach = "percentile_approx(leaning, 0.25)"
+    furthest = _furthest_shift("(percentile_approx(leaning, 0.95) + 0.005)", threshold)
     trusted = f"count(1) / (count(1) + {HALF_SHIFT_VECTORS})"
     shifts = aggregate(
-        lookup(units, means, ["space"], spread_by="id"),
+        extend(lookup(units, means, ["space"], spread_by="id"), leaning=leaning),
         "space",
         shift=f"IF({reach} < {threshold}, greatest(least({reach} * {trusted}, {furthest}), 0), 0)",
     )
@@ -53,7 +69,37 @@ def with_origins(units: DataFrame, threshold: float) -> DataFrame:
     return lookup(units, origins, ["space"], spread_by="id")
 
 
-def seen_from(
+def views(origins: np.ndarray, units: np.ndarray, threshold: float) -> Iterator[View]:
+    """All vectors from their origin; then, from a safe one, those that lie too close to it.
+
+    The cosine of a pair is at least the greater of its two bounds, so the first view misses only
+    pairs of which both vectors are in the second.
+    """
+    floor = min(LEAST_COSINE, threshold)
+    directions, cosines = _seen_from(origins, units, threshold)
+    yield View(np.arange(len(units)), directions, np.maximum(cosines, floor))
+
+    shifts, safe = np.linalg.norm(origins, axis=1), _safe_shift(threshold)
+    close = np.flatnonzero((cosines < floor) & (shifts > safe))
+    if len(close):
+        drawn_back = origins[close] * (safe / shifts[close, None])
+        yield View(close, *_seen_from(drawn_back, units[close], threshold))
+
+
+def _safe_shift(threshold: float) -> float:
+    """How far the origin can move before any linked pair is seen below the least cosine."""
+    return min(max(1 - math.sqrt((1 - threshold) / (1 - LEAST_COSINE)), 0.0), MAX_SHIFT)
+
+
+def _furthest_shift(leaning: str, threshold: float) -> str:
+    """The same for the links of a vector that has this cosine with the mean direction."""
+    squared_distance = 2 * (1 - threshold) / (1 - LEAST_COSINE**2)
+    short_by = f"sqrt(greatest(pow({leaning}, 2) - 1 + {double(squared_distance)}, 0))"
+    safe = double(_safe_shift(threshold))
+    return f"least(greatest({leaning} - {short_by}, {safe}), {double(MAX_SHIFT)})"
+
+
+def _seen_from(
     origins: np.ndarray, units: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's direction from its origin, and the least cosine there to a linked vector."""
@@ -63,4 +109,8 @@ def seen_from(
     # A linked vector is nearest to the origin if it is turned towards it by the linking angle.
     turned = np.cos(np.maximum(np.arccos(leaning) - math.acos(threshold), 0))
     nearest = np.sqrt(1 + shifts**2 - 2 * shifts * turned)
-    return (units - origins) / distances[:, None], 1 - (1 - threshold) / (distances * nearest)
+    # The angle is widest where the line of sight touches the ball of the linked vectors.
+    squared_tangents = distances**2 - 2 * (1 - threshold)
+    partners = np.maximum(nearest, np.sqrt(np.maximum(squared_tangents, 0)))
+    cosines = (squared_tangents + partners**2) / (2 * distances * partners)
+    return (units - origins) / distances[:, None], np.minimum(cosines, 1)
