@@ -1,8 +1,8 @@
 """The corpus operators with their decisions applied: cleaned documents, findings and sequences.
 
 Each job reads the tables of a data folder. Those that return documents keep all their columns, so
-the result of one, stored as ``documents.parquet``, is the input of the next. Nulls, repeated ids and
-long texts fare as the operator behind the job describes.
+the result of one, stored as ``documents.parquet``, is the input of the next. Nulls, repeated ids
+and long texts fare as the operator behind the job describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
