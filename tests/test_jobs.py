@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.banks import SMALL_BANK_RULES, odd_tables, write_bank
+from tests.banks import SMALL_BANK_RULES, odd_tables, write_bank, write_rows
 from tests.comparing import assert_same_rows, assert_same_table, file_stamps, read_report, run_sql
 from tierwise.definitions import sql_definitions
 from tierwise.jobs.campaigns import (
@@ -14,13 +15,15 @@ from tierwise.jobs.campaigns import (
     campaign_list_sync,
     pilot_assignment,
 )
+from tierwise.jobs.customer_scoring import read_scored_base, score_merged_deliveries
 from tierwise.jobs.ledger_intake import ledger_validation
 from tierwise.jobs.ledger_store import LedgerStore, merge_delivery
 from tierwise.jobs.retraining import rescore_with_saved_model, retrain_on_observed_adoption
 from tierwise.jobs.score_history import backfill, finished_cuts, read_history, scores_as_of_cut
 from tierwise.plans.cuts import monthly_cuts
+from tierwise.plans.ledgers import PRODUCT_SUMS
 from tierwise.rules import MixedRulesError, Rules
-from tierwise.sources.catalog import Sources
+from tierwise.sources.catalog import MissingSourceError, Sources, SourceSchemaError
 from tierwise.sources.schemas import LEDGERS
 
 DECEMBER, JANUARY, FEBRUARY = date(2024, 12, 31), date(2025, 1, 31), date(2025, 2, 28)
@@ -76,17 +79,45 @@ def test_validation_types_good_rows_and_keeps_bad_ones_unaltered(spark, tmp_path
     assert_same_rows(quarantined, [("bolsillos", *row, None, why) for why, row in bad.items()])
 
 
-def test_deliveries_add_up_to_the_figures_of_all_rows(spark, odd_bank, tmp_path):
-    tables, out = odd_tables(), str(tmp_path / "store")
+@pytest.fixture(scope="module")
+def merged(spark, tmp_path_factory):
+    """A store that was given the odd ledgers in three deliveries, each of them twice."""
+    tables, out = odd_tables(), str(tmp_path_factory.mktemp("store"))
     for part in range(3):
         rows = {ledger.table: tables[ledger.table][part::3] for ledger in LEDGERS}
-        delivery = write_bank(tmp_path / str(part), **rows)
+        delivery = write_bank(tmp_path_factory.mktemp("delivery"), **rows)
         assert merge_delivery(spark, delivery, out, f"part-{part}")
         assert not merge_delivery(spark, delivery, out, f"part-{part}")
-    stored = LedgerStore(spark, out).figures().drop("merge_action")
+    return out
+
+
+def test_deliveries_add_up_to_the_figures_of_all_rows(spark, odd_bank, merged):
+    stored = LedgerStore(spark, merged).figures().drop("merge_action")
     assert_same_table(stored.toArrow(), run_sql(odd_bank, sql_definitions()["ledger_features"]))
 
 
+def test_merged_deliveries_score_as_all_rows_do_without_a_ledger(spark, odd_bank, merged, tmp_path):
+    for table in ("clientes", "estimador_ing"):
+        write_rows(tmp_path / f"{table}.parquet", table, odd_tables()[table])
+    score_merged_deliveries(spark, str(tmp_path), merged)
+    expected = run_sql(odd_bank, sql_definitions()["base_csv_handover"])
+    assert_same_table(read_scored_base(spark, merged).toArrow(), expected)
+
+
+def test_an_empty_or_incomplete_store_is_not_scored(spark, odd_bank, tmp_path):
+    with pytest.raises(MissingSourceError, match="No delivery"):
+        score_merged_deliveries(spark, odd_bank, str(tmp_path))
+
+    merge_delivery(spark, odd_bank, str(tmp_path), "first")
+    for file in tmp_path.rglob("*.parquet"):
+        pq.write_table(pq.read_table(file).drop_columns(list(PRODUCT_SUMS)), file)
+        file.with_name(f".{file.name}.crc").unlink()
+    merge_delivery(spark, odd_bank, str(tmp_path), "second")
+    with pytest.raises(SourceSchemaError, match="sums by product"):
+        score_merged_deliveries(spark, odd_bank, str(tmp_path))
+    assert not (tmp_path / "base_analitica_cliente").exists()
+
+
 def test_a_failed_merge_leaves_the_store_usable(spark, tmp_path):
     def snapshots(name, rows):
         return Sources(spark, write_bank(tmp_path / name, invesbot=rows)).snapshots()

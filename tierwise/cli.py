@@ -60,6 +60,7 @@ JOBS = (
     monthly_run.run_month,
     campaign_run.run_campaign,
     customer_scoring.customer_scoring_job,
+    customer_scoring.score_merged_deliveries,
     customer_scoring.tier_summary,
     adoption_model.model_written_base,
     adoption_model.adoption_model_job,

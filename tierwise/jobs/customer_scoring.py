@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.jobs.ledger_store import LedgerStore
 from tierwise.models.features import with_clean_categories
 from tierwise.operators.frames import project
 from tierwise.plans.customers import BASE_SCHEMA, customer_figures
@@ -34,9 +35,10 @@ SCORED_BASE_SCHEMA = {
 }
 
 
-def scored_base(sources: Sources, rules: Rules) -> DataFrame:
+def scored_base(sources: Sources, rules: Rules, tallies: DataFrame | None = None) -> DataFrame:
     """The integrated base with every customer's score, tier, amounts and products in use."""
-    tiered = tier_customers(customer_figures(sources), rules, *BASE_SCHEMA, *_USAGE_FLAGS)
+    figures = customer_figures(sources, tallies=tallies)
+    tiered = tier_customers(figures, rules, *BASE_SCHEMA, *_USAGE_FLAGS)
     return project(tiered, *SCORED_BASE_SCHEMA)
 
 
@@ -50,6 +52,13 @@ def _publish_summary(tiered: DataFrame, output_dir: str) -> DataFrame:
     return publish_report(summary, f"{output_dir}/{TIER_SUMMARY}", "segmento_prioridad")
 
 
+def _publish_base(base: DataFrame, output_dir: str) -> DataFrame:
+    write_csv(base, f"{output_dir}/{SCORED_BASE}")
+    _publish_summary(base, output_dir)
+    log.info("Scored %d customers into %s", base.count(), output_dir)
+    return base
+
+
 def customer_scoring_job(
     spark: SparkSession,
     data_dir: str,
@@ -64,11 +73,20 @@ def customer_scoring_job(
     balances out, and ``eligible_only`` the minors and those who are blocked on that day.
     """
     base = scored_base(Sources(spark, data_dir, cut_day, eligible_only), rules)
-    output_dir = output_folder(spark, output_dir)
-    write_csv(base, f"{output_dir}/{SCORED_BASE}")
-    _publish_summary(base, output_dir)
-    log.info("Scored %d customers into %s", base.count(), output_dir)
-    return base
+    return _publish_base(base, output_folder(spark, output_dir))
+
+
+def score_merged_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str, rules: Rules = RULES
+) -> DataFrame:
+    """Score every customer from the ledger figures that merge-delivery keeps in the output folder.
+
+    The outputs are those of the scoring job over all merged snapshots, but no snapshot is read, so
+    the cost follows the customers and not the length of their history. The data folder needs only
+    the master and the income estimate.
+    """
+    tallies = LedgerStore(spark, output_dir).tallies()
+    return _publish_base(scored_base(Sources(spark, data_dir), rules, tallies), output_dir)
 
 
 @releases_scratch

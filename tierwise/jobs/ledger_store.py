@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.literals import literal
 from tierwise.operators.frames import project
-from tierwise.plans.ledgers import FIGURES, tally_snapshots
-from tierwise.sources.catalog import Sources
+from tierwise.plans.ledgers import FIGURES, PRODUCT_SUMS, tally_snapshots
+from tierwise.sources.catalog import MissingSourceError, Sources, SourceSchemaError
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import LEDGERS
 from tierwise.sources.storage import materialize
@@ -26,6 +26,11 @@ _MERGED_TALLIES = {
     "saldo_sum": ("double", "new.saldo_sum + coalesce(old.saldo_sum, 0)"),
     "saldo_max": ("double", "greatest(new.saldo_max, old.saldo_max)"),
     "latest": ("struct<fecha: string, saldo: double>", "greatest(new.latest, old.latest)"),
+    # A row that was stored without these sums keeps them null, and never a part of the total.
+    **{
+        column: ("double", f"new.{column} + IF(old.n_reg IS NULL, 0, old.{column})")
+        for column in PRODUCT_SUMS
+    },
 }
 _SCHEMA = {
     "numero_id": "bigint",
@@ -67,6 +72,16 @@ class LedgerStore:
         log.info("Delivery %s is merged", delivery)
         return True
 
+    def tallies(self) -> DataFrame:
+        """The tallies per customer and ledger; fails unless the store holds all of them."""
+        path = self._table.path
+        if not self._table.labels(last=1):
+            raise MissingSourceError(f"No delivery has been merged into {path}")
+        tallies = project(self._table.read(), *_KEY, *_MERGED_TALLIES)
+        if not tallies.where(" OR ".join(f"{name} IS NULL" for name in PRODUCT_SUMS)).isEmpty():
+            raise SourceSchemaError(f"{path} lacks the sums by product; merge into a new folder")
+        return tallies
+
     def figures(self) -> DataFrame:
         """The figures per ledger and customer, and what the latest delivery did to each row."""
         latest = literal("".join(self._table.labels(last=1)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.literals import literal
 from tierwise.functions.numeric import positive_part, total
 from tierwise.operators.frames import aggregate, extend, project
-from tierwise.plans.ledgers import identified, ledger_columns, summarise_ledger
+from tierwise.plans.ledgers import identified, ledger_columns, summarise_ledger, tally_ledger
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import (
     CATEGORIES,
@@ -100,12 +100,16 @@ def with_exclusion(figures: DataFrame, restrictions: DataFrame, day: date) -> Da
 
 
 def customer_figures(
-    sources: Sources, ledgers: Sequence[Ledger] = LEDGERS, with_estimate: bool = True
+    sources: Sources,
+    ledgers: Sequence[Ledger] = LEDGERS,
+    with_estimate: bool = True,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer of the master with all that follows from the given ledgers.
 
     Missing numbers become 0. Ids that the master lacks are left out, and the customer without an
     id matches nothing. Select what you need: the other aggregates are then not computed.
+    Stored ``tallies`` per customer and ledger stand in for the snapshots, which are then not read.
     """
     joined = merge_records(sources.table("clientes"))
     if sources.eligible_only:
@@ -119,7 +123,11 @@ def customer_figures(
         joined = attach(joined, highest)
         numbers.append("estimador_ingreso")
     for ledger in ledgers:
-        joined = attach(joined, summarise_ledger(sources.ledger(ledger), ledger))
+        if tallies is None:
+            own = tally_ledger(sources.ledger(ledger), ledger)
+        else:
+            own = tallies.where(f"ledger = {literal(ledger.table)}")
+        joined = attach(joined, summarise_ledger(own, ledger))
         numbers.extend(ledger_columns(ledger))
 
     derived = dict(CAPACITY)

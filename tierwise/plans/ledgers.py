@@ -25,6 +25,15 @@ TALLIES = {
     "latest": "max(struct(fecha, saldo))",
 }
 
+# Further tallies, of snapshots that name their ``ledger``: the balances by kind of product.
+PRODUCT_SUMS = {
+    column: sum_or_zero(
+        "saldo", where=f"ledger = '{ledger.table}' AND {contains_word('producto', word)}"
+    )
+    for ledger in LEDGERS
+    for column, word in ledger.product_words.items()
+}
+
 # The published figures, from the tallies. A figure without a value is 0.
 FIGURES = {
     "n_reg": "n_reg",
@@ -54,23 +63,24 @@ def ledger_columns(ledger: Ledger) -> dict[str, str]:
     return dict.fromkeys(counts, "bigint") | dict.fromkeys(amounts, "double")
 
 
-def summarise_ledger(snapshots: DataFrame, ledger: Ledger) -> DataFrame:
-    """One row per customer of the ledger, with the columns of :func:`ledger_columns`."""
+def tally_ledger(snapshots: DataFrame, ledger: Ledger) -> DataFrame:
+    """The tallies per customer of the snapshots of one ledger."""
     product_sums = {
         column: sum_or_zero("saldo", where=contains_word("producto", word))
         for column, word in ledger.product_words.items()
     }
-    return project(
-        aggregate(identified(snapshots), "numero_id", **TALLIES, **product_sums),
-        "numero_id",
-        *product_sums,
-        **{f"{ledger.prefix}_{name}": figure for name, figure in FIGURES.items()},
-    )
+    return aggregate(identified(snapshots), "numero_id", **TALLIES, **product_sums)
 
 
 def tally_snapshots(snapshots: DataFrame) -> DataFrame:
     """The tallies per customer and ledger of snapshots from several ledgers."""
-    return aggregate(identified(snapshots), "numero_id", "ledger", **TALLIES)
+    return aggregate(identified(snapshots), "numero_id", "ledger", **TALLIES, **PRODUCT_SUMS)
+
+
+def summarise_ledger(tallies: DataFrame, ledger: Ledger) -> DataFrame:
+    """The columns of :func:`ledger_columns`, from each customer's tallies in that ledger."""
+    figures = {f"{ledger.prefix}_{name}": figure for name, figure in FIGURES.items()}
+    return project(tallies, "numero_id", *ledger.product_words, **figures)
 
 
 def ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +92,8 @@ def ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_balance_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's balances by kind of product; a name with two of the words counts for both."""
     ledgers = [ledger for ledger in LEDGERS if ledger.product_words]
-    sums = {
-        column: sum_or_zero(
-            "saldo", where=f"ledger = '{ledger.table}' AND {contains_word('producto', word)}"
-        )
-        for ledger in ledgers
-        for column, word in ledger.product_words.items()
-    }
-    return aggregate(identified(Sources(spark, data_dir).snapshots(ledgers)), "numero_id", **sums)
+    snapshots = Sources(spark, data_dir).snapshots(ledgers)
+    return aggregate(identified(snapshots), "numero_id", **PRODUCT_SUMS)
 
 
 def latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
