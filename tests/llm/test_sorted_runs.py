@@ -31,6 +31,22 @@ def test_a_join_with_the_combined_runs_shuffles_only_the_batch(spark, tmp_path,
     assert [row.n for row in known.collect()] == [3] * 20
 
 
+def test_the_runs_gain_buckets_when_the_shuffle_partitions_have_doubled(spark, tmp_path):
+    def reopened(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        SortedRuns(spark, str(tmp_path), TALLIES).widen()
+        return SortedRuns(spark, str(tmp_path), TALLIES)
+
+    buckets = []
+    for partitions in (2, 4, 7, 9, 3):
+        runs = reopened(partitions)
+        runs.append(batch_for(spark, runs))
+        buckets.append([run.buckets for run in runs.live])
+    assert buckets == [[2], [4, 4], [4, 4, 4], [9, 9], [9, 9, 9]]
+    known = batch_for(spark, runs).drop("n").join(runs.combined(runs.entries()), "digest", "left")
+    assert [row.n for row in known.collect()] == [5] * 20
+
+
 def test_an_empty_folder_has_no_entries(spark, tmp_path):
     entries = SortedRuns(spark, str(tmp_path), TALLIES).entries()
     assert entries.columns == ["digest", "n"] and entries.isEmpty()

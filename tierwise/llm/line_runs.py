@@ -34,6 +34,7 @@ class LineRuns(SortedRuns):
         if batch > self.batches:
             raise ValueError(f"Batch {self.batches} must be added before batch {batch}")
         if batch == self.batches:
+            self.widen()
             self.append(self.news(lines))
         self.compact()
 

@@ -109,6 +109,7 @@ def find_secrets(
     spark = versions.sparkSession
     prepare_workers(spark)
     ledger = SortedRuns(spark, ledger_dir or scratch_folder(spark), _LEDGER)
+    ledger.widen()
     texts = project(versions, path=f"struct({', '.join(path)})", text="coalesce(text, '')")
     texts = project(texts, "*", place="xxhash64(path)", blob="unhex(sha2(text, 256))")
     paths = materialize(texts.drop("text"))

@@ -2,7 +2,7 @@
 
 Runs are never changed. A batch adds one of level 0, and whenever ``fan_in`` runs share a level they
 merge into one of the next. A batch thus meets a logarithmic number of runs, and since all are
-bucketed and sorted alike, no run is ever shuffled.
+bucketed and sorted alike, a run is shuffled only when the state has outgrown its buckets.
 
 A run counts once Spark has committed it, so a failure at any point leaves a consistent state. One
 writer may work at a time. Runs that a merge has replaced stay in the folder and may be expired.
@@ -61,7 +61,7 @@ class SortedRuns:
         stored = (Run(*map(int, name.split("-"))) for name in finished_children(spark, folder))
         #: The runs that no merge has replaced, oldest first.
         self.live: list[Run] = []
-        for run in sorted(stored, key=lambda run: (run.first, -run.last)):
+        for run in sorted(stored, key=lambda run: (run.first, -run.last, -run.buckets)):
             if run.first == self.batches:
                 self.live.append(run)
         self._buckets = self.live[0].buckets if self.live else shuffle_partitions(spark)
@@ -115,11 +115,26 @@ class SortedRuns:
             self.live[start : start + self._fan_in] = [merged]
             start = 0
 
+    def widen(self) -> None:
+        """Merge all runs into one with a bucket per shuffle partition, once those have doubled.
+
+        A bucket is one task's work, so the state must gain buckets as the corpus grows. Waiting for
+        a doubling keeps these rewrites few. A smaller session leaves the buckets as they are.
+        """
+        wanted = shuffle_partitions(self._spark)
+        if not self.live or wanted < 2 * self._buckets:
+            return
+        entries = self.combined(self.entries()).repartition(wanted, self._layout.key)
+        self.live = [self._write(entries, 0, self.batches - 1, self.live[0].level, wanted)]
+        self._buckets = wanted
+
     def _path(self, run: Run) -> str:
         return f"{self._folder}/{'-'.join(map(str, run))}"
 
-    def _write(self, entries: DataFrame, first: int, last: int, level: int) -> Run:
-        run = Run(first, last, level, self._buckets, self._setting, uuid4().node)
+    def _write(
+        self, entries: DataFrame, first: int, last: int, level: int, buckets: int | None = None
+    ) -> Run:
+        run = Run(first, last, level, buckets or self._buckets, self._setting, uuid4().node)
         stored = entries.withColumnRenamed(self._layout.key, "run_key")
         writer = stored.write.bucketBy(run.buckets, "run_key").sortBy("run_key")
         with self._table_name() as table:
