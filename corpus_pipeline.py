@@ -9,9 +9,12 @@ mix. A null language only teaches nothing, and the null source is a source of it
 length count whole, ties go by id, and no documents give an empty plan.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.llm.corpus import read_table, with_fresh_lengths
+from tierwise.llm.corpus import with_fresh_lengths
 from tierwise.llm.jaccard_join import drop_near_duplicates
 from tierwise.llm.language_id import keep_identified
 from tierwise.llm.line_dedup import drop_repeated_lines
@@ -23,7 +26,9 @@ from tierwise.llm.queries import (
     language_model,
     packing_plan,
 )
-from tierwise.sources.storage import materialize
+from tierwise.llm.stages import run_stages
+from tierwise.session import start_session
+from tierwise.sources.storage import scratch_folder
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +65,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a Parquet table after each."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, with a Parquet table after each.
+
+    With an ``output_dir`` the tables stay there, and a stopped run goes on after the last of them.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir or scratch_folder(spark))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tierwise").setLevel(logging.INFO)
+    run(start_session(options.local), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
