@@ -1,20 +1,11 @@
 """Readying the executors' Python workers for the corpus operators."""
 
-import io
-import zipfile
-from contextvars import Context
-from pathlib import Path
-from threading import Lock
-
 from pyspark.sql import SparkSession
 
 from tierwise.llm.words import SLICE_BYTES
-from tierwise.sources.storage import locate, scratch_folder, write_file
+from tierwise.shipping import ship_library
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE = "tierwise-sources.zip"
-_shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -25,25 +16,4 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to all present and future executors, once per application.
-
-    A library that was itself loaded from an archive given to ``--py-files`` is there already.
-    """
-    context = spark.sparkContext
-    with _shipping:
-        if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.write(source, source.relative_to(_PACKAGE.parent))
-
-        # An empty context has no scratch scope, so the folder lasts as long as the application.
-        path = f"{Context().run(scratch_folder, spark)}/{_ARCHIVE}"
-        write_file(spark, path, content.getvalue())
-        file_system, located = locate(spark, path)
-        context.addPyFile(file_system.makeQualified(located).toString())
+    ship_library(spark)

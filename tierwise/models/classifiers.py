@@ -1,7 +1,8 @@
-"""The two adoption classifiers, fitted by MLlib: a logistic regression and a random forest."""
+"""The two adoption classifiers: a logistic regression and a random forest."""
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.literals import double
 from tierwise.functions.numeric import total, unit_clip
+from tierwise.models.forest import BinnedForest
 from tierwise.models.preparation import FeaturePreparation, ModellingSet, proxy_modelling_set
 from tierwise.operators.frames import doubles, extend, project
 from tierwise.rules import RULES, Rules
@@ -19,6 +21,10 @@ from tierwise.sources.sinks import publish_table, read_document, write_document
 LOGISTIC, FOREST = "logistic", "random_forest"
 _MLLIB_MODELS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestRegressionModel}
 
+# MLlib's forest holds some 2 KB and a bin for every level per row, and each of its small tasks
+# shuffles sums for all nodes. Beyond so many training rows, a BinnedForest is grown instead.
+MLLIB_FOREST_ROWS = 50_000
+
 
 class MissingClassError(ValueError):
     """The training rows hold only adopters or only others, so there is nothing to learn."""
@@ -30,7 +36,7 @@ class AdoptionModel:
 
     name: str
     preparation: FeaturePreparation
-    fitted: LogisticRegressionModel | RandomForestRegressionModel
+    fitted: LogisticRegressionModel | RandomForestRegressionModel | BinnedForest
 
     def with_probability(self, rows: DataFrame, column: str = "probability") -> DataFrame:
         """Append the probability of label 1. Rows without ``features`` are prepared first."""
@@ -41,12 +47,22 @@ class AdoptionModel:
             predicted = self.fitted.transform(vectors)
         return project(predicted, *rows.columns, **{column: unit_clip("prediction")})
 
+    def importances(self) -> np.ndarray:
+        """For a forest, each vector place's share of the impurity that the splits remove."""
+        if isinstance(self.fitted, BinnedForest):
+            return self.fitted.importances()
+        return self.fitted.featureImportances.toArray()
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store classifier and preparation in one folder, replacing an earlier model."""
-        self.fitted.write().overwrite().save(f"{path}/classifier")
+        if binned := isinstance(self.fitted, BinnedForest):
+            self.fitted.save(spark, f"{path}/classifier")
+        else:
+            self.fitted.write().overwrite().save(f"{path}/classifier")
         learned = dict(vars(self.preparation))
         publish_table(learned.pop("levels"), f"{path}/levels")
-        write_document(spark, {"name": self.name, "preparation": learned}, f"{path}/card")
+        card = {"name": self.name, "binned": binned, "preparation": learned}
+        write_document(spark, card, f"{path}/card")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdoptionModel":
@@ -55,7 +71,10 @@ class AdoptionModel:
         card = read_document(spark, f"{path}/card")
         if card is None or not storage.is_finished(spark, *parts):
             raise MissingSourceError(f"No finished model at {path}; train and save one first")
-        fitted = _MLLIB_MODELS[card["name"]].load(f"{path}/classifier")
+        if card.get("binned"):
+            fitted = BinnedForest.load(spark, f"{path}/classifier")
+        else:
+            fitted = _MLLIB_MODELS[card["name"]].load(f"{path}/classifier")
         levels = spark.read.parquet(f"{path}/levels")
         return cls(card["name"], FeaturePreparation(**card["preparation"], levels=levels), fitted)
 
@@ -106,11 +125,15 @@ def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegressio
     )
 
 
-def training_rows(data: ModellingSet, rules: Rules) -> DataFrame:
-    """The weighted training vectors, laid out once for any number of fits."""
+def _weighted_vectors(data: ModellingSet) -> DataFrame:
     require_both_classes(data.class_sizes, data.label)
     rows = data.rows.where("NOT is_test")
-    needed = project(rows, "numero_id", data.label, "features", weight="sample_weight")
+    return project(rows, "numero_id", data.label, "features", weight="sample_weight")
+
+
+def training_rows(data: ModellingSet, rules: Rules) -> DataFrame:
+    """The weighted training vectors, laid out once for any number of fits."""
+    needed = _weighted_vectors(data)
     return in_training_order(needed, rules.training.partitions_for(sum(data.class_sizes)))
 
 
@@ -126,10 +149,15 @@ def fit_logistic(data: ModellingSet, rules: Rules, rows: DataFrame | None = None
 def fit_forest(data: ModellingSet, rules: Rules, rows: DataFrame | None = None) -> AdoptionModel:
     """The class-balanced random forest with Gini splits on the :func:`training_rows`.
 
-    It is grown as a regression forest. The variance of a 0/1 label is half its Gini impurity, so
-    the splits are the same, and a leaf's mean is its weighted share of label 1. MLlib's classifier
-    would afterwards merge sibling leaves that vote for the same class, which blurs the ranking.
+    Many rows get a :class:`BinnedForest`. Few are left to MLlib, under the same rules, as a
+    regression forest. The variance of a 0/1 label is half its Gini impurity, so the splits are the
+    same, and a leaf's mean is its weighted share of label 1. MLlib's classifier would afterwards
+    merge sibling leaves that vote for the same class, which blurs the ranking.
     """
+    if sum(data.class_sizes) > MLLIB_FOREST_ROWS:
+        training = _weighted_vectors(data) if rows is None else rows
+        fitted = BinnedForest.fit(training, data, rules.training)
+        return AdoptionModel(FOREST, data.preparation, fitted)
     training = training_rows(data, rules) if rows is None else rows
     forest = RandomForestRegressor(
         labelCol=data.label,

@@ -23,6 +23,7 @@ from tierwise.operators.metrics import curve_areas
 from tierwise.plans.customers import customer_figures
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
+from tierwise.sources.storage import materialize
 
 FEATURE_SETS = {"guarded": MODEL_FEATURES, "leaky": ALL_FEATURES}
 
@@ -54,7 +55,7 @@ def feature_importances(forest: AdoptionModel) -> dict[str, float]:
     The indicators of a category count together.
     """
     shares = Counter(dict.fromkeys(MODEL_FEATURES.columns, 0.0))
-    terms = forest.preparation.by_term("share", forest.fitted.featureImportances.toArray())
+    terms = forest.preparation.by_term("share", forest.importances())
     shares.update(dict(aggregate(terms, "feature", share="sum(share)").collect()))
     return dict(shares.most_common())
 
@@ -90,7 +91,7 @@ def leakage_model_comparison(spark: SparkSession, data_dir: str, rules: Rules =
         )
 
     trained = side_by_side(spark, [partial(test_predictions, f) for f in FEATURE_SETS.values()])
-    predictions = stacked("feature_set", dict(zip(FEATURE_SETS, trained)))
+    predictions = materialize(stacked("feature_set", dict(zip(FEATURE_SETS, trained))))
     keys = ["feature_set", "feature_count"]
     return project(curve_areas(predictions, "probability", "target_proxy", keys), *keys, "auc_roc")
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tierwise.concurrency import side_by_side
-from tierwise.functions.literals import array, pick
+from tierwise.functions.literals import array, double, pick
 from tierwise.models.features import MODEL_FEATURES, FeatureSet, proxy_table, with_split
 from tierwise.operators import preprocessing
 from tierwise.operators.frames import doubles, extend, project, table_of
-from tierwise.operators.preprocessing import filled, scaled
+from tierwise.operators.preprocessing import filled
 from tierwise.plans.customers import customer_figures
 from tierwise.rules import RULES, Rules
 from tierwise.sources.catalog import Sources
@@ -68,15 +68,19 @@ class FeaturePreparation:
         """The rows as a scratch table with the sparse vector ``features``.
 
         A value that training never saw sets no indicator. The vector is written in the layout in
-        which Parquet holds MLlib's vectors, so no step handles a list of all its places.
+        which Parquet holds MLlib's vectors, so no step handles a list of all its places. The
+        numbers are scaled in a loop: a division each makes code too long for the JVM to compile.
         """
         values = {f"_position_{c}": filled(c, self.fills) for c in self.categories}
-        numbers = [scaled(filled(c, self.fills), by) for c, by in self.spreads.items()]
-        places = [*map(str, range(len(numbers))), *(f"{len(numbers)} + {at}" for at in values)]
+        numbers = [f"double({filled(c, self.fills)})" for c in self.spreads]
+        spreads = array(map(double, self.spreads.values()))
+        indicators = array(f"coalesce({len(numbers)} + {at}, -1)" for at in values)
         entries = extend(
             preprocessing.with_level_positions(rows, self.levels, values),
-            _places=f"array_remove({array(f'coalesce({place}, -1)' for place in places)}, -1)",
-            _values=f"slice({array(numbers + ['1D'] * len(values))}, 1, size(_places))",
+            _set=f"array_remove(CAST({indicators} AS array<int>), -1)",
+            _places=f"concat({array(map(str, range(len(numbers))))}, _set)",
+            _values=f"""concat(zip_with({array(numbers)}, {spreads}, (_x, _by) -> _x / _by),
+                               array_repeat(1D, size(_set)))""",
         )
         vector = f"struct(0Y AS type, {self.size} AS size, _places AS indices, _values AS values)"
         stored = StructType([*rows.schema, StructField("features", VectorUDT())])

@@ -5,6 +5,7 @@ median and no text, and its scaler divides by the sample deviation and zeroes co
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tierwise.operators.quantiles import Quantile, exact_quantiles
 from tierwise.operators.running import running_count, with_running
 from tierwise.sources.storage import materialize
 
+# The code of a wider aggregate is too long for the JVM to compile, and runs many times slower.
+COLUMNS_PER_AGGREGATE = 13
+
 
 def medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has a value."""
@@ -45,8 +49,10 @@ def spreads(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     Twelve digits are kept. The rest depends on the order in which tasks merge their sums, and
     would make a model differ from run to run.
     """
-    deviations = {c: f"IF(min({c}) < max({c}), stddev_pop({c}), 1)" for c in columns}
-    found = aggregate(training, **deviations).first()
+    found = {}
+    for some in batched(columns, COLUMNS_PER_AGGREGATE):
+        deviations = {c: f"IF(min({c}) < max({c}), stddev_pop({c}), 1)" for c in some}
+        found |= aggregate(training, **deviations).first().asDict()
     return {column: float(f"{found[column]:.12g}") for column in columns}
 
 
