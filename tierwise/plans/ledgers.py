@@ -5,13 +5,24 @@ any number of rows is reduced on the map side. The aggregate keeps a customer's
 keys, never their rows, so its size follows the calendar and not the data.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.numeric import sum_or_zero
 from tierwise.functions.text import contains_word, month_key, snapshot_day
 from tierwise.operators.frames import aggregate, project
+from tierwise.session import session_with
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import LEDGERS, Ledger
+from tierwise.sources.storage import scratch_folder
+
+# Grouping by date merges few snapshots, so a task holds nearly all that it is given.
+SNAPSHOTS_PER_TASK = 500_000
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 # Tallies of a set of snapshots. Those of two sets can be merged without the snapshots themselves.
 # Structs order field by field with nulls lowest, so ``latest`` is the greatest balance on the
@@ -97,9 +108,16 @@ def product_balance_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's latest snapshot in each ledger, and how many rows share its date text."""
+    """Each customer's latest snapshot in each ledger, and how many rows share its date text.
+
+    The work runs in a session of its own, whose tasks grow in number with the snapshots and not in
+    size. The result is a scratch table in the caller's session.
+    """
+    needed = math.ceil(Sources(spark, data_dir).snapshots().count() / SNAPSHOTS_PER_TASK)
+    tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sized = session_with(spark, _SMALL_TASKS | {"spark.sql.shuffle.partitions": str(tasks)})
     per_date = aggregate(
-        identified(Sources(spark, data_dir).snapshots()),
+        identified(Sources(sized, data_dir).snapshots()),
         "numero_id",
         "ledger",
         "fecha",
@@ -109,4 +127,6 @@ def latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = aggregate(
         per_date, "numero_id", "ledger", latest="max(struct(fecha, saldo, rows_on_date))"
     )
-    return project(latest, "ledger", "numero_id", "latest.*")
+    balances, path = project(latest, "ledger", "numero_id", "latest.*"), scratch_folder(spark)
+    balances.write.parquet(path, mode="append")
+    return spark.read.schema(balances.schema).parquet(path)

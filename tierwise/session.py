@@ -26,3 +26,11 @@ def start_session(
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def session_with(shared: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of the shared one and some of its own."""
+    own = shared.newSession()
+    for key, value in (shared.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierwise.session import session_with
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.storage import scratch_scope
 
@@ -68,9 +69,7 @@ class LiveTable:
     def _in_own_session(self) -> DataFrame:
         """The stream in a new session, with the settings of the present one and its own."""
         shared = self.stream.sparkSession
-        own = shared.newSession()
-        for key, value in (shared.conf.getAll | self.settings).items() - own.conf.getAll.items():
-            own.conf.set(key, value)
+        own = session_with(shared, self.settings)
         view = f"stream_{uuid4().hex}"
         self.stream.createGlobalTempView(view)
         try:
