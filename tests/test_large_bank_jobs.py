@@ -12,6 +12,7 @@ from tierwise.rules import Rules
 JOBS = [
     "models.explanation:forest_calibration",
     "jobs.adoption_model:model_comparison",
+    "models.explanation:forest_feature_importance",
 ]
 
 
