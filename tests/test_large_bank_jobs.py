@@ -13,6 +13,7 @@ JOBS = [
     "models.explanation:forest_calibration",
     "jobs.adoption_model:model_comparison",
     "models.explanation:forest_feature_importance",
+    "jobs.campaign_run:eligible_campaign_run",
 ]
 
 
