@@ -14,6 +14,7 @@ JOBS = [
     "jobs.adoption_model:model_comparison",
     "models.explanation:forest_feature_importance",
     "jobs.campaign_run:eligible_campaign_run",
+    "jobs.monthly_run:monthly_run_with_restart",
 ]
 
 
