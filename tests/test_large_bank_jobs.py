@@ -15,6 +15,7 @@ JOBS = [
     "models.explanation:forest_feature_importance",
     "jobs.campaign_run:eligible_campaign_run",
     "jobs.monthly_run:monthly_run_with_restart",
+    "jobs.monthly_run:monthly_run_at_cut",
 ]
 
 
