@@ -16,6 +16,7 @@ JOBS = [
     "jobs.campaign_run:eligible_campaign_run",
     "jobs.monthly_run:monthly_run_with_restart",
     "jobs.monthly_run:monthly_run_at_cut",
+    "jobs.adoption_model:adoption_model_job",
 ]
 
 
