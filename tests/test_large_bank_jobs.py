@@ -17,6 +17,7 @@ JOBS = [
     "jobs.monthly_run:monthly_run_with_restart",
     "jobs.monthly_run:monthly_run_at_cut",
     "jobs.adoption_model:adoption_model_job",
+    "jobs.retraining:rescore_with_saved_model",
 ]
 
 
