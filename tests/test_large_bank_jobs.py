@@ -18,6 +18,7 @@ JOBS = [
     "jobs.monthly_run:monthly_run_at_cut",
     "jobs.adoption_model:adoption_model_job",
     "jobs.retraining:rescore_with_saved_model",
+    "jobs.retraining:retrain_on_observed_adoption",
 ]
 
 
