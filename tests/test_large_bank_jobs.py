@@ -19,6 +19,7 @@ JOBS = [
     "jobs.adoption_model:adoption_model_job",
     "jobs.retraining:rescore_with_saved_model",
     "jobs.retraining:retrain_on_observed_adoption",
+    "jobs.adoption_model:top_customers_by_model",
 ]
 
 
