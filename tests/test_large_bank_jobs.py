@@ -20,6 +20,7 @@ JOBS = [
     "jobs.retraining:rescore_with_saved_model",
     "jobs.retraining:retrain_on_observed_adoption",
     "jobs.adoption_model:top_customers_by_model",
+    "models.ranking:heuristic_ml_tier_agreement",
 ]
 
 
