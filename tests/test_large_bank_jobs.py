@@ -21,6 +21,7 @@ JOBS = [
     "jobs.retraining:retrain_on_observed_adoption",
     "jobs.adoption_model:top_customers_by_model",
     "models.ranking:heuristic_ml_tier_agreement",
+    "jobs.adoption_model:ml_tier_summary",
 ]
 
 
