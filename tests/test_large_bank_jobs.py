@@ -11,6 +11,7 @@ from tierwise.rules import Rules
 
 JOBS = [
     "models.explanation:forest_calibration",
+    "models.classifiers:forest_adoption_model",
     "jobs.adoption_model:model_comparison",
     "models.explanation:forest_feature_importance",
     "jobs.campaign_run:eligible_campaign_run",
