@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.banks import SMALL_BANK_RULES
 from tierwise.models import classifiers, forest
-from tierwise.models.classifiers import AdoptionModel, fit_forest
+from tierwise.models.classifiers import AdoptionModel, fit_forest, prepared_rows
 from tierwise.models.comparison import compare_models
 from tierwise.models.features import FeatureSet
 from tierwise.models.preparation import ModellingSet, proxy_modelling_set
@@ -85,3 +85,9 @@ def test_it_finds_the_telling_level_among_many_rare_ones(spark):
     assert model.importances().sum() == pytest.approx(1)
     found = probabilities(model, data.rows)
     assert found[1] > found[3] > max(found[0], found[2])
+
+
+def test_computed_features_give_the_forest_and_scores_of_stored_vectors(odd_set):
+    stored = odd_set.rows.where("NOT is_test").withColumnRenamed("sample_weight", "weight")
+    expected = probabilities(fit_forest(odd_set, SMALL_BANK_RULES, stored), odd_set.rows)
+    assert probabilities(fit_forest(odd_set, SMALL_BANK_RULES), prepared_rows(odd_set)) == expected

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.models.preparation import ModellingSet
+from tierwise.models.preparation import ModellingSet, feature_entries
 from tierwise.operators.frames import project
 from tierwise.rules import TrainingRules
 
@@ -37,7 +37,7 @@ class Binning:
         numbers = len(data.preparation.spreads)
         stride = max(1, sum(data.class_sizes) // ROWS_FOR_EDGES)
         chosen = training.where(f"xxhash64(numero_id, {rules.seed}, 'edges') % {stride} = 0")
-        values = F.slice(F.unwrap_udt("features")["values"], 1, numbers).alias("values")
+        values = F.slice(feature_entries(training)["values"], 1, numbers).alias("values")
         found = chosen.select("numero_id", "weight", values).toArrow().sort_by("numero_id")
         table = found["values"].combine_chunks().flatten().to_numpy().reshape(len(found), numbers)
 

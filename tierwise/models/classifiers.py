@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tierwise.functions.literals import double
 from tierwise.functions.numeric import total, unit_clip
 from tierwise.models.forest import BinnedForest
-from tierwise.models.preparation import FeaturePreparation, ModellingSet, proxy_modelling_set
+from tierwise.models.preparation import (
+    FeaturePreparation,
+    ModellingSet,
+    feature_entries,
+    proxy_modelling_set,
+    stored_vectors,
+)
 from tierwise.operators.frames import doubles, extend, project
 from tierwise.rules import RULES, Rules
 from tierwise.sources import storage
@@ -40,7 +46,12 @@ class AdoptionModel:
 
     def with_probability(self, rows: DataFrame, column: str = "probability") -> DataFrame:
         """Append the probability of label 1. Rows without ``features`` are prepared first."""
-        vectors = rows if "features" in rows.columns else self.preparation.with_vectors(rows)
+        if "features" in rows.columns:
+            vectors = rows
+        elif isinstance(self.fitted, RandomForestRegressionModel):
+            vectors = self.preparation.with_vectors(rows)
+        else:
+            vectors = self.preparation.with_features(rows)
         if self.name == LOGISTIC:
             predicted = self._with_logistic_prediction(vectors)
         else:
@@ -91,7 +102,7 @@ class AdoptionModel:
             for at in range(len(self.preparation.categories))
         ]
         log_odds = total([double(self.fitted.intercept), *products, *lookups])
-        inputs = {"_entries": F.unwrap_udt("features"), "_weights": doubles(weights)}
+        inputs = {"_entries": feature_entries(vectors), "_weights": doubles(weights)}
         return extend(vectors.withColumns(inputs), prediction=f"1 / (1 + exp(-({log_odds})))")
 
 
@@ -125,15 +136,30 @@ def penalised_logistic(label: str, size: int, rules: Rules) -> LogisticRegressio
     )
 
 
+def _is_large(data: ModellingSet) -> bool:
+    return sum(data.class_sizes) > MLLIB_FOREST_ROWS
+
+
+def prepared_rows(data: ModellingSet) -> DataFrame:
+    """The customers with ``features`` that the models fitted on this set can score.
+
+    Only MLlib's forest needs stored vectors. A large set's features are computed as they are read,
+    which spares it a copy of all its columns.
+    """
+    return data.preparation.with_features(data.customers) if _is_large(data) else data.rows
+
+
 def _weighted_vectors(data: ModellingSet) -> DataFrame:
     require_both_classes(data.class_sizes, data.label)
-    rows = data.rows.where("NOT is_test")
+    rows = prepared_rows(data).where("NOT is_test")
     return project(rows, "numero_id", data.label, "features", weight="sample_weight")
 
 
 def training_rows(data: ModellingSet, rules: Rules) -> DataFrame:
     """The weighted training vectors, laid out once for any number of fits."""
     needed = _weighted_vectors(data)
+    if _is_large(data):
+        needed = stored_vectors(needed)
     return in_training_order(needed, rules.training.partitions_for(sum(data.class_sizes)))
 
 
@@ -154,7 +180,7 @@ def fit_forest(data: ModellingSet, rules: Rules, rows: DataFrame | None = None)
     same, and a leaf's mean is its weighted share of label 1. MLlib's classifier would afterwards
     merge sibling leaves that vote for the same class, which blurs the ranking.
     """
-    if sum(data.class_sizes) > MLLIB_FOREST_ROWS:
+    if _is_large(data):
         training = _weighted_vectors(data) if rows is None else rows
         fitted = BinnedForest.fit(training, data, rules.training)
         return AdoptionModel(FOREST, data.preparation, fitted)
@@ -179,12 +205,12 @@ def fit_forest(data: ModellingSet, rules: Rules, rows: DataFrame | None = None)
 def logistic_adoption_model(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's probability of the proxy label, by logistic regression."""
     data = proxy_modelling_set(Sources(spark, data_dir), rules)
-    scored = fit_logistic(data, rules).with_probability(data.rows)
+    scored = fit_logistic(data, rules).with_probability(prepared_rows(data))
     return project(scored, "numero_id", "target_proxy", "is_test", "probability")
 
 
 def forest_adoption_model(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's probability of the proxy label, by random forest."""
     data = proxy_modelling_set(Sources(spark, data_dir), rules)
-    scored = fit_forest(data, rules).with_probability(data.rows)
+    scored = fit_forest(data, rules).with_probability(prepared_rows(data))
     return project(scored, "numero_id", "target_proxy", "is_test", "probability")

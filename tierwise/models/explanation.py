@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.concurrency import side_by_side
 from tierwise.functions.literals import double, literal
-from tierwise.models.classifiers import AdoptionModel, fit_forest, fit_logistic
+from tierwise.models.classifiers import AdoptionModel, fit_forest, fit_logistic, prepared_rows
 from tierwise.models.features import (
     ALL_FEATURES,
     MODEL_FEATURES,
@@ -85,7 +85,7 @@ def leakage_model_comparison(spark: SparkSession, data_dir: str, rules: Rules =
 
     def test_predictions(features: FeatureSet) -> DataFrame:
         data = ModellingSet.of(split, "target_proxy", features)
-        scored = fit_forest(data, rules).with_probability(data.rows.where("is_test"))
+        scored = fit_forest(data, rules).with_probability(prepared_rows(data).where("is_test"))
         return project(
             scored, "target_proxy", "probability", feature_count=literal(len(features.columns))
         )
@@ -117,5 +117,5 @@ def calibration_bands(scored: DataFrame, label: str, class_sizes: tuple[int, int
 def forest_calibration(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Whether the forest's probabilities, which scale the model amount, can be read as rates."""
     data = proxy_modelling_set(Sources(spark, data_dir), rules)
-    scored = fit_forest(data, rules).with_probability(data.rows.where("is_test"))
+    scored = fit_forest(data, rules).with_probability(prepared_rows(data).where("is_test"))
     return calibration_bands(scored, data.label, data.class_sizes)

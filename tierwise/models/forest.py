@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.models.binning import BINS, Binning
-from tierwise.models.preparation import ModellingSet
+from tierwise.models.preparation import ModellingSet, feature_entries
 from tierwise.operators.frames import project
 from tierwise.rules import TrainingRules
 from tierwise.shipping import ship_library
@@ -79,7 +79,7 @@ class BinnedForest:
             shares = (tree["share"].take(_leaves(tree, binning, sides, each)) for tree in trees)
             return pa.array(sum(shares) / len(trees))
 
-        vector = F.unwrap_udt("features")
+        vector = feature_entries(rows)
         return rows.withColumn("prediction", mean_share(vector["indices"], vector["values"]))
 
     def importances(self) -> np.ndarray:
@@ -126,7 +126,7 @@ def _coded_blocks(rows: DataFrame, data: ModellingSet, binning: Binning, seed: i
             yield pa.record_batch([[part.tobytes()] for part in block], ["keys", "labels", "codes"])
 
     inputs = project(
-        rows.withColumn("vector", F.unwrap_udt("features")),
+        rows.withColumn("vector", feature_entries(rows)),
         f"xxhash64(numero_id, {seed}, 'draws') AS key",
         f"tinyint({data.label}) AS label",
         "vector.indices",

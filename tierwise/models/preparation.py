@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tierwise.concurrency import side_by_side
@@ -65,11 +66,15 @@ class FeaturePreparation:
         return cls(medians | modes, spreads, list(features.categorical), size, levels)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """The rows as a scratch table with the sparse vector ``features``.
+        """The rows as a scratch table with the sparse vector ``features``."""
+        return stored_vectors(self.with_features(rows))
 
-        A value that training never saw sets no indicator. The vector is written in the layout in
-        which Parquet holds MLlib's vectors, so no step handles a list of all its places. The
-        numbers are scaled in a loop: a division each makes code too long for the JVM to compile.
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Append ``features``, the sparse vector as a plain struct. Nothing is stored.
+
+        A value that training never saw sets no indicator. The struct has the layout in which
+        Parquet holds MLlib's vectors, so no step handles a list of all its places. The numbers are
+        scaled in a loop: a division each makes code too long for the JVM to compile.
         """
         values = {f"_position_{c}": filled(c, self.fills) for c in self.categories}
         numbers = [f"double({filled(c, self.fills)})" for c in self.spreads]
@@ -83,8 +88,7 @@ class FeaturePreparation:
                                array_repeat(1D, size(_set)))""",
         )
         vector = f"struct(0Y AS type, {self.size} AS size, _places AS indices, _values AS values)"
-        stored = StructType([*rows.schema, StructField("features", VectorUDT())])
-        return materialize(project(entries, *rows.columns, features=vector), read_as=stored)
+        return project(entries, *rows.columns, features=vector)
 
     def by_term(self, name: str, figures: Sequence[float]) -> DataFrame:
         """One figure per place of the vector, next to its ``feature`` and ``category_level``."""
@@ -99,6 +103,19 @@ class FeaturePreparation:
         return table_of(self.levels.sparkSession, numbers, schema).union(indicators)
 
 
+def stored_vectors(rows: DataFrame) -> DataFrame:
+    """The rows as a scratch table, from which the struct ``features`` is read as MLlib's vector."""
+    vector = StructField("features", VectorUDT())
+    stored = StructType([vector if column.name == "features" else column for column in rows.schema])
+    return materialize(rows, read_as=stored)
+
+
+def feature_entries(rows: DataFrame) -> Column:
+    """The rows' ``features``, vector or struct, as a struct with ``indices`` and ``values``."""
+    is_vector = isinstance(rows.schema["features"].dataType, VectorUDT)
+    return F.unwrap_udt("features") if is_vector else F.col("features")
+
+
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     """The number of rows with label 0 and with label 1."""
     return tuple(project(rows, f"count_if({label} = 0)", f"count_if({label} = 1)").first())
@@ -109,17 +126,22 @@ class ModellingSet:
     """Labelled customers, ready for a classifier.
 
     Attributes:
-        rows: the customers with ``is_test``, ``features`` and, on training rows, ``sample_weight``.
+        customers: the customers with ``is_test`` and, on training rows, ``sample_weight``.
         label: name of the 0/1 column to predict.
-        preparation: how ``features`` was made.
+        preparation: how ``features`` is made.
         class_sizes: number of training rows with label 0 and with label 1.
     """
 
-    rows: DataFrame
+    customers: DataFrame
     label: str
     preparation: FeaturePreparation
     class_sizes: tuple[int, int]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The customers with the vector ``features``, as a table that is written on first use."""
+        return self.preparation.with_vectors(self.customers)
+
     @classmethod
     def of(
         cls, split: DataFrame, label: str, features: FeatureSet = MODEL_FEATURES
@@ -138,7 +160,7 @@ class ModellingSet:
         )
         balanced = pick((sum(sizes) / (2 * max(size, 1)) for size in sizes), label)
         weighted = extend(split, sample_weight=f"IF(is_test, NULL, {balanced})")
-        return cls(preparation.with_vectors(weighted), label, preparation, sizes)
+        return cls(weighted, label, preparation, sizes)
 
 
 def proxy_modelling_set(sources: Sources, rules: Rules) -> ModellingSet:
