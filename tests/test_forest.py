@@ -91,3 +91,16 @@ def test_computed_features_give_the_forest_and_scores_of_stored_vectors(odd_set)
     stored = odd_set.rows.where("NOT is_test").withColumnRenamed("sample_weight", "weight")
     expected = probabilities(fit_forest(odd_set, SMALL_BANK_RULES, stored), odd_set.rows)
     assert probabilities(fit_forest(odd_set, SMALL_BANK_RULES), prepared_rows(odd_set)) == expected
+
+
+def test_its_rows_are_shuffled_as_a_byte_per_feature(odd_set, monkeypatch):
+    def recorded_repartition(rows, *arguments):
+        shuffled.append(rows)
+        return repartition(rows, *arguments)
+
+    shuffled, repartition = [], type(odd_set.rows).repartition
+    monkeypatch.setattr(type(odd_set.rows), "repartition", recorded_repartition)
+    fit_forest(odd_set, Rules(training=replace(SMALL_BANK_RULES.training, max_depth=1)))
+    (rows,) = shuffled
+    assert rows.dtypes == [("key", "bigint"), ("label", "tinyint"), ("codes", "binary")]
+    assert [len(row.codes) for row in rows.collect()] == [17] * sum(odd_set.class_sizes)

@@ -16,6 +16,7 @@ PROXY_TRAINING = ["numero_id", "target_proxy", "features", "weight"]
 # The columns of each table with vectors that a job writes. Only a regression needs one.
 VECTOR_TABLES = {
     "models.explanation:forest_calibration": [],
+    "models.classifiers:forest_adoption_model": [],
 }
 
 

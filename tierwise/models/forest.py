@@ -113,24 +113,30 @@ def _coded_blocks(rows: DataFrame, data: ModellingSet, binning: Binning, seed: i
     size, cores = sum(data.class_sizes), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores * math.ceil(size / ROWS_PER_TASK / cores), math.ceil(size / ROWS_PER_BLOCK))
 
+    @F.arrow_udf("binary")
+    def coded(indices: pa.Array, values: pa.Array) -> pa.Array:
+        codes = binning.codes(indices, values)
+        row_type = pa.binary(codes.shape[1] * codes.itemsize)
+        packed = pa.Array.from_buffers(row_type, len(codes), [None, pa.py_buffer(codes)])
+        return packed.cast(pa.binary())
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [
-            (keys.to_numpy(), labels.to_numpy(), binning.codes(indices, values))
-            for keys, labels, indices, values in (batch.columns for batch in batches)
-        ]
+        parts = [[column.to_numpy(zero_copy_only=False) for column in b.columns] for b in batches]
         if not parts:
             return
         columns = [np.concatenate(column) for column in zip(*parts)]
         blocks = math.ceil(len(columns[0]) / ROWS_PER_BLOCK)
-        for block in zip(*(np.array_split(column, blocks) for column in columns)):
-            yield pa.record_batch([[part.tobytes()] for part in block], ["keys", "labels", "codes"])
+        for keys, labels, codes in zip(*(np.array_split(column, blocks) for column in columns)):
+            block = keys.tobytes(), labels.tobytes(), b"".join(codes)
+            yield pa.record_batch([[part] for part in block], ["keys", "labels", "codes"])
 
+    # Codes are a fraction of the size of vectors, so the rows are coded before they are shuffled.
+    vector = feature_entries(rows)
     inputs = project(
-        rows.withColumn("vector", feature_entries(rows)),
+        rows.withColumn("codes", coded(vector["indices"], vector["values"])),
         f"xxhash64(numero_id, {seed}, 'draws') AS key",
         f"tinyint({data.label}) AS label",
-        "vector.indices",
-        "vector.values",
+        "codes",
     )
     dealt = inputs.repartition(tasks, "key")
     return storage.checkpoint(dealt.mapInArrow(pack, "keys binary, labels binary, codes binary"))
