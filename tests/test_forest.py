@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.banks import SMALL_BANK_RULES
 from tierwise.models import classifiers, forest
-from tierwise.models.classifiers import AdoptionModel, fit_forest, prepared_rows
+from tierwise.models.classifiers import AdoptionModel, fit_forest, prepared_rows, training_rows
 from tierwise.models.comparison import compare_models
 from tierwise.models.features import FeatureSet
 from tierwise.models.preparation import ModellingSet, proxy_modelling_set
@@ -104,3 +104,9 @@ def test_its_rows_are_shuffled_as_a_byte_per_feature(odd_set, monkeypatch):
     (rows,) = shuffled
     assert rows.dtypes == [("key", "bigint"), ("label", "tinyint"), ("codes", "binary")]
     assert [len(row.codes) for row in rows.collect()] == [17] * sum(odd_set.class_sizes)
+
+
+def test_the_regression_beside_it_gets_one_partition_per_task(odd_set):
+    rows = training_rows(odd_set, Rules(training=TrainingRules(partitions=24)))
+    assert rows.rdd.getNumPartitions() == 3
+    assert rows.count() == sum(odd_set.class_sizes)

@@ -17,6 +17,7 @@ PROXY_TRAINING = ["numero_id", "target_proxy", "features", "weight"]
 VECTOR_TABLES = {
     "models.explanation:forest_calibration": [],
     "models.classifiers:forest_adoption_model": [],
+    "jobs.adoption_model:model_comparison": [PROXY_TRAINING],
 }
 
 

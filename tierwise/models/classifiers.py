@@ -156,11 +156,14 @@ def _weighted_vectors(data: ModellingSet) -> DataFrame:
 
 
 def training_rows(data: ModellingSet, rules: Rules) -> DataFrame:
-    """The weighted training vectors, laid out once for any number of fits."""
-    needed = _weighted_vectors(data)
+    """The weighted training vectors, laid out once for any number of fits.
+
+    Only MLlib's forest needs small partitions, so a large set has one per task of the regression.
+    """
+    needed, size = _weighted_vectors(data), sum(data.class_sizes)
     if _is_large(data):
-        needed = stored_vectors(needed)
-    return in_training_order(needed, rules.training.partitions_for(sum(data.class_sizes)))
+        return in_training_order(stored_vectors(needed), rules.training.logistic_tasks_for(size))
+    return in_training_order(needed, rules.training.partitions_for(size))
 
 
 def fit_logistic(data: ModellingSet, rules: Rules, rows: DataFrame | None = None) -> AdoptionModel:

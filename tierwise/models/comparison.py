@@ -14,6 +14,7 @@ from tierwise.models.classifiers import (
     AdoptionModel,
     fit_forest,
     fit_logistic,
+    prepared_rows,
     training_rows,
 )
 from tierwise.models.preparation import ModellingSet
@@ -60,8 +61,9 @@ def compare_models(data: ModellingSet, rules: Rules, score_everyone: bool = True
     """Fit both classifiers at the same time, score everyone or the test rows once, and measure."""
     training = training_rows(data, rules)
     fits = [partial(fit, data, rules, training) for fit in (fit_logistic, fit_forest)]
-    models = {model.name: model for model in side_by_side(data.rows.sparkSession, fits)}
-    scored = data.rows if score_everyone else data.rows.where("is_test")
+    models = {model.name: model for model in side_by_side(training.sparkSession, fits)}
+    everyone = prepared_rows(data)
+    scored = everyone if score_everyone else everyone.where("is_test")
     for name, model in models.items():
         scored = model.with_probability(scored, PROBABILITY_COLUMNS[name])
     customers = materialize(scored.drop("features", "sample_weight"))
