@@ -110,3 +110,14 @@ def test_the_regression_beside_it_gets_one_partition_per_task(odd_set):
     rows = training_rows(odd_set, Rules(training=TrainingRules(partitions=24)))
     assert rows.rdd.getNumPartitions() == 3
     assert rows.count() == sum(odd_set.class_sizes)
+
+
+@pytest.mark.parametrize(
+    ("cells", "size"), [([0, 0], 0), ([0, 1, 254], 2), ([255, 0, 7, 256, 2**32 - 1], 16)]
+)
+def test_small_counts_travel_as_one_byte_and_all_add_up_exactly(cells, size):
+    filled, packed = forest._packed_counts(np.array(cells, float))
+    assert len(packed) == size
+    totals = np.array(cells)
+    forest._add_counts(totals, filled, packed)
+    assert list(totals) == [2 * count for count in cells]

@@ -18,6 +18,7 @@ VECTOR_TABLES = {
     "models.explanation:forest_calibration": [],
     "models.classifiers:forest_adoption_model": [],
     "jobs.adoption_model:model_comparison": [PROXY_TRAINING],
+    "models.explanation:forest_feature_importance": [],
 }
 
 

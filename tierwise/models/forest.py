@@ -26,8 +26,9 @@ from tierwise.shipping import ship_library
 from tierwise.sources import storage
 from tierwise.sources.sinks import publish_table, read_document, write_document
 
-# A task sends counts for every node, however few rows it has, so tasks must not be small.
-ROWS_PER_TASK = 250_000
+# A task sends counts for every node, however few rows it has, so tasks must not be small. It
+# holds about 100 bytes per row.
+ROWS_PER_TASK = 600_000
 
 # So many rows are counted at a time, which keeps the work within the processor's cache.
 ROWS_PER_BLOCK = 50_000
@@ -155,10 +156,7 @@ def _deepened(
     class_sizes: tuple[int, int],
     rules: TrainingRules,
 ) -> BinnedForest:
-    """The forest with its nodes at that depth split where that pays.
-
-    Most cells of the counts are empty, so they travel as a bitmap and the counts of the others.
-    """
+    """The forest with its nodes at that depth split where that pays."""
     growing = {
         number: (tree, _candidates(tree, forest.binning, [abs(rules.seed), number, depth + 1]))
         for number, tree in enumerate(forest.trees)
@@ -173,8 +171,7 @@ def _deepened(
         own = [_unpacked(block, binning) for batch in batches for block in batch.to_pylist()]
         for number, (tree, candidates) in trees.items():
             cells = _counts(tree, candidates, binning, own, [abs(rules.seed), number]).ravel()
-            filled = cells > 0
-            row = number, np.packbits(filled).tobytes(), cells[filled].astype(np.uint32).tobytes()
+            row = number, *_packed_counts(cells)
             yield pa.record_batch([[value] for value in row], ["tree", "filled", "counts"])
 
     def split(
@@ -184,8 +181,7 @@ def _deepened(
         tree, candidates = trees[number := key[0].as_py()]
         counts = np.zeros((*candidates.shape, 2, BINS), np.int64)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            filled = np.flatnonzero(np.unpackbits(np.frombuffer(row["filled"], np.uint8)) > 0)
-            counts.ravel()[filled] += np.frombuffer(row["counts"], np.uint32)
+            _add_counts(counts.ravel(), row["filled"], row["counts"])
         grown = _split(tree, candidates, counts, binning, class_sizes, rules.min_leaf_rows)
         yield pa.record_batch([[number], [grown.tobytes()]], ["tree", "nodes"])
 
@@ -196,6 +192,25 @@ def _deepened(
     return BinnedForest(forest.binning, [grown.get(*entry) for entry in enumerate(forest.trees)])
 
 
+def _packed_counts(cells: np.ndarray) -> tuple[bytes, bytes]:
+    """A bitmap of the cells that are not empty, and their counts.
+
+    Most counts are small, so each takes one byte. Those of 255 or more follow at the end in full.
+    """
+    filled = cells > 0
+    counts = cells[filled].astype(np.uint32)
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return np.packbits(filled).tobytes(), small.tobytes() + counts[small == 255].tobytes()
+
+
+def _add_counts(cells: np.ndarray, filled: bytes, packed: bytes) -> None:
+    """Add what :func:`_packed_counts` gave to the cells."""
+    places = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)) > 0)
+    counts = np.frombuffer(packed[: len(places)], np.uint8).astype(np.uint32)
+    counts[counts == 255] = np.frombuffer(packed[len(places) :], np.uint32)
+    cells[places] += counts
+
+
 def _candidates(tree: np.ndarray, binning: Binning, seed: list[int]) -> np.ndarray:
     """A column for each of the deepest nodes, with a random square root of all the inputs.
 
