@@ -19,6 +19,7 @@ VECTOR_TABLES = {
     "models.classifiers:forest_adoption_model": [],
     "jobs.adoption_model:model_comparison": [PROXY_TRAINING],
     "models.explanation:forest_feature_importance": [],
+    "jobs.campaign_run:eligible_campaign_run": [PROXY_TRAINING],
 }
 
 
