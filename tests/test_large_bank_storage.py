@@ -20,6 +20,7 @@ VECTOR_TABLES = {
     "jobs.adoption_model:model_comparison": [PROXY_TRAINING],
     "models.explanation:forest_feature_importance": [],
     "jobs.campaign_run:eligible_campaign_run": [PROXY_TRAINING],
+    "jobs.monthly_run:monthly_run_with_restart": [PROXY_TRAINING],
 }
 
 
