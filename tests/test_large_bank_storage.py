@@ -21,6 +21,7 @@ VECTOR_TABLES = {
     "models.explanation:forest_feature_importance": [],
     "jobs.campaign_run:eligible_campaign_run": [PROXY_TRAINING],
     "jobs.monthly_run:monthly_run_with_restart": [PROXY_TRAINING],
+    "jobs.monthly_run:monthly_run_at_cut": [PROXY_TRAINING],
 }
 
 
