@@ -22,6 +22,7 @@ VECTOR_TABLES = {
     "jobs.campaign_run:eligible_campaign_run": [PROXY_TRAINING],
     "jobs.monthly_run:monthly_run_with_restart": [PROXY_TRAINING],
     "jobs.monthly_run:monthly_run_at_cut": [PROXY_TRAINING],
+    "jobs.adoption_model:adoption_model_job": [PROXY_TRAINING],
 }
 
 
