@@ -23,6 +23,7 @@ VECTOR_TABLES = {
     "jobs.monthly_run:monthly_run_with_restart": [PROXY_TRAINING],
     "jobs.monthly_run:monthly_run_at_cut": [PROXY_TRAINING],
     "jobs.adoption_model:adoption_model_job": [PROXY_TRAINING],
+    "jobs.retraining:rescore_with_saved_model": [],
 }
 
 

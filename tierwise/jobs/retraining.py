@@ -8,7 +8,7 @@ from tierwise.concurrency import side_by_side
 from tierwise.functions.literals import literal
 from tierwise.functions.text import snapshot_day
 from tierwise.jobs.adoption_model import publish_metrics
-from tierwise.models.classifiers import AdoptionModel, fit_forest
+from tierwise.models.classifiers import AdoptionModel, fit_forest, prepared_rows
 from tierwise.models.comparison import PROBABILITY_COLUMNS, compare_models
 from tierwise.models.features import MODEL_FEATURES, with_clean_categories, with_split
 from tierwise.models.preparation import ModellingSet, proxy_modelling_set
@@ -49,7 +49,7 @@ def train_and_store_model(
     data = proxy_modelling_set(Sources(spark, data_dir, cut_day), rules)
     model = fit_forest(data, rules)
     model.save(spark, _model_folder(output_dir, cut_day))
-    scored = model.with_probability(data.rows)
+    scored = model.with_probability(prepared_rows(data))
     return project(scored, "numero_id", "target_proxy", "is_test", "probability")
 
 
