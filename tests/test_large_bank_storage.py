@@ -24,6 +24,7 @@ VECTOR_TABLES = {
     "jobs.monthly_run:monthly_run_at_cut": [PROXY_TRAINING],
     "jobs.adoption_model:adoption_model_job": [PROXY_TRAINING],
     "jobs.retraining:rescore_with_saved_model": [],
+    "jobs.retraining:retrain_on_observed_adoption": [["numero_id", "adopted", *PROXY_TRAINING[2:]]],
 }
 
 
