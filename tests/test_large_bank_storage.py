@@ -27,6 +27,7 @@ VECTOR_TABLES = {
     "jobs.retraining:retrain_on_observed_adoption": [["numero_id", "adopted", *PROXY_TRAINING[2:]]],
     "jobs.adoption_model:top_customers_by_model": [PROXY_TRAINING],
     "models.ranking:heuristic_ml_tier_agreement": [PROXY_TRAINING],
+    "jobs.adoption_model:ml_tier_summary": [PROXY_TRAINING],
 }
 
 
