@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.literals import literal
 from tierwise.functions.numeric import positive_part, total
 from tierwise.operators.frames import aggregate, extend, project
-from tierwise.plans.ledgers import identified, ledger_columns, summarise_ledger, tally_ledger
+from tierwise.plans.ledgers import identified, ledger_columns, ledger_tallies, summarise_ledger
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import (
     CATEGORIES,
@@ -124,7 +124,7 @@ def customer_figures(
         numbers.append("estimador_ingreso")
     for ledger in ledgers:
         if tallies is None:
-            own = tally_ledger(sources.ledger(ledger), ledger)
+            own = ledger_tallies(sources, ledger)
         else:
             own = tallies.where(f"ledger = {literal(ledger.table)}")
         joined = attach(joined, summarise_ledger(own, ledger))

@@ -3,6 +3,9 @@
 All figures of a ledger come from one aggregate: one scan, one shuffle, and a pooled account with
 any number of rows is reduced on the map side. The aggregate keeps a customer's distinct month
 keys, never their rows, so its size follows the calendar and not the data.
+
+In a large ledger, a task seldom reads two snapshots of one customer, and the tally of a single
+snapshot is twice its size. There, only the pooled accounts are reduced before the shuffle.
 """
 
 import math
@@ -15,7 +18,13 @@ from tierwise.operators.frames import aggregate, project
 from tierwise.session import session_with
 from tierwise.sources.catalog import Sources
 from tierwise.sources.schemas import LEDGERS, Ledger
-from tierwise.sources.storage import scratch_folder
+from tierwise.sources.storage import scratch_folder, stored_bytes
+
+# A ledger with more bytes of Parquet than this is read by too many tasks to shrink within them.
+LARGE_LEDGER_BYTES = 32 << 20
+
+# The least share of the rows for which Spark can list frequent values.
+_LEAST_SHARE = 1e-4
 
 # Grouping by date merges few snapshots, so a task holds nearly all that it is given.
 SNAPSHOTS_PER_TASK = 500_000
@@ -83,6 +92,31 @@ def tally_ledger(snapshots: DataFrame, ledger: Ledger) -> DataFrame:
     return aggregate(identified(snapshots), "numero_id", **TALLIES, **product_sums)
 
 
+def tally_scattered_ledger(snapshots: DataFrame, ledger: Ledger) -> DataFrame:
+    """As :func:`tally_ledger`, but ordinary customers' snapshots are shuffled as they are.
+
+    One pass over the ids lists every account that could fill half a task, among at most 10,000
+    candidates. Those are still reduced where they are read. The list never decides a result.
+    """
+    rows = identified(snapshots)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (pooled,) = rows.freqItems(["numero_id"], max(0.5 / tasks, _LEAST_SHARE)).first()
+    is_pooled = f"numero_id IN ({', '.join(map(str, pooled))})" if pooled else "false"
+    # With both numbers in front, the repetitive texts behind them compress as one stretch.
+    ordinary = rows.where(f"NOT {is_pooled}").select(
+        *dict.fromkeys(["numero_id", "saldo", *rows.columns])
+    )
+    gathered = tally_ledger(ordinary.repartition("numero_id"), ledger)
+    return gathered.unionByName(tally_ledger(rows.where(is_pooled), ledger))
+
+
+def ledger_tallies(sources: Sources, ledger: Ledger) -> DataFrame:
+    """The tallies per customer of a stored ledger, by the way that shuffles less at its size."""
+    is_large = stored_bytes(sources.spark, sources.path(ledger.table)) > LARGE_LEDGER_BYTES
+    tally = tally_scattered_ledger if is_large else tally_ledger
+    return tally(sources.ledger(ledger), ledger)
+
+
 def tally_snapshots(snapshots: DataFrame) -> DataFrame:
     """The tallies per customer and ledger of snapshots from several ledgers."""
     return aggregate(identified(snapshots), "numero_id", "ledger", **TALLIES, **PRODUCT_SUMS)

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def is_finished(spark: SparkSession, *folders: str) -> bool:
     """Whether Spark committed a write to each of the folders, and in this order.
 
